@@ -1,19 +1,8 @@
-"""Strictly typed access to JSON held as ``VARIANT``.
-
-Spark's own conversions are lenient: they read ``"12"`` and ``true`` as numbers and any value as text. Each reader
-here gives the value at a path only if it has the wanted JSON type, and null if it is absent, null or mistyped.
-"""
+"""JSON of unknown shape, held as ``VARIANT``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import from_epoch_seconds
-
-NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
-ISO_TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
-# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of a SQL timestamp.
-EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
-
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one JSON object, else null.
@@ -27,50 +16,9 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), F.try_variant_get(F.get(complete, 0), "$[0]", "variant"))
 
 
-def type_at(value: Column, path: str) -> Column:
-    """Spark's name for the type of the value at ``path``; ``VOID`` for a JSON null."""
-    return F.substring_index(F.schema_of_variant(_get(value, path, "variant")), "(", 1)
-
-
-def text_at(value: Column, path: str) -> Column:
-    """A JSON string, with its escapes decoded."""
-    return F.when(type_at(value, path) == "STRING", _get(value, path, "string"))
-
-
-def number_at(value: Column, path: str) -> Column:
-    """Any JSON number, as a double."""
-    return F.when(type_at(value, path).isin(*NUMBER_TYPES), _get(value, path, "double"))
-
-
-def int_at(value: Column, path: str) -> Column:
-    """A whole number that fits 32 bits."""
-    return F.when(number_at(value, path) % 1 == 0, _get(value, path, "int"))
-
-
-def long_at(value: Column, path: str) -> Column:
-    """A whole number that fits 64 bits."""
-    return F.when(number_at(value, path) % 1 == 0, _get(value, path, "bigint"))
-
-
-def epoch_time_at(value: Column, path: str) -> Column:
-    """A whole number of epoch seconds, as a UTC time."""
-    return F.when(long_at(value, path).between(*EPOCH_SECONDS_RANGE), from_epoch_seconds(_get(value, path, "bigint")))
-
-
-def iso_text_at(value: Column, path: str) -> Column:
-    """The unparsed text of a real ISO date and time without a zone."""
-    text = _get(value, path, "string")
-    return F.when(text.rlike(ISO_TIME_PATTERN) & text.try_cast("timestamp_ntz").isNotNull(), text)
-
-
-def iso_time_at(value: Column, path: str) -> Column:
-    """A real ISO date and time without a zone, to the microsecond."""
-    return iso_text_at(value, path).try_cast("timestamp_ntz")
-
-
-def array_at(value: Column, path: str) -> Column:
-    """The elements of a JSON array, as variants."""
-    return _get(value, path, "array<variant>")
+def elements(value: Column, key: str) -> Column:
+    """The elements of the array that an object holds under ``key``; null if there is no such array."""
+    return F.try_variant_get(value, f"$.{key}", "array<variant>")
 
 
 def members(value: Column) -> Column:
@@ -81,7 +29,3 @@ def members(value: Column) -> Column:
 def quoted(text: Column) -> Column:
     """The text as a JSON string literal."""
     return F.to_json(text.cast("variant"))
-
-
-def _get(value: Column, path: str, sql_type: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", sql_type)

@@ -11,7 +11,6 @@ can stand out although each is common alone.
 """
 
 from datetime import timedelta
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +21,7 @@ from skyledger.functions.logic import all_of
 from skyledger.functions.measures import PLAUSIBLE_RANGES, is_plausible, plausible_value
 from skyledger.functions.numbers import euclidean_norm, total
 from skyledger.functions.time import floor_time
+from skyledger.models.linear import mean_products
 from skyledger.schemas import CITY
 from skyledger.session import materialize
 
@@ -134,13 +134,8 @@ def _with_surroundings(departures: DataFrame) -> DataFrame:
 
 def _conditional_gaussian(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """How departures follow their surroundings, and the covariance that remains, from one 8 by 8 aggregate."""
-    names = [f"{measure}_{part}" for part in ("departure", "around") for measure in MEASURES]
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    products = compared.where("is_example").agg(*[F.avg(F.col(names[a]) * F.col(names[b])) for a, b in pairs]).first()
-    covariance = np.zeros((len(names), len(names)))
-    for (a, b), product in zip(pairs, products):
-        covariance[a, b] = covariance[b, a] = product or 0.0
-    covariance += VARIANCE_FLOOR * np.eye(len(names))
+    columns = [F.col(f"{measure}_{part}") for part in ("departure", "around") for measure in MEASURES]
+    covariance = mean_products(compared.where("is_example"), columns) + VARIANCE_FLOOR * np.eye(len(columns))
     own, around = slice(len(MEASURES)), slice(len(MEASURES), None)
     follows = np.linalg.solve(covariance[around, around], covariance[around, own]).T
     return follows, covariance[own, own] - follows @ covariance[around, own]

@@ -13,6 +13,8 @@ from skyledger.session import materialize
 
 # A local bias is pulled towards none as if this many more forecasts had been right, so that few errors say little.
 PRIOR_FORECASTS = 8
+# An error beyond this many °C is a fault, such as a value in Kelvin, and says nothing about bias.
+LARGEST_BIAS = 40
 
 
 def correct_forecasts(issues: DataFrame, readings: DataFrame, cutoff: datetime) -> DataFrame:
@@ -36,7 +38,7 @@ def correct_forecasts(issues: DataFrame, readings: DataFrame, cutoff: datetime)
         )
     )
     error = F.col("raw_temperature") - F.col("observed_temperature")
-    examples = slots.where((time <= moment(cutoff - MATCH_WINDOW)) & error.isNotNull())
+    examples = slots.where((time <= moment(cutoff - MATCH_WINDOW)) & (F.abs(error) <= LARGEST_BIAS))
     general_bias = fit_linear(examples, ["lead_days"], error).value()
     local_biases = _local_biases(examples.withColumn("residual", error - general_bias))
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,22 +34,33 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: Column, intercept: bool = True) -> LinearModel:
-    """Least squares, by one distributed pass over the examples. Features and label must not be null."""
-    return _fit(LinearRegression(solver="normal", regParam=PENALTY, fitIntercept=intercept), examples, features, label)
+def mean_products(rows: DataFrame, columns: Sequence[Column]) -> np.ndarray:
+    """The mean product of every two of the columns, from one distributed aggregate; all 0 if there are no rows."""
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    values = rows.select([column.cast("double").alias(f"x{index}") for index, column in enumerate(columns)])
+    means = values.selectExpr([f"coalesce(try_divide(sum(x{a} * x{b}), count(*)), 0)" for a, b in pairs]).first()
+    products = np.zeros((len(columns), len(columns)))
+    for (a, b), mean in zip(pairs, means):
+        products[a, b] = products[b, a] = mean
+    return products
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Logistic regression on a boolean label. Features and label must not be null."""
-    return _fit(LogisticRegression(family="binomial", regParam=PENALTY), examples, features, label)
+def fit_linear(examples: DataFrame, features: Sequence[str], label: Column, intercept: bool = True) -> LinearModel:
+    """Least squares by the normal equations, which take one pass over the examples. No value may be null."""
+    products = mean_products(examples, [F.lit(float(intercept)), *map(F.col, features), label])
+    solution = np.linalg.solve(products[:-1, :-1] + PENALTY * np.eye(len(features) + 1), products[:-1, -1])
+    return _model(solution[0], features, solution[1:])
 
 
-def _fit(
-    estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str], label: Column
-) -> LinearModel:
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
+    """Logistic regression on a boolean label, by MLlib. No value may be null."""
     if examples.isEmpty():
         return LinearModel()
-    vector = array_to_vector(F.array(*features))
-    fitted = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
-    weights = [round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray()]
-    return LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))
+    table = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    fitted = LogisticRegression(family="binomial", regParam=PENALTY).fit(table)
+    return _model(fitted.intercept, features, fitted.coefficients.toArray())
+
+
+def _model(intercept: float, features: Sequence[str], weights: np.ndarray) -> LinearModel:
+    intercept, *weights = np.round([intercept, *weights], WEIGHT_DECIMALS).tolist()
+    return LinearModel(intercept, dict(zip(features, weights)))

@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import array_at, epoch_time_at, int_at, number_at
-from skyledger.operators.documents import json_objects
+from skyledger.functions.json_fields import STRICT_JSON, schema_of, struct_of
+from skyledger.functions.json_values import elements, parse_object
 from skyledger.operators.keys import first_per_key
+from skyledger.operators.layouts import AIR_SAMPLE
 from skyledger.session import materialize
 
 
+def with_air_items(air_payloads: DataFrame) -> DataFrame:
+    """Add ``items``: the ``dt``, ``aqi`` and ``pm2_5`` of each list item in the body, null where they are unusable."""
+    items = elements(parse_object(F.col("body")), "list")
+    decoded = F.transform(items, lambda item: F.from_json(F.to_json(item), schema_of(AIR_SAMPLE), STRICT_JSON))
+    typed = F.expr(f"transform(items, item -> {struct_of(AIR_SAMPLE, 'item')})")
+    return air_payloads.withColumn("items", decoded).withColumn("items", typed)
+
+
 def air_samples(air_payloads: DataFrame) -> DataFrame:
     """One sample per site and time, from the document fetched last. Items without a time or index are skipped."""
-    item = F.col("item")
-    items = json_objects(air_payloads).select(
-        "id", "extracted_at", "payload_id", F.posexplode(array_at(F.col("json"), "list")).alias("item_index", "item")
-    )
-    samples = items.withColumns(
-        {
-            "dt": epoch_time_at(item, "dt"),
-            "aqi": int_at(item, "main.aqi"),
-            "pm2_5": number_at(item, "components.pm2_5"),
-        }
-    )
+    # An inner explode would make Catalyst parse each body again, in a filter for non-empty lists.
+    numbered = F.posexplode_outer("items").alias("item_index", "item")
+    samples = with_air_items(air_payloads).select("id", "extracted_at", "payload_id", numbered).select("*", "item.*")
     usable = samples.where("dt IS NOT NULL AND aqi IS NOT NULL")
     newest = first_per_key(usable, ["id", "dt"], ["-extracted_at", "-payload_id", "item_index"])
     return newest.select("id", "dt", "aqi", "pm2_5")

@@ -6,54 +6,58 @@ once; ``accepted``, ``rejected`` and the ``flatten_*`` functions work on its res
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json_values import array_at, parse_object
+from skyledger.functions.json_fields import STRICT_JSON, Field, schema_of, struct_of
+from skyledger.functions.json_values import parse_object
 from skyledger.functions.text import joined_key
 from skyledger.functions.time import epoch_seconds
-from skyledger.operators.layouts import LAYOUTS, Field
+from skyledger.operators.layouts import LAYOUTS, Layout
+
+CONTENT = ("fields", "items", "item_texts")
 
 
 def json_objects(payloads: DataFrame) -> DataFrame:
     """The payloads whose body is a JSON object, valid or not, with that object as the variant column ``json``."""
-    return _computed_once(payloads, json=parse_object(F.col("body"))).where(F.col("json").isNotNull())
+    return payloads.withColumn("json", F.explode(F.array_compact(F.array(parse_object(F.col("body"))))))
 
 
 def parse(payloads: DataFrame, kind: str) -> DataFrame:
     """Read every body against the layout of ``kind``.
 
-    Adds the struct ``fields``, the array ``items`` where the kind has one, and ``reason``: null for a valid
-    document, else the first thing wrong with it. One bad item makes its whole document invalid.
+    Adds the struct ``fields``, the arrays ``items`` and ``item_texts`` where the kind has items, and ``reason``: null
+    for a valid document, else the first thing wrong with it. One bad item makes its whole document invalid.
     """
-    layout, json = LAYOUTS[kind], F.col("json")
-    values = {"is_object": json.isNotNull(), "fields": _read(layout.fields, json)}
+    layout = LAYOUTS[kind]
+    values = ["is_object", f"{struct_of(layout.fields, 'document')} AS fields"]
     reasons = [
-        F.when(F.coalesce(F.col("body"), F.lit("")) == "", "the body is empty"),
-        F.when(~F.col("is_object"), "the body is not a JSON object"),
-        _first_fault(layout.fields, F.col("fields")),
+        "CASE WHEN coalesce(body, '') = '' THEN 'the body is empty' END",
+        "CASE WHEN is_object IS NOT TRUE THEN 'the body is not a JSON object' END",
+        _first_fault(layout.fields, "fields"),
     ]
+    extras = {}
     if key := layout.items_key:
-        values["items"] = F.transform(array_at(json, key), lambda item: _read(layout.item_fields, item))
-
-        def item_fault(item: Column, index: Column) -> Column:
-            return F.concat(F.lit(f"{key}["), index.cast("string"), F.lit("]."), _first_fault(layout.item_fields, item))
-
-        reasons.append(F.when(F.col("items").isNull(), f"{key} is absent or not an array"))
-        reasons.append(F.get(F.array_compact(F.transform("items", item_fault)), 0))
-    decoded = _computed_once(payloads.withColumn("json", parse_object(F.col("body"))), **values)
-    return decoded.withColumn("reason", F.coalesce(*reasons)).drop("json", "is_object")
+        values.append(f"transform(document.`{key}`, item -> {struct_of(layout.item_fields, 'item')}) AS items")
+        item_fault = f"concat('{key}[', index, '].', {_first_fault(layout.item_fields, 'item')})"
+        reasons.append(f"CASE WHEN items IS NULL THEN '{key} is absent or not an array of objects' END")
+        reasons.append(f"get(array_compact(transform(items, (item, index) -> {item_fault})), 0)")
+        extras["item_texts"] = F.from_json("body", f"`{key}` ARRAY<STRING>", STRICT_JSON)[key]
+    # Catalyst copies the expression behind an ordinary column into every filter that mentions it, which would parse
+    # a document once per check. It moves no filter below the generator, here of one row, that makes a column.
+    typed = _decode(payloads, layout).select(*payloads.columns, F.expr(f"inline(array(struct({', '.join(values)})))"))
+    return typed.withColumns({**extras, "reason": F.expr(f"coalesce({', '.join(reasons)})")}).drop("is_object")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The valid payloads, exactly as they came."""
-    return _valid(parsed).drop("fields", "items", "reason")
+    return _valid(parsed).drop(*CONTENT, "reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The invalid payloads as they came, each with its ``reason``."""
-    return parsed.where(F.col("reason").isNotNull()).drop("fields", "items")
+    return parsed.where(F.col("reason").isNotNull()).drop(*CONTENT)
 
 
 def flatten_current(parsed: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def flatten_current(parsed: DataFrame) -> DataFrame:
 def flatten_forecast(parsed: DataFrame) -> DataFrame:
     """One slot per item of each valid forecast document, with its ``item_index`` and the item as ``raw_json``."""
     forecast_id = joined_key(F.col("city_id"), epoch_seconds(F.col("forecast_time")))
-    slots = _items(parsed, "forecast").withColumn("forecast_id", forecast_id)
+    slots = _items(parsed).withColumn("forecast_id", forecast_id)
     return slots.select("payload_id", "item_index", *schemas.FORECASTS.column_names)
 
 
@@ -74,7 +78,7 @@ def flatten_climate(parsed: DataFrame) -> DataFrame:
 
     The location comes from the request parameters in one envelope form and from the top level in the other.
     """
-    records = _items(parsed, "climate").withColumns(
+    records = _items(parsed).withColumns(
         {
             "record_id": joined_key(F.col("station_id"), F.col("date_text"), F.col("datatype")),
             "location_id": F.coalesce("queried_location_id", "location_id"),
@@ -84,33 +88,39 @@ def flatten_climate(parsed: DataFrame) -> DataFrame:
     return records.select("payload_id", "item_index", *schemas.RECORDS.column_names)
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
+def _decode(payloads: DataFrame, layout: Layout) -> DataFrame:
+    """Add the ``document`` as ``from_json`` sees it, with mistyped values as nulls, and whether it ``is_object``.
 
-    Catalyst copies the expression behind an ordinary column into every filter that mentions it, which would parse
-    a document once per check. It moves no filter below the generator that makes the column.
+    As in ``parse_object``, a checksum after the body reveals trailing text. ``from_json`` reports broken syntax and
+    mistyped values alike, so the few bodies that it complains about are parsed again to tell which it was.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def _read(fields: Sequence[Field], json: Column) -> Column:
-    return F.struct(*[field.read(json) for field in fields])
+    others = {"_checksum": "BIGINT"}
+    if layout.items_key:
+        others[layout.items_key] = f"ARRAY<{schema_of(layout.item_fields)}>"
+    wrapped = F.expr("""concat('{"pair":[', body, ',{"_checksum":', xxhash64(body), '}]}')""")
+    schema = f"pair ARRAY<{schema_of(layout.fields, others)}>, complaint STRING"
+    decoded = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "complaint"})
+    is_complete = F.expr("get(decoded.pair, 0) IS NOT NULL AND get(decoded.pair, 1)._checksum = xxhash64(body)")
+    is_object = F.when(F.isnull("decoded.complaint"), is_complete).otherwise(parse_object(F.col("body")).isNotNull())
+    return payloads.withColumn("decoded", decoded).withColumns(
+        {"document": F.get("decoded.pair", 0), "is_object": is_object}
+    )
 
 
-def _first_fault(fields: Sequence[Field], values: Column) -> Column:
-    required = [field for field in fields if field.required]
-    return F.coalesce(
-        *[F.when(values[field.column].isNull(), f"{field.path} is absent, null or mistyped") for field in required]
-    )
+def _first_fault(fields: Sequence[Field], values: str) -> str:
+    faults = [
+        f"WHEN {values}.{field.column} IS NULL THEN '{field.path} is absent, null or mistyped'"
+        for field in fields
+        if field.required
+    ]
+    return f"CASE {' '.join(faults)} END"
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
-def _items(parsed: DataFrame, kind: str) -> DataFrame:
-    """One row per item. Its text is cut from the body, because a variant reorders keys and respells numbers."""
-    key = LAYOUTS[kind].items_key
-    texts = F.from_json("body", f"`{key}` ARRAY<STRING>")[key].alias("raw_json")
-    entries = _valid(parsed).select("payload_id", "fields", F.posexplode(F.arrays_zip("items", texts)))
-    return entries.select("payload_id", F.col("pos").alias("item_index"), "fields.*", "col.items.*", "col.raw_json")
+def _items(parsed: DataFrame) -> DataFrame:
+    numbered = "posexplode(arrays_zip(items, item_texts)) AS (item_index, entry)"
+    entries = _valid(parsed).selectExpr("payload_id", "fields", numbered)
+    return entries.selectExpr("payload_id", "item_index", "fields.*", "entry.items.*", "entry.item_texts AS raw_json")

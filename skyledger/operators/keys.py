@@ -47,3 +47,9 @@ def newest_records(log: DataFrame) -> DataFrame:
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Concatenate batches by column name, keeping repeated rows. A column that a batch lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
+
+
+def overlay(fresh: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``fresh`` rows and the ``stored`` ones that they do not replace. Unlike an anti-join, it reads each once."""
+    both = union_batches([fresh.withColumn("_age", F.lit(0)), stored.withColumn("_age", F.lit(1))])
+    return first_per_key(both, key, ["_age"]).drop("_age")

@@ -1,41 +1,19 @@
-"""The declared layout of the three kinds of provider documents: which field feeds which column, and as what type."""
+"""The declared layout of provider documents: which field feeds which column, and as what type."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from skyledger.functions.json_values import (
-    epoch_time_at,
-    int_at,
-    iso_text_at,
-    iso_time_at,
-    long_at,
-    number_at,
-    text_at,
+from skyledger.functions.json_fields import (
+    EPOCH_SECONDS,
+    IDENTIFIER,
+    ISO_TEXT,
+    ISO_TIME,
+    NUMBER,
+    TEXT,
+    WHOLE_NUMBER,
+    Field,
 )
 
 
-@dataclass(frozen=True)
-class Field:
-    """One value of a document.
-
-    A required field that is absent, null or mistyped makes the document invalid. An optional one takes ``default``.
-    """
-
-    column: str
-    path: str
-    reader: Callable[[Column, str], Column]
-    required: bool = True
-    default: object = None
-
-    def read(self, json: Column) -> Column:
-        """The field's column, from the variant of its document or item."""
-        value = self.reader(json, self.path)
-        return (value if self.default is None else F.coalesce(value, F.lit(self.default))).alias(self.column)
-
-
 @dataclass(frozen=True)
 class Layout:
     """A kind of document: its own ``fields`` and, if it has an array ``items_key``, the fields of each item."""
@@ -48,73 +26,80 @@ class Layout:
 
 # The paths below are the providers' wire formats.
 
-PROVENANCE = (Field("extracted_at", "extracted_at", iso_time_at), Field("source", "source", text_at))
+PROVENANCE = (Field("extracted_at", "extracted_at", ISO_TIME), Field("source", "source", TEXT))
 
 MEASURES = (
-    Field("temperature", "main.temp", number_at),
-    Field("feels_like", "main.feels_like", number_at),
-    Field("temp_min", "main.temp_min", number_at),
-    Field("temp_max", "main.temp_max", number_at),
-    Field("pressure", "main.pressure", int_at),
-    Field("humidity", "main.humidity", int_at),
-    Field("visibility", "visibility", int_at, required=False),
-    Field("wind_speed", "wind.speed", number_at),
-    Field("wind_deg", "wind.deg", int_at, required=False),
-    Field("clouds_all", "clouds.all", int_at),
-    Field("weather_main", "weather[0].main", text_at),
-    Field("weather_description", "weather[0].description", text_at),
+    Field("temperature", "main.temp", NUMBER),
+    Field("feels_like", "main.feels_like", NUMBER),
+    Field("temp_min", "main.temp_min", NUMBER),
+    Field("temp_max", "main.temp_max", NUMBER),
+    Field("pressure", "main.pressure", WHOLE_NUMBER),
+    Field("humidity", "main.humidity", WHOLE_NUMBER),
+    Field("visibility", "visibility", WHOLE_NUMBER, required=False),
+    Field("wind_speed", "wind.speed", NUMBER),
+    Field("wind_deg", "wind.deg", WHOLE_NUMBER, required=False),
+    Field("clouds_all", "clouds.all", WHOLE_NUMBER),
+    Field("weather_main", "weather[0].main", TEXT),
+    Field("weather_description", "weather[0].description", TEXT),
 )
 
 LAYOUTS = {
     "current": Layout(
         provider="openweathermap",
         fields=(
-            Field("id", "id", long_at),
-            Field("city_name", "name", text_at),
-            Field("country_code", "sys.country", text_at),
-            Field("latitude", "coord.lat", number_at),
-            Field("longitude", "coord.lon", number_at),
+            Field("id", "id", IDENTIFIER),
+            Field("city_name", "name", TEXT),
+            Field("country_code", "sys.country", TEXT),
+            Field("latitude", "coord.lat", NUMBER),
+            Field("longitude", "coord.lon", NUMBER),
             *MEASURES,
-            Field("dt", "dt", epoch_time_at),
-            Field("timezone", "timezone", int_at),
-            Field("sunrise", "sys.sunrise", epoch_time_at),
-            Field("sunset", "sys.sunset", epoch_time_at),
+            Field("dt", "dt", EPOCH_SECONDS),
+            Field("timezone", "timezone", WHOLE_NUMBER),
+            Field("sunrise", "sys.sunrise", EPOCH_SECONDS),
+            Field("sunset", "sys.sunset", EPOCH_SECONDS),
             *PROVENANCE,
         ),
     ),
     "forecast": Layout(
         provider="openweathermap",
         fields=(
-            Field("city_id", "city.id", long_at),
-            Field("city_name", "city.name", text_at),
-            Field("country_code", "city.country", text_at),
-            Field("latitude", "city.coord.lat", number_at),
-            Field("longitude", "city.coord.lon", number_at),
+            Field("city_id", "city.id", IDENTIFIER),
+            Field("city_name", "city.name", TEXT),
+            Field("country_code", "city.country", TEXT),
+            Field("latitude", "city.coord.lat", NUMBER),
+            Field("longitude", "city.coord.lon", NUMBER),
             *PROVENANCE,
         ),
         items_key="list",
         item_fields=(
-            Field("forecast_time", "dt", epoch_time_at),
+            Field("forecast_time", "dt", EPOCH_SECONDS),
             *MEASURES,
-            Field("pop", "pop", number_at, required=False, default=0.0),
-            Field("rain_3h", "rain.3h", number_at, required=False, default=0.0),
-            Field("snow_3h", "snow.3h", number_at, required=False, default=0.0),
+            Field("pop", "pop", NUMBER, required=False, default="0"),
+            Field("rain_3h", "rain.3h", NUMBER, required=False, default="0"),
+            Field("snow_3h", "snow.3h", NUMBER, required=False, default="0"),
         ),
     ),
     "climate": Layout(
         provider="noaa_cdo",
         fields=(
-            Field("queried_location_id", "query_params.locationid", text_at, required=False),
-            Field("location_id", "location_id", text_at, required=False),
+            Field("queried_location_id", "query_params.locationid", TEXT, required=False),
+            Field("location_id", "location_id", TEXT, required=False),
             *PROVENANCE,
         ),
         items_key="data",
         item_fields=(
-            Field("station_id", "station", text_at),
-            Field("date_text", "date", iso_text_at),
-            Field("datatype", "datatype", text_at),
-            Field("value", "value", number_at),
-            Field("attributes", "attributes", text_at, required=False, default=""),
+            Field("station_id", "station", TEXT),
+            Field("date_text", "date", ISO_TEXT),
+            Field("datatype", "datatype", TEXT),
+            Field("value", "value", NUMBER),
+            Field("attributes", "attributes", TEXT, required=False, default="''"),
         ),
     ),
 }
+
+# An item in the list of an air-quality document. Those documents are used item by item and never quarantined.
+AIR_SAMPLE = (
+    Field("dt", "dt", EPOCH_SECONDS),
+    Field("aqi", "main.aqi", WHOLE_NUMBER),
+    Field("pm2_5", "components.pm2_5", NUMBER, required=False),
+)

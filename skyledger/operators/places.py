@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import distance_km, earth_vector, has_position
-from skyledger.functions.json_values import int_at, parse_object
 from skyledger.functions.numbers import TOLERANCE
 from skyledger.functions.time import floor_time
+from skyledger.operators.air_quality import with_air_items
 from skyledger.operators.daily import by_city_day, first_reported
 from skyledger.operators.keys import first_per_key, union_batches
 from skyledger.operators.neighbours import SLACK, NeighbourSearch
@@ -79,8 +79,7 @@ def air_pollution_at_coordinates(requests: DataFrame, air_payloads: DataFrame, m
     """The nearest site's newest air-quality document for each point, with its index ``aqi`` if it has one."""
     columns = ("payload_id", "extracted_at", "aqi", "body")
     newest = first_per_key(air_payloads.where(has_position()), ["id"], ["-extracted_at", "-payload_id"])
-    sites = newest.withColumn("json", parse_object(F.col("body")))
-    sites = sites.withColumn("aqi", int_at(F.col("json"), "list[0].main.aqi")).select("id", *POSITION, *columns)
+    sites = with_air_items(newest).withColumn("aqi", F.get("items.aqi", 0)).select("id", *POSITION, *columns)
     return nearest_site(requests, sites, max_km=max_km).select("request_id", "id", "distance_km", *columns)
 
 

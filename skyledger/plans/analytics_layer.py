@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import days_before, moment
-from skyledger.operators.keys import first_per_key, union_batches
+from skyledger.operators.keys import overlay
 from skyledger.operators.monthly import PATTERN_DAYS, monthly_trends, temperature_trends, trend_start, weather_patterns
 from skyledger.schemas import CITY_MONTH, TREND_BACKFILL
 from skyledger.session import run_together
@@ -22,13 +22,9 @@ def refresh_trends(store: Store, as_of: datetime, whole_months: bool = False) ->
     """
     start = trend_start(as_of, whole_months)
     fresh = temperature_trends(store.daily.read(Days.between(start)), as_of, whole_months)
-
-    def merge(stored: DataFrame) -> DataFrame:
-        others = stored.where(F.col("created_at") != moment(as_of))
-        both = union_batches([fresh.withColumn("is_stored", F.lit(False)), others.withColumn("is_stored", F.lit(True))])
-        return first_per_key(both, CITY_MONTH, ["is_stored"])
-
-    store.trends.rewrite(Days.between(start.replace(day=1)), merge)
+    of_other_runs = F.col("created_at") != moment(as_of)
+    months = Days.between(start.replace(day=1))
+    store.trends.rewrite(months, lambda stored: overlay(fresh, stored.where(of_other_runs), CITY_MONTH))
 
 
 def refresh_patterns(store: Store, as_of: datetime) -> None:

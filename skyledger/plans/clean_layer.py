@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import DAY, calendar_day, days_before
 from skyledger.operators.daily import city_days_of, is_late, readings_of, summarize_days
+from skyledger.operators.keys import overlay
 from skyledger.schemas import CITY_DAY, EXPIRED_DAILY
 from skyledger.session import materialize
 from skyledger.sources.days import Days
@@ -23,7 +24,8 @@ def build_daily(store: Store, readings: DataFrame, as_of: datetime) -> None:
 def roll_up_today(store: Store, as_of: datetime) -> None:
     """Upsert the summaries of the date of ``as_of`` from the stored readings. Other days are not read."""
     today = Days.of([days_before(as_of, 0)])
-    store.daily.upsert(summarize_days(store.readings.read(today), as_of))
+    summaries = summarize_days(store.readings.read(today), as_of)
+    store.daily.rewrite(today, lambda stored: overlay(summaries, stored, CITY_DAY))
 
 
 def repair_late_days(store: Store, as_of: datetime, days: Days | None = None) -> DataFrame:

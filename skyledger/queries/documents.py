@@ -30,7 +30,7 @@ def flatten_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_payloads(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Validate all landed documents, and return the quarantine table of those that cannot be loaded."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     loads.screen_payloads(store, Inputs(spark, data_dir).payloads())
     return store.quarantine.read()
 
@@ -43,14 +43,14 @@ def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_payloads(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Back up every landed document by kind and day, and return the archive as read back."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     store.archive.add(Inputs(spark, data_dir).payloads())
     return store.archive.read().drop("landed_at")
 
 
 def replay_archive(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Export the forecast documents as one file each, restore the forecast table from them, and report each file."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     folder = f"{store.root.path}/exported_forecasts"
     file_name = F.format_string("forecast_%d.json", "payload_id")
     write_document_files(Inputs(spark, data_dir).payloads("forecast").withColumn("file_name", file_name), folder)
@@ -59,7 +59,7 @@ def replay_archive(spark: SparkSession, data_dir: str, store_root: str | None =
 
 def load_current_weather(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The logged readings after the landed documents have added theirs."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
+    inputs, store = Inputs(spark, data_dir), new_store(spark, data_dir, store_root)
     store.readings.replace(inputs.readings())
     loads.load_current_weather(store, inputs.payloads("current"))
     return store.readings.read().drop("raw_json")
@@ -67,7 +67,7 @@ def load_current_weather(spark: SparkSession, data_dir: str, store_root: str | N
 
 def load_forecasts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The logged forecast slots after the landed issues have been upserted into them."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
+    inputs, store = Inputs(spark, data_dir), new_store(spark, data_dir, store_root)
     store.forecasts.replace(inputs.slots())
     loads.load_forecasts(store, inputs.payloads("forecast"))
     return store.forecasts.read().drop("raw_json")
@@ -93,6 +93,6 @@ def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def _store_with_logged_records(inputs: Inputs, store_root: str | None) -> Store:
-    store = new_store(inputs.spark, store_root)
+    store = new_store(inputs.spark, inputs.folder, store_root)
     store.records.replace(first_per_key(inputs.table("climate_data"), ["record_id"], ["-extracted_at"]))
     return store

@@ -31,7 +31,7 @@ COUNTRY_OVERVIEW = """
 
 def initialize_layers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Create the layers, append the readings, create the layers again, and describe the six tables."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     store.initialize()
     store.readings.append(Inputs(spark, data_dir).table("weather_current"), on_conflict="skip")
     store.initialize()
@@ -49,7 +49,7 @@ def weather_ingestion_run(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = INGESTION_TIMES, store_root: str | None = None
 ) -> DataFrame:
     """Run the hourly job at each of ``run_times`` on top of the fetch logs, and return the daily rows it made."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
+    inputs, store = Inputs(spark, data_dir), new_store(spark, data_dir, store_root)
     run_together(
         spark, lambda: store.readings.replace(inputs.readings()), lambda: store.forecasts.replace(inputs.slots())
     )
@@ -67,7 +67,7 @@ def climate_analysis_run(
     store_root: str | None = None,
 ) -> DataFrame:
     """Run the daily job on top of the fetch logs, and return control totals of the tables that it writes."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
+    inputs, store = Inputs(spark, data_dir), new_store(spark, data_dir, store_root)
     run_together(
         spark,
         lambda: store.records.replace(inputs.records()),
@@ -81,7 +81,7 @@ def rebuild_all_layers(
     spark: SparkSession, data_dir: str, as_of: datetime = AFTER_LANDING, store_root: str | None = None
 ) -> DataFrame:
     """Build all three layers from logs and documents, and return the rows and places in each table."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     runs.rebuild_all_layers(store, Inputs(spark, data_dir), as_of)
     return reports.table_coverage(store)
 
@@ -90,7 +90,7 @@ def repair_late_days(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store_root: str | None = None
 ) -> DataFrame:
     """Build the daily table as hourly rollups leave it, repair it for late readings, and return what changed."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     store.readings.replace(Inputs(spark, data_dir).readings())
     clean_layer.build_daily(store, store.readings.read().where(~is_late()), as_of)
     return clean_layer.repair_late_days(store, as_of)
@@ -127,7 +127,7 @@ def refresh_weather_patterns(
 
 def backfill_monthly_trends(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Write and return trends for all history, with whole months and with namesake cities kept apart."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     analytics_layer.backfill_trends(store, logged_days(spark, data_dir))
     return store.table(TREND_BACKFILL).read()
 
@@ -140,7 +140,7 @@ def layer_sql_query(
     store_root: str | None = None,
 ) -> DataFrame:
     """Answer SQL over ``raw.weather_current`` and ``clean.weather_daily``; by default, this year by country."""
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     store.readings.replace(Inputs(spark, data_dir).readings())
     clean_layer.build_daily(store, store.readings.read(), AS_OF)
     if statement is None:
@@ -149,6 +149,6 @@ def layer_sql_query(
 
 
 def _store_with_daily(spark: SparkSession, data_dir: str, store_root: str | None, as_of: datetime = AS_OF) -> Store:
-    store = new_store(spark, store_root)
+    store = new_store(spark, data_dir, store_root)
     clean_layer.build_daily(store, Inputs(spark, data_dir).readings(), as_of)
     return store

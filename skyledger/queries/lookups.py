@@ -21,7 +21,7 @@ def current_for_cities(spark: SparkSession, data_dir: str, store_root: str | Non
     """The newest reading of every requested city. Unknown names go to ``ops.cities_without_reading``."""
     inputs = Inputs(spark, data_dir)
     answers = cities.current_for_cities(inputs.table("city_requests"), inputs.readings())
-    new_store(spark, store_root).table(CITIES_WITHOUT_READING).replace(answers.unmatched)
+    new_store(spark, data_dir, store_root).table(CITIES_WITHOUT_READING).replace(answers.unmatched)
     return answers.matched
 
 
@@ -29,7 +29,7 @@ def forecast_for_cities(spark: SparkSession, data_dir: str, store_root: str | No
     """The newest forecast issue of every requested city. Unknown names go to ``ops.cities_without_forecast``."""
     inputs = Inputs(spark, data_dir)
     answers = cities.forecast_for_cities(inputs.table("city_requests"), inputs.table("weather_forecast"))
-    new_store(spark, store_root).table(CITIES_WITHOUT_FORECAST).replace(answers.unmatched)
+    new_store(spark, data_dir, store_root).table(CITIES_WITHOUT_FORECAST).replace(answers.unmatched)
     return answers.matched
 
 

@@ -36,7 +36,7 @@ def approx_reporting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_quality_checks(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The validation suite's verdict on all fetched readings. The failing rows go to ``ops.failed_readings``."""
     log = Inputs(spark, data_dir).table("weather_current")
-    new_store(spark, store_root).table(FAILED_READINGS).replace(quality.failing_readings(log))
+    new_store(spark, data_dir, store_root).table(FAILED_READINGS).replace(quality.failing_readings(log))
     return quality.quality_report(log)
 
 

@@ -27,7 +27,7 @@ READING_ARRIVALS = {"weather_current": "extracted_at"}
 
 def stream_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Stream all landed documents into empty raw tables, and list each stored row's key, value and origin."""
-    store, inbox = _store_and_inbox(spark, store_root)
+    store, inbox = _store_and_inbox(spark, data_dir, store_root)
     arrivals = {f"{kind}_payloads": "landed_at" for kind in PAYLOAD_KINDS}
     replay(Inputs(spark, data_dir), arrivals, inbox, lambda: stream_documents(store, inbox.payload_stream()))
     listings = (
@@ -72,7 +72,7 @@ def stream_weather_alerts(spark: SparkSession, data_dir: str, store_root: str |
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The live table of every city's newest reading."""
-    store, inbox = _store_and_inbox(spark, store_root)
+    store, inbox = _store_and_inbox(spark, data_dir, store_root)
     replay(
         Inputs(spark, data_dir),
         READING_ARRIVALS,
@@ -84,7 +84,7 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str, store_root: str
 
 def stream_forecast_verification(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Each slot's temperature error, tracked while forecasts and readings stream in side by side."""
-    store, inbox = _store_and_inbox(spark, store_root)
+    store, inbox = _store_and_inbox(spark, data_dir, store_root)
     replay(
         Inputs(spark, data_dir),
         {**READING_ARRIVALS, "weather_forecast": "extracted_at"},
@@ -94,15 +94,15 @@ def stream_forecast_verification(spark: SparkSession, data_dir: str, store_root:
     return store.table(VERIFICATION).read()
 
 
-def _store_and_inbox(spark: SparkSession, store_root: str | None) -> tuple[Store, Inputs]:
-    store = new_store(spark, store_root)
+def _store_and_inbox(spark: SparkSession, data_dir: str, store_root: str | None) -> tuple[Store, Inputs]:
+    store = new_store(spark, data_dir, store_root)
     return store, Inputs(spark, f"{store.root.path}/inbox")
 
 
 def _replay_readings(
     spark: SparkSession, data_dir: str, store_root: str | None, as_of: datetime, *followers: readings.Follower
 ) -> Store:
-    store, inbox = _store_and_inbox(spark, store_root)
+    store, inbox = _store_and_inbox(spark, data_dir, store_root)
     replay(
         Inputs(spark, data_dir),
         READING_ARRIVALS,

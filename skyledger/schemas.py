@@ -1,9 +1,6 @@
 """The columns, keys and layout of every table in a store."""
 
 from dataclasses import dataclass
-from typing import Literal
-
-Period = Literal["year", "month", "day"]
 
 CITY = ("city_name", "country_code")
 CITY_DAY = ("date", *CITY)
@@ -23,7 +20,6 @@ class TableSpec:
         key: Columns that identify a row; empty for a table that is only ever replaced.
         day: SQL for the date under which a row is filed. Keyed writes look for a row's rivals only under that
             date, so rows with one key must agree on it. ``None`` keeps the table in one piece.
-        period: How many days share a folder, and so how much is written again when a row changes.
         precedence: Of two rows with one key, the one that sorts first by these columns stays; ``-`` in front of a
             name means descending, and a tie goes to the stored row. Without any, the incoming row always wins.
         bookkeeping: Further columns that record where a row came from.
@@ -33,7 +29,6 @@ class TableSpec:
     columns: str
     key: tuple[str, ...] = ()
     day: str | None = None
-    period: Period = "month"
     precedence: tuple[str, ...] = ()
     bookkeeping: str = ""
 
@@ -85,7 +80,6 @@ FORECASTS = TableSpec(
     f"{SLOT_COLUMNS}, raw_json STRING",
     key=("forecast_id",),
     day="to_date(forecast_time)",
-    period="day",
     precedence=("-extracted_at", "payload_id"),
     bookkeeping="payload_id BIGINT",
 )
@@ -116,7 +110,6 @@ TRENDS = TableSpec(
     created_at TIMESTAMP_NTZ""",
     key=CITY_MONTH,
     day="make_date(year, month, 1)",
-    period="year",
 )
 
 PATTERNS = TableSpec(
@@ -136,7 +129,6 @@ TREND_BACKFILL = TableSpec(
     days_above_avg INT, days_below_avg INT""",
     key=CITY_MONTH,
     day=TRENDS.day,
-    period="year",
 )
 
 EXPIRED_DAILY = TableSpec("expired.weather_daily", DAILY.columns, key=DAILY.key, day=DAILY.day)
@@ -181,7 +173,6 @@ ADVANCE_FORECASTS = TableSpec(
     extracted_at TIMESTAMP_NTZ""",
     key=FORECASTS.key,
     day=FORECASTS.day,
-    period="day",
     precedence=("-extracted_at",),
 )
 
@@ -191,5 +182,4 @@ VERIFICATION = TableSpec(
     forecast_temperature DOUBLE, reading_count BIGINT, observed_temperature DOUBLE, error DOUBLE""",
     key=FORECASTS.key,
     day=FORECASTS.day,
-    period="day",
 )

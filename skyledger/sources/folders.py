@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that the cluster's Hadoop settings can reach."""
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,9 @@ class Folder:
         self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     @property
     def uri(self) -> str:
@@ -31,6 +34,10 @@ class Folder:
         entries = self._files.listStatus(self._at()) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._at()).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

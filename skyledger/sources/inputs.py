@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.keys import distinct_issues, distinct_readings, newest_records, newest_slots, union_batches
 from skyledger.schemas import READING_COLUMNS, RECORD_COLUMNS, SLOT_COLUMNS
+from skyledger.sources.folders import Folder
 
 CITY_PAYLOAD_COLUMNS = "payload_id BIGINT, city STRING, landed_at TIMESTAMP_NTZ, body STRING"
 
@@ -27,6 +28,7 @@ INPUT_SCHEMAS = {
 }
 
 PAYLOAD_KINDS = ("current", "forecast", "climate")
+PACKED_JSON_BYTES_PER_CORE = 16 * 2**20
 
 
 class Inputs:
@@ -49,10 +51,16 @@ class Inputs:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(self.path(name))
 
+    def documents(self, name: str) -> DataFrame:
+        """A table of JSON bodies. They pack tightly and parse slowly, so a small table is dealt out to all cores."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        is_small = Folder(self.spark, self.path(name)).size() < cores * PACKED_JSON_BYTES_PER_CORE
+        return rows.repartition(cores, "payload_id") if is_small else rows
+
     def payloads(self, *kinds: str) -> DataFrame:
         """The landed documents of the given kinds, or of all three, with a ``kind`` column."""
         return union_batches(
-            self.table(f"{kind}_payloads").withColumn("kind", F.lit(kind)) for kind in kinds or PAYLOAD_KINDS
+            self.documents(f"{kind}_payloads").withColumn("kind", F.lit(kind)) for kind in kinds or PAYLOAD_KINDS
         )
 
     def payload_stream(self, *kinds: str) -> DataFrame:

@@ -1,30 +1,33 @@
 """A store: the raw, clean and analytics layers and everything that jobs keep beside them, under one folder."""
 
-from collections.abc import Mapping
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from skyledger import schemas
 from skyledger.functions.time import as_utc
-from skyledger.schemas import Period, TableSpec
+from skyledger.schemas import TableSpec
 from skyledger.sources.archive import Archive
 from skyledger.sources.folders import Folder
-from skyledger.sources.table import Table
+from skyledger.sources.table import Period, Table
+
+
+def period_for(input_bytes: int) -> Period:
+    """The period that suits a store fed from this much data: small files waste time, and large rewrites do too."""
+    return "year" if input_bytes < 2**30 else "month" if input_bytes < 100 * 2**30 else "day"
 
 
 class Store:
     """The tables under ``root``. Opening a store writes nothing.
 
-    ``periods`` overrides, by table name, how many days share a folder. Once a month of a table runs to many
-    gigabytes, ``"day"`` keeps rewrites small. The choice can change at any time and applies to later writes.
+    ``period`` says how many days share a folder, and so how much is written again when a row changes; see
+    ``period_for``. It can be changed at any time and applies to later writes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, periods: Mapping[str, Period] | None = None):
+    def __init__(self, spark: SparkSession, root: str, period: Period = "day"):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.periods = dict(periods or {})
+        self.period = period
         self.readings = self.table(schemas.READINGS)
         self.forecasts = self.table(schemas.FORECASTS)
         self.records = self.table(schemas.RECORDS)
@@ -36,8 +39,7 @@ class Store:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that declaration, which lies in ``<root>/<layer>/<name>``."""
-        spec = replace(spec, period=self.periods.get(spec.name, spec.period))
-        return Table(spec, self.root / spec.name.replace(".", "/"))
+        return Table(spec, self.root / spec.name.replace(".", "/"), self.period)
 
     def layer_tables(self) -> list[Table]:
         """The six tables of the three layers."""

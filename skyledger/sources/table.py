@@ -27,15 +27,17 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import all_present
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import TableSpec
-from skyledger.session import cached
 from skyledger.sources.days import Days
 from skyledger.sources.folders import Folder
 
 # Files are sorted by this extra date column, so that a read of some days skips the rest of their period.
 FILED_UNDER = "_day"
+# Files written by an upsert note in this extra column which rows replaced a stored one.
+DISPLACES = "_displaces"
 # A period is named by this many leading characters of an ISO date.
 PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
 
+Period = Literal["year", "month", "day"]
 OnConflict = Literal["error", "skip"]
 
 
@@ -55,8 +57,8 @@ class Snapshot:
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those filed under ``days``, for which only the overlapping folders are opened."""
         if days is None:
-            return self._scan().drop(FILED_UNDER)
-        return self.overlapping(days)._scan().where(days.contains(FILED_UNDER)).drop(FILED_UNDER)
+            return self.scan().drop(FILED_UNDER, DISPLACES)
+        return self.overlapping(days).scan().where(days.contains(FILED_UNDER)).drop(FILED_UNDER, DISPLACES)
 
     def overlapping(self, days: Days) -> "Snapshot":
         """The whole folders that can hold rows of ``days``."""
@@ -67,8 +69,9 @@ class Snapshot:
         kept = sorted(set(self.folders).difference(dropped))
         return replace(self, version=self.version + 1, folders=(*kept, *added))
 
-    def _scan(self) -> DataFrame:
-        spark, types = self.home.spark, {**self.spec.types, FILED_UNDER: "DATE"}
+    def scan(self) -> DataFrame:
+        """All rows as they lie in the files, with the two extra columns."""
+        spark, types = self.home.spark, {**self.spec.types, FILED_UNDER: "DATE", DISPLACES: "BOOLEAN"}
         if not self.folders:
             nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
             return spark.sql(f"SELECT {nulls} LIMIT 0")
@@ -92,14 +95,16 @@ class Change:
 
 
 class Table:
-    """A table in the folder ``home``.
+    """A table in the folder ``home``, written in one folder per ``period``.
 
     Writes bind columns by name and cast them to the declared types. Missing columns are null, others are ignored.
+    Keyed writes read their rows twice, first for the dates that they touch, so costly rows are best cached.
     """
 
-    def __init__(self, spec: TableSpec, home: Folder):
+    def __init__(self, spec: TableSpec, home: Folder, period: Period):
         self.spec = spec
         self.home = home
+        self.period = period
         self._versions = home / "_versions"
 
     def snapshot(self) -> Snapshot:
@@ -142,18 +147,19 @@ class Table:
         if on_conflict not in ("error", "skip"):
             raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
         key, before = list(self.spec.key), self.snapshot()
-        rows = self._conform(rows, tiebreak)
-        with cached(rows.where(all_present(*key)) if on_conflict == "skip" else rows) as batch:
-            days = self._checked_days(batch)
-            if not days:
-                return
-            stored_keys = before.read(days).select(*key)
-            if on_conflict == "skip":
-                batch = self._best_per_key(batch, tiebreak).join(stored_keys, key, "left_anti")
-            elif clash := batch.select(*key).union(stored_keys).groupBy(*key).count().where("count > 1").first():
-                raise KeyViolation(f"{self.spec.name} would hold the key {tuple(clash)[:-1]} more than once")
-            if added := self._write(batch):
-                self._publish(before.successor(added))
+        batch = self._conform(rows, tiebreak)
+        if on_conflict == "skip":
+            batch = batch.where(all_present(*key))
+        days = self._checked_days(batch)
+        if not days:
+            return
+        stored_keys = before.read(days).select(*key)
+        if on_conflict == "skip":
+            batch = self._best_per_key(batch, tiebreak).join(stored_keys, key, "left_anti")
+        elif clash := batch.select(*key).union(stored_keys).groupBy(*key).count().where("count > 1").first():
+            raise KeyViolation(f"{self.spec.name} would hold the key {tuple(clash)[:-1]} more than once")
+        if added := self._write(batch):
+            self._publish(before.successor(added))
 
     def upsert(self, rows: DataFrame, tiebreak: Sequence[str] = ()) -> None:
         """Add rows with new keys, and let rows replace the stored ones that they beat by the table's precedence.
@@ -172,20 +178,23 @@ class Table:
         same change again, so they never miss one.
         """
         key, before = list(self.spec.key), self.snapshot()
-        with cached(self._conform(rows, tiebreak)) as batch:
-            rivals = before.read(self._checked_days(batch))
-            with cached(self._winners(self._best_per_key(batch, tiebreak), rivals)) as winners:
-                displaces_on = dict(winners.groupBy(self._day()).agg(F.max("_displaces")).collect())
-                touched = before.overlapping(Days.of(day for day, displaces in displaces_on.items() if displaces))
-                incoming, stored = winners.select(*self.spec.types), touched.read()
-                lost_keys = winners.where("_displaces").select(*key)
-                after = before
-                if displaces_on:
-                    content = incoming.unionByName(stored.join(lost_keys, key, "left_anti"))
-                    after = before.successor(self._write(content), dropped=touched.folders)
-                displaced = stored.join(lost_keys, key, "left_semi")
-                yield Change(Days.of(displaces_on), incoming.unionByName(displaced), after)
-        if after is not before:
+        batch = self._conform(rows, tiebreak)
+        added, displaces_on = [], {}
+        if days := self._checked_days(batch):
+            added = self._write(self._winners(self._best_per_key(batch, tiebreak), before.read(days)), [DISPLACES])
+        winners = replace(before, folders=tuple(added)).scan()
+        if added:
+            displaces_on = dict(winners.groupBy(FILED_UNDER).agg(F.max(DISPLACES)).collect())
+
+        touched = before.overlapping(Days.of(day for day, displaces in displaces_on.items() if displaces))
+        changed = winners.drop(FILED_UNDER, DISPLACES)
+        if touched.folders:
+            stored, lost_keys = touched.read(), winners.where(DISPLACES).select(*key)
+            added += self._write(stored.join(lost_keys, key, "left_anti"))
+            changed = changed.unionByName(stored.join(lost_keys, key, "left_semi"))
+        after = before.successor(added, dropped=touched.folders)
+        yield Change(Days.of(displaces_on), changed, after)
+        if added:
             self._publish(after)
 
     def compact(self) -> None:
@@ -220,18 +229,18 @@ class Table:
         return first_per_key(rows, self.spec.key, [*self.spec.precedence, *tiebreak] or self.spec.key)
 
     def _winners(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """The rows of ``batch`` that enter the table, with ``_displaces`` true where a stored row makes way."""
+        """The rows of ``batch`` that enter the table, marked where a stored row makes way for them."""
         key, precedence = list(self.spec.key), self.spec.precedence
         rival = F.struct(F.lit(True), *_column_names(precedence)).alias("_rival")
         contest = batch.join(self._best_per_key(stored).select(*key, rival), key, "left")
         displaces = F.col("_rival").isNotNull()
-        return contest.where(~displaces | _sorts_before_rival(precedence)).withColumn("_displaces", displaces)
+        return contest.where(~displaces | _sorts_before_rival(precedence)).withColumn(DISPLACES, displaces)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> list[str]:
         """Write rows into new folders, one per period. Rebalancing splits a large period over many tasks."""
         name, dated = f"write-{uuid4().hex}", self.spec.day is not None
-        period = F.substring(self._day().cast("string"), 1, PERIOD_WIDTHS[self.spec.period]) if dated else F.lit("all")
-        rows = self._conform(rows).withColumns({FILED_UNDER: self._day(), "period": period})
+        period = F.substring(self._day().cast("string"), 1, PERIOD_WIDTHS[self.period]) if dated else F.lit("all")
+        rows = self._conform(rows, extra).withColumns({FILED_UNDER: self._day(), "period": period})
         balanced = rows.hint("rebalance", "period") if dated else rows.hint("rebalance")
         writer = balanced.sortWithinPartitions("period", FILED_UNDER).write.partitionBy("period")
         writer.parquet(f"{self.home.path}/{name}")

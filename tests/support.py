@@ -1,16 +1,52 @@
-"""Running the SQL statement of a query, and comparing results."""
+"""Comparing results and plans, and stopping jobs on purpose."""
 
 import json
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.schemas import TableSpec
+from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_before_write_to(spec: TableSpec) -> Iterator[None]:
+    """Stop any job just before its write to this table takes effect, with the data files already written."""
+    create_text = Folder.create_text
+
+    def stop_or_create(folder: Folder, name: str, text: str) -> None:
+        if f"/{spec.name.replace('.', '/')}/" in folder.path:
+            raise Stopped(spec.name)
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", stop_or_create):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Other session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -20,8 +56,8 @@ def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The result has the statement's columns and rows. ``raw_json`` is compared by content."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """The result has the statement's columns and rows, whose number is returned. ``raw_json`` counts by content."""
     columns, expected = run_sql(sql, data_dir)
     assert result.columns == columns
 
@@ -35,6 +71,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         ]
 
     assert_same_rows(normalised(result.collect()), normalised(expected))
+    return len(expected)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -57,6 +94,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """The plan has no cross join, no Python UDF and no window over a whole table."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*(Sort|QueryStage).*\n)*.*Exchange SinglePartition", plan), plan
+
+
 def _same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-8)
