@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import TOLERANCE
 from skyledger.functions.time import DAY, calendar_day
-from skyledger.operators.climate import values_of
+from skyledger.operators.climate import station_days
 from skyledger.schemas import CITY
 
 SMOOTHING_WEIGHTS = [tenths / 10 for tenths in range(1, 10)]
@@ -45,13 +45,13 @@ def seasonal_maxima(records: DataFrame, first_day: date, days: int = 30, min_rec
     The wave is the least-squares fit to the station's earlier maxima, solved in closed form from their covariances.
     """
     angle = F.unix_date("date") * (math.tau / DAYS_PER_YEAR)
-    sine, cosine, value = F.sin(angle), F.cos(angle), F.col("value")
+    sine, cosine, value = F.sin(angle), F.cos(angle), F.col("tmax")
     s_s, c_c, s_c = F.var_pop(sine), F.var_pop(cosine), F.covar_pop(sine, cosine)
     s_v, c_v = F.covar_pop(sine, value), F.covar_pop(cosine, value)
     determinant = s_s * c_c - s_c * s_c
     b, c = F.try_divide(s_v * c_c - c_v * s_c, determinant), F.try_divide(c_v * s_s - s_v * s_c, determinant)
     waves = (
-        values_of(records, "TMAX")
+        station_days(records, "TMAX")
         .where(F.col("date") < calendar_day(first_day))
         .groupBy("station_id")
         .agg(

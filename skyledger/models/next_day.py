@@ -14,7 +14,7 @@ from skyledger.functions.measures import is_plausible
 from skyledger.functions.time import calendar_day
 from skyledger.models.linear import fit_linear, fit_logistic
 from skyledger.operators.city_series import city_calendar
-from skyledger.operators.climate import WET_DAY_MM, values_of
+from skyledger.operators.climate import WET_DAY_MM, station_days
 from skyledger.operators.daily import by_city_day
 from skyledger.schemas import CITY_DAY
 from skyledger.session import materialize
@@ -66,12 +66,12 @@ def next_day_rain(records: DataFrame, cutoff: date) -> DataFrame:
     wet = F.col("is_wet").cast("double")
     features = {
         "wet_yesterday": F.max(wet).over(yesterday),
-        "rain_yesterday": F.log1p(F.greatest(F.max("value").over(yesterday), F.lit(0.0))),
+        "rain_yesterday": F.log1p(F.greatest(F.max("prcp").over(yesterday), F.lit(0.0))),
         "wet_share_7d": F.avg(wet).over(series.rangeBetween(-7, -1)),
         "wet_share_30d": F.avg(wet).over(series.rangeBetween(-30, -1)),
         "wet_share_ever": (F.sum(wet).over(history) + PRIOR_DAYS / 2) / (F.count(wet).over(history) + PRIOR_DAYS),
     }
-    days = values_of(records, "PRCP").withColumn("is_wet", F.col("value") >= WET_DAY_MM).withColumns(features)
+    days = station_days(records, "PRCP").withColumn("is_wet", F.col("prcp") >= WET_DAY_MM).withColumns(features)
     pairs = materialize(days.where("wet_yesterday IS NOT NULL").select("station_id", "date", "is_wet", *features))
 
     is_past = F.col("date") < calendar_day(cutoff)

@@ -23,7 +23,7 @@ def station_climates(records: DataFrame, min_days: int = 30) -> DataFrame:
     """The level, spread and daily range of temperature at each station with enough days of both extremes."""
     high, low = F.col("tmax"), F.col("tmin")
     stations = (
-        station_days(records, ("TMAX", "TMIN"))
+        station_days(records, "TMAX", "TMIN")
         .where(all_present("tmax", "tmin"))
         .groupBy("station_id")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_present
-from skyledger.functions.measures import PLAUSIBLE_RANGES, plausible_value
+from skyledger.functions.measures import PLAUSIBLE_RANGES, is_plausible, plausible_value
 from skyledger.functions.numbers import approximate_quantiles, clamp
 from skyledger.functions.time import year_and_month
 from skyledger.schemas import CITY, CITY_DAY
@@ -21,6 +21,10 @@ GROWING_BASE = 10
 # A history with less spread than this, in °C, cannot score a day.
 LEAST_DEVIATION = 1e-6
 
+COMPASS_POINTS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+# Force 0 on the Beaufort scale, in m/s.
+CALM_BELOW = 0.3
+
 
 def city_calendar(first: int, last: int) -> WindowSpec:
     """A city's days from ``first`` to ``last`` calendar days after the row's. Missing dates do not stretch it."""
@@ -105,3 +109,43 @@ def weather_correlations(readings: DataFrame) -> DataFrame:
     values = readings.where(all_present(*CITY)).withColumns({name: plausible_value(name) for name in measures})
     cities = values.groupBy(*CITY).agg(F.array(*[pair(a, b) for a, b in combinations(measures, 2)]).alias("pairs"))
     return cities.select(*CITY, F.inline("pairs")).withColumn("correlation", clamp(F.col("correlation"), -1.0, 1.0))
+
+
+def wind_rose(readings: DataFrame) -> DataFrame:
+    """How often, and how hard, the wind blows from each compass point in each city. Calm air has no direction."""
+    speed, degrees = F.col("wind_speed"), F.col("wind_deg")
+    point = F.floor(degrees / (360 / len(COMPASS_POINTS)) + 0.5) % len(COMPASS_POINTS)
+    direction = F.when(speed < CALM_BELOW, "calm").when(degrees.between(0, 360), F.lit(COMPASS_POINTS)[point])
+    directions = (
+        readings.withColumn("direction", direction)
+        .where(all_present(*CITY, "direction") & is_plausible("wind_speed"))
+        .groupBy(*CITY, "direction")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg(speed).alias("avg_wind_speed"),
+            F.max(speed).alias("max_wind_speed"),
+        )
+    )
+    return directions.withColumn("share", F.col("reading_count") / F.sum("reading_count").over(Window.partitionBy(*CITY)))
+
+
+def diurnal_cycle(readings: DataFrame, min_hours: int = 4) -> DataFrame:
+    """How much warmer or colder than its day each local hour of the day is in each city, on average.
+
+    Hours are compared within their own local day, which takes out seasons and passing weather. Days with plausible
+    temperatures in fewer than ``min_hours`` hours are too thin for that.
+    """
+    local_time = F.col("dt") + F.col("timezone").cast("interval second")
+    hours = (
+        readings.where(all_present(*CITY, "timezone") & is_plausible("temperature"))
+        .groupBy(*CITY, F.to_date(local_time).alias("date"), F.hour(local_time).alias("local_hour"))
+        .agg(F.avg("temperature").alias("temperature"))
+    )
+    day = Window.partitionBy(*CITY_DAY)
+    departure = F.col("temperature") - F.avg("temperature").over(day)
+    compared = hours.withColumn("departure", F.when(F.count("*").over(day) >= min_hours, departure))
+    return (
+        compared.where(F.col("departure").isNotNull())
+        .groupBy(*CITY, "local_hour")
+        .agg(F.count("*").alias("day_count"), F.avg("departure").alias("avg_departure"))
+    )

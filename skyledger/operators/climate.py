@@ -1,7 +1,8 @@
 """Climate statistics from daily station records.
 
-``records`` hold each station, date and datatype once. A station's series therefore has at most one row per calendar
-day, which bounds every window here. Records without a value count as missing, and quality flags are not applied.
+``records`` may be the stored table or the fetch log with all its copies and revisions. Every operator starts from
+``station_days``, after which a station has at most one row per calendar day; that bounds every window here. Records
+without a value count as missing, and quality flags are not applied.
 """
 
 import math
@@ -31,50 +32,51 @@ EULER_GAMMA = 0.5772
 SERIES = ("station_id", "datatype")
 
 
-def values_of(records: DataFrame, *datatypes: str) -> DataFrame:
-    """The records of these datatypes that have a value."""
-    return records.where(F.col("datatype").isin(*datatypes) & F.col("value").isNotNull())
+def station_days(records: DataFrame, *datatypes: str) -> DataFrame:
+    """One row per station and date that has a value, with the last revision of each datatype in a lower-case column.
 
-
-def value_if(datatype: str) -> Column:
-    """The record's value if it is of that datatype, else null."""
-    return F.when(F.col("datatype") == datatype, F.col("value"))
-
-
-def station_days(records: DataFrame, datatypes: Sequence[str] = SUMMARY_DATATYPES) -> DataFrame:
-    """One row per station and date, with a lower-case column for each datatype."""
-    columns = [F.max(value_if(datatype)).alias(datatype.lower()) for datatype in datatypes]
-    return values_of(records, *datatypes).groupBy("station_id", "date").agg(*columns)
+    Choosing revisions and turning rows into columns are one hash aggregation, which combines before the shuffle.
+    """
+    newest = [
+        F.max_by("value", F.when(F.col("datatype") == datatype, F.col("extracted_at"))).alias(datatype.lower())
+        for datatype in datatypes
+    ]
+    days = records.where(F.col("datatype").isin(*datatypes)).groupBy("station_id", "date").agg(*newest)
+    return days.where(F.coalesce(*map(str.lower, datatypes)).isNotNull())
 
 
 def station_daily_wide(records: DataFrame) -> DataFrame:
-    """``station_days`` with the day's mean temperature and range, where its minimum does not exceed its maximum."""
+    """The daily summaries with the day's mean temperature and range, where its minimum does not exceed its maximum."""
     high, low = F.col("tmax"), F.col("tmin")
-    return station_days(records).withColumns(
+    return station_days(records, *SUMMARY_DATATYPES).withColumns(
         {"tmean": F.when(low <= high, (high + low) / 2), "daily_range": F.when(low <= high, high - low)}
     )
 
 
 def monthly_precipitation(records: DataFrame) -> DataFrame:
     """Total, wet days, wettest day and snowfall for each station and month with a precipitation record."""
-    rain = value_if("PRCP")
+    rain = F.col("prcp")
     wettest_first = F.when(rain.isNotNull(), F.struct(-rain, "date"))
-    months = values_of(records, "PRCP", "SNOW").groupBy("station_id", *year_and_month())
+    months = station_days(records, "PRCP", "SNOW").groupBy("station_id", *year_and_month())
     return months.agg(
         F.count(rain).cast("int").alias("day_count"),
         F.sum(rain).alias("total_precipitation"),
-        F.count_if(rain >= WET_DAY_MM).cast("int").alias("wet_days"),
+        _day_count(rain >= WET_DAY_MM).alias("wet_days"),
         F.max(rain).alias("max_daily"),
         F.min_by("date", wettest_first).alias("wettest_date"),
-        F.sum(value_if("SNOW")).alias("total_snow"),
+        F.sum("snow").alias("total_snow"),
     ).where(F.col("day_count") > 0)
 
 
 def monthly_means(records: DataFrame, *datatypes: str) -> DataFrame:
-    """The ``monthly_mean`` of every series, for the months that have enough records."""
-    months = values_of(records, *datatypes).groupBy(*SERIES, *year_and_month())
-    means = months.agg(F.avg("value").alias("monthly_mean"), F.count("*").alias("record_count"))
-    return means.where(F.col("record_count") >= MONTH_MIN_RECORDS).drop("record_count")
+    """The ``monthly_mean`` of every station and datatype, for the months that have enough records."""
+    means = [
+        F.when(F.count(datatype.lower()) >= MONTH_MIN_RECORDS, F.avg(datatype.lower())).alias(datatype)
+        for datatype in datatypes
+    ]
+    months = station_days(records, *datatypes).groupBy("station_id", *year_and_month()).agg(*means)
+    series = months.unpivot(["station_id", "year", "month"], list(datatypes), "datatype", "monthly_mean")
+    return series.where(F.col("monthly_mean").isNotNull()).select(*SERIES, "year", "month", "monthly_mean")
 
 
 def normal_departures(records: DataFrame, last_normal_year: int) -> DataFrame:
@@ -117,41 +119,68 @@ def warming_trends(records: DataFrame) -> DataFrame:
 
 def annual_indices(records: DataFrame) -> DataFrame:
     """Yearly climate indices per station. An index is null in a year without a record of its datatype."""
-    series = Window.partitionBy("station_id", "year").orderBy(F.unix_date("date"))
-    five_days = series.rangeBetween(-4, 0)
-    rain = value_if("PRCP")
+    series = Window.partitionBy("station_id", "year").orderBy("day_number")
+    five_days, yesterday = series.rangeBetween(-4, 0), series.rangeBetween(-1, -1)
+    rain, day_number = F.col("prcp"), F.col("day_number")
     is_dry = rain < WET_DAY_MM
-    days = values_of(records, "TMAX", "TMIN", "PRCP").withColumn("year", F.year("date"))
-    days = days.withColumns(
-        {
-            "five_day_rain": F.when(F.count(rain).over(five_days) == 5, F.sum(rain).over(five_days)),
-            "opens_spell": is_dry & (F.count_if(is_dry).over(series.rangeBetween(-1, -1)) == 0),
-        }
+    spell_start = F.max(F.when(F.col("opens_spell"), day_number)).over(series)
+    days = (
+        station_days(records, "TMAX", "TMIN", "PRCP")
+        .withColumns({"year": F.year("date"), "day_number": F.unix_date("date")})
+        .withColumn("five_day_rain", F.when(F.count(rain).over(five_days) == 5, F.sum(rain).over(five_days)))
+        .withColumn("opens_spell", is_dry & (F.count_if(is_dry).over(yesterday) == 0))
+        .withColumn("dry_for", F.when(is_dry, day_number - spell_start + 1).when(~is_dry, 0))
     )
-    spell_start = F.max(F.when(F.col("opens_spell"), F.col("date"))).over(series)
-    days = days.withColumn("dry_for", F.when(is_dry, F.datediff("date", spell_start) + 1).when(~is_dry, 0))
-
-    def day_count(condition: Column) -> Column:
-        return F.sum(condition.cast("int")).cast("int")
-
     return days.groupBy("station_id", "year").agg(
-        day_count(value_if("TMIN") < FROST_BELOW).alias("frost_days"),
-        day_count(value_if("TMIN") > TROPICAL_NIGHT_ABOVE).alias("tropical_nights"),
-        day_count(value_if("TMAX") > SUMMER_DAY_ABOVE).alias("summer_days"),
-        day_count(rain >= HEAVY_RAIN_MM).alias("heavy_rain_days"),
+        _day_count(F.col("tmin") < FROST_BELOW).alias("frost_days"),
+        _day_count(F.col("tmin") > TROPICAL_NIGHT_ABOVE).alias("tropical_nights"),
+        _day_count(F.col("tmax") > SUMMER_DAY_ABOVE).alias("summer_days"),
+        _day_count(rain >= HEAVY_RAIN_MM).alias("heavy_rain_days"),
         F.max("dry_for").alias("longest_dry_spell"),
         F.max("five_day_rain").alias("max_5day_precipitation"),
     )
 
 
+def broken_records(records: DataFrame) -> DataFrame:
+    """Per station and year, how many days were the hottest or coldest yet seen on their calendar date.
+
+    In a stable climate the n-th year of a date sets a record with chance 1/n. ``expected_highs`` and
+    ``expected_lows`` add those chances up; more highs and fewer lows than that indicate warming. A date's first
+    year counts for neither.
+    """
+    calendar_date = Window.partitionBy("station_id", "month", "day").orderBy("date")
+    earlier_years = calendar_date.rowsBetween(Window.unboundedPreceding, -1)
+    high, low = F.col("tmax"), F.col("tmin")
+
+    def chance(value: Column) -> Column:
+        rivals = F.count(value).over(earlier_years)
+        return F.when(value.isNotNull() & (rivals > 0), 1 / (rivals + 1)).otherwise(0.0)
+
+    days = station_days(records, "TMAX", "TMIN").select("*", *year_and_month(), F.dayofmonth("date").alias("day"))
+    compared = days.withColumns(
+        {
+            "is_high": high > F.max(high).over(earlier_years),
+            "is_low": low < F.min(low).over(earlier_years),
+            "high_chance": chance(high),
+            "low_chance": chance(low),
+        }
+    )
+    return compared.groupBy("station_id", "year").agg(
+        F.count_if("is_high").cast("int").alias("record_highs"),
+        F.sum("high_chance").alias("expected_highs"),
+        F.count_if("is_low").cast("int").alias("record_lows"),
+        F.sum("low_chance").alias("expected_lows"),
+    )
+
+
 def heat_waves(records: DataFrame, percentile: int = 90, min_days: int = 3) -> DataFrame:
     """Spells of consecutive days whose maximum lies above the station's own ``percentile`` of all its maxima."""
     station = Window.partitionBy("station_id")
-    by_value = station.orderBy("value")
+    by_value = station.orderBy("tmax")
     whole_series = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches_percentile = F.row_number().over(by_value) * 100 >= F.count("*").over(whole_series) * percentile
-    maxima = values_of(records, "TMAX").withColumn("upper", F.when(reaches_percentile, F.col("value")))
-    hot = maxima.withColumn("threshold", F.min("upper").over(station)).where("value > threshold")
+    maxima = station_days(records, "TMAX").withColumn("upper", F.when(reaches_percentile, F.col("tmax")))
+    hot = maxima.withColumn("threshold", F.min("upper").over(station)).where("tmax > threshold")
     # Along consecutive dates, the date minus the row number stays the same.
     spell = F.date_sub("date", F.row_number().over(station.orderBy("date")))
     waves = (
@@ -162,7 +191,7 @@ def heat_waves(records: DataFrame, percentile: int = 90, min_days: int = 3) -> D
             F.max("date").alias("end_date"),
             F.count("*").cast("int").alias("day_count"),
             F.max("threshold").alias("threshold"),
-            F.max("value").alias("peak_temperature"),
+            F.max("tmax").alias("peak_temperature"),
         )
     )
     return waves.where(F.col("day_count") >= min_days).drop("spell")
@@ -170,8 +199,8 @@ def heat_waves(records: DataFrame, percentile: int = 90, min_days: int = 3) -> D
 
 def rainfall_return_levels(records: DataFrame, return_years: Sequence[int] = (10, 50)) -> DataFrame:
     """The daily rainfall to expect once in so many years, from a Gumbel fit to each station's annual maxima."""
-    years = values_of(records, "PRCP").groupBy("station_id", F.year("date"))
-    maxima = years.agg(F.max("value").alias("annual_max"), F.count("*").alias("record_count"))
+    years = station_days(records, "PRCP").groupBy("station_id", F.year("date"))
+    maxima = years.agg(F.max("prcp").alias("annual_max"), F.count("*").alias("record_count"))
     mean, spread = F.avg("annual_max"), F.stddev_samp("annual_max")
 
     def level(period: int) -> Column:
@@ -183,3 +212,8 @@ def rainfall_return_levels(records: DataFrame, return_years: Sequence[int] = (10
         .groupBy("station_id")
         .agg(F.count("*").cast("int").alias("year_count"), mean.alias("mean_annual_max"), *map(level, return_years))
     )
+
+
+def _day_count(condition: Column) -> Column:
+    """Aggregate: the days on which the condition holds; null if it is null on all of them."""
+    return F.sum(condition.cast("int")).cast("int")

@@ -10,12 +10,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import all_present
 from skyledger.functions.numbers import nearest_int, to_decimals
 from skyledger.functions.text import measure_label, title_case
 from skyledger.functions.time import clock_text
 from skyledger.operators.filters import future_slots, trailing_days
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.ranking import with_position
+from skyledger.schemas import CITY
 
 BY_NAME = ("city_name",)
 HISTORY_RANGES = (7, 14, 30, 60, 90)
@@ -149,6 +151,28 @@ def forecast_days(slots: DataFrame, as_of: datetime, days: int = 5) -> DataFrame
     )
 
 
+def forecast_outlook(slots: DataFrame, as_of: datetime) -> DataFrame:
+    """The coming days of every city in one row each: temperature range, expected rain and snow, and strongest wind.
+
+    Sites that share a city are averaged slot by slot first, so that their precipitation does not add up.
+    """
+    times = (
+        future_slots(slots, as_of)
+        .where(all_present(*CITY))
+        .groupBy(*CITY, "forecast_time")
+        .agg(*[F.avg(name).alias(name) for name in ("temp_min", "temp_max", "rain_3h", "snow_3h", "pop", "wind_speed")])
+    )
+    return times.groupBy(F.to_date("forecast_time").alias("date"), *CITY).agg(
+        F.count("*").cast("int").alias("slot_count"),
+        F.min("temp_min").alias("min_temperature"),
+        F.max("temp_max").alias("max_temperature"),
+        F.sum("rain_3h").alias("total_rain"),
+        F.sum("snow_3h").alias("total_snow"),
+        F.max("pop").alias("max_precipitation_probability"),
+        F.max("wind_speed").alias("max_wind_speed"),
+    )
+
+
 def trend_history(trends: DataFrame) -> DataFrame:
     """The monthly trends of all cities, newest month first."""
     return trends.select("city_name", *TREND_FIGURES).orderBy(F.desc("year"), F.desc("month"), "city_name")

@@ -10,6 +10,7 @@ from skyledger.functions.geo import distance_km, earth_vector, has_position
 from skyledger.functions.numbers import TOLERANCE
 from skyledger.functions.time import floor_time
 from skyledger.operators.air_quality import with_air_items
+from skyledger.operators.climate import station_days
 from skyledger.operators.daily import by_city_day, first_reported
 from skyledger.operators.keys import first_per_key, union_batches
 from skyledger.operators.neighbours import SLACK, NeighbourSearch
@@ -105,8 +106,7 @@ def weather_at_point_and_time(
         F.explode(F.array(period - F.lit(lookback), period)).alias("period"),
     )
     placed = readings.where(has_position()).withColumn("period", floor_time(F.col("dt"), lookback))
-    placed = placed.join(probes.select("period").distinct(), "period", "left_semi")
-    placed = materialize(placed.select(*spot, "id", *columns))
+    placed = materialize(_at_times_of(placed, probes, "period").select(*spot, "id", *columns))
     spots = placed.groupBy(*spot).agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
     search = NeighbourSearch(3, ["request_id"], same=["period"], timed=True)
     tied = materialize(nearest_positions(probes, spots, search, max_km).drop("since", "first", "last"))
@@ -122,17 +122,18 @@ def city_daily_precipitation(
     position = F.struct(*POSITION)
     days = by_city_day(readings).agg(first_reported(position, has_position()).alias("position"))
     stations = inventory.where(has_position()).groupBy("station_id").agg(F.min(position).alias("position"))
-    amounts = (
-        records.where((F.col("datatype") == "PRCP") & F.col("value").isNotNull())
-        .join(stations, "station_id")
-        .select("date", "station_id", "position.*", F.col("value").alias("total_precipitation"))
-    )
     days = materialize(days.select(*CITY_DAY, "position.*"))
-    amounts = amounts.join(days.select("date").distinct(), "date", "left_semi")
+    amounts = _at_times_of(station_days(records, "PRCP"), days, "date").join(stations, "station_id")
+    amounts = amounts.select("date", "station_id", "position.*", F.col("prcp").alias("total_precipitation"))
     measured = nearest_site(days, amounts, CITY_DAY, "station_id", same=["date"], max_km=max_km)
     return measured.select(*CITY_DAY, "station_id", "distance_km", "total_precipitation")
 
 
+def _at_times_of(rows: DataFrame, others: DataFrame, period: str) -> DataFrame:
+    """The rows whose date or period occurs in ``others``. The calendar bounds what is broadcast for that."""
+    return rows.join(F.broadcast(others.select(period).distinct()), period, "left_semi")
+
+
 def _newest_until(asked: DataFrame, readings: DataFrame, spot: list[str]) -> DataFrame:
     """An as-of join: for each spot and ``until`` in ``asked``, the spot's newest reading up to then.
 

@@ -8,6 +8,7 @@ from skyledger.functions.logic import all_of, all_present
 from skyledger.functions.measures import PLAUSIBLE_RANGES, is_plausible
 from skyledger.operators.daily import by_city_day
 from skyledger.operators.documents import json_objects
+from skyledger.operators.keys import first_per_key
 from skyledger.schemas import CITY, READING_KEY, STATION_VALUE_KEY
 from skyledger.session import materialize
 
@@ -74,6 +75,23 @@ def daily_quality_scores(readings: DataFrame) -> DataFrame:
     )
 
 
+def site_name_variants(readings: DataFrame) -> DataFrame:
+    """The other spellings under which a site has reported, next to its usual one.
+
+    Cities are told apart by exact text, so each of these splits readings off into a city of its own. The usual name
+    is the most frequent; on a tie, the smallest.
+    """
+    names = (
+        readings.where(all_present(*CITY))
+        .groupBy("id", *CITY)
+        .agg(F.count("*").alias("reading_count"), F.min("dt").alias("first_seen"), F.max("dt").alias("last_seen"))
+    )
+    names = materialize(names)
+    usual = first_per_key(names, ["id"], ["-reading_count", *CITY]).select("id", *CITY)
+    compared = names.join(usual.toDF("id", "usual_city_name", "usual_country_code"), "id")
+    return compared.where("city_name != usual_city_name OR country_code != usual_country_code")
+
+
 def field_completeness(payloads: DataFrame) -> DataFrame:
     """For each ``kind`` and field, the share of JSON objects that hold the field with a value other than null.
 

@@ -11,34 +11,43 @@ from skyledger.sources.inputs import Inputs
 
 def station_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and day, ready for climate analysis."""
-    return climate.station_daily_wide(Inputs(spark, data_dir).records())
+    return climate.station_daily_wide(_station_log(spark, data_dir))
 
 
 def monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals, wet days, the wettest day and snowfall per station."""
-    return climate.monthly_precipitation(Inputs(spark, data_dir).records())
+    return climate.monthly_precipitation(_station_log(spark, data_dir))
 
 
 def climate_normal_departures(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every month's departure from its station's normal, which covers the years before that of ``as_of``."""
-    return climate.normal_departures(Inputs(spark, data_dir).records(), last_normal_year=as_of.year - 1)
+    return climate.normal_departures(_station_log(spark, data_dir), last_normal_year=as_of.year - 1)
 
 
 def warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperature trend per decade, with the seasons removed."""
-    return climate.warming_trends(Inputs(spark, data_dir).records())
+    return climate.warming_trends(_station_log(spark, data_dir))
 
 
 def annual_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frost days, summer days, tropical nights, heavy rain and drought length per station and year."""
-    return climate.annual_indices(Inputs(spark, data_dir).records())
+    return climate.annual_indices(_station_log(spark, data_dir))
 
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of at least three days that are unusually hot for their station."""
-    return climate.heat_waves(Inputs(spark, data_dir).records())
+    return climate.heat_waves(_station_log(spark, data_dir))
 
 
 def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rainfall that each station can expect once in 10 and once in 50 years."""
-    return climate.rainfall_return_levels(Inputs(spark, data_dir).records())
+    return climate.rainfall_return_levels(_station_log(spark, data_dir))
+
+
+def broken_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily record highs and lows that each station set per year, against what a stable climate would give."""
+    return climate.broken_records(_station_log(spark, data_dir))
+
+
+def _station_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).table("climate_data")

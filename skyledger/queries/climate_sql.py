@@ -94,3 +94,18 @@ SELECT station_id, count(*)::INT AS year_count, avg(annual_max) AS mean_annual_m
        avg(annual_max) - stddev_samp(annual_max) * 0.7797 * (0.5772 + ln(ln(10 / 9))) AS level_10y,
        avg(annual_max) - stddev_samp(annual_max) * 0.7797 * (0.5772 + ln(ln(50 / 49))) AS level_50y
 FROM maxima GROUP BY station_id"""
+
+BROKEN_TEMPERATURE_RECORDS = f"""
+WITH {STATION_VALUES},
+compared AS (
+    SELECT own.station_id, own.date, own.datatype = 'TMAX' AS is_high, count(past.value) AS rivals,
+           bool_and(if(own.datatype = 'TMAX', own.value > past.value, own.value < past.value)) AS is_record
+    FROM station_values AS own LEFT JOIN station_values AS past
+      ON past.station_id = own.station_id AND past.datatype = own.datatype AND past.date < own.date
+     AND month(past.date) = month(own.date) AND day(past.date) = day(own.date)
+    WHERE own.datatype IN ('TMAX', 'TMIN') GROUP BY 1, 2, 3)
+SELECT station_id, year(date)::INT AS year, (count(*) FILTER (WHERE is_record AND is_high))::INT AS record_highs,
+       sum(if(rivals > 0 AND is_high, 1 / (rivals + 1), 0)) AS expected_highs,
+       (count(*) FILTER (WHERE is_record AND NOT is_high))::INT AS record_lows,
+       sum(if(rivals > 0 AND NOT is_high, 1 / (rivals + 1), 0)) AS expected_lows
+FROM compared GROUP BY 1, 2"""

@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import dashboard
+from skyledger.functions.time import days_before
+from skyledger.operators import dashboard, filters
 from skyledger.operators.cities import requested_names
-from skyledger.operators.filters import filter_cities, trailing_days
-from skyledger.operators.monthly import temperature_trends, weather_patterns
+from skyledger.operators.monthly import TREND_DAYS, temperature_trends, weather_patterns, with_baseline
 from skyledger.queries.common import AS_OF, logged_days
+from skyledger.schemas import CITY_DAY
 from skyledger.sources.inputs import Inputs
 
 
@@ -24,6 +25,11 @@ def current_condition_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.condition_cards(dashboard.latest_observations(Inputs(spark, data_dir).readings()))
 
 
+def observations_on_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every reading of the still open day, from which the hourly rollup is made."""
+    return filters.observations_on_day(Inputs(spark, data_dir).readings(), days_before(as_of, 0))
+
+
 def daily_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """The daily summaries of the last 7, 14, 30, 60 or 90 days, newest first."""
     return dashboard.daily_history(logged_days(spark, data_dir), as_of, days)
@@ -31,7 +37,7 @@ def daily_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, d
 
 def city_picker(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """The cities that can be compared, in order of most recent data, with three of them preselected."""
-    return dashboard.city_picker(trailing_days(logged_days(spark, data_dir), as_of, days))
+    return dashboard.city_picker(_recent_days(spark, data_dir, as_of, days))
 
 
 def city_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
@@ -46,7 +52,7 @@ def condition_distribution(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def temperature_band(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """The closed outline of every city's recent band from daily minimum to maximum."""
-    return dashboard.temperature_band(trailing_days(logged_days(spark, data_dir), as_of, days))
+    return dashboard.temperature_band(_recent_days(spark, data_dir, as_of, days))
 
 
 def upcoming_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int = 200) -> DataFrame:
@@ -59,6 +65,22 @@ def forecast_days(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return dashboard.forecast_days(Inputs(spark, data_dir).slots(), as_of)
 
 
+def forecast_outlook(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every city's coming days at a glance, with the rain and snow that are expected."""
+    return dashboard.forecast_outlook(Inputs(spark, data_dir).slots(), as_of)
+
+
+def distinct_cities(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The cities for which a forecast can be shown, by name."""
+    return dashboard.distinct_cities(filters.future_slots(Inputs(spark, data_dir).slots(), as_of))
+
+
+def city_baseline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The days behind the trends, each with the 90-day mean that it is counted as above or below."""
+    recent = _recent_days(spark, data_dir, as_of, TREND_DAYS)
+    return with_baseline(recent).select(*CITY_DAY, "avg_temperature", "baseline")
+
+
 def trend_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The monthly temperature trends of all cities, newest month first."""
     return dashboard.trend_history(temperature_trends(logged_days(spark, data_dir), as_of))
@@ -79,6 +101,10 @@ def pattern_heatmap(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return dashboard.pattern_heatmap(weather_patterns(logged_days(spark, data_dir), as_of))
 
 
+def _recent_days(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
+    return filters.trailing_days(logged_days(spark, data_dir), as_of, days)
+
+
 def _tracked_days(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
     tracked = requested_names(Inputs(spark, data_dir).table("city_requests"))
-    return filter_cities(trailing_days(logged_days(spark, data_dir), as_of, days), tracked)
+    return filters.filter_cities(_recent_days(spark, data_dir, as_of, days), tracked)

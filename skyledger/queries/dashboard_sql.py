@@ -34,6 +34,8 @@ SELECT city_name AS city, temperature AS temp_c, feels_like AS feels_like_c, hum
        ) AS caption
 FROM latest"""
 
+OBSERVATIONS_ON_DAY = f"WITH {READINGS} SELECT * FROM readings WHERE dt::DATE = DATE '2025-03-12'"
+
 DAILY_HISTORY = f"""
 WITH {_RECENT}
 SELECT date, city_name, avg_temperature, min_temperature, max_temperature, avg_humidity, avg_pressure, avg_wind_speed,
@@ -84,6 +86,25 @@ SELECT forecast_id, city_name, forecast_time::DATE AS date,
        CASE WHEN pop BETWEEN 0 AND 1 THEN round_even(pop * 100, 0)::INT END AS rain_percent
 FROM future WHERE city_name IS NOT NULL QUALIFY day_number <= 5"""
 
+FORECAST_OUTLOOK = f"""
+WITH {_FUTURE},
+times AS (
+    SELECT city_name, country_code, forecast_time,
+           avg(COLUMNS(['temp_min', 'temp_max', 'rain_3h', 'snow_3h', 'pop', 'wind_speed']))
+    FROM future WHERE city_name IS NOT NULL AND country_code IS NOT NULL GROUP BY 1, 2, 3)
+SELECT forecast_time::DATE AS date, city_name, country_code, count(*)::INT AS slot_count,
+       min(temp_min) AS min_temperature, max(temp_max) AS max_temperature, sum(rain_3h) AS total_rain,
+       sum(snow_3h) AS total_snow, max(pop) AS max_precipitation_probability, max(wind_speed) AS max_wind_speed
+FROM times GROUP BY 1, 2, 3"""
+
+DISTINCT_CITIES = f"WITH {_FUTURE} SELECT DISTINCT city_name FROM future WHERE city_name IS NOT NULL ORDER BY 1"
+
+CITY_BASELINE = f"""
+WITH {DAYS}
+SELECT date, city_name, country_code, avg_temperature, avg(avg_temperature) OVER (PARTITION BY city_name) AS baseline
+FROM days WHERE date >= DATE '2024-12-12'
+"""
+
 TREND_HISTORY = f"WITH {_TRENDS} SELECT * EXCLUDE (country_code) FROM trends ORDER BY year DESC, month DESC"
 
 VARIANCE_RANKING = f"""

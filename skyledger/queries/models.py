@@ -20,7 +20,7 @@ def smoothed_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFra
 
 def seasonal_temperature_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station's daily maximum for the next 30 days, from its annual temperature curve."""
-    return curves.seasonal_maxima(Inputs(spark, data_dir).records(), days_before(as_of, 0))
+    return curves.seasonal_maxima(Inputs(spark, data_dir).table("climate_data"), days_before(as_of, 0))
 
 
 def next_day_temperature_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 20)) -> DataFrame:
@@ -30,7 +30,7 @@ def next_day_temperature_model(spark: SparkSession, data_dir: str, cutoff: date
 
 def next_day_rain_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Each station's chance of a wet day predicted one day ahead, by a model trained before ``cutoff``."""
-    return next_day.next_day_rain(Inputs(spark, data_dir).records(), cutoff)
+    return next_day.next_day_rain(Inputs(spark, data_dir).table("climate_data"), cutoff)
 
 
 def forecast_bias_correction(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 10)) -> DataFrame:
@@ -40,7 +40,7 @@ def forecast_bias_correction(spark: SparkSession, data_dir: str, cutoff: datetim
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations clustered into up to six zones of similar temperature climate."""
-    return zones.climate_zones(zones.station_climates(Inputs(spark, data_dir).records()))
+    return zones.climate_zones(zones.station_climates(Inputs(spark, data_dir).table("climate_data")))
 
 
 def learned_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def daily_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_quality_scores(Inputs(spark, data_dir).readings())
 
 
+def site_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of a site's name or country, which would show up as separate cities."""
+    return quality.site_name_variants(Inputs(spark, data_dir).readings())
+
+
 def payload_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete the providers' documents are, field by field."""
     return quality.field_completeness(Inputs(spark, data_dir).payloads())

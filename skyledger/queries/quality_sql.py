@@ -44,6 +44,15 @@ SELECT date, city_name, country_code, count(*) AS record_count, count(*) FILTER
        avg(temperature) FILTER (WHERE is_sound) AS sound_avg_temperature
 FROM judged GROUP BY date, city_name, country_code"""
 
+SITE_NAME_VARIANTS = f"""
+WITH {CITY_READINGS}
+SELECT id, city_name, country_code, count(*) AS reading_count, min(dt) AS first_seen, max(dt) AS last_seen,
+       first_value(city_name) OVER usual_first AS usual_city_name,
+       first_value(country_code) OVER usual_first AS usual_country_code
+FROM city_readings GROUP BY 1, 2, 3
+WINDOW usual_first AS (PARTITION BY id ORDER BY count(*) DESC, city_name, country_code)
+QUALIFY row_number() OVER usual_first > 1"""
+
 PAYLOAD_FIELD_COMPLETENESS = f"""
 WITH {ALL_PAYLOADS},
 objects AS (SELECT kind, payload_id, doc FROM {json_objects("all_payloads")}),

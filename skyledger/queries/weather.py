@@ -42,6 +42,16 @@ def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_series.weather_correlations(Inputs(spark, data_dir).readings())
 
 
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how hard, the wind blows from each direction in every city."""
+    return city_series.wind_rose(Inputs(spark, data_dir).readings())
+
+
+def diurnal_temperature_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical course of temperature through the local day in every city."""
+    return city_series.diurnal_cycle(Inputs(spark, data_dir).readings())
+
+
 def similar_cities(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For every city, the five others whose temperatures over the last week were most alike."""
     return similarity.similar_cities(daily_temperatures(Inputs(spark, data_dir).readings()), as_of)
@@ -81,7 +91,8 @@ def interpolated_temperature_grid(spark: SparkSession, data_dir: str, as_of: dat
 def city_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily precipitation, as measured at the nearest station that reported that day."""
     inputs = Inputs(spark, data_dir)
-    return places.city_daily_precipitation(inputs.readings(), inputs.records(), inputs.table("station_inventory"))
+    records, inventory = inputs.table("climate_data"), inputs.table("station_inventory")
+    return places.city_daily_precipitation(inputs.readings(), records, inventory)
 
 
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:

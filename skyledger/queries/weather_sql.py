@@ -81,6 +81,28 @@ SELECT a.city_name, a.country_code, a.measure AS measure_a, b.measure AS measure
             THEN corr(a.value, b.value) END AS correlation
 FROM measures AS a JOIN measures AS b USING (id, dt) WHERE a.measure < b.measure GROUP BY 1, 2, 3, 4"""
 
+WIND_ROSE = f"""
+WITH {CITY_READINGS},
+directed AS (
+    SELECT *, CASE WHEN wind_speed < 0.3 THEN 'calm' WHEN wind_deg BETWEEN 0 AND 360
+                   THEN ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][1 + (wind_deg + 22) // 45] END AS direction
+    FROM city_readings WHERE wind_speed >= 0)
+SELECT city_name, country_code, direction, count(*) AS reading_count, avg(wind_speed) AS avg_wind_speed,
+       max(wind_speed) AS max_wind_speed, count(*) / sum(count(*)) OVER (PARTITION BY city_name, country_code) AS share
+FROM directed WHERE direction IS NOT NULL GROUP BY 1, 2, 3"""
+
+DIURNAL_TEMPERATURE_CYCLE = f"""
+WITH {CITY_READINGS},
+hours AS (
+    SELECT city_name, country_code, date_trunc('hour', dt + to_seconds(timezone)) AS hour, avg(temperature) AS mean
+    FROM city_readings WHERE {PLAUSIBLE_TEMPERATURE} GROUP BY 1, 2, 3),
+local_days AS (
+    SELECT city_name, country_code, hour::DATE AS date, avg(mean) AS day_mean
+    FROM hours GROUP BY 1, 2, 3 HAVING count(*) >= 4)
+SELECT city_name, country_code, hour(hour)::INT AS local_hour, count(*) AS day_count,
+       avg(mean - day_mean) AS avg_departure
+FROM hours JOIN local_days USING (city_name, country_code) WHERE hour::DATE = date GROUP BY 1, 2, 3"""
+
 SIMILAR_CITIES = f"""
 WITH {day_temperatures()},
 profiles AS (

@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import compact_text
@@ -31,7 +32,7 @@ def with_file_name(payloads: DataFrame) -> DataFrame:
     Station documents are named after their date range, the others after their city and landing time.
     """
 
-    def text(column: str):
+    def text(column: str) -> Column:
         return (F.col(column) if column in payloads.columns else F.lit(None)).cast("string")
 
     prefix = F.create_map(*[F.lit(part) for entry in FILE_PREFIXES.items() for part in entry])[F.col("kind")]
@@ -102,8 +103,8 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json
 def write_document_files(documents: DataFrame, folder: str) -> None:
     """Export each non-empty ``body`` unchanged as the file ``file_name``, for tools that want one file per document.
 
-    Names must be distinct and the folder new. The executors write the files, and a repeated task writes the same
-    content again.
+    Names must be distinct and the folder new. The executors write the files, each of which appears whole or not
+    at all, so a task can be lost and repeated.
     """
     target = Folder(documents.sparkSession, folder)
     if target.exists():
@@ -111,14 +112,14 @@ def write_document_files(documents: DataFrame, folder: str) -> None:
     location = target.uri
 
     def write_files(rows: Iterator[Row]) -> None:
-        from pyarrow.fs import FileSystem
-
         files, path = FileSystem.from_uri(location)
         files.create_dir(path)
+        draft = f"{path}/.{uuid4().hex}"
         for name, body in rows:
             if "/" in name:
                 raise ValueError(f"{name!r} is not a plain file name")
-            with files.open_output_stream(f"{path}/{name}", compression=None) as file:
+            with files.open_output_stream(draft, compression=None) as file:
                 file.write(body.encode())
+            files.move(draft, f"{path}/{name}")
 
     documents.where(F.col("body") != "").select("file_name", "body").foreachPartition(write_files)

@@ -18,6 +18,8 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import date
+from itertools import accumulate
 from typing import Literal
 from uuid import uuid4
 
@@ -36,6 +38,8 @@ FILED_UNDER = "_day"
 DISPLACES = "_displaces"
 # A period is named by this many leading characters of an ISO date.
 PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
+# At most this many 8-byte key hashes are broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
 
 Period = Literal["year", "month", "day"]
 OnConflict = Literal["error", "skip"]
@@ -110,8 +114,11 @@ class Table:
     def snapshot(self) -> Snapshot:
         """The table as it is now."""
         version = self._newest_version()
-        folders = json.loads(self._versions.read_text(f"{version}.json"))["folders"] if version else []
-        return Snapshot(self.spec, self.home, version, tuple(folders))
+        return Snapshot(self.spec, self.home, version, tuple(self._listing(version).get("folders", ())))
+
+    def declared_columns(self) -> dict[str, str]:
+        """The names and types that storage declares for the table, without bookkeeping."""
+        return self._listing(self._newest_version()).get("columns", {})
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
@@ -150,10 +157,10 @@ class Table:
         batch = self._conform(rows, tiebreak)
         if on_conflict == "skip":
             batch = batch.where(all_present(*key))
-        days = self._checked_days(batch)
-        if not days:
+        sizes = self._rows_per_day(batch)
+        if not sizes:
             return
-        stored_keys = before.read(days).select(*key)
+        stored_keys = self._rivals(batch, sizes, before).select(*key)
         if on_conflict == "skip":
             batch = self._best_per_key(batch, tiebreak).join(stored_keys, key, "left_anti")
         elif clash := batch.select(*key).union(stored_keys).groupBy(*key).count().where("count > 1").first():
@@ -180,8 +187,9 @@ class Table:
         key, before = list(self.spec.key), self.snapshot()
         batch = self._conform(rows, tiebreak)
         added, displaces_on = [], {}
-        if days := self._checked_days(batch):
-            added = self._write(self._winners(self._best_per_key(batch, tiebreak), before.read(days)), [DISPLACES])
+        if sizes := self._rows_per_day(batch):
+            rivals = self._rivals(batch, sizes, before)
+            added = self._write(self._winners(self._best_per_key(batch, tiebreak), rivals), [DISPLACES])
         winners = replace(before, folders=tuple(added)).scan()
         if added:
             displaces_on = dict(winners.groupBy(FILED_UNDER).agg(F.max(DISPLACES)).collect())
@@ -218,12 +226,25 @@ class Table:
     def _day(self) -> Column:
         return F.expr(self.spec.day or "DATE '1970-01-01'")
 
-    def _checked_days(self, batch: DataFrame) -> Days:
-        day = F.when(all_present(*self.spec.key), self._day())
-        days = {row[0] for row in batch.select(day).distinct().collect()}
-        if None in days:
+    def _rows_per_day(self, batch: DataFrame) -> dict[date, int]:
+        sizes = dict(batch.groupBy(F.when(all_present(*self.spec.key), self._day())).count().collect())
+        if None in sizes:
             raise KeyViolation(f"{self.spec.name} takes no row whose key {self.spec.key} or date is null")
-        return Days.of(days)
+        return sizes
+
+    def _rivals(self, batch: DataFrame, sizes: dict[date, int], before: Snapshot) -> DataFrame:
+        """Stored rows, among them all that share a key with ``batch``.
+
+        A batch usually fills a day or two and scatters late rows over many more. Those thin days are sifted with a
+        broadcast of the few keys that they get, so that only the full days are shuffled.
+        """
+        by_size = sorted(sizes, key=sizes.get)
+        thin_count = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, by_size)))
+        thin, full = Days.of(by_size[:thin_count]), Days.of(by_size[thin_count:])
+        key_hash = F.xxhash64(*self.spec.key)
+        hashes = batch.select(self._day().alias("day"), key_hash.alias("_hash")).where(thin.contains("day")).drop("day")
+        sifted = before.read(thin).join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+        return sifted.unionByName(before.read(full))
 
     def _best_per_key(self, rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
         return first_per_key(rows, self.spec.key, [*self.spec.precedence, *tiebreak] or self.spec.key)
@@ -251,9 +272,13 @@ class Table:
 
     def _publish(self, snapshot: Snapshot) -> None:
         """Make a snapshot the table's content. ``FileExistsError`` means that another writer came first."""
-        listing = {"columns": self.spec.types, "key": self.spec.key, "folders": snapshot.folders}
+        columns = {name: self.spec.types[name] for name in self.spec.column_names}
+        listing = {"columns": columns, "key": self.spec.key, "folders": snapshot.folders}
         self._versions.create_text(f"{snapshot.version}.json", json.dumps(listing, indent=1))
 
+    def _listing(self, version: int) -> dict:
+        return json.loads(self._versions.read_text(f"{version}.json")) if version else {}
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing them all."""
         beyond = 1

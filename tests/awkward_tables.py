@@ -68,7 +68,9 @@ def _weather(random: Random) -> dict:
         **{name: random.choice(TEMPERATURES) for name in ("temperature", "feels_like", "temp_min", "temp_max")},
         "humidity": random.choice([-1, 0, 70, 71, 72, 100, 101, None]),
         "pressure": random.choice([849, 850, 1012, 1013, 1100, None]),
-        "wind_speed": random.choice([-1.0, 0.0, 4.65, 4.65, 13.9, 17.2, None]),
+        "wind_speed": random.choice([-1.0, 0.0, 0.3, 4.65, 13.9, 17.2, None]),
+        "wind_deg": random.choice([-1, 0, 22, 23, 180, 337, 338, 360, 361, None]),
+        "timezone": random.choice([0, 0, 19800, -43200, None]),
         "weather_main": random.choice(CONDITIONS),
         "weather_description": random.choice(DESCRIPTIONS),
     }
@@ -104,6 +106,7 @@ def _slots(random: Random) -> list[dict]:
         issued = time - hours(random.choice([-1, 0, 1, 2, 23.5, 24, 50]))
         pop = random.choice([-0.1, 0.0, 0.125, 0.3, 0.7, 0.995, 1.0, 1.1, None])
         values = {**_place(random), **_weather(random), "pop": pop, "extracted_at": issued}
+        values |= {name: random.choice([0.0, 0.0, 1.25, None]) for name in ("rain_3h", "snow_3h")}
         rows.append(builders.slot(time, site=random.randrange(2), **values))
     return rows
 
