@@ -22,7 +22,8 @@ from skyledger.functions.measures import PLAUSIBLE_RANGES, is_plausible, plausib
 from skyledger.functions.numbers import euclidean_norm, total
 from skyledger.functions.time import floor_time
 from skyledger.models.linear import mean_products
-from skyledger.schemas import CITY
+from skyledger.operators.joins import lookup_join
+from skyledger.schemas import CITY, READING_KEY
 from skyledger.session import materialize
 
 MEASURES = tuple(PLAUSIBLE_RANGES)
@@ -75,7 +76,7 @@ def score_readings(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
 
 def _with_departures(readings: DataFrame) -> DataFrame:
     season = ["id", "month", "part_of_day"]
-    corner = [F.floor(F.col("latitude") / REGION_DEGREES), F.floor(western_longitude(F.col("longitude")) / REGION_DEGREES)]
+    corner = [F.floor(angle / REGION_DEGREES) for angle in (F.col("latitude"), western_longitude(F.col("longitude")))]
     timed = readings.select(
         "id",
         "dt",
@@ -83,7 +84,7 @@ def _with_departures(readings: DataFrame) -> DataFrame:
         *MEASURES,
         F.month("dt").alias("month"),
         F.floor(F.hour("dt") / PART_OF_DAY_HOURS).alias("part_of_day"),
-        F.when(has_position(), corner[0] * 1000 + corner[1]).alias("region"),
+        F.when(has_position(), F.xxhash64(*corner)).alias("region"),
         floor_time(F.col("dt"), timedelta(hours=PART_OF_DAY_HOURS)).alias("period"),
     )
     tallies = timed.groupBy(*season).agg(
@@ -93,8 +94,10 @@ def _with_departures(readings: DataFrame) -> DataFrame:
     norms = materialize(tallies.select(*season, *[_norm(measure).alias(f"{measure}_norm") for measure in MEASURES]))
     departures = {f"{measure}_departure": F.col(measure) - F.col(f"{measure}_norm") for measure in MEASURES}
     is_example = F.coalesce(all_of(is_plausible(measure) for measure in MEASURES), F.lit(False))
-    compared = timed.join(norms, season).withColumns({**departures, "is_example": is_example})
-    return compared.select("id", "dt", *CITY, *NEIGHBOURHOOD, "temperature", "temperature_norm", *departures, "is_example")
+    compared = lookup_join(timed, norms, season, spread_by=["dt"]).withColumns({**departures, "is_example": is_example})
+    return compared.select(
+        *READING_KEY, *CITY, *NEIGHBOURHOOD, "temperature", "temperature_norm", *departures, "is_example"
+    )
 
 
 def _norm(measure: str) -> Column:
@@ -128,7 +131,8 @@ def _with_surroundings(departures: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(of_others(measure), of_others("sites")), F.lit(0.0)).alias(f"{measure}_around")
         for measure in MEASURES
     ]
-    joined = departures.join(materialize(regions), NEIGHBOURHOOD, "left").join(sites, [*NEIGHBOURHOOD, "id"], "left")
+    joined = lookup_join(departures, materialize(regions), NEIGHBOURHOOD, spread_by=READING_KEY, how="left")
+    joined = lookup_join(joined, sites, [*NEIGHBOURHOOD, "id"], spread_by=["dt"], how="left")
     return joined.select(*departures.columns, *around)
 
 

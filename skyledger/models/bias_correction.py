@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.time import DAY, moment, seconds_between
 from skyledger.models.linear import fit_linear
 from skyledger.operators.forecast_skill import MATCH_WINDOW, issued_in_advance, with_observed_weather
+from skyledger.operators.joins import lookup_join
 from skyledger.schemas import CITY
 from skyledger.session import materialize
 
@@ -44,7 +45,7 @@ def correct_forecasts(issues: DataFrame, readings: DataFrame, cutoff: datetime)
 
     local_bias = F.coalesce(F.try_element_at("hourly_bias", F.col("hour")), "city_bias", F.lit(0.0))
     corrected = (F.col("raw_temperature") - general_bias - local_bias).alias("corrected_temperature")
-    ahead = slots.where(time >= moment(cutoff)).join(local_biases, list(CITY), "left")
+    ahead = lookup_join(slots.where(time >= moment(cutoff)), local_biases, CITY, ["forecast_id", "lead_days"], "left")
     return ahead.select("forecast_id", "extracted_at", time, "raw_temperature", "observed_temperature", corrected)
 
 

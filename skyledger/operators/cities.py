@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import all_present
 from skyledger.functions.text import split_names
 from skyledger.operators.dashboard import CONDITIONS, NEWEST_READING_FIRST
+from skyledger.operators.joins import lookup_join, salted_join, sift
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.ranking import with_position
 from skyledger.schemas import CITY
@@ -59,9 +60,8 @@ def current_for_cities(requests: DataFrame, readings: DataFrame) -> Answers:
     columns = (*CITY, "id", "dt", *CONDITIONS)
     per_city = first_per_key(readings, CITY, NEWEST_READING_FIRST)
     newest = first_per_key(_in_scopes(per_city), NAME_IN_SCOPE, NEWEST_READING_FIRST)
-    newest = materialize(newest.select("scope", *columns))
-    asked = requested_names(requests)
-    return Answers(asked.join(newest, NAME_IN_SCOPE).select("request_id", *columns), _unmatched(asked, newest))
+    answered = _look_up(requested_names(requests), materialize(newest.select("scope", *columns)))
+    return Answers(answered.where("is_known").select("request_id", *columns), _unmatched(answered))
 
 
 def forecast_for_cities(requests: DataFrame, forecast_log: DataFrame) -> Answers:
@@ -70,10 +70,11 @@ def forecast_for_cities(requests: DataFrame, forecast_log: DataFrame) -> Answers
     columns += ("wind_speed", "extracted_at")
     last_issued = F.max("extracted_at").alias("extracted_at")
     issues = materialize(_in_scopes(forecast_log).groupBy(*NAME_IN_SCOPE).agg(last_issued))
-    slots = _in_scopes(forecast_log.select(*columns)).join(issues, [*NAME_IN_SCOPE, "extracted_at"], "left_semi")
-    asked = requested_names(requests)
-    matched = asked.join(slots.distinct(), NAME_IN_SCOPE).select("request_id", *columns)
-    return Answers(matched, _unmatched(asked, issues))
+    answered = _look_up(requested_names(requests), issues)
+    issue = [*NAME_IN_SCOPE, "extracted_at"]
+    slots = sift(_in_scopes(forecast_log.select(*columns)), answered, issue).distinct()
+    matched = salted_join(answered.where("is_known"), slots, issue, spread_by=["request_id"])
+    return Answers(matched.select("request_id", *columns), _unmatched(answered))
 
 
 def geocode_cities(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -87,9 +88,9 @@ def geocode_cities(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     namesakes = places.groupBy(*NAME_IN_SCOPE).agg(F.min("position").alias("first"), F.count("*").alias("available"))
     wanted = F.least(F.coalesce("max_matches", F.lit(1)), F.col("available")).cast("int")
     ranks = F.when(wanted > 0, F.sequence(F.lit(1), wanted))
-    picks = requested_names(requests).join(namesakes, NAME_IN_SCOPE).withColumn("match_rank", F.explode(ranks))
+    picks = _look_up(requested_names(requests), namesakes).where("is_known").withColumn("match_rank", F.explode(ranks))
     picks = picks.select("request_id", "match_rank", (F.col("first") + F.col("match_rank") - 1).alias("position"))
-    return picks.join(places, "position").select(
+    return salted_join(picks, places, ["position"], spread_by=["request_id"]).select(
         "request_id", "city_name", "match_rank", "id", "country_code", "latitude", "longitude"
     )
 
@@ -99,6 +100,11 @@ def _in_scopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scope", F.explode(scopes)).where(all_present(*NAME_IN_SCOPE))
 
 
-def _unmatched(asked: DataFrame, answers: DataFrame) -> DataFrame:
+def _look_up(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Every requested name with the one answer for its scope, and ``is_known`` if there is one."""
+    return lookup_join(asked, answers.withColumn("is_known", F.lit(True)), NAME_IN_SCOPE, ["request_id"], "left")
+
+
+def _unmatched(answered: DataFrame) -> DataFrame:
     country = F.nullif("scope", F.lit(ANY_COUNTRY)).alias("country_code")
-    return asked.join(answers, NAME_IN_SCOPE, "left_anti").select("request_id", "city_name", country)
+    return answered.where("is_known IS NULL").select("request_id", "city_name", country)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import all_present
 from skyledger.functions.numbers import nearest_int
 from skyledger.functions.time import moment
+from skyledger.operators.joins import sift
 from skyledger.schemas import CITY, CITY_DAY
 
 
@@ -74,6 +75,7 @@ def city_days_of(readings: DataFrame) -> DataFrame:
     return with_city_day(readings).select(*CITY_DAY).distinct()
 
 
-def readings_of(readings: DataFrame, city_days: DataFrame) -> DataFrame:
-    """All readings of the given dates and cities."""
-    return with_city_day(readings).join(city_days, list(CITY_DAY), "left_semi").drop("date")
+def summarize_city_days(readings: DataFrame, city_days: DataFrame, as_of: datetime) -> DataFrame:
+    """``summarize_days`` for the given dates and cities only. A busy city is aggregated before it meets a join."""
+    summaries = summarize_days(sift(with_city_day(readings), city_days, CITY_DAY), as_of)
+    return summaries.join(city_days, list(CITY_DAY))

@@ -15,9 +15,11 @@ from skyledger.functions.numbers import nearest_int, to_decimals
 from skyledger.functions.text import measure_label, title_case
 from skyledger.functions.time import clock_text
 from skyledger.operators.filters import future_slots, trailing_days
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.ranking import with_position
 from skyledger.schemas import CITY
+from skyledger.session import materialize
 
 BY_NAME = ("city_name",)
 HISTORY_RANGES = (7, 14, 30, 60, 90)
@@ -139,7 +141,8 @@ def forecast_days(slots: DataFrame, as_of: datetime, days: int = 5) -> DataFrame
     ahead = ahead.withColumn("date", F.to_date("forecast_time"))
     day_number = F.row_number().over(Window.partitionBy("city_name").orderBy("date"))
     dates = ahead.select("city_name", "date").distinct().withColumn("day_number", day_number)
-    return ahead.join(dates.where(F.col("day_number") <= days), ["city_name", "date"]).select(
+    dates = materialize(dates.where(F.col("day_number") <= days))
+    return lookup_join(ahead, dates, ["city_name", "date"], spread_by=["forecast_id"]).select(
         "forecast_id",
         "city_name",
         "date",

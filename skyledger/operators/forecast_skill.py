@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import all_present
 from skyledger.functions.measures import plausible_value
 from skyledger.functions.time import floor_time
+from skyledger.operators.joins import lookup_join
 from skyledger.schemas import CITY
 from skyledger.session import materialize
 
@@ -43,20 +44,26 @@ def observed_weather(slots: DataFrame, readings: DataFrame) -> DataFrame:
     """What was observed around each distinct city and time of ``slots``; no row where nothing was.
 
     ``reading_count`` and ``observed_temperature`` cover the plausible temperatures. ``was_wet`` is null if no reading
-    names a condition. All issues and sites of a city share one row, so they are never paired with its readings.
+    names a condition. Both sides are reduced to one row per city and moment before they meet, so the issues and
+    sites of a busy city are never paired with its readings.
     """
     targets = with_match_periods(slots.where(all_present(*CITY)).select(CITY_SLOT).distinct())
-    offset = F.col("dt") - F.col("forecast_time")
     temperature = plausible_value("temperature")
+    moments = readings.groupBy(*CITY, "dt").agg(
+        F.count(temperature).alias("reading_count"),
+        F.sum(temperature).alias("degrees"),
+        F.bool_or(F.col("weather_main").isin(*WET_CONDITIONS)).alias("was_wet"),
+    )
+    offset = F.col("dt") - F.col("forecast_time")
     return (
-        readings.withColumn("period", match_period(F.col("dt")))
+        moments.withColumn("period", match_period(F.col("dt")))
         .join(targets, [*CITY, "period"])
         .where((offset >= F.lit(-MATCH_WINDOW)) & (offset < F.lit(MATCH_WINDOW)))
         .groupBy(*CITY_SLOT)
         .agg(
-            F.count(temperature).alias("reading_count"),
-            F.avg(temperature).alias("observed_temperature"),
-            F.bool_or(F.col("weather_main").isin(*WET_CONDITIONS)).alias("was_wet"),
+            F.sum("reading_count").alias("reading_count"),
+            F.try_divide(F.sum("degrees"), F.sum("reading_count")).alias("observed_temperature"),
+            F.bool_or("was_wet").alias("was_wet"),
         )
     )
 
@@ -69,7 +76,8 @@ def during_forecasts(readings: DataFrame, slots: DataFrame) -> DataFrame:
 
 def with_observed_weather(slots: DataFrame, readings: DataFrame) -> DataFrame:
     """``slots`` with the columns of ``observed_weather``, which are null where nothing was observed."""
-    return slots.join(materialize(observed_weather(slots, readings)), CITY_SLOT, "left")
+    observed = materialize(observed_weather(slots, readings))
+    return lookup_join(slots, observed, CITY_SLOT, spread_by=["forecast_id", "extracted_at"], how="left")
 
 
 def verify_temperatures(slots: DataFrame, readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_of, all_present
+from skyledger.operators.joins import salted_join
 from skyledger.operators.keys import union_batches
 
 CONFLICTS = ("null_keys", "repeated_keys", "stored_keys", "earlier_keys")
@@ -32,7 +33,7 @@ def check_inserts(inserts: DataFrame, rows: DataFrame, stored: DataFrame, key: S
             one.alias("earlier_keys"),
         ),
         rows.groupBy(*key).agg(F.min("payload_id").alias("payload_id"), (-one).alias("earlier_keys")).drop(*key),
-        listed.join(stored, list(key), "left_semi").select("payload_id", one.alias("stored_keys")),
+        salted_join(listed, stored, key, ["payload_id"], "left_semi").select("payload_id", one.alias("stored_keys")),
     ]
     sums = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("item_count", *CONFLICTS)]
     verdicts = union_batches(tallies).groupBy("payload_id").agg(*sums)

@@ -1,11 +1,11 @@
 """Exact nearest-neighbour candidates through equi-joins, however densely the points crowd.
 
 Probes meet points in shared cells. A cell with more than ``cell_capacity`` points is never joined as it is. It is
-split at its mean along every axis, and a probe follows only those parts whose bounding box can still hold one of its
+split along every axis, and a probe follows only those parts whose bounding box can still hold one of its
 nearest points. So a probe's work grows with the logarithm of a crowd, and no candidate is ever dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.logic import any_of
 from skyledger.functions.numbers import euclidean_norm
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import union_batches
 from skyledger.session import materialize
 
 # Bounds are widened by this much, so that neither floating-point error nor a near tie loses a candidate.
 SLACK = 1e-6
+# With few axes, each is cut at these standard deviations from the mean, which saves levels. Otherwise just at the mean.
+FINE_CUTS = (-0.8, 0, 0.8)
 
 
 @dataclass(frozen=True)
@@ -50,14 +53,13 @@ class NeighbourSearch:
         cell = [*self.same, "cell"]
         points, found = materialize(points), []
         while not (crowded := materialize(self._crowded_cells(points))).isEmpty():
-            sides = [F.col(f"point_{axis}") > F.col("centre")[axis] for axis in self._axes]
-            part = F.when(F.col("centre").isNotNull(), F.xxhash64("cell", *sides))
-            points = materialize(points.join(crowded, cell, "left").withColumn("part", part).drop("centre"))
-            found.append(probes.join(points.where("part IS NULL").drop("part"), cell))
+            points = lookup_join(points, crowded, cell, [f"point_{axis}" for axis in self._axes], "left")
+            points = materialize(points.withColumn("part", self._part()).drop("centre", "spread"))
+            found.append(self._meet(probes, points.where("part IS NULL").drop("part")))
             points = points.where("part IS NOT NULL")
             probes = materialize(self._descend(probes, points))
             points = points.drop("cell").withColumnRenamed("part", "cell")
-        found.append(probes.join(points, cell))
+        found.append(self._meet(probes, points))
         return union_batches(found).where(self._in_time() & (self.distance() <= F.col("reach") + SLACK))
 
     def distance(self) -> Column:
@@ -68,7 +70,7 @@ class NeighbourSearch:
     def _axes(self) -> range:
         return range(self.dimensions)
 
-    def _each_axis(self, aggregate) -> Column:
+    def _each_axis(self, aggregate: Callable[[str], Column]) -> Column:
         return F.array(*[aggregate(f"point_{axis}") for axis in self._axes])
 
     def _box(self) -> list[Column]:
@@ -77,11 +79,21 @@ class NeighbourSearch:
     def _in_time(self) -> Column:
         return F.expr("first <= until AND last >= since") if self.timed else F.lit(True)
 
+    def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
+        return lookup_join(probes, contents, [*self.same, "cell"], spread_by=self.probe_key)
+
+    def _part(self) -> Column:
+        """The part of its crowded cell that a point falls into; null in a cell that is not crowded."""
+        cuts = FINE_CUTS if self.dimensions <= 3 else (0,)
+        sides = [f"point_{axis} > centre[{axis}] + {cut}D * spread[{axis}]" for axis in self._axes for cut in cuts]
+        return F.expr(f"CASE WHEN centre IS NOT NULL THEN xxhash64(cell, {', '.join(sides)}) END")
+
     def _crowded_cells(self, points: DataFrame) -> DataFrame:
-        cells = points.groupBy(*self.same, "cell").agg(*self._box(), self._each_axis(F.avg).alias("centre"))
+        shape = [self._each_axis(F.avg).alias("centre"), self._each_axis(F.stddev_pop).alias("spread")]
+        cells = points.groupBy(*self.same, "cell").agg(*self._box(), *shape)
         low, centre, high = F.col("low"), F.col("centre"), F.col("high")
         can_split = any_of((low[axis] <= centre[axis]) & (centre[axis] < high[axis]) for axis in self._axes)
-        return cells.where((F.col("size") > self.cell_capacity) & can_split).select(*self.same, "cell", "centre")
+        return cells.where((F.col("size") > self.cell_capacity) & can_split).drop("size", "low", "high")
 
     def _descend(self, probes: DataFrame, points: DataFrame) -> DataFrame:
         """Move probes from crowded cells into the parts worth visiting, shortening their reach on the way."""
@@ -93,7 +105,7 @@ class NeighbourSearch:
         farthest = euclidean_norm(F.least(*gaps) for gaps in zip(below, above))
         within_reach = F.col("nearest") <= F.col("reach") + SLACK
         visits = (
-            probes.join(boxes, [*self.same, "cell"])
+            self._meet(probes, boxes)
             .withColumns({"nearest": nearest, "assured": F.when(F.col("size") >= self.wanted, farthest)})
             .where(self._in_time() & within_reach)
         )

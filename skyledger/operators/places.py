@@ -12,6 +12,7 @@ from skyledger.functions.time import floor_time
 from skyledger.operators.air_quality import with_air_items
 from skyledger.operators.climate import station_days
 from skyledger.operators.daily import by_city_day, first_reported
+from skyledger.operators.joins import salted_join, sift
 from skyledger.operators.keys import first_per_key, union_batches
 from skyledger.operators.neighbours import SLACK, NeighbourSearch
 from skyledger.schemas import CITY_DAY
@@ -110,7 +111,7 @@ def weather_at_point_and_time(
     spots = placed.groupBy(*spot).agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
     search = NeighbourSearch(3, ["request_id"], same=["period"], timed=True)
     tied = materialize(nearest_positions(probes, spots, search, max_km).drop("since", "first", "last"))
-    found = tied.join(_newest_until(tied, placed, spot), [*spot, "until"])
+    found = salted_join(tied, _newest_until(tied, placed, spot), [*spot, "until"], spread_by=["request_id"])
     best = first_per_key(found, ["request_id"], ["-dt", "id"]).select("request_id", "id", "distance_km", *columns)
     return requests.select("request_id").join(best, "request_id", "left")
 
@@ -140,14 +141,11 @@ def _newest_until(asked: DataFrame, readings: DataFrame, spot: list[str]) -> Dat
     Both sides are first reduced to one row per moment, so the length of a period bounds the size of a window.
     """
     reading = F.struct("id", *[name for name in readings.columns if name not in ("id", *spot)])
-    moments = union_batches(
-        [
-            readings.join(asked.select(spot).distinct(), spot, "left_semi").select(
-                *spot, F.col("dt").alias("until"), reading.alias("reading")
-            ),
-            asked.select(*spot, "until", F.lit(True).alias("is_asked")),
-        ]
+    observed = sift(readings, asked, spot).select(*spot, F.col("dt").alias("until"), reading.alias("reading"))
+    moments = (
+        union_batches([observed, asked.select(*spot, "until", F.lit(True).alias("is_asked"))])
+        .groupBy(*spot, "until")
+        .agg(F.min("reading").alias("reading"), F.bool_or("is_asked").alias("is_asked"))
     )
-    moments = moments.groupBy(*spot, "until").agg(F.min("reading").alias("reading"), F.max("is_asked").alias("is_asked"))
     newest = F.last("reading", ignorenulls=True).over(Window.partitionBy(*spot).orderBy("until"))
     return moments.withColumn("reading", newest).where("is_asked").select(*spot, "until", "reading.*")

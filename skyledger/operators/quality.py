@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_values import members
-from skyledger.functions.logic import all_of, all_present
+from skyledger.functions.logic import all_of, all_present, any_of
 from skyledger.functions.measures import PLAUSIBLE_RANGES, is_plausible
 from skyledger.operators.daily import by_city_day
 from skyledger.operators.documents import json_objects
+from skyledger.operators.joins import lookup_join, salted_join
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import CITY, READING_KEY, STATION_VALUE_KEY
 from skyledger.session import materialize
@@ -47,12 +48,16 @@ def quality_report(log: DataFrame) -> DataFrame:
 
 
 def failing_readings(log: DataFrame) -> DataFrame:
-    """The fetched rows that fail a rule, each with its ``rules``. All rows of a repeated key are listed."""
+    """The fetched rows that fail a rule, each with its ``rules``. All fetches of a repeated key are listed.
+
+    Exact copies are listed once, with their number as ``copies``.
+    """
     repeated = log.groupBy(*READING_KEY).agg((F.count("*") > 1).alias(REPEATED_KEY)).where(REPEATED_KEY)
+    fetches = log.groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    marked = lookup_join(fetches, materialize(repeated), READING_KEY, spread_by=["extracted_at"], how="left")
     rules = {**row_rules(), REPEATED_KEY: F.col(REPEATED_KEY)}
     failed = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in rules.items()]))
-    marked = log.join(materialize(repeated), list(READING_KEY), "left")
-    return marked.select(*log.columns, failed.alias("rules")).where(F.size("rules") > 0)
+    return marked.where(any_of(rules.values())).select(*fetches.columns, failed.alias("rules"))
 
 
 def is_sound() -> Column:
@@ -88,7 +93,7 @@ def site_name_variants(readings: DataFrame) -> DataFrame:
     )
     names = materialize(names)
     usual = first_per_key(names, ["id"], ["-reading_count", *CITY]).select("id", *CITY)
-    compared = names.join(usual.toDF("id", "usual_city_name", "usual_country_code"), "id")
+    compared = salted_join(names, usual.toDF("id", "usual_city_name", "usual_country_code"), ["id"], spread_by=CITY)
     return compared.where("city_name != usual_city_name OR country_code != usual_country_code")
 
 
@@ -113,9 +118,10 @@ def field_completeness(payloads: DataFrame) -> DataFrame:
     fields = F.array_append(F.array_distinct(F.flatten(F.transform(members(F.col("json")), with_children))), document)
     counts = json_objects(payloads).select("kind", F.inline(fields)).groupBy("kind", "field")
     counts = materialize(counts.agg(F.count_if("is_filled").alias("filled_count")))
+    # There is one total per kind, so they can be broadcast.
     totals = counts.where("field IS NULL").select("kind", F.col("filled_count").alias("document_count"))
     share = (F.col("filled_count") / F.col("document_count")).alias("filled_share")
-    named = counts.where("field IS NOT NULL").join(totals, "kind")
+    named = counts.where("field IS NOT NULL").join(F.broadcast(totals), "kind")
     return named.select("kind", "field", "document_count", "filled_count", share)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import euclidean_norm
 from skyledger.functions.time import calendar_day, days_before
+from skyledger.operators.joins import salted_join
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.neighbours import NeighbourSearch
 from skyledger.schemas import CITY
@@ -44,7 +45,7 @@ def similar_cities(temperatures: DataFrame, as_of: datetime, days: int = 7, matc
     others = first_per_key(cities, ["profile"], CITY, wanted)
     others = others.select([F.col(name).alias(f"other_{name}") for name in others.columns])
     nearest = first_per_key(near.join(others, "other_profile"), ["profile"], MATCH_ORDER, wanted)
-    pairs = cities.join(materialize(nearest.drop("other_profile")), "profile")
+    pairs = salted_join(cities, nearest.drop("other_profile"), ["profile"], spread_by=CITY)
     pairs = pairs.where("city_name != other_city_name OR country_code != other_country_code")
     ranked = pairs.withColumn("match_rank", F.row_number().over(Window.partitionBy(*CITY).orderBy(*MATCH_ORDER)))
     return ranked.where(F.col("match_rank") <= matches).select(

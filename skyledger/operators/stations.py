@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import calendar_day, days_before
+from skyledger.operators.joins import lookup_join, salted_join, sift
 from skyledger.operators.keys import newest_records
 from skyledger.session import materialize
 
@@ -75,27 +76,24 @@ def daily_summaries(requests: DataFrame, log: DataFrame, inventory: DataFrame, a
 def _records_in_scope(requests: DataFrame, log: DataFrame, inventory: DataFrame, as_of: datetime) -> DataFrame:
     """Pair requests with the records of their stations and dates.
 
-    The date range becomes an equi-join on station and month, so a request meets only the months that it touches,
-    and only those months of the log are shuffled.
+    The date range is cut to what the station covers and becomes an equi-join on station and month, so a request
+    meets only the months that it touches.
     """
     log = log.withColumn("month", F.trunc("date", "month"))
     coverage = log.groupBy("station_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     start = F.coalesce("start_date", calendar_day(days_before(as_of, DEFAULT_RANGE_DAYS)))
     end = F.coalesce("end_date", calendar_day(days_before(as_of, 0)))
-    ranges = (
-        requests.withColumn("scope", _scope(F.col("location_id"), F.col("station_id")))
-        .drop("station_id")
-        .join(_station_scopes(inventory.join(coverage, "station_id")), "scope")
-        .withColumns({"start_date": F.greatest(start, "first_date"), "end_date": F.least(end, "last_date")})
-    )
+    scoped = requests.withColumn("scope", _scope(F.col("location_id"), F.col("station_id"))).drop("station_id")
+    ranges = lookup_join(_station_scopes(inventory, coverage), scoped, ["scope"], spread_by=["station_id"])
+    ranges = ranges.withColumns({"start_date": F.greatest(start, "first_date"), "end_date": F.least(end, "last_date")})
     months = F.sequence(F.trunc("start_date", "month"), F.col("end_date"), F.expr("INTERVAL 1 MONTH"))
     month = F.explode(F.when(F.col("start_date") <= F.col("end_date"), months)).alias("month")
     wanted = materialize(
         ranges.select("request_id", "location_id", "datatypes", "start_date", "end_date", "station_id", month)
     )
-    records = newest_records(log.join(wanted.select(STATION_MONTH).distinct(), STATION_MONTH, "left_semi"))
-    in_range = F.col("date").between(F.col("start_date"), F.col("end_date"))
-    return wanted.join(records.select("month", *RECORD_FIELDS), STATION_MONTH).where(in_range)
+    records = newest_records(sift(log, wanted, STATION_MONTH)).select("month", *RECORD_FIELDS)
+    pairs = salted_join(wanted, records, STATION_MONTH, spread_by=["request_id"])
+    return pairs.where("date BETWEEN start_date AND end_date")
 
 
 def _scope(location: Column, station: Column) -> Column:
@@ -103,16 +101,16 @@ def _scope(location: Column, station: Column) -> Column:
     return F.struct("dataset_id", location.alias("location_id"), station.alias("station_id"))
 
 
-def _station_scopes(inventory: DataFrame) -> DataFrame:
-    """Each station under every scope that includes it."""
+def _station_scopes(inventory: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The row of each station in ``coverage``, once for every scope that includes the station."""
     anything = F.lit(None).cast("string")
     scopes = [
         _scope(location, station)
         for location in (F.col("location_id"), anything)
         for station in (F.col("station_id"), anything)
     ]
-    listed = inventory.select("dataset_id", "location_id", "station_id", "first_date", "last_date").distinct()
-    return listed.select(F.explode(F.array(*scopes)).alias("scope"), "station_id", "first_date", "last_date").distinct()
+    listed = inventory.select(F.explode(F.array(*scopes)).alias("scope"), "station_id").distinct()
+    return listed.join(coverage, "station_id")
 
 
 def _lists_no_datatype() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import has_position, western_longitude
+from skyledger.operators.joins import salted_join
 from skyledger.session import materialize
 
 # Force 7 on the Beaufort scale, in m/s.
@@ -34,7 +35,7 @@ def storm_systems(readings: DataFrame) -> DataFrame:
     forward = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
     around = cells.select("node", F.explode(F.array(*[_cell_day_number(*step) for step in forward])).alias("other"))
     links = around.join(cells.select(F.col("node").alias("other")), "other", "left_semi")
-    members = sightings.join(connected_components(links), "node", "left")
+    members = salted_join(sightings, connected_components(links), ["node"], spread_by=["id"], how="left")
     systems = members.groupBy(F.coalesce("component", "node")).agg(
         F.min(F.struct(F.col("date").alias("start_date"), "cell_lat", "cell_lon")).alias("origin"),
         F.max("date").alias("end_date"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import DAY, calendar_day, days_before
-from skyledger.operators.daily import city_days_of, is_late, readings_of, summarize_days
+from skyledger.operators.daily import city_days_of, is_late, summarize_city_days, summarize_days
 from skyledger.operators.keys import overlay
 from skyledger.schemas import CITY_DAY, EXPIRED_DAILY
 from skyledger.session import materialize
@@ -34,7 +34,7 @@ def repair_late_days(store: Store, as_of: datetime, days: Days | None = None) ->
     ``days`` narrows the search. Returns each repaired day's count and mean temperature before and after.
     """
     readings = store.readings.read(days)
-    complete = summarize_days(readings_of(readings, city_days_of(readings.where(is_late()))), as_of)
+    complete = summarize_city_days(readings, materialize(city_days_of(readings.where(is_late()))), as_of)
     stored = store.daily.read(days).select(
         *CITY_DAY, F.col("record_count").alias("count_before"), F.col("avg_temperature").alias("avg_before")
     )

@@ -147,7 +147,9 @@ PROCESSED_PAYLOADS = TableSpec(
     day="to_date(landed_at)",
 )
 
-FAILED_READINGS = TableSpec("ops.failed_readings", f"{READING_COLUMNS}, rules ARRAY<STRING>", day=READINGS.day)
+FAILED_READINGS = TableSpec(
+    "ops.failed_readings", f"{READING_COLUMNS}, copies BIGINT, rules ARRAY<STRING>", day=READINGS.day
+)
 
 UNMATCHED_COLUMNS = "request_id BIGINT, city_name STRING, country_code STRING"
 CITIES_WITHOUT_READING = TableSpec("ops.cities_without_reading", UNMATCHED_COLUMNS)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_present
+from skyledger.operators import joins
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import TableSpec
 from skyledger.sources.days import Days
@@ -38,8 +39,6 @@ FILED_UNDER = "_day"
 DISPLACES = "_displaces"
 # A period is named by this many leading characters of an ISO date.
 PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
-# At most this many 8-byte key hashes are broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
 
 Period = Literal["year", "month", "day"]
 OnConflict = Literal["error", "skip"]
@@ -239,7 +238,7 @@ class Table:
         broadcast of the few keys that they get, so that only the full days are shuffled.
         """
         by_size = sorted(sizes, key=sizes.get)
-        thin_count = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, by_size)))
+        thin_count = sum(total <= joins.MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, by_size)))
         thin, full = Days.of(by_size[:thin_count]), Days.of(by_size[thin_count:])
         key_hash = F.xxhash64(*self.spec.key)
         hashes = batch.select(self._day().alias("day"), key_hash.alias("_hash")).where(thin.contains("day")).drop("day")

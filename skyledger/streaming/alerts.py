@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.alerts import ALERT, EPISODE_GAP, alert_episodes, alert_triggers
+from skyledger.operators.joins import lookup_join
 from skyledger.schemas import ALERTS
 from skyledger.session import cached
 from skyledger.sources.days import Days
@@ -26,11 +27,12 @@ def update_alerts(store: Store, change: Change, as_of: datetime) -> None:
         return
     with cached(_widened(changed, alerts.read(Days.between(first_day)))) as spans:
         days = Days.between(*spans.agg(F.to_date(F.min("since")), F.to_date(F.max("until"))).first())
-        triggers = alert_triggers(change.after.read(days)).join(spans, ALERT).where("dt BETWEEN since AND until")
+        triggers = lookup_join(alert_triggers(change.after.read(days)), spans, ALERT, spread_by=["dt"])
+        episodes = alert_episodes(triggers.where("dt BETWEEN since AND until"))
 
         def merge(stored: DataFrame) -> DataFrame:
-            unaffected = stored.join(spans, ALERT, "left").where("since IS NULL OR ended_at NOT BETWEEN since AND until")
-            return unaffected.select(stored.columns).unionByName(alert_episodes(triggers))
+            others = stored.join(spans, ALERT, "left").where("since IS NULL OR ended_at NOT BETWEEN since AND until")
+            return others.select(stored.columns).unionByName(episodes)
 
         alerts.rewrite(days, merge)
 

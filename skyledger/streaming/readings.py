@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.logic import all_present
 from skyledger.functions.time import EPOCH, moment, utc_now
-from skyledger.operators.daily import city_days_of, readings_of, summarize_days
+from skyledger.operators.daily import city_days_of, summarize_city_days
 from skyledger.plans.analytics_layer import refresh_analytics
 from skyledger.schemas import CITY, CITY_DAY, LATEST_CONDITIONS
 from skyledger.session import cached
@@ -51,8 +51,10 @@ def notify(followers: Sequence[Follower], store: Store, change: Change, as_of: d
 def update_daily(store: Store, change: Change, as_of: datetime) -> None:
     """Recompute the city-days that gained or lost a reading, however long ago they closed."""
     touched = city_days_of(change.rows)
-    fresh = summarize_days(readings_of(change.after.read(change.days), touched), as_of)
-    store.daily.rewrite(change.days, lambda stored: stored.join(touched, list(CITY_DAY), "left_anti").unionByName(fresh))
+    fresh = summarize_city_days(change.after.read(change.days), touched, as_of)
+    store.daily.rewrite(
+        change.days, lambda stored: stored.join(touched, list(CITY_DAY), "left_anti").unionByName(fresh)
+    )
 
 
 def update_analytics(store: Store, change: Change, as_of: datetime) -> None:

@@ -4,13 +4,14 @@ import json
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators import joins
 from skyledger.schemas import TableSpec
 from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS
@@ -34,6 +35,11 @@ def stopping_before_write_to(spec: TableSpec) -> Iterator[None]:
         yield
 
 
+def joining_as_if_large() -> AbstractContextManager:
+    """Let no table pass as small enough to broadcast, and let even a few rows make a key hot."""
+    return patch.multiple(joins, MAX_BROADCAST_BYTES=-1, MAX_BROADCAST_KEYS=-1, MIN_ROWS_PER_SALT=1)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Other session settings for the length of a block."""

@@ -1,6 +1,7 @@
 """Every query with an exact result is compared with its SQL statement, on sample, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
@@ -9,7 +10,7 @@ from skyledger.cli import queries_by_name
 from skyledger.queries import documents_sql
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_inputs
-from tests.support import assert_matches_sql, assert_scalable_plan
+from tests.support import assert_matches_sql, assert_scalable_plan, joining_as_if_large
 
 QUERIES = queries_by_name()
 STATEMENTS = {
@@ -35,7 +36,10 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark):
-    """The selected comparisons on one set of tables. Small jobs leave most cores idle, so several run at a time."""
+    """The selected comparisons on one set of tables. Small jobs leave most cores idle, so several run at a time.
+
+    On the awkward tables, joins take the paths that are meant for large data.
+    """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
 
     def compare(name):
@@ -45,9 +49,11 @@ def comparisons(request, spark):
         assert_scalable_plan(result)
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
-    pool.shutdown(cancel_futures=True)
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with joining_as_if_large() if request.param == "awkward" else nullcontext():
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

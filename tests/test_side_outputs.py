@@ -27,8 +27,8 @@ def test_failing_readings_are_kept_with_their_rules(spark, store, tmp_path):
     faulty = reading(id=2, temperature=None, humidity=101, extracted_at=NOON - hours(1))
     data_dir = write_inputs(tmp_path / "inputs", weather_current=[reading(), faulty, reading(id=3), reading(id=3)])
     quality.observation_quality_checks(spark, data_dir, store_root=store.root.path)
-    expected = [(2, ["missing_temperature", "humidity_range", "observed_after_fetch"]), *[(3, ["repeated_key"])] * 2]
-    assert_same_rows(store.table(schemas.FAILED_READINGS).read().select("id", "rules"), expected)
+    expected = [(2, 1, ["missing_temperature", "humidity_range", "observed_after_fetch"]), (3, 2, ["repeated_key"])]
+    assert_same_rows(store.table(schemas.FAILED_READINGS).read().select("id", "copies", "rules"), expected)
 
 
 def test_a_query_refuses_a_store_that_is_in_use(spark, store, tiny_dir):

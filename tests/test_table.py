@@ -76,7 +76,7 @@ def test_an_upsert_follows_precedence_and_leaves_other_periods_alone(table, note
 
 @pytest.mark.parametrize("limit", [0, 1])
 def test_days_beyond_the_broadcast_limit_give_the_same_result(table, notes, monkeypatch, limit):
-    monkeypatch.setattr("skyledger.sources.table.MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr("skyledger.operators.joins.MAX_BROADCAST_KEYS", limit)
     table.upsert(notes((JAN, "a", 3, "new"), (FEB, "a", 3, "new"), (FEB, "b", 1, "older")))
     assert_same_rows(table.read(), [(JAN, "a", 3, "new"), (FEB, "a", 3, "new"), (FEB, "b", 2, "old")])
 
