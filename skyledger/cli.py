@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.functions.time import as_utc, utc_now
+from skyledger.functions.time import as_utc, moment, utc_now
 from skyledger.plans import clean_layer, runs
 from skyledger.queries import climate, dashboard, documents, layers, lookups, models, quality, streams, weather
 from skyledger.session import build_session
@@ -41,13 +42,13 @@ def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _hourly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive and load new current and forecast documents, and roll up today's weather."""
-    payloads = Inputs(spark, options.inputs).payloads("current", "forecast")
+    payloads = _landed(spark, options, "current", "forecast")
     runs.run_weather_ingestion(_store(spark, options), payloads, options.as_of)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a location's recent station summaries, and refresh trends and patterns."""
-    payloads = Inputs(spark, options.inputs).payloads("climate")
+    payloads = _landed(spark, options, "climate")
     runs.run_climate_analysis(_store(spark, options), payloads, options.as_of, options.location)
 
 
@@ -101,6 +102,10 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return Store(spark, options.store, options.period)
 
 
+def _landed(spark: SparkSession, options: argparse.Namespace, *kinds: str) -> DataFrame:
+    return Inputs(spark, options.inputs).payloads(*kinds).where(F.col("landed_at") >= moment(options.landed_since))
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -113,11 +118,12 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, inputs, moment, output, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, inputs, landed, as_of, output, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--store", required=True, help="folder of the store")
     store.add_argument("--period", choices=PERIOD_WIDTHS, default="day", help="how many days share a folder")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
-    moment.add_argument("--as-of", type=_utc_time, default=utc_now(), help="ISO time to run for (default: now, UTC)")
+    landed.add_argument("--landed-since", type=_utc_time, default=datetime.min, help="leave older documents unread")
+    as_of.add_argument("--as-of", type=_utc_time, default=utc_now(), help="ISO time to run for (default: now, UTC)")
     output.add_argument("--output", help="new folder for the whole result as Parquet (default: show its first rows)")
     trigger.add_argument("--every", help="batch interval, like '5 minutes' (default: catch up and end)")
 
@@ -129,11 +135,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("hourly", _hourly, store, inputs, moment)
-    add("daily", _daily, store, inputs, moment).add_argument("--location", default=runs.DEFAULT_LOCATION)
-    add("rebuild", _rebuild, store, inputs, moment)
-    add("repair", _repair, store, moment, output).add_argument("--since", type=date.fromisoformat, default=date.min)
-    add("expire", _expire, store, moment).add_argument("--years", type=int, default=clean_layer.RETENTION_YEARS)
+    add("hourly", _hourly, store, inputs, landed, as_of)
+    add("daily", _daily, store, inputs, landed, as_of).add_argument("--location", default=runs.DEFAULT_LOCATION)
+    add("rebuild", _rebuild, store, inputs, as_of)
+    add("repair", _repair, store, as_of, output).add_argument("--since", type=date.fromisoformat, default=date.min)
+    add("expire", _expire, store, as_of).add_argument("--years", type=int, default=clean_layer.RETENTION_YEARS)
     add("compact", _compact, store)
     add("stream-documents", _stream_documents, store, inputs, trigger)
     add("stream-readings", _stream_readings, store, inputs, trigger)

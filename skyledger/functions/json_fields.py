@@ -9,7 +9,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 @dataclass(frozen=True)
 class JsonType:
-    """The Spark type that a value is ``parsed_as``, and SQL that makes a column of it (``$``), or null if it is unfit."""
+    """The Spark type that a value is ``parsed_as``, and SQL that turns it (``$``) into a column or null."""
 
     parsed_as: str
     conversion: str = "$"

@@ -42,11 +42,6 @@ def calendar_day(value: date) -> Column:
     return F.expr(f"DATE '{value.isoformat()}'")
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    """The UTC time that lies a whole number of ``seconds`` after 1970-01-01."""
-    return moment(EPOCH) + seconds.cast("interval second")
-
-
 def to_micros(interval: Column) -> Column:
     """The exact length of a day-time interval in microseconds."""
     seconds = interval.cast("long")

@@ -126,7 +126,8 @@ def wind_rose(readings: DataFrame) -> DataFrame:
             F.max(speed).alias("max_wind_speed"),
         )
     )
-    return directions.withColumn("share", F.col("reading_count") / F.sum("reading_count").over(Window.partitionBy(*CITY)))
+    city_total = F.sum("reading_count").over(Window.partitionBy(*CITY))
+    return directions.withColumn("share", F.col("reading_count") / city_total)
 
 
 def diurnal_cycle(readings: DataFrame, min_hours: int = 4) -> DataFrame:

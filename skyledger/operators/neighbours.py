@@ -1,26 +1,22 @@
 """Exact nearest-neighbour candidates through equi-joins, however densely the points crowd.
 
 Probes meet points in shared cells. A cell with more than ``cell_capacity`` points is never joined as it is. It is
-split along every axis, and a probe follows only those parts whose bounding box can still hold one of its
-nearest points. So a probe's work grows with the logarithm of a crowd, and no candidate is ever dropped.
+split along every axis, and a probe follows only those parts whose bounding box can still hold one of its nearest
+points. So a probe's work grows with the logarithm of a crowd, and no candidate is ever dropped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import any_of
-from skyledger.functions.numbers import euclidean_norm
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.keys import union_batches
 from skyledger.session import materialize
 
 # Bounds are widened by this much, so that neither floating-point error nor a near tie loses a candidate.
 SLACK = 1e-6
-# With few axes, each is cut at these standard deviations from the mean, which saves levels. Otherwise just at the mean.
-FINE_CUTS = (-0.8, 0, 0.8)
 
 
 @dataclass(frozen=True)
@@ -37,8 +33,9 @@ class NeighbourSearch:
         same: Columns on which probe and point must agree.
         wanted: How many nearest points each probe needs.
         timed: Whether a probe sees only points whose span from ``first`` to ``last`` meets its own from ``since`` to
-            ``until``. Within one cell, a probe's span must cover the start or the end of all points' spans.
+            ``until``. In each cell, a probe's span must begin before all points' spans or end after all of them.
         cell_capacity: The most points that a probe is paired with in one cell.
+        cuts: Where each axis of a crowded cell is cut, in standard deviations from its mean. Must include 0.
     """
 
     dimensions: int
@@ -47,67 +44,71 @@ class NeighbourSearch:
     wanted: int = 1
     timed: bool = False
     cell_capacity: int = 128
+    cuts: Sequence[float] = (-0.8, 0, 0.8)
 
     def candidates(self, probes: DataFrame, points: DataFrame) -> DataFrame:
         """Probes joined to points. Among a probe's partners are its ``wanted`` nearest and all that tie with them."""
-        cell = [*self.same, "cell"]
         points, found = materialize(points), []
         while not (crowded := materialize(self._crowded_cells(points))).isEmpty():
-            points = lookup_join(points, crowded, cell, [f"point_{axis}" for axis in self._axes], "left")
-            points = materialize(points.withColumn("part", self._part()).drop("centre", "spread"))
+            points = materialize(self._split(points, crowded))
             found.append(self._meet(probes, points.where("part IS NULL").drop("part")))
             points = points.where("part IS NOT NULL")
             probes = materialize(self._descend(probes, points))
             points = points.drop("cell").withColumnRenamed("part", "cell")
         found.append(self._meet(probes, points))
-        return union_batches(found).where(self._in_time() & (self.distance() <= F.col("reach") + SLACK))
+        return union_batches(found).where(self.distance() <= F.col("reach") + SLACK)
 
     def distance(self) -> Column:
         """The distance between the probe and the point of a row."""
-        return euclidean_norm(F.col(f"probe_{axis}") - F.col(f"point_{axis}") for axis in self._axes)
-
-    @property
-    def _axes(self) -> range:
-        return range(self.dimensions)
-
-    def _each_axis(self, aggregate: Callable[[str], Column]) -> Column:
-        return F.array(*[aggregate(f"point_{axis}") for axis in self._axes])
-
-    def _box(self) -> list[Column]:
-        return [F.count("*").alias("size"), self._each_axis(F.min).alias("low"), self._each_axis(F.max).alias("high")]
-
-    def _in_time(self) -> Column:
-        return F.expr("first <= until AND last >= since") if self.timed else F.lit(True)
-
-    def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
-        return lookup_join(probes, contents, [*self.same, "cell"], spread_by=self.probe_key)
-
-    def _part(self) -> Column:
-        """The part of its crowded cell that a point falls into; null in a cell that is not crowded."""
-        cuts = FINE_CUTS if self.dimensions <= 3 else (0,)
-        sides = [f"point_{axis} > centre[{axis}] + {cut}D * spread[{axis}]" for axis in self._axes for cut in cuts]
-        return F.expr(f"CASE WHEN centre IS NOT NULL THEN xxhash64(cell, {', '.join(sides)}) END")
+        return self._length("probe_# - point_#")
 
     def _crowded_cells(self, points: DataFrame) -> DataFrame:
-        shape = [self._each_axis(F.avg).alias("centre"), self._each_axis(F.stddev_pop).alias("spread")]
+        """The ``centre`` and ``spread`` of the overfull cells that a cut through the centre really divides."""
+        shape = [self._vector("avg(point_#)", "centre"), self._vector("stddev_pop(point_#)", "spread")]
         cells = points.groupBy(*self.same, "cell").agg(*self._box(), *shape)
-        low, centre, high = F.col("low"), F.col("centre"), F.col("high")
-        can_split = any_of((low[axis] <= centre[axis]) & (centre[axis] < high[axis]) for axis in self._axes)
+        can_split = F.expr(" OR ".join(self._per_axis("low[#] <= centre[#] AND centre[#] < high[#]")))
         return cells.where((F.col("size") > self.cell_capacity) & can_split).drop("size", "low", "high")
 
+    def _split(self, points: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Add the ``part`` of its crowded cell that a point falls into; null in other cells."""
+        sides = [side for cut in self.cuts for side in self._per_axis(f"point_# > centre[#] + {cut}D * spread[#]")]
+        part = F.expr(f"CASE WHEN centre IS NOT NULL THEN xxhash64(cell, {', '.join(sides)}) END")
+        located = lookup_join(points, crowded, [*self.same, "cell"], self._per_axis("point_#"), "left")
+        return located.withColumn("part", part).drop("centre", "spread")
+
+    def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
+        pairs = lookup_join(probes, contents, [*self.same, "cell"], spread_by=self.probe_key)
+        return pairs.where("first <= until AND last >= since") if self.timed else pairs
+
     def _descend(self, probes: DataFrame, points: DataFrame) -> DataFrame:
-        """Move probes from crowded cells into the parts worth visiting, shortening their reach on the way."""
+        """Move probes from crowded cells into the parts worth visiting.
+
+        A part with enough points assures a probe of them within the distance to its farthest corner. That shortens
+        the probe's reach, which in turn rules out the parts that begin farther away.
+        """
         span = [F.min("first").alias("first"), F.max("last").alias("last")] if self.timed else []
         boxes = points.groupBy(*self.same, "cell", "part").agg(*self._box(), *span)
-        below = [F.col("low")[axis] - F.col(f"probe_{axis}") for axis in self._axes]
-        above = [F.col(f"probe_{axis}") - F.col("high")[axis] for axis in self._axes]
-        nearest = euclidean_norm(F.greatest(*gaps, F.lit(0.0)) for gaps in zip(below, above))
-        farthest = euclidean_norm(F.least(*gaps) for gaps in zip(below, above))
+        nearest = self._length("greatest(low[#] - probe_#, probe_# - high[#], 0)")
+        farthest = self._length("greatest(probe_# - low[#], high[#] - probe_#)")
         within_reach = F.col("nearest") <= F.col("reach") + SLACK
         visits = (
             self._meet(probes, boxes)
             .withColumns({"nearest": nearest, "assured": F.when(F.col("size") >= self.wanted, farthest)})
-            .where(self._in_time() & within_reach)
+            .where(within_reach)
         )
         reach = F.least("reach", F.min("assured").over(Window.partitionBy(*self.probe_key)))
         return visits.withColumns({"reach": reach, "cell": F.col("part")}).where(within_reach).select(probes.columns)
+
+    def _box(self) -> list[Column]:
+        return [F.count("*").alias("size"), self._vector("min(point_#)", "low"), self._vector("max(point_#)", "high")]
+
+    def _per_axis(self, sql: str) -> list[str]:
+        """``sql`` once for each axis, whose number takes the place of ``#``."""
+        return [sql.replace("#", str(axis)) for axis in range(self.dimensions)]
+
+    def _vector(self, component: str, name: str) -> Column:
+        return F.expr(f"array({', '.join(self._per_axis(component))})").alias(name)
+
+    def _length(self, component: str) -> Column:
+        squares = self._per_axis(f"({component}) * ({component})")
+        return F.expr(f"sqrt({' + '.join(squares)})")

@@ -8,7 +8,7 @@ from skyledger.functions.logic import all_of, all_present, any_of
 from skyledger.functions.measures import PLAUSIBLE_RANGES, is_plausible
 from skyledger.operators.daily import by_city_day
 from skyledger.operators.documents import json_objects
-from skyledger.operators.joins import lookup_join, salted_join
+from skyledger.operators.joins import lookup_join, salted_join, sift
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import CITY, READING_KEY, STATION_VALUE_KEY
 from skyledger.session import materialize
@@ -52,9 +52,11 @@ def failing_readings(log: DataFrame) -> DataFrame:
 
     Exact copies are listed once, with their number as ``copies``.
     """
-    repeated = log.groupBy(*READING_KEY).agg((F.count("*") > 1).alias(REPEATED_KEY)).where(REPEATED_KEY)
-    fetches = log.groupBy(*log.columns).agg(F.count("*").alias("copies"))
-    marked = lookup_join(fetches, materialize(repeated), READING_KEY, spread_by=["extracted_at"], how="left")
+    repeated = materialize(log.groupBy(*READING_KEY).agg((F.count("*") > 1).alias(REPEATED_KEY)).where(REPEATED_KEY))
+    fails_alone = F.coalesce(any_of(row_rules().values()), F.lit(False))
+    suspects = log.where(fails_alone).union(sift(log.where(~fails_alone), repeated, READING_KEY))
+    fetches = suspects.groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    marked = lookup_join(fetches, repeated, READING_KEY, spread_by=["extracted_at"], how="left")
     rules = {**row_rules(), REPEATED_KEY: F.col(REPEATED_KEY)}
     failed = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in rules.items()]))
     return marked.where(any_of(rules.values())).select(*fetches.columns, failed.alias("rules"))

@@ -14,6 +14,7 @@ from skyledger.schemas import CITY
 from skyledger.session import materialize
 
 MATCH_ORDER = ("distance", "other_city_name", "other_country_code")
+CELL_CAPACITY = 384
 
 # The space-filling curve tells temperatures apart in steps of 1/8 °C, from -64 °C up.
 CURVE_BITS = 10
@@ -31,7 +32,8 @@ def similar_cities(temperatures: DataFrame, as_of: datetime, days: int = 7, matc
     cities = materialize(_profiles(temperatures, as_of, days))
     profiles = materialize(cities.select("profile").distinct())
     wanted = matches + 1
-    search = NeighbourSearch(days, ["profile"], wanted=wanted)
+    # One cut per axis already makes 2**days parts, which only pays if each of them gets a few points.
+    search = NeighbourSearch(days, ["profile"], wanted=wanted, cuts=[0], cell_capacity=CELL_CAPACITY)
 
     def located(role: str) -> list[Column]:
         coordinates = [F.col("profile")[day].alias(f"{role}_{day}") for day in range(days)]

@@ -68,7 +68,7 @@ def load_documents(store: Store, payloads: DataFrame, loaders: Mapping[str, Load
         if strict and (bad := _rejected(parsed).select("kind", "payload_id", "reason").first()):
             raise InvalidDocument(f"{bad.kind} payload {bad.payload_id}: {bad.reason}")
         loads = [partial(load, store, parsed[kind]) for kind, load in loaders.items()]
-        run_together(store.spark, partial(quarantine, store, parsed), *loads)
+        run_together(store.spark, partial(quarantine, store, _rejected(parsed)), *loads)
 
 
 @contextmanager
@@ -78,15 +78,16 @@ def parsed_by_kind(payloads: DataFrame, kinds: Iterable[str]) -> Iterator[dict[s
         yield {kind: caches.enter_context(cached(parsed)) for kind, parsed in _parse(payloads, kinds).items()}
 
 
-def quarantine(store: Store, parsed: Mapping[str, DataFrame]) -> None:
-    """Set the invalid documents aside in ``ops.quarantine``, each once and with its reason."""
-    store.quarantine.append(_rejected(parsed), on_conflict="skip")
+def quarantine(store: Store, rejected: DataFrame) -> None:
+    """Set rejected payloads aside in ``ops.quarantine``, each once and with its reason."""
+    store.quarantine.append(rejected, on_conflict="skip")
 
 
 def screen_payloads(store: Store, payloads: DataFrame, kinds: Iterable[str] = PAYLOAD_KINDS) -> DataFrame:
     """Quarantine the invalid payloads without loading anything, and return the valid ones unchanged."""
     parsed = _parse(payloads, kinds)
-    quarantine(store, parsed)
+    with cached(_rejected(parsed)) as rejected:
+        quarantine(store, rejected)
     return union_batches(map(documents.accepted, parsed.values()))
 
 
@@ -103,7 +104,7 @@ def append_station_documents(
     with parsed_by_kind(payloads, ["climate"]) as parsed:
         records = documents.flatten_climate(parsed["climate"])
         days, _ = run_together(
-            store.spark, partial(Days.found_in, records, F.col("date")), partial(quarantine, store, parsed)
+            store.spark, partial(Days.found_in, records, F.col("date")), partial(quarantine, store, _rejected(parsed))
         )
         inserts, stored = documents.accepted(parsed["climate"]), store.records.read(days)
         verdicts = materialize(check_inserts(inserts, records, stored, store.records.spec.key))

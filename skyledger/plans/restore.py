@@ -21,6 +21,7 @@ def restore_forecasts(store: Store, folder: str, pattern: str = "forecast_*.json
     with cached(parse(files, "forecast")) as parsed:
         upsert_forecasts(store, parsed)
         is_valid = F.col("reason").isNull()
-        header = {name: F.col("fields")[name] for name in ("city_id", "city_name", "extracted_at")}
-        facts = [F.when(is_valid, value).alias(name) for name, value in {**header, "slot_count": F.size("items")}.items()]
+        content = {name: F.col("fields")[name] for name in ("city_id", "city_name", "extracted_at")}
+        content["slot_count"] = F.size("items")
+        facts = [F.when(is_valid, value).alias(name) for name, value in content.items()]
         return materialize(parsed.select("file_name", is_valid.alias("is_valid"), *facts))

@@ -40,8 +40,7 @@ def run_weather_ingestion(store: Store, payloads: DataFrame, as_of: datetime) ->
     loaders = {"current": loads.add_readings, "forecast": loads.upsert_forecasts}
     processed = store.table(PROCESSED_PAYLOADS)
     landed = payloads.where(F.col("kind").isin(*loaders) & (F.col("landed_at") <= moment(as_of)))
-    known = processed.read(Days.found_in(landed, F.to_date("landed_at")))
-    with cached(landed.join(known, list(PAYLOAD_KEY), "left_anti")) as new:
+    with cached(_unprocessed(landed, processed)) as new:
         run_together(store.spark, partial(store.archive.add, new), partial(loads.load_documents, store, new, loaders))
         run_together(store.spark, partial(roll_up_today, store, as_of), partial(processed.append, new, "skip"))
     store.mark_finished(INGESTION_JOB, as_of)
@@ -96,6 +95,14 @@ def rebuild_all_layers(store: Store, inputs: Inputs, as_of: datetime) -> None:
     loads.load_documents(store, inputs.payloads(), rebuilders)
 
 
+def _unprocessed(payloads: DataFrame, processed: Table) -> DataFrame:
+    """The keys alone show where the new payloads begin, so the bodies of older ones are never shuffled."""
+    known = processed.read(Days.found_in(payloads, F.to_date("landed_at")))
+    new = payloads.join(known, list(PAYLOAD_KEY), "left_anti")
+    first_landing = new.agg(F.min("landed_at")).first()[0]
+    return new.where(F.col("landed_at") >= moment(first_landing)) if first_landing else new.limit(0)
+
+
 def _rebuild(table: Table, log: DataFrame, landed: DataFrame, *order: str) -> None:
     """Replace a raw table in one pass. Columns that only documents have are null in the log, and so sort first."""
     table.replace(first_per_key(union_batches([log, landed]), table.spec.key, order))

@@ -6,7 +6,7 @@ from its checkpoint for the next.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import joined_key
@@ -16,6 +16,7 @@ from skyledger.queries.common import AS_OF, new_store
 from skyledger.schemas import ALERTS, LATEST_CONDITIONS, VERIFICATION
 from skyledger.sources.inputs import PAYLOAD_KINDS, Inputs
 from skyledger.sources.store import Store
+from skyledger.sources.table import Table
 from skyledger.streaming import readings
 from skyledger.streaming.alerts import update_alerts
 from skyledger.streaming.ingest import stream_documents
@@ -30,16 +31,17 @@ def stream_ingest(spark: SparkSession, data_dir: str, store_root: str | None = N
     store, inbox = _store_and_inbox(spark, data_dir, store_root)
     arrivals = {f"{kind}_payloads": "landed_at" for kind in PAYLOAD_KINDS}
     replay(Inputs(spark, data_dir), arrivals, inbox, lambda: stream_documents(store, inbox.payload_stream()))
-    listings = (
-        ("current", store.readings, joined_key(F.col("id"), epoch_seconds(F.col("dt"))), "temperature"),
-        ("forecast", store.forecasts, F.col("forecast_id"), "temperature"),
-        ("climate", store.records, F.col("record_id"), "value"),
-    )
+
+    def listing(kind: str, table: Table, key: Column, value: str) -> DataFrame:
+        named = [F.lit(kind).alias("kind"), key.alias("record_key"), F.col(value).alias("value")]
+        return table.read().select(*named, "extracted_at", "payload_id")
+
     return union_batches(
-        table.read().select(
-            F.lit(kind).alias("kind"), key.alias("record_key"), F.col(value).alias("value"), "extracted_at", "payload_id"
-        )
-        for kind, table, key, value in listings
+        [
+            listing("current", store.readings, joined_key(F.col("id"), epoch_seconds(F.col("dt"))), "temperature"),
+            listing("forecast", store.forecasts, F.col("forecast_id"), "temperature"),
+            listing("climate", store.records, F.col("record_id"), "value"),
+        ]
     )
 
 

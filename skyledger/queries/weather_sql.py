@@ -182,7 +182,8 @@ sites AS (
     WHERE {HAS_POSITION} AND {PLAUSIBLE_TEMPERATURE}
       AND dt BETWEEN TIMESTAMP '2025-03-12 06:00:00' AND TIMESTAMP '2025-03-12 12:00:00'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt DESC) = 1),
-grid AS (SELECT (point // 720) / 2 - 90 AS latitude, (point % 720) / 2 - 180 AS longitude FROM range(361 * 720) t(point)),
+grid AS (
+    SELECT (point // 720) / 2 - 90 AS latitude, (point % 720) / 2 - 180 AS longitude FROM range(361 * 720) t(point)),
 near AS (
     SELECT grid.latitude AS grid_lat, grid.longitude AS grid_lon, temperature, {great_circle_km("sites", "grid")} AS km
     FROM sites JOIN grid ON grid.latitude BETWEEN sites.latitude - 1 AND sites.latitude + 1)

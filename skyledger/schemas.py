@@ -5,7 +5,8 @@ from dataclasses import dataclass
 CITY = ("city_name", "country_code")
 CITY_DAY = ("date", *CITY)
 CITY_MONTH = (*CITY, "year", "month")
-READING_KEY = ("id", "dt")
+# Time comes first because logs are nearly in that order already, which makes sorting by the key cheaper.
+READING_KEY = ("dt", "id")
 STATION_VALUE_KEY = ("station_id", "date", "datatype")
 PAYLOAD_KEY = ("kind", "payload_id")
 
@@ -32,15 +33,20 @@ class TableSpec:
     precedence: tuple[str, ...] = ()
     bookkeeping: str = ""
 
+    @property
+    def own_types(self) -> dict[str, str]:
+        """The SQL type of each of the table's own columns, without bookkeeping."""
+        return _types_by_name(self.columns)
+
     @property
     def column_names(self) -> list[str]:
-        """The names of the table's own columns, without bookkeeping."""
-        return list(_types_by_name(self.columns))
+        """The names of the table's own columns."""
+        return list(self.own_types)
 
     @property
     def types(self) -> dict[str, str]:
         """The SQL type of every column, bookkeeping included."""
-        return _types_by_name(self.columns) | _types_by_name(self.bookkeeping)
+        return self.own_types | _types_by_name(self.bookkeeping)
 
 
 def _types_by_name(columns: str) -> dict[str, str]:
@@ -118,8 +124,6 @@ PATTERNS = TableSpec(
     avg_temperature DOUBLE, avg_precipitation DOUBLE, created_at TIMESTAMP_NTZ""",
 )
 
-LAYER_TABLES = (READINGS, FORECASTS, RECORDS, DAILY, TRENDS, PATTERNS)
-
 # The remaining tables come into being when a job first writes to them.
 
 TREND_BACKFILL = TableSpec(

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import compact_text
-from skyledger.operators.keys import first_per_key
 from skyledger.schemas import PAYLOAD_KEY
+from skyledger.sources.columns import column_list, no_rows
 from skyledger.sources.folders import Folder
 
 ARCHIVE_TYPES = {
@@ -53,25 +53,32 @@ class Archive:
         self.home = home
 
     def add(self, payloads: DataFrame) -> None:
-        """Archive the payloads that are not archived yet. Files that are already there are never touched.
+        """Archive those of the distinct ``payloads`` that are not archived yet. Existing files are never touched.
 
         Files are written aside, and each day's folder is then moved into place, so a stopped job leaves no
-        half-written file in view and repeating it adds what is missing.
+        half-written file in view and repeating it adds what is missing. A batch is named after its last landing
+        time, so that only batches which can hold one of the payloads are read to find out.
         """
         entries = with_file_name(payloads).withColumn("archive_date", F.to_date("landed_at")).select(*ARCHIVE_TYPES)
-        days = entries.select("kind", "archive_date").distinct().collect()
-        folders = [f"kind={kind}/archive_date={day}" for kind, day in days]
-        if not folders:
+        landed = F.concat(F.lit("batch="), compact_text(F.col("landed_at")))
+        days = entries.groupBy("kind", "archive_date").agg(F.min(landed), F.max(landed)).collect()
+        spans = {f"kind={kind}/archive_date={day}": (first, last) for kind, day, first, last in days}
+        if not spans:
             return
-        known = self._scan([folder for folder in folders if self.home.exists(folder)])
-        new = first_per_key(entries, PAYLOAD_KEY, ["landed_at"]).join(known, list(PAYLOAD_KEY), "left_anti")
-        batch = uuid4().hex
-        aside = f"_incoming/{batch}"
+        overlapping = [
+            f"{day}/{batch}"
+            for day, (first, _) in spans.items()
+            for batch in (self.home / day).names("batch=")
+            if batch >= first
+        ]
+        new = entries.join(self._scan(overlapping), list(PAYLOAD_KEY), "left_anti")
+        write_id = uuid4().hex
+        aside = f"_incoming/{write_id}"
         writer = new.hint("rebalance", "kind", "archive_date").write.partitionBy("kind", "archive_date")
         writer.option("timestampNTZFormat", TIME_FORMAT).json(f"{self.home.path}/{aside}")
-        for folder in folders:
-            if self.home.exists(f"{aside}/{folder}"):
-                self.home.move(f"{aside}/{folder}", f"{folder}/batch={batch}")
+        for day, (_, last) in spans.items():
+            if self.home.exists(f"{aside}/{day}"):
+                self.home.move(f"{aside}/{day}", f"{day}/{last}-{write_id}")
 
     def read(self) -> DataFrame:
         """All archived payloads, ready to be loaded again. Filters on kind and archive_date skip whole folders."""
@@ -80,9 +87,8 @@ class Archive:
     def _scan(self, folders: list[str]) -> DataFrame:
         spark = self.home.spark
         if not folders:
-            return spark.range(0).select([F.lit(None).cast(ARCHIVE_TYPES[name]).alias(name) for name in ARCHIVE_TYPES])
-        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in ARCHIVE_TYPES.items())
-        reader = spark.read.schema(f"{schema}, batch STRING")
+            return no_rows(spark, ARCHIVE_TYPES)
+        reader = spark.read.schema(column_list({**ARCHIVE_TYPES, "batch": "STRING"}))
         reader = reader.options(basePath=self.home.path, timestampNTZFormat=TIME_FORMAT, mode="FAILFAST")
         return reader.json([f"{self.home.path}/{folder}" for folder in folders]).select(*ARCHIVE_TYPES)
 
@@ -93,7 +99,7 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json
     A missing folder gives no rows.
     """
     if not Folder(spark, folder).exists():
-        return spark.range(0).selectExpr("CAST(NULL AS STRING) AS file_name", "CAST(NULL AS STRING) AS body")
+        return no_rows(spark, {"file_name": "STRING", "body": "STRING"})
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     # Spark reports names as they stand in a URI, where a plus sign is itself and not a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

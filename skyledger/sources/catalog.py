@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from skyledger.sources.columns import no_rows_query
 from skyledger.sources.store import Store
 from skyledger.sources.table import Snapshot
 
@@ -39,7 +40,6 @@ def query_layers(store: Store, statement: str, parameters: Mapping[str, object]
 def _view_query(snapshot: Snapshot) -> str:
     spec = snapshot.spec
     if not snapshot.folders:
-        nulls = ", ".join(f"CAST(NULL AS {spec.types[name]}) AS {name}" for name in spec.column_names)
-        return f"SELECT {nulls} LIMIT 0"
+        return no_rows_query(spec.own_types)
     files = f"{snapshot.home.path}/{{{','.join(snapshot.folders)}}}".replace("`", "``")
     return f"SELECT {', '.join(spec.column_names)} FROM parquet.`{files}`"

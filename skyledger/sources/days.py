@@ -46,7 +46,9 @@ class Days:
 
     def contains(self, column: str) -> Column:
         """A filter on a date column, in a form that Parquet statistics can answer."""
-        terms = [f"`{column}` BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in self.ranges]
+        single_days = [f"DATE '{first}'" for first, last in self.ranges if first == last]
+        terms = [f"`{column}` BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in self.ranges if first < last]
+        terms += [f"`{column}` IN ({', '.join(single_days)})"] if single_days else []
         return F.expr(" OR ".join(terms) or "false")
 
     @classmethod

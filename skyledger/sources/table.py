@@ -30,6 +30,7 @@ from skyledger.functions.logic import all_present
 from skyledger.operators import joins
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import TableSpec
+from skyledger.sources.columns import column_list, no_rows
 from skyledger.sources.days import Days
 from skyledger.sources.folders import Folder
 
@@ -39,6 +40,7 @@ FILED_UNDER = "_day"
 DISPLACES = "_displaces"
 # A period is named by this many leading characters of an ISO date.
 PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
+ALL_TIME = "all"
 
 Period = Literal["year", "month", "day"]
 OnConflict = Literal["error", "skip"]
@@ -76,10 +78,9 @@ class Snapshot:
         """All rows as they lie in the files, with the two extra columns."""
         spark, types = self.home.spark, {**self.spec.types, FILED_UNDER: "DATE", DISPLACES: "BOOLEAN"}
         if not self.folders:
-            nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
-            return spark.sql(f"SELECT {nulls} LIMIT 0")
-        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
-        return spark.read.schema(schema).parquet(*[f"{self.home.path}/{folder}" for folder in self.folders])
+            return no_rows(spark, types)
+        paths = [f"{self.home.path}/{folder}" for folder in self.folders]
+        return spark.read.schema(column_list(types)).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -257,11 +258,11 @@ class Table:
         return contest.where(~displaces | _sorts_before_rival(precedence)).withColumn(DISPLACES, displaces)
 
     def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> list[str]:
-        """Write rows into new folders, one per period. Rebalancing splits a large period over many tasks."""
+        """Write rows into new folders, one per period. Rebalancing joins small days and splits large ones."""
         name, dated = f"write-{uuid4().hex}", self.spec.day is not None
-        period = F.substring(self._day().cast("string"), 1, PERIOD_WIDTHS[self.period]) if dated else F.lit("all")
-        rows = self._conform(rows, extra).withColumns({FILED_UNDER: self._day(), "period": period})
-        balanced = rows.hint("rebalance", "period") if dated else rows.hint("rebalance")
+        period = F.substring(self._day().cast("string"), 1, PERIOD_WIDTHS[self.period]) if dated else F.lit(None)
+        layout = {FILED_UNDER: self._day(), "period": F.coalesce(period, F.lit(ALL_TIME))}
+        balanced = self._conform(rows, extra).withColumns(layout).hint("rebalance", *[FILED_UNDER] if dated else [])
         writer = balanced.sortWithinPartitions("period", FILED_UNDER).write.partitionBy("period")
         writer.parquet(f"{self.home.path}/{name}")
         return self._folders_of(name)
@@ -271,8 +272,7 @@ class Table:
 
     def _publish(self, snapshot: Snapshot) -> None:
         """Make a snapshot the table's content. ``FileExistsError`` means that another writer came first."""
-        columns = {name: self.spec.types[name] for name in self.spec.column_names}
-        listing = {"columns": columns, "key": self.spec.key, "folders": snapshot.folders}
+        listing = {"columns": self.spec.own_types, "key": self.spec.key, "folders": snapshot.folders}
         self._versions.create_text(f"{snapshot.version}.json", json.dumps(listing, indent=1))
 
     def _listing(self, version: int) -> dict:
@@ -287,7 +287,7 @@ class Table:
 
 
 def _period_of(folder: str) -> str:
-    return folder.rpartition("=")[2].removeprefix("all")
+    return folder.rpartition("=")[2].removeprefix(ALL_TIME)
 
 
 def _column_names(order: Sequence[str]) -> list[str]:

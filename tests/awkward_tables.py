@@ -181,7 +181,7 @@ def _payloads(random: Random, kind: str, documents: list[dict]) -> list[dict]:
 
 
 def _body(random: Random, document: dict) -> str:
-    """The document as compact or pretty JSON; half the time with one value lost or mistyped, sometimes cut or padded."""
+    """Compact or pretty JSON; half the time with one value lost or mistyped, sometimes cut or padded."""
     document = json.loads(json.dumps(document))
     if random.random() < 0.5:
         holder, key = random.choice(list(_value_places(document)))

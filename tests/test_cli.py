@@ -22,6 +22,8 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     as_of = ("--as-of", "2025-03-12T14:00+01:00")
     run("hourly", "--inputs", inputs, *as_of)
     assert rows_of(store.daily.read(), "created_at") == [(at("2025-03-12T13:00"),)]
+    run("daily", "--inputs", inputs, "--location", "CITY:1", "--landed-since", "2025-03-13", *as_of)
+    assert store.records.read().isEmpty()
     run("daily", "--inputs", inputs, "--location", "CITY:1", *as_of)
     assert (store.records.read().count(), store.trends.read().count()) == (1, 1)
     run("rebuild", "--inputs", inputs, *as_of)

@@ -103,7 +103,8 @@ def test_both_envelopes_give_the_location(spark):
     bodies = [climate_document(climate_item(date="2024-01-01T23:30:00"), **envelope) for envelope in envelopes]
     records = documents.flatten_climate(parsed(spark, "climate", *bodies)).orderBy("payload_id")
     assert rows_of(records, "location_id") == [("A",), ("B",), (None,)]
-    assert rows_of(records, "record_id", "date", "attributes")[0] == ("S1_2024-01-01T23:30:00_TMAX", date(2024, 1, 1), "")
+    first = records.first()
+    assert (first.record_id, first.date, first.attributes) == ("S1_2024-01-01T23:30:00_TMAX", date(2024, 1, 1), "")
 
 
 def test_stamping_fills_only_what_is_missing_and_only_once(spark):

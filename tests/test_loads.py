@@ -27,7 +27,7 @@ from tests.support import assert_same_rows, rows_of
 def test_stored_readings_stay_and_the_first_fetch_of_a_new_one_wins(spark, store):
     store.readings.replace(frame(spark, "weather_current", [reading(extracted_at=NOON + hours(5))]))
     later = current_document(id=2, temp=2.0, extracted_at="2025-03-12T13:00:00")
-    bodies = [current_document(temp=1.0), later, current_document(id=2, temp=3.0), current_document(id=2, temp=4.0), "{"]
+    bodies = [current_document(temp=1.0), later, *[current_document(id=2, temp=temp) for temp in (3.0, 4.0)], "{"]
     for _ in range(2):
         loads.load_current_weather(store, payloads(spark, "current", *bodies))
     stored = store.readings.read().select("id", "temperature", "payload_id", "raw_json")

@@ -110,7 +110,7 @@ def test_a_pure_annual_wave_is_recovered(spark):
 
 def test_smoothing_takes_the_smallest_of_equally_good_weights(spark):
     series = {"Flat": [4.0, 4.0, 4.0], "Jump": [0.0, 10.0, 10.0], "Single": [1.0]}
-    rows = [(date(2025, 3, 1 + 2 * day), name, "XA", value) for name in series for day, value in enumerate(series[name])]
+    rows = [(date(2025, 3, 1 + 2 * n), name, "XA", value) for name in series for n, value in enumerate(series[name])]
     temperatures = frame(spark, "date DATE, city_name STRING, country_code STRING, avg_temperature DOUBLE", rows[::-1])
     fits = curves.smoothed_forecast(temperatures).select("city_name", "alpha", "rmse", "forecast_temperature")
     assert_same_rows(fits, [("Flat", 0.1, 0.0, 4.0), ("Jump", 0.9, math.sqrt(101 / 2), 9.9)])
@@ -129,7 +129,9 @@ def test_zones_are_tight_settled_and_repeatable(spark, inputs):
     assert_same_rows(zones.climate_zones(zoned.drop("zone").orderBy("mean_range").repartition(3)), zoned)
 
 
-@pytest.mark.parametrize(("temperatures", "expected"), [([5.0], [0]), ([5.0] * 3, [0] * 3), ([9.0, 5.0, 9.0], [1, 0, 1])])
+@pytest.mark.parametrize(
+    ("temperatures", "expected"), [([5.0], [0]), ([5.0] * 3, [0] * 3), ([9.0, 5.0, 9.0], [1, 0, 1])]
+)
 def test_zones_of_few_or_equal_stations(spark, temperatures, expected):
     climates = frame(spark, CLIMATE_SCHEMA, [(f"S{n}", value, 1.0, 2.0) for n, value in enumerate(temperatures)])
     assert [row.zone for row in zones.climate_zones(climates).orderBy("station_id").collect()] == expected
@@ -139,7 +141,8 @@ def test_a_station_s_climate_needs_enough_days_with_both_extremes(spark):
     days = [date(2025, 1, day) for day in range(1, 32)]
     rows = [record(day, "TMAX", 10.0 + 4 * (day.day % 2), station) for day in days for station in ("S1", "S2")]
     rows += [record(day, "TMIN", 0.0) for day in days[1:]] + [record(day, "TMIN", 0.0, "S2") for day in days[2:]]
-    assert_same_rows(zones.station_climates(frame(spark, "climate_data", rows)), [("S1", 6.0, math.sqrt(30 / 29), 12.0)])
+    climates = zones.station_climates(frame(spark, "climate_data", rows))
+    assert_same_rows(climates, [("S1", 6.0, math.sqrt(30 / 29), 12.0)])
 
 
 def test_planted_faults_outscore_real_readings(inputs):

@@ -14,7 +14,7 @@ from tests.support import plan_of, settings
 
 def test_repeated_rows_are_dropped_before_the_shuffle(spark, tiny_dir):
     plan = plan_of(weather.moving_averages(spark, tiny_dir))
-    assert re.search(r"Exchange hashpartitioning\(id#\d+L, dt#.*\n.*WindowGroupLimit.*Partial", plan), plan
+    assert re.search(r"Exchange hashpartitioning\(dt#\d+, id#.*\n.*WindowGroupLimit.*Partial", plan), plan
 
 
 def test_a_trailing_range_reaches_the_scan_and_few_columns_are_read(spark, tiny_dir):

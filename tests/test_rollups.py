@@ -79,8 +79,9 @@ def test_history_offers_fixed_ranges(days):
 def test_the_forecast_page_is_cut_overall_and_not_per_city(spark):
     cities = enumerate(["F", "E", "D", "C", "B", "A", None])
     rows = [slot(NOON + hours(3 * step), site, city_name=name) for site, name in cities for step in range(-1, 40)]
-    page = rows_of(dashboard.upcoming_forecast(frame(spark, "weather_forecast", rows), NOON), "city_name", "forecast_time")
-    assert page == [(name, NOON + hours(3 * step)) for name in "ABCDE" for step in range(40)]
+    page = dashboard.upcoming_forecast(frame(spark, "weather_forecast", rows), NOON)
+    expected = [(name, NOON + hours(3 * step)) for name in "ABCDE" for step in range(40)]
+    assert rows_of(page, "city_name", "forecast_time") == expected
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,8 @@ def series(spark, temperatures_by_hour):
 
 
 def test_a_gap_must_be_longer_than_twelve_hours(spark):
-    times = [NOON - hours(60), NOON - hours(48), NOON - hours(36) + timedelta.resolution, NOON - hours(30), NOON + hours(1)]
+    times = [NOON + hours(offset) for offset in (-60, -48, -36, -30, 1)]
+    times[2] += timedelta.resolution
     gaps = site_series.polling_gaps(frame(spark, "weather_current", map(reading, times)), NOON)
     assert_same_rows(gaps.select("gap_start", "gap_end", "is_open"), [(*times[1:3], False), (times[3], NOON, True)])
 
@@ -31,7 +32,8 @@ def test_stuck_runs_within_a_day_and_across_many(spark):
 def test_hours_are_interpolated_across_short_gaps_only(spark):
     readings = series(spark, [(0.25, 99.0), (0.5, 0.0), (2.5, 4.0), (2.75, 9.0), (12, 7.0), (21.5, 1.0)])
     hourly = site_series.hourly_temperature_series(readings).drop("id")
-    assert_same_rows(hourly, [(NOON + hours(1), 1.0, False), (NOON + hours(2), 3.0, False), (NOON + hours(12), 7.0, True)])
+    expected = [(NOON + hours(1), 1.0, False), (NOON + hours(2), 3.0, False), (NOON + hours(12), 7.0, True)]
+    assert_same_rows(hourly, expected)
 
 
 def test_revisions_are_followed_across_days_of_issue(spark):

@@ -70,7 +70,7 @@ def test_skipping_adds_only_the_new_keys_and_rewrites_nothing(table, notes):
 def test_an_upsert_follows_precedence_and_leaves_other_periods_alone(table, notes):
     january = table.read(Days.of([JAN])).inputFiles()
     table.upsert(notes((JAN, "a", 1, "older"), (FEB, "a", 3, None), (FEB, "b", 2, "tie"), (MAR, "a", 1, "new")))
-    assert_same_rows(table.read(), [(JAN, "a", 2, "old"), (FEB, "a", 3, None), (FEB, "b", 2, "old"), (MAR, "a", 1, "new")])
+    assert_same_rows(table.read(), [STORED[0], (FEB, "a", 3, None), STORED[2], (MAR, "a", 1, "new")])
     assert table.read(Days.of([JAN])).inputFiles() == january and len(january) == 1
 
 
@@ -137,6 +137,14 @@ def test_periods_of_different_length_mix(spark, store, notes):
     assert_same_rows(yearly.read(), [*STORED[:2], (FEB, "b", 3, "new")])
 
 
+def test_files_are_sorted_by_day(spark, store):
+    yearly = Store(spark, store.root.path, period="year").table(NOTES)
+    yearly.replace(spark.range(300).selectExpr("DATE '2025-01-01' + CAST(id * 7 % 300 AS INT) AS day", "'a' AS name"))
+    for file in yearly.read().inputFiles():
+        days = [row.day for row in spark.read.parquet(file).collect()]
+        assert days == sorted(days)
+
+
 def test_compaction_merges_the_folders_of_a_period(table, notes):
     added = [(FEB, name, 1, "x") for name in "cdefg"]
     for row in added:
