@@ -90,6 +90,8 @@ def _stream_readings(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a read-only SQL statement over the layer tables."""
+    # Spark warns, with a stack trace, that the folder pattern behind each view is not itself a folder.
+    spark.sparkContext.setLogLevel("ERROR")
     _deliver(query_layers(_store(spark, options), options.statement, dict(options.parameter)), options)
 
 

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
+
 # A table is broadcast only if its rows, written as JSON, take no more than this many bytes.
 MAX_BROADCAST_BYTES = 32 * 2**20
 # At most this many 8-byte key hashes are broadcast.
@@ -43,7 +45,7 @@ def salted_join(
     key_hash = _key_hash(rows, key)
     hashes = rows.select(key_hash.alias("hash"))
     total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(hash, {MAX_HOT_KEYS})").first()
-    fair_share = max(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_ROWS_PER_SALT)
+    fair_share = max(total / shuffle_partitions(rows.sparkSession), MIN_ROWS_PER_SALT)
     parts_of = {value: math.ceil(count / fair_share) for value, count in frequent if count > fair_share}
     if not parts_of:
         return rows.join(lookup, list(key), how)

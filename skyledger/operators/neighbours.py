@@ -63,18 +63,19 @@ class NeighbourSearch:
         return self._length("probe_# - point_#")
 
     def _crowded_cells(self, points: DataFrame) -> DataFrame:
-        """The ``centre`` and ``spread`` of the overfull cells that a cut through the centre really divides."""
-        shape = [self._vector("avg(point_#)", "centre"), self._vector("stddev_pop(point_#)", "spread")]
+        """The centre and spread of the overfull cells that a cut through the centre really divides."""
+        shape = self._columns("avg(point_#) AS centre_#", "stddev_pop(point_#) AS spread_#")
         cells = points.groupBy(*self.same, "cell").agg(*self._box(), *shape)
-        can_split = F.expr(" OR ".join(self._per_axis("low[#] <= centre[#] AND centre[#] < high[#]")))
-        return cells.where((F.col("size") > self.cell_capacity) & can_split).drop("size", "low", "high")
+        can_split = F.expr(" OR ".join(self._per_axis("low_# <= centre_# AND centre_# < high_#")))
+        crowded = cells.where((F.col("size") > self.cell_capacity) & can_split)
+        return crowded.select(*self.same, "cell", *self._per_axis("centre_#", "spread_#"))
 
     def _split(self, points: DataFrame, crowded: DataFrame) -> DataFrame:
         """Add the ``part`` of its crowded cell that a point falls into; null in other cells."""
-        sides = [side for cut in self.cuts for side in self._per_axis(f"point_# > centre[#] + {cut}D * spread[#]")]
-        part = F.expr(f"CASE WHEN centre IS NOT NULL THEN xxhash64(cell, {', '.join(sides)}) END")
+        sides = self._per_axis(*[f"point_# > centre_# + {cut}D * spread_#" for cut in self.cuts])
+        part = F.expr(f"CASE WHEN centre_0 IS NOT NULL THEN xxhash64(cell, {', '.join(sides)}) END")
         located = lookup_join(points, crowded, [*self.same, "cell"], self._per_axis("point_#"), "left")
-        return located.withColumn("part", part).drop("centre", "spread")
+        return located.withColumn("part", part).drop(*self._per_axis("centre_#", "spread_#"))
 
     def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
         pairs = lookup_join(probes, contents, [*self.same, "cell"], spread_by=self.probe_key)
@@ -88,8 +89,8 @@ class NeighbourSearch:
         """
         span = [F.min("first").alias("first"), F.max("last").alias("last")] if self.timed else []
         boxes = points.groupBy(*self.same, "cell", "part").agg(*self._box(), *span)
-        nearest = self._length("greatest(low[#] - probe_#, probe_# - high[#], 0)")
-        farthest = self._length("greatest(probe_# - low[#], high[#] - probe_#)")
+        nearest = self._length("greatest(low_# - probe_#, probe_# - high_#, 0)")
+        farthest = self._length("greatest(probe_# - low_#, high_# - probe_#)")
         within_reach = F.col("nearest") <= F.col("reach") + SLACK
         visits = (
             self._meet(probes, boxes)
@@ -100,15 +101,15 @@ class NeighbourSearch:
         return visits.withColumns({"reach": reach, "cell": F.col("part")}).where(within_reach).select(probes.columns)
 
     def _box(self) -> list[Column]:
-        return [F.count("*").alias("size"), self._vector("min(point_#)", "low"), self._vector("max(point_#)", "high")]
+        return [F.count("*").alias("size"), *self._columns("min(point_#) AS low_#", "max(point_#) AS high_#")]
 
-    def _per_axis(self, sql: str) -> list[str]:
-        """``sql`` once for each axis, whose number takes the place of ``#``."""
-        return [sql.replace("#", str(axis)) for axis in range(self.dimensions)]
+    def _per_axis(self, *templates: str) -> list[str]:
+        """Each piece of SQL once for every axis, whose number takes the place of ``#``."""
+        return [template.replace("#", str(axis)) for template in templates for axis in range(self.dimensions)]
 
-    def _vector(self, component: str, name: str) -> Column:
-        return F.expr(f"array({', '.join(self._per_axis(component))})").alias(name)
+    def _columns(self, *templates: str) -> list[Column]:
+        return [F.expr(sql) for sql in self._per_axis(*templates)]
 
     def _length(self, component: str) -> Column:
-        squares = self._per_axis(f"({component}) * ({component})")
+        squares = self._per_axis(f"pow({component}, 2)")
         return F.expr(f"sqrt({' + '.join(squares)})")

@@ -11,7 +11,7 @@ from skyledger.operators.joins import salted_join
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.neighbours import NeighbourSearch
 from skyledger.schemas import CITY
-from skyledger.session import materialize
+from skyledger.session import materialize, shuffle_partitions
 
 MATCH_ORDER = ("distance", "other_city_name", "other_country_code")
 CELL_CAPACITY = 384
@@ -30,24 +30,7 @@ def similar_cities(temperatures: DataFrame, as_of: datetime, days: int = 7, matc
     Cities with one and the same profile are searched for once.
     """
     cities = materialize(_profiles(temperatures, as_of, days))
-    profiles = materialize(cities.select("profile").distinct())
-    wanted = matches + 1
-    # One cut per axis already makes 2**days parts, which only pays if each of them gets a few points.
-    search = NeighbourSearch(days, ["profile"], wanted=wanted, cuts=[0], cell_capacity=CELL_CAPACITY)
-
-    def located(role: str) -> list[Column]:
-        coordinates = [F.col("profile")[day].alias(f"{role}_{day}") for day in range(days)]
-        return [*coordinates, F.lit(0).cast("long").alias("cell")]
-
-    probes = materialize(_with_reach(profiles, days, matches).select("profile", "reach", *located("probe")))
-    points = profiles.select(F.col("profile").alias("other_profile"), *located("point"))
-    near = search.candidates(probes, points).select("profile", "other_profile", search.distance().alias("distance"))
-
-    # Ties go by name, so only the first few cities of a profile can be anyone's match.
-    others = first_per_key(cities, ["profile"], CITY, wanted)
-    others = others.select([F.col(name).alias(f"other_{name}") for name in others.columns])
-    nearest = first_per_key(near.join(others, "other_profile"), ["profile"], MATCH_ORDER, wanted)
-    pairs = salted_join(cities, nearest.drop("other_profile"), ["profile"], spread_by=CITY)
+    pairs = salted_join(cities, _nearest_cities(cities, days, matches + 1), ["profile"], spread_by=CITY)
     pairs = pairs.where("city_name != other_city_name OR country_code != other_country_code")
     ranked = pairs.withColumn("match_rank", F.row_number().over(Window.partitionBy(*CITY).orderBy(*MATCH_ORDER)))
     return ranked.where(F.col("match_rank") <= matches).select(
@@ -55,6 +38,31 @@ def similar_cities(temperatures: DataFrame, as_of: datetime, days: int = 7, matc
     )
 
 
+def _nearest_cities(cities: DataFrame, days: int, wanted: int) -> DataFrame:
+    """The ``wanted`` cities nearest to each distinct profile, its own included."""
+    # Ties go by name, so only the first few cities of a profile can be anyone's match.
+    member = F.struct(*[F.col(name).alias(f"other_{name}") for name in CITY])
+    profiles = materialize(
+        first_per_key(cities, ["profile"], CITY, wanted)
+        .groupBy("profile")
+        .agg(F.collect_list(member).alias("members"))
+        .withColumn("profile_id", F.monotonically_increasing_id())
+    )
+
+    def located(role: str) -> list[str]:
+        return [*[f"profile[{day}] AS {role}_{day}" for day in range(days)], "0L AS cell"]
+
+    # A probe is a few bytes but thousands of distances, so the number of tasks must not be chosen by size.
+    probes = _with_reach(profiles, days, wanted).selectExpr("profile_id", "reach", *located("probe"))
+    probes = materialize(probes.repartition(shuffle_partitions(cities.sparkSession), "profile_id"))
+    # One cut per axis already makes 2**days parts, which only pays if each of them gets a few points.
+    search = NeighbourSearch(days, ["profile_id"], wanted=wanted, cuts=[0], cell_capacity=CELL_CAPACITY)
+    near = search.candidates(probes, profiles.selectExpr("members", *located("point")))
+    near = near.select("profile_id", search.distance().alias("distance"), F.inline("members"))
+    nearest = first_per_key(near, ["profile_id"], MATCH_ORDER, wanted)
+    return nearest.join(profiles.select("profile_id", "profile"), "profile_id")
+
+
 def _profiles(temperatures: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """The cities that have every one of the days, with their temperatures as the array ``profile``."""
     dates = [calendar_day(days_before(as_of, back)) for back in range(days, 0, -1)]
@@ -64,16 +72,16 @@ def _profiles(temperatures: DataFrame, as_of: datetime, days: int) -> DataFrame:
     return cities.where(F.col("day_count") == days).drop("day_count")
 
 
-def _with_reach(profiles: DataFrame, days: int, matches: int) -> DataFrame:
-    """Add ``reach``: the distance to the ``matches``-th nearest of a profile's neighbours along the curve."""
-    ordered = profiles.withColumn("place", _curve_place()).repartitionByRange("place", "profile")
-    nearby = Window.partitionBy("stretch").orderBy("place", "profile").rowsBetween(-4 * matches, 4 * matches)
+def _with_reach(profiles: DataFrame, days: int, wanted: int) -> DataFrame:
+    """Add ``reach``: the radius that holds ``wanted`` of a profile's neighbours along the curve, itself included."""
+    ordered = profiles.withColumn("place", _curve_place()).repartitionByRange("place", "profile_id")
+    nearby = Window.partitionBy("stretch").orderBy("place", "profile_id").rowsBetween(-4 * wanted, 4 * wanted)
     ordered = ordered.withColumn("stretch", F.spark_partition_id())
     ordered = ordered.withColumn("neighbours", F.collect_list("profile").over(nearby))
     distances = F.transform(
         "neighbours", lambda other: euclidean_norm(other[day] - F.col("profile")[day] for day in range(days))
     )
-    return ordered.withColumn("reach", F.coalesce(F.get(F.sort_array(distances), matches), F.lit(float("inf"))))
+    return ordered.withColumn("reach", F.coalesce(F.get(F.sort_array(distances), wanted - 1), F.lit(float("inf"))))
 
 
 def _curve_place() -> Column:

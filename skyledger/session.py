@@ -51,6 +51,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/skyledger-{label}-{uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share a shuffle, before adaptive execution merges the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -74,7 +74,8 @@ class Archive:
         new = entries.join(self._scan(overlapping), list(PAYLOAD_KEY), "left_anti")
         write_id = uuid4().hex
         aside = f"_incoming/{write_id}"
-        writer = new.hint("rebalance", "kind", "archive_date").write.partitionBy("kind", "archive_date")
+        balanced = new.withColumn("hour", F.hour("landed_at")).hint("rebalance", "kind", "archive_date", "hour")
+        writer = balanced.drop("hour").write.partitionBy("kind", "archive_date")
         writer.option("timestampNTZFormat", TIME_FORMAT).json(f"{self.home.path}/{aside}")
         for day, (_, last) in spans.items():
             if self.home.exists(f"{aside}/{day}"):

@@ -4,9 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from skyledger.schemas import FORECASTS, READINGS
 from skyledger.sources.columns import no_rows_query
 from skyledger.sources.store import Store
-from skyledger.sources.table import Snapshot
+from skyledger.sources.table import FILED_UNDER, Snapshot
 
 VIEW_COMMENT = "skyledger layer table"
 
@@ -14,6 +15,7 @@ VIEW_COMMENT = "skyledger layer table"
 def expose_layers(store: Store) -> None:
     """Offer the six layer tables, as they are now, as views in the databases ``raw``, ``clean`` and ``analytics``.
 
+    Readings and forecasts get a ``date`` column, because Spark skips files by a date but not by a ``TIMESTAMP_NTZ``.
     Only views from an earlier call are replaced. Any other table or view of the same name raises ``ValueError``.
     """
     spark = store.spark
@@ -21,7 +23,8 @@ def expose_layers(store: Store) -> None:
         name = table.spec.name
         layer = name.partition(".")[0]
         if not spark.catalog.databaseExists(layer):
-            spark.sql(f"CREATE DATABASE {layer} LOCATION {{path}}", path=f"{store.root.path}/_catalog/{layer}")
+            home = f"{store.root.path}/_catalog/{layer}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{home}}", home=home)
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != VIEW_COMMENT:
             raise ValueError(f"The catalog already has a {name} that does not belong to a store.")
         spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{VIEW_COMMENT}' AS {_view_query(table.snapshot())}")
@@ -38,8 +41,11 @@ def query_layers(store: Store, statement: str, parameters: Mapping[str, object]
 
 
 def _view_query(snapshot: Snapshot) -> str:
-    spec = snapshot.spec
+    types = snapshot.spec.own_types
+    sources = {name: name for name in types}
+    if snapshot.spec in (READINGS, FORECASTS):
+        types["date"], sources["date"] = "DATE", FILED_UNDER
     if not snapshot.folders:
-        return no_rows_query(spec.own_types)
+        return no_rows_query(types)
     files = f"{snapshot.home.path}/{{{','.join(snapshot.folders)}}}".replace("`", "``")
-    return f"SELECT {', '.join(spec.column_names)} FROM parquet.`{files}`"
+    return f"SELECT {', '.join(f'{source} AS {name}' for name, source in sources.items())} FROM parquet.`{files}`"

@@ -242,7 +242,8 @@ class Table:
         thin_count = sum(total <= joins.MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, by_size)))
         thin, full = Days.of(by_size[:thin_count]), Days.of(by_size[thin_count:])
         key_hash = F.xxhash64(*self.spec.key)
-        hashes = batch.select(self._day().alias("day"), key_hash.alias("_hash")).where(thin.contains("day")).drop("day")
+        dated = batch.withColumn(FILED_UNDER, self._day())
+        hashes = dated.where(~full.contains(FILED_UNDER)).select(key_hash.alias("_hash"))
         sifted = before.read(thin).join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
         return sifted.unionByName(before.read(full))
 

@@ -136,7 +136,7 @@ def test_sql_sees_the_layers_by_name_and_takes_parameters(store):
     statement = "SELECT temperature FROM raw.weather_current WHERE city_name = :city ORDER BY dt; "
     assert rows_of(query_layers(store, statement, {"city": "Aldby"})) == [(1.0,), (10.0,)]
     store_readings(store, reading(city_name="Zed's End"))
-    statement = "SELECT * FROM raw.weather_current WHERE city_name = ? -- one city"
+    statement = "SELECT * FROM raw.weather_current WHERE city_name = ? AND date = '2025-03-12' -- one city"
     assert query_layers(store, statement, ["Zed's End"]).count() == 1
     empty = query_layers(store, "WITH days AS (SELECT * FROM clean.weather_daily) SELECT * FROM days")
     assert empty.columns == schemas.DAILY.column_names and empty.isEmpty()
