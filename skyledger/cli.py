@@ -59,7 +59,8 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the days that closed before all their readings had come."""
-    _deliver(clean_layer.repair_late_days(_store(spark, options), options.as_of, Days.between(options.since)), options)
+    days = Days.between(options.since or clean_layer.retention_cutoff(options.as_of))
+    _deliver(clean_layer.repair_late_days(_store(spark, options), options.as_of, days), options)
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,8 +69,8 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small folders of the layer tables, and list the folders that are no longer used."""
-    for table in _store(spark, options).layer_tables():
+    """Merge the small folders of all tables, and list the folders that are no longer used."""
+    for table in _store(spark, options).existing_tables():
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -140,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     add("hourly", _hourly, store, inputs, landed, as_of)
     add("daily", _daily, store, inputs, landed, as_of).add_argument("--location", default=runs.DEFAULT_LOCATION)
     add("rebuild", _rebuild, store, inputs, as_of)
-    add("repair", _repair, store, as_of, output).add_argument("--since", type=date.fromisoformat, default=date.min)
+    repair = add("repair", _repair, store, as_of, output)
+    repair.add_argument("--since", type=date.fromisoformat, help="first date to check (default: the retention cutoff)")
     add("expire", _expire, store, as_of).add_argument("--years", type=int, default=clean_layer.RETENTION_YEARS)
     add("compact", _compact, store)
     add("stream-documents", _stream_documents, store, inputs, trigger)

@@ -76,6 +76,6 @@ def city_days_of(readings: DataFrame) -> DataFrame:
 
 
 def summarize_city_days(readings: DataFrame, city_days: DataFrame, as_of: datetime) -> DataFrame:
-    """``summarize_days`` for the given dates and cities only. A busy city is aggregated before it meets a join."""
+    """``summarize_days`` joined to the distinct ``city_days``. A busy city is aggregated before it meets the join."""
     summaries = summarize_days(sift(with_city_day(readings), city_days, CITY_DAY), as_of)
     return summaries.join(city_days, list(CITY_DAY))

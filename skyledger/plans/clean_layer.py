@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import DAY, calendar_day, days_before
-from skyledger.operators.daily import city_days_of, is_late, summarize_city_days, summarize_days
+from skyledger.operators.daily import by_city_day, summarize_city_days, summarize_days
 from skyledger.operators.keys import overlay
 from skyledger.schemas import CITY_DAY, EXPIRED_DAILY
 from skyledger.session import materialize
@@ -29,17 +29,18 @@ def roll_up_today(store: Store, as_of: datetime) -> None:
 
 
 def repair_late_days(store: Store, as_of: datetime, days: Days | None = None) -> DataFrame:
-    """Recompute the city-days that lack readings which were fetched after their midnight, and leave all others.
+    """Recompute the city-days that were last rolled up before all their readings had come, and leave all others.
 
+    They are found by their number of readings, so it does not matter whether those were fetched late or loaded late.
     ``days`` narrows the search. Returns each repaired day's count and mean temperature before and after.
     """
     readings = store.readings.read(days)
-    complete = summarize_city_days(readings, materialize(city_days_of(readings.where(is_late()))), as_of)
     stored = store.daily.read(days).select(
         *CITY_DAY, F.col("record_count").alias("count_before"), F.col("avg_temperature").alias("avg_before")
     )
-    compared = complete.join(stored, list(CITY_DAY), "left").fillna({"count_before": 0})
-    repaired = materialize(compared.where("record_count != count_before"))
+    counted = by_city_day(readings).count().join(stored, list(CITY_DAY), "left").fillna({"count_before": 0})
+    incomplete = materialize(counted.where("count > count_before"))
+    repaired = materialize(summarize_city_days(readings, incomplete, as_of))
     store.daily.upsert(repaired)
     return repaired.select(
         *CITY_DAY,

@@ -1,6 +1,6 @@
 """Queries for the datasets of a weather dashboard."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,8 @@ from skyledger.queries.common import AS_OF, logged_days
 from skyledger.schemas import CITY_DAY
 from skyledger.sources.inputs import Inputs
 
+LAST_CLOSED_DAY = days_before(AS_OF, 1)
+
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every city, with the time of the last update overall."""
@@ -35,6 +37,13 @@ def daily_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, d
     return dashboard.daily_history(logged_days(spark, data_dir), as_of, days)
 
 
+def slice_city_date(
+    spark: SparkSession, data_dir: str, city: str | None = None, day: date | None = LAST_CLOSED_DAY
+) -> DataFrame:
+    """The full daily summaries of one date, one city or both; by default, yesterday's of all cities."""
+    return filters.slice_city_date(logged_days(spark, data_dir), city, day)
+
+
 def city_picker(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """The cities that can be compared, in order of most recent data, with three of them preselected."""
     return dashboard.city_picker(_recent_days(spark, data_dir, as_of, days))

@@ -1,6 +1,7 @@
 """What the queries in ``dashboard`` return, in DuckDB's SQL."""
 
 from skyledger.queries.common_sql import DAYS, READINGS, REQUESTED_NAMES, SLOTS, patterns_since, trends_since
+from skyledger.queries.layers_sql import DAILY_WEATHER
 
 
 def _two_decimals(value: str) -> str:
@@ -42,6 +43,8 @@ SELECT date, city_name, avg_temperature, min_temperature, max_temperature, avg_h
        weather_condition
 FROM recent ORDER BY date DESC, city_name"""
 
+SLICE_CITY_DATE = f"SELECT * FROM ({DAILY_WEATHER}) WHERE date = DATE '2025-03-11'"
+
 CITY_PICKER = f"""
 WITH {_RECENT}
 SELECT *, position <= 3 AS is_default FROM (

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import documents, provenance
-from skyledger.operators.keys import first_per_key
+from skyledger.operators import documents, keys, provenance
 from skyledger.plans import loads
 from skyledger.plans.restore import restore_forecasts
 from skyledger.queries.common import new_store
@@ -28,6 +27,12 @@ def flatten_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.flatten_climate(_parsed(spark, data_dir, "climate"))
 
 
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch log carried on by the landed documents: every fetch of every reading, before any key is enforced."""
+    log = Inputs(spark, data_dir).table("weather_current")
+    return keys.union_batches([log, flatten_current(spark, data_dir).drop("raw_json")])
+
+
 def quarantine_payloads(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Validate all landed documents, and return the quarantine table of those that cannot be loaded."""
     store = new_store(spark, data_dir, store_root)
@@ -94,5 +99,5 @@ def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _store_with_logged_records(inputs: Inputs, store_root: str | None) -> Store:
     store = new_store(inputs.spark, inputs.folder, store_root)
-    store.records.replace(first_per_key(inputs.table("climate_data"), ["record_id"], ["-extracted_at"]))
+    store.records.replace(keys.first_per_key(inputs.table("climate_data"), ["record_id"], ["-extracted_at"]))
     return store

@@ -125,6 +125,10 @@ FLATTEN_FORECAST = f"WITH {LANDED_SLOTS} SELECT * FROM landed_slots"
 
 FLATTEN_CLIMATE = f"WITH {LANDED_RECORDS} SELECT * FROM landed_records"
 
+UNION_BATCHES = f"""
+WITH {LANDED_READINGS}
+SELECT * EXCLUDE (raw_json, landed_at) FROM (FROM weather_current UNION ALL BY NAME FROM landed_readings)"""
+
 # The quarantine without its reasons, whose wording is free.
 INVALID_PAYLOADS = f"""
 WITH {ALL_PAYLOADS}, {LANDED_READINGS}, {LANDED_SLOTS}, {LANDED_RECORDS},

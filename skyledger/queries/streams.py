@@ -13,11 +13,11 @@ from skyledger.functions.text import joined_key
 from skyledger.functions.time import epoch_seconds
 from skyledger.operators.keys import union_batches
 from skyledger.queries.common import AS_OF, new_store
-from skyledger.schemas import ALERTS, LATEST_CONDITIONS, VERIFICATION
+from skyledger.schemas import ALERTS, FETCH_HEALTH, LATEST_CONDITIONS, VERIFICATION
 from skyledger.sources.inputs import PAYLOAD_KINDS, Inputs
 from skyledger.sources.store import Store
 from skyledger.sources.table import Table
-from skyledger.streaming import readings
+from skyledger.streaming import fetch_health, readings
 from skyledger.streaming.alerts import update_alerts
 from skyledger.streaming.ingest import stream_documents
 from skyledger.streaming.runner import replay
@@ -96,6 +96,19 @@ def stream_forecast_verification(spark: SparkSession, data_dir: str, store_root:
     return store.table(VERIFICATION).read()
 
 
+def stream_fetch_health(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """How many rows each provider delivered per hour, and how many of them were late or faulty."""
+    store, inbox = _store_and_inbox(spark, data_dir, store_root)
+    # The files of one delivery are in no order among themselves, so under a watermark they must form one batch.
+    replay(
+        Inputs(spark, data_dir),
+        READING_ARRIVALS,
+        inbox,
+        lambda: fetch_health.stream_fetch_health(store, inbox.stream("weather_current", max_bytes_per_batch=None)),
+    )
+    return store.table(FETCH_HEALTH).read()
+
+
 def _store_and_inbox(spark: SparkSession, data_dir: str, store_root: str | None) -> tuple[Store, Inputs]:
     store = new_store(spark, data_dir, store_root)
     return store, Inputs(spark, f"{store.root.path}/inbox")

@@ -56,3 +56,14 @@ FROM slots JOIN (FROM readings WHERE {PLAUSIBLE_TEMPERATURE}) AS seen USING (cit
 WHERE slots.temperature IS NOT NULL
   AND dt >= forecast_time - INTERVAL 30 MINUTE AND dt < forecast_time + INTERVAL 30 MINUTE
 GROUP BY 1, 2, 3, 4, 5"""
+
+STREAM_FETCH_HEALTH = """
+SELECT date_trunc('hour', extracted_at) AS hour, source, count(*) AS row_count,
+       count(*) FILTER (WHERE extracted_at::DATE > dt::DATE) AS late_rows,
+       count(*) FILTER (
+           WHERE city_name IS NULL OR country_code IS NULL OR temperature IS NULL OR weather_main IS NULL
+              OR temperature NOT BETWEEN -90 AND 60 OR humidity NOT BETWEEN 0 AND 100
+              OR pressure NOT BETWEEN 850 AND 1100 OR wind_speed < 0 OR temp_min > temp_max OR dt > extracted_at
+       ) AS faulty_rows,
+       max(epoch_us(extracted_at) - epoch_us(dt)) / 1e6 AS max_lag
+FROM weather_current GROUP BY 1, 2"""

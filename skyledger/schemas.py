@@ -189,3 +189,25 @@ VERIFICATION = TableSpec(
     key=FORECASTS.key,
     day=FORECASTS.day,
 )
+
+FETCH_HEALTH = TableSpec(
+    "live.fetch_health",
+    "hour TIMESTAMP_NTZ, source STRING, row_count BIGINT, late_rows BIGINT, faulty_rows BIGINT, max_lag DOUBLE",
+    key=("hour", "source"),
+    day="to_date(hour)",
+)
+
+SIDE_TABLES = (
+    TREND_BACKFILL,
+    EXPIRED_DAILY,
+    QUARANTINE,
+    PROCESSED_PAYLOADS,
+    FAILED_READINGS,
+    CITIES_WITHOUT_READING,
+    CITIES_WITHOUT_FORECAST,
+    LATEST_CONDITIONS,
+    ALERTS,
+    ADVANCE_FORECASTS,
+    VERIFICATION,
+    FETCH_HEALTH,
+)

@@ -45,6 +45,10 @@ class Store:
         """The six tables of the three layers."""
         return [self.readings, self.forecasts, self.records, self.daily, self.trends, self.patterns]
 
+    def existing_tables(self) -> list[Table]:
+        """All tables that have been created or written to, in the layers or beside them."""
+        return [table for table in (*self.layer_tables(), *map(self.table, schemas.SIDE_TABLES)) if table.exists()]
+
     def initialize(self) -> None:
         """Create the layer tables that are missing. Rows that are already stored stay as they are."""
         for table in self.layer_tables():

@@ -52,6 +52,7 @@ def test_the_hourly_run_takes_what_has_landed_and_never_reopens_a_day(spark, sto
     runs.run_weather_ingestion(store, landed, NOON)
     assert (store.readings.read().count(), store.archive.read().count()) == (2, 4)
     assert rows_of(store.daily.read(), "date", "record_count", "created_at") == [(NOON.date(), 1, NOON)]
+    assert rows_of(clean_layer.repair_late_days(store, next_day), "count_before", "count_after") == [(1, 2)]
 
 
 def test_the_daily_run_loads_only_the_location_s_recent_summaries(spark, store):

@@ -12,6 +12,7 @@ from skyledger.operators.keys import distinct_readings, union_batches
 from skyledger.operators.monthly import temperature_trends, weather_patterns
 from skyledger.sources.inputs import PAYLOAD_KINDS, Inputs
 from skyledger.streaming.alerts import update_alerts
+from skyledger.streaming.fetch_health import stream_fetch_health
 from skyledger.streaming.ingest import stream_documents
 from skyledger.streaming.readings import stream_latest_conditions, stream_readings, update_analytics, update_daily
 from skyledger.streaming.runner import split_by_arrival
@@ -95,6 +96,17 @@ def test_latest_conditions_never_go_back_in_time(store, inbox, tmp_path):
     assert_same_rows(latest.select("city_name", "id", "temperature"), [("Aldby", 1, None), ("Silent", 3, 10.0)])
 
 
+def test_fetch_health_counts_across_restarts_and_lets_old_hours_go(store, inbox, tmp_path):
+    deliveries = [[reading(), reading(NOON + hours(5))], [reading(temperature=None)], [reading(NOON + hours(72))]]
+    for rows in deliveries:
+        deliver(tmp_path, "weather_current", rows)
+        stream = stream_fetch_health(store, inbox.stream("weather_current"))
+        stream.awaitTermination()
+    health = store.table(schemas.FETCH_HEALTH).read().select("hour", "row_count", "faulty_rows")
+    assert_same_rows(health, [(NOON, 2, 1), (NOON + hours(5), 1, 0), (NOON + hours(72), 1, 0)])
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_verification_follows_both_streams(store, inbox, tmp_path):
     def errors_after(slots, readings):
         deliver(tmp_path, "weather_forecast", slots)
