@@ -18,10 +18,13 @@ from skyledger.sources.inputs import Inputs
 from skyledger.sources.store import Store
 from skyledger.sources.table import PERIOD_WIDTHS
 from skyledger.streaming.alerts import update_alerts
+from skyledger.streaming.fetch_health import stream_fetch_health
 from skyledger.streaming.ingest import stream_documents
-from skyledger.streaming.readings import stream_readings, update_analytics
+from skyledger.streaming.readings import stream_latest_conditions, stream_readings, update_analytics
+from skyledger.streaming.verification import stream_verification
 
 QUERY_MODULES = (documents, layers, dashboard, lookups, streams, quality, weather, climate, models)
+STREAMS = ("documents", "readings", "readings-and-forecasts", "latest-conditions", "fetch-health")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -76,17 +79,23 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
             print(folder)
 
 
-def _stream_documents(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load documents into the raw layer as their files appear."""
-    payloads = Inputs(spark, options.inputs).payload_stream()
-    stream_documents(_store(spark, options), payloads, options.every).awaitTermination()
-
-
-def _stream_readings(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store readings as their files appear, keeping the daily table, the analytics and the alerts current."""
-    readings = Inputs(spark, options.inputs).stream("weather_current")
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep tables current as input files appear."""
+    store, inputs, every = _store(spark, options), Inputs(spark, options.inputs), options.every
     followers = [update_analytics, update_alerts]
-    stream_readings(_store(spark, options), readings, followers, every=options.every).awaitTermination()
+    match options.stream:
+        case "documents":
+            stream = stream_documents(store, inputs.payload_stream(), every)
+        case "readings":
+            stream = stream_readings(store, inputs.stream("weather_current"), followers, every=every)
+        case "readings-and-forecasts":
+            forecasts, readings = inputs.stream("weather_forecast"), inputs.stream("weather_current")
+            stream = stream_verification(store, forecasts, readings, followers, every=every)
+        case "latest-conditions":
+            stream = stream_latest_conditions(store, inputs.stream("weather_current"), every)
+        case "fetch-health":
+            stream = stream_fetch_health(store, inputs.stream("weather_current"), every=every)
+    stream.awaitTermination()
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,7 +107,11 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over the input tables."""
-    _deliver(queries_by_name()[options.name](spark, options.inputs), options)
+    query = queries_by_name()[options.name]
+    arguments = {"as_of": options.as_of} if options.as_of else {}
+    if not arguments.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} does not take --as-of")
+    _deliver(query(spark, options.inputs, **arguments), options)
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
@@ -121,14 +134,13 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, inputs, landed, as_of, output, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    store, inputs, landed, as_of, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--store", required=True, help="folder of the store")
     store.add_argument("--period", choices=PERIOD_WIDTHS, default="day", help="how many days share a folder")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     landed.add_argument("--landed-since", type=_utc_time, default=datetime.min, help="leave older documents unread")
     as_of.add_argument("--as-of", type=_utc_time, default=utc_now(), help="ISO time to run for (default: now, UTC)")
     output.add_argument("--output", help="new folder for the whole result as Parquet (default: show its first rows)")
-    trigger.add_argument("--every", help="batch interval, like '5 minutes' (default: catch up and end)")
 
     parser = argparse.ArgumentParser(prog="skyledger", description="Weather and climate analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -145,11 +157,14 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("--since", type=date.fromisoformat, help="first date to check (default: the retention cutoff)")
     add("expire", _expire, store, as_of).add_argument("--years", type=int, default=clean_layer.RETENTION_YEARS)
     add("compact", _compact, store)
-    add("stream-documents", _stream_documents, store, inputs, trigger)
-    add("stream-readings", _stream_readings, store, inputs, trigger)
+    stream = add("stream", _stream, store, inputs)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--every", help="batch interval, like '5 minutes' (default: catch up and end)")
     sql = add("sql", _sql, store, output)
     sql.add_argument("statement")
     sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     names = sorted(queries_by_name())
-    add("query", _query, inputs, output).add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    query = add("query", _query, inputs, output)
+    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    query.add_argument("--as-of", type=_utc_time, help="ISO time to run for (default: the query's own)")
     return parser

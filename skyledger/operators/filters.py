@@ -27,7 +27,8 @@ def future_slots(slots: DataFrame, as_of: datetime) -> DataFrame:
 def filter_cities(rows: DataFrame, cities: DataFrame | Collection[str]) -> DataFrame:
     """The rows of the selected cities, given as a few names or as a table with ``city_name``. None give no rows."""
     if isinstance(cities, DataFrame):
-        return rows.join(cities.select("city_name").distinct(), "city_name", "left_semi")
+        # Catalyst would move a semi-join below the rollup, and shuffle all of a busy city's readings to one task.
+        return rows.join(cities.select("city_name").distinct(), "city_name").select(rows.columns)
     return rows.where(F.col("city_name").isin(list(cities)))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import DAY, calendar_day, days_before
 from skyledger.operators.daily import by_city_day, summarize_city_days, summarize_days
-from skyledger.operators.keys import overlay
 from skyledger.schemas import CITY_DAY, EXPIRED_DAILY
 from skyledger.session import materialize
 from skyledger.sources.days import Days
@@ -24,8 +23,7 @@ def build_daily(store: Store, readings: DataFrame, as_of: datetime) -> None:
 def roll_up_today(store: Store, as_of: datetime) -> None:
     """Upsert the summaries of the date of ``as_of`` from the stored readings. Other days are not read."""
     today = Days.of([days_before(as_of, 0)])
-    summaries = summarize_days(store.readings.read(today), as_of)
-    store.daily.rewrite(today, lambda stored: overlay(summaries, stored, CITY_DAY))
+    store.daily.put(summarize_days(store.readings.read(today), as_of), today)
 
 
 def repair_late_days(store: Store, as_of: datetime, days: Days | None = None) -> DataFrame:
@@ -41,7 +39,7 @@ def repair_late_days(store: Store, as_of: datetime, days: Days | None = None) ->
     counted = by_city_day(readings).count().join(stored, list(CITY_DAY), "left").fillna({"count_before": 0})
     incomplete = materialize(counted.where("count > count_before"))
     repaired = materialize(summarize_city_days(readings, incomplete, as_of))
-    store.daily.upsert(repaired)
+    store.daily.put(repaired, Days.found_in(repaired, F.col("date")))
     return repaired.select(
         *CITY_DAY,
         F.col("count_before").cast("long"),

@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.daily import is_late
 from skyledger.plans import analytics_layer, clean_layer, reports, runs
 from skyledger.queries.common import AFTER_LANDING, AS_OF, logged_days, new_store
 from skyledger.schemas import CITY_DAY, TREND_BACKFILL
@@ -86,16 +85,6 @@ def rebuild_all_layers(
     return reports.table_coverage(store)
 
 
-def repair_late_days(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store_root: str | None = None
-) -> DataFrame:
-    """Build the daily table as hourly rollups leave it, repair it for late readings, and return what changed."""
-    store = new_store(spark, data_dir, store_root)
-    store.readings.replace(Inputs(spark, data_dir).readings())
-    clean_layer.build_daily(store, store.readings.read().where(~is_late()), as_of)
-    return clean_layer.repair_late_days(store, as_of)
-
-
 def expire_daily_weather(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store_root: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries in ``layers`` return, in DuckDB's SQL."""
 
-from skyledger.queries.common_sql import CITY_READINGS, DAYS, DAYS_OF_READINGS, READINGS, patterns_since, trends_since
+from skyledger.queries.common_sql import DAYS, DAYS_OF_READINGS, READINGS, patterns_since, trends_since
 from skyledger.queries.documents_sql import (
     LANDED_READINGS,
     LANDED_RECORDS,
@@ -63,13 +63,6 @@ UNION ALL SELECT 'analytics.temperature_trends', count(*), count(DISTINCT city_n
 UNION ALL
 SELECT 'analytics.weather_patterns', count(*), count(DISTINCT city_name) FROM ({patterns_since("2024-03-14")})"""
 
-REPAIR_LATE_DAYS = f"""
-WITH {CITY_READINGS}
-SELECT date, city_name, country_code, count(*) FILTER (WHERE extracted_at::DATE <= date) AS count_before,
-       count(*) AS count_after, avg(temperature) FILTER (WHERE extracted_at::DATE <= date) AS avg_before,
-       avg(temperature) AS avg_after
-FROM city_readings GROUP BY ALL HAVING count_after > count_before"""
-
 EXPIRE_DAILY_WEATHER = f"""
 WITH {DAYS}
 SELECT year(date)::INT AS year, month(date)::INT AS month,

@@ -29,6 +29,11 @@ class Days:
         """The dates that occur in ``rows``. The calendar bounds their number, however many rows there are."""
         return cls.of(row[0] for row in rows.select(day.alias("day")).dropna().distinct().collect())
 
+    @property
+    def first(self) -> date:
+        """The earliest of the dates."""
+        return self.ranges[0][0]
+
     def __bool__(self) -> bool:
         return bool(self.ranges)
 

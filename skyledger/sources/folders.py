@@ -29,6 +29,10 @@ class Folder:
         """Whether the folder itself, or its entry ``name``, is there."""
         return self._files.exists(self._at(name))
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._at())
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         entries = self._files.listStatus(self._at()) if self.exists() else []

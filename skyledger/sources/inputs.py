@@ -48,7 +48,7 @@ class Inputs:
 
     def stream(self, name: str, max_bytes_per_batch: int | None = 64 * 2**30) -> DataFrame:
         """A table's folder as a stream, which takes in files as they appear; without a limit, all new ones at once."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(self.path(name))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_present
 from skyledger.operators import joins
-from skyledger.operators.keys import first_per_key
+from skyledger.operators.keys import first_per_key, overlay
 from skyledger.schemas import TableSpec
 from skyledger.sources.columns import column_list, no_rows
 from skyledger.sources.days import Days
@@ -102,7 +102,7 @@ class Table:
     """A table in the folder ``home``, written in one folder per ``period``.
 
     Writes bind columns by name and cast them to the declared types. Missing columns are null, others are ignored.
-    Keyed writes read their rows twice, first for the dates that they touch, so costly rows are best cached.
+    ``append`` and ``upsert`` read their rows more than once, so costly rows are best cached.
     """
 
     def __init__(self, spec: TableSpec, home: Folder, period: Period):
@@ -144,6 +144,14 @@ class Table:
         touched = before.overlapping(days)
         self._publish(before.successor(self._write(revise(touched.read())), dropped=touched.folders))
 
+    def put(self, rows: DataFrame, days: Days) -> None:
+        """Lay distinct rows, all filed under ``days``, over the stored ones with their keys.
+
+        This reads ``rows`` once and rewrites those days outright, which beats ``upsert`` when most of them change.
+        """
+        if days:
+            self.rewrite(days, lambda stored: overlay(self._conform(rows), stored, self.spec.key))
+
     def append(self, rows: DataFrame, on_conflict: OnConflict = "error", tiebreak: Sequence[str] = ()) -> None:
         """Add rows with new keys. Stored rows never change, and no stored file is written again.
 
@@ -160,10 +168,10 @@ class Table:
         sizes = self._rows_per_day(batch)
         if not sizes:
             return
-        stored_keys = self._rivals(batch, sizes, before).select(*key)
+        rivals = self._rivals(batch, sizes, before)
         if on_conflict == "skip":
-            batch = self._best_per_key(batch, tiebreak).join(stored_keys, key, "left_anti")
-        elif clash := batch.select(*key).union(stored_keys).groupBy(*key).count().where("count > 1").first():
+            batch = self._contest(batch, rivals, tiebreak).where(~F.col(DISPLACES))
+        elif clash := batch.select(key).union(rivals.select(key)).groupBy(key).count().where("count > 1").first():
             raise KeyViolation(f"{self.spec.name} would hold the key {tuple(clash)[:-1]} more than once")
         if added := self._write(batch):
             self._publish(before.successor(added))
@@ -188,8 +196,9 @@ class Table:
         batch = self._conform(rows, tiebreak)
         added, displaces_on = [], {}
         if sizes := self._rows_per_day(batch):
-            rivals = self._rivals(batch, sizes, before)
-            added = self._write(self._winners(self._best_per_key(batch, tiebreak), rivals), [DISPLACES])
+            contest = self._contest(batch, self._rivals(batch, sizes, before), tiebreak)
+            enters = ~F.col(DISPLACES) | _sorts_before_rival(self.spec.precedence)
+            added = self._write(contest.where(enters), [DISPLACES])
         winners = replace(before, folders=tuple(added)).scan()
         if added:
             displaces_on = dict(winners.groupBy(FILED_UNDER).agg(F.max(DISPLACES)).collect())
@@ -250,13 +259,15 @@ class Table:
     def _best_per_key(self, rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
         return first_per_key(rows, self.spec.key, [*self.spec.precedence, *tiebreak] or self.spec.key)
 
-    def _winners(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """The rows of ``batch`` that enter the table, marked where a stored row makes way for them."""
-        key, precedence = list(self.spec.key), self.spec.precedence
-        rival = F.struct(F.lit(True), *_column_names(precedence)).alias("_rival")
-        contest = batch.join(self._best_per_key(stored).select(*key, rival), key, "left")
-        displaces = F.col("_rival").isNotNull()
-        return contest.where(~displaces | _sorts_before_rival(precedence)).withColumn(DISPLACES, displaces)
+    def _contest(self, batch: DataFrame, stored: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
+        """The best row of each key in ``batch``, with the stored ``_rival`` that it would displace, if any.
+
+        Unlike an anti-join, this outer join stays above the removal of repeats, so a crowd of copies cannot skew it.
+        """
+        key = list(self.spec.key)
+        rival = F.struct(F.lit(True), *_column_names(self.spec.precedence)).alias("_rival")
+        contest = self._best_per_key(batch, tiebreak).join(self._best_per_key(stored).select(*key, rival), key, "left")
+        return contest.withColumn(DISPLACES, F.col("_rival").isNotNull())
 
     def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> list[str]:
         """Write rows into new folders, one per period. Rebalancing joins small days and splits large ones."""

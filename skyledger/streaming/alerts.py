@@ -22,11 +22,12 @@ def update_alerts(store: Store, change: Change, as_of: datetime) -> None:
     """
     alerts = store.table(ALERTS)
     changed = alert_triggers(change.rows).groupBy(*ALERT).agg(F.min("dt").alias("since"), F.max("dt").alias("until"))
-    first_day = changed.agg(F.to_date(F.min("since") - F.lit(EPISODE_GAP))).first()[0]
-    if first_day is None:
-        return
-    with cached(_widened(changed, alerts.read(Days.between(first_day)))) as spans:
-        days = Days.between(*spans.agg(F.to_date(F.min("since")), F.to_date(F.max("until"))).first())
+    within_reach = Days.between(change.days.with_neighbours().first)
+    with cached(_widened(changed, alerts.read(within_reach))) as spans:
+        first, last = spans.agg(F.to_date(F.min("since")), F.to_date(F.max("until"))).first()
+        if first is None:
+            return
+        days = Days.between(first, last)
         triggers = lookup_join(alert_triggers(change.after.read(days)), spans, ALERT, spread_by=["dt"])
         episodes = alert_episodes(triggers.where("dt BETWEEN since AND until"))
 

@@ -10,6 +10,7 @@ from skyledger.operators.daily import is_late
 from skyledger.operators.quality import row_rules
 from skyledger.schemas import FETCH_HEALTH
 from skyledger.session import cached
+from skyledger.sources.days import Days
 from skyledger.sources.store import Store
 from skyledger.streaming.runner import start_stream
 
@@ -38,6 +39,6 @@ def stream_fetch_health(
 
     def handle(batch: DataFrame) -> None:
         with cached(batch.withColumn("hour", from_instant(F.col("window.start")))) as changed:
-            table.upsert(changed)
+            table.put(changed, Days.found_in(changed, F.to_date("hour")))
 
     return start_stream(store, "fetch_health", hours, handle, every, output_mode="update")

@@ -12,7 +12,7 @@ from skyledger.functions.time import EPOCH, moment, utc_now
 from skyledger.operators.daily import city_days_of, summarize_city_days
 from skyledger.plans.analytics_layer import refresh_analytics
 from skyledger.schemas import CITY, CITY_DAY, LATEST_CONDITIONS
-from skyledger.session import cached
+from skyledger.sources.days import Days
 from skyledger.sources.store import Store
 from skyledger.sources.table import Change
 from skyledger.streaming.runner import start_stream
@@ -74,7 +74,6 @@ def stream_latest_conditions(store: Store, readings: DataFrame, every: str | Non
     table = store.table(LATEST_CONDITIONS)
 
     def handle(batch: DataFrame) -> None:
-        with cached(batch.where(all_present(*CITY)).select(*CITY, "reading.*")) as changed:
-            table.upsert(changed)
+        table.put(batch.where(all_present(*CITY)).select(*CITY, "reading.*"), Days.between())
 
     return start_stream(store, "latest_conditions", newest, handle, every, output_mode="update")

@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.time import EPOCH, MICROSECOND, epoch_micros, moment
+from skyledger.functions.numbers import total
+from skyledger.functions.time import epoch_micros
 from skyledger.session import run_together
+from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.store import Store
 
@@ -31,14 +32,12 @@ def start_stream(
     return writer.foreachBatch(lambda batch, _: handle(batch)).start()
 
 
-def split_by_arrival(log: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """All rows of ``log``, cut along the time column ``arrival`` into successive parts of about equal size."""
-    if parts == 1:
-        return [log]
-    shares = [part / parts for part in range(1, parts)]
-    micros = log.agg(F.percentile_approx(epoch_micros(F.col(arrival)), shares, 100)).first()[0] or [0] * len(shares)
-    reached = [F.col(arrival) >= moment(EPOCH + cut * MICROSECOND) for cut in micros]
-    return [log.where(started & ~ended) for started, ended in pairwise([F.lit(True), *reached, F.lit(False)])]
+def with_delivery(log: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Add ``delivery``, from 0, which cuts the rows along the time column ``arrival`` into about equal parts."""
+    micros = epoch_micros(F.col(arrival))
+    shares = [part / deliveries for part in range(1, deliveries)]
+    cuts = shares and log.agg(F.percentile_approx(micros, shares, 100)).first()[0]
+    return log.withColumn("delivery", total([F.lit(0), *[(micros >= cut).cast("int") for cut in cuts or []]]))
 
 
 def replay(
@@ -47,10 +46,18 @@ def replay(
     """Feed stored tables through a stream in the order in which their rows once arrived, as for a backfill.
 
     ``arrivals`` names the tables of ``source`` and the time column of each. After every delivery into ``inbox``,
-    which should be new, ``start`` resumes the stream from its checkpoint and it runs until it has caught up.
+    which must be new, ``start`` resumes the stream from its checkpoint and it runs until it has caught up.
     """
-    parts = {name: split_by_arrival(source.table(name), arrival, deliveries) for name, arrival in arrivals.items()}
+    home = Folder(inbox.spark, inbox.folder)
+
+    def prepare(name: str) -> None:
+        rows = with_delivery(source.table(name), arrivals[name], deliveries)
+        rows.write.partitionBy("delivery").parquet(f"{home.path}/waiting/{name}")
+        Folder(inbox.spark, inbox.path(name)).create()
+
+    run_together(source.spark, *[partial(prepare, name) for name in arrivals])
     for delivery in range(deliveries):
-        writes = [partial(parts[name][delivery].write.mode("append").parquet, inbox.path(name)) for name in parts]
-        run_together(source.spark, *writes)
+        for name in arrivals:
+            if home.exists(waiting := f"waiting/{name}/delivery={delivery}"):
+                home.move(waiting, f"{name}.parquet/delivery-{delivery}")
         start().awaitTermination()

@@ -1,7 +1,9 @@
 """Pairing streamed forecasts with streamed readings in ``live.forecast_verification``."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.time import utc_now
 from skyledger.operators.forecast_skill import issued_in_advance, match_period, verify_temperatures, with_match_periods
+from skyledger.operators.joins import sift
 from skyledger.operators.keys import union_batches
 from skyledger.schemas import ADVANCE_FORECASTS, CITY, VERIFICATION
-from skyledger.session import cached
+from skyledger.session import cached, run_together
 from skyledger.sources.days import Days
 from skyledger.sources.store import Store
 from skyledger.sources.table import Change
@@ -35,10 +38,13 @@ def stream_verification(
     is_slot = F.col("forecast_id").isNotNull()
 
     def handle(batch: DataFrame) -> None:
-        with (
-            advance_forecasts.upserting(issued_in_advance(batch.where(is_slot))) as slot_change,
-            store.readings.upserting(batch.where(~is_slot)) as reading_change,
-        ):
+        upserts = [
+            advance_forecasts.upserting(issued_in_advance(batch.where(is_slot))),
+            store.readings.upserting(batch.where(~is_slot)),
+        ]
+        with ExitStack() as pending:
+            steps = [partial(pending.enter_context, upsert) for upsert in upserts]
+            slot_change, reading_change = run_together(store.spark, *steps)
             _update_verification(store, slot_change, reading_change)
             notify(followers, store, reading_change, clock())
 
@@ -48,9 +54,9 @@ def stream_verification(
 
 def _update_verification(store: Store, slot_change: Change, reading_change: Change) -> None:
     """Verify again the slots that were reissued, and those near a reading that came or went."""
-    observed = reading_change.rows.select(*CITY, match_period(F.col("dt")).alias("period")).distinct()
+    observed = reading_change.rows.select(*CITY, match_period(F.col("dt")).alias("period"))
     nearby = with_match_periods(slot_change.after.read(reading_change.days.with_neighbours()))
-    reobserved = nearby.join(observed, [*CITY, "period"], "left_semi")
+    reobserved = sift(nearby, observed, [*CITY, "period"])
     affected = union_batches([slot_change.rows, reobserved]).select("forecast_id", "forecast_time").distinct()
     with cached(affected):
         days = Days.found_in(affected, F.to_date("forecast_time"))

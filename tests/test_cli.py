@@ -1,7 +1,8 @@
 """The command line."""
 
-from skyledger import cli
-from skyledger.schemas import ALERTS, EXPIRED_DAILY
+import pytest
+
+from skyledger import cli, schemas
 from tests import builders
 from tests.builders import at, reading, write_inputs
 from tests.support import rows_of
@@ -29,7 +30,7 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     run("rebuild", "--inputs", inputs, *as_of)
     run("repair", "--since", "2025-03-01", *as_of)
     run("expire", *as_of)
-    assert store.table(EXPIRED_DAILY).read().count() == 1
+    assert store.table(schemas.EXPIRED_DAILY).read().count() == 1
     run("compact")
     assert "clean/weather_daily/write-" in capsys.readouterr().out
 
@@ -38,12 +39,29 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(10.5,)]
 
 
-def test_streaming_readings(spark, store, tmp_path):
-    builders.deliver(tmp_path, "weather_current", [reading(wind_speed=30.0)])
-    cli.main(["stream-readings", "--store", store.root.path, "--inputs", str(tmp_path)], spark)
-    assert (store.daily.read().count(), store.table(ALERTS).read().count()) == (1, 1)
+@pytest.mark.parametrize(
+    ("stream", "spec"),
+    [
+        ("documents", schemas.QUARANTINE),
+        ("readings", schemas.ALERTS),
+        ("readings-and-forecasts", schemas.VERIFICATION),
+        ("latest-conditions", schemas.LATEST_CONDITIONS),
+        ("fetch-health", schemas.FETCH_HEALTH),
+    ],
+)
+def test_each_stream_feeds_its_table(spark, store, tmp_path, stream, spec):
+    arrivals = {"weather_current": [reading(wind_speed=30.0)], "weather_forecast": [builders.slot()]}
+    arrivals |= {"current_payloads": builders.payload_rows("current", None), "forecast_payloads": []}
+    for name, rows in (arrivals | {"climate_payloads": []}).items():
+        builders.deliver(tmp_path, name, rows)
+    cli.main(["stream", stream, "--store", store.root.path, "--inputs", str(tmp_path)], spark)
+    assert store.table(spec).read().count() == 1
 
 
 def test_running_a_query_by_name(spark, tiny_dir, capsys):
     cli.main(["query", "list_datasets", "--inputs", tiny_dir], spark)
     assert "GHCND" in capsys.readouterr().out
+    cli.main(["query", "polling_gaps", "--inputs", tiny_dir, "--as-of", "2023-01-05T01:23"], spark)
+    assert "2025-" not in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="does not take --as-of"):
+        cli.main(["query", "list_datasets", "--inputs", tiny_dir, "--as-of", "2025-01-01"], spark)

@@ -17,6 +17,12 @@ def test_repeated_rows_are_dropped_before_the_shuffle(spark, tiny_dir):
     assert re.search(r"Exchange hashpartitioning\(dt#\d+, id#.*\n.*WindowGroupLimit.*Partial", plan), plan
 
 
+def test_cities_are_selected_after_the_rollup(spark, tiny_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(dashboard.city_summary(spark, tiny_dir))
+    assert plan.index("Join") < plan.index("partial_avg(temperature"), plan
+
+
 def test_a_trailing_range_reaches_the_scan_and_few_columns_are_read(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         scan = plan_of(dashboard.temperature_band(spark, tiny_dir)).partition("FileScan")[2]

@@ -8,14 +8,14 @@ from pyspark.errors import StreamingQueryException
 from skyledger import schemas
 from skyledger.operators.alerts import alert_episodes, alert_triggers
 from skyledger.operators.daily import summarize_days
-from skyledger.operators.keys import distinct_readings, union_batches
+from skyledger.operators.keys import distinct_readings
 from skyledger.operators.monthly import temperature_trends, weather_patterns
 from skyledger.sources.inputs import PAYLOAD_KINDS, Inputs
 from skyledger.streaming.alerts import update_alerts
 from skyledger.streaming.fetch_health import stream_fetch_health
 from skyledger.streaming.ingest import stream_documents
 from skyledger.streaming.readings import stream_latest_conditions, stream_readings, update_analytics, update_daily
-from skyledger.streaming.runner import split_by_arrival
+from skyledger.streaming.runner import with_delivery
 from skyledger.streaming.verification import stream_verification
 from tests.builders import NOON, current_document, deliver, frame, hours, payload_rows, reading, slot
 from tests.support import assert_same_rows, rows_of, stopping_before_write_to
@@ -140,7 +140,7 @@ def test_streamed_documents_load_once_in_any_order(store, inbox, tmp_path):
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
     log = frame(spark, "weather_current", [reading(NOON + hours(step // 2)) for step in range(30)])
-    parts = split_by_arrival(log, "extracted_at", 3)
-    assert_same_rows(union_batches(parts), log)
-    times = [sorted(rows_of(part, "extracted_at")) for part in parts]
-    assert times[0][-1] < times[1][0] and times[1][-1] < times[2][0]
+    delivered = with_delivery(log, "extracted_at", 3)
+    times = [sorted(rows_of(delivered.where(f"delivery = {number}"), "extracted_at")) for number in range(3)]
+    assert sum(map(len, times)) == 30 and times[0][-1] < times[1][0] and times[1][-1] < times[2][0]
+    assert rows_of(with_delivery(log, "extracted_at", 1), "delivery") == [(0,)] * 30

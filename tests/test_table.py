@@ -86,6 +86,11 @@ def test_without_precedence_the_incoming_row_wins(store, table, notes):
     assert_same_rows(table.read(), [(JAN, "a", 1, "incoming"), *STORED[1:]])
 
 
+def test_putting_overrides_precedence_and_keeps_other_keys(table, notes):
+    table.put(notes((FEB, "a", 1, "put"), (FEB, "c", 1, "put")), Days.of([FEB]))
+    assert_same_rows(table.read(), [STORED[0], (FEB, "a", 1, "put"), STORED[2], (FEB, "c", 1, "put")])
+
+
 def test_repeated_and_empty_batches_change_nothing(table, notes):
     before = table.snapshot().version
     for batch in (notes(*STORED), notes()):
