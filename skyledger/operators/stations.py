@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import calendar_day, days_before
 from skyledger.operators.joins import lookup_join, salted_join, sift
-from skyledger.operators.keys import newest_records
+from skyledger.operators.keys import first_per_key, newest_records
 from skyledger.session import materialize
 
 # The dataset of daily summaries, the datatypes that make up a summary, and the default length of a request.
@@ -44,22 +44,28 @@ def list_locations(inventory: DataFrame, dataset_id: str = DAILY_DATASET, limit:
     return _first_by(inventory.where(F.col("dataset_id") == dataset_id), "location_id", limit, _station_count())
 
 
-def select_climate_data(requests: DataFrame, log: DataFrame, inventory: DataFrame, as_of: datetime) -> DataFrame:
+def select_climate_data(
+    requests: DataFrame, log: DataFrame, inventory: DataFrame, as_of: datetime, limit: int | None = None
+) -> DataFrame:
     """All records, as last revised, that match each request's dataset, dates, station, location and datatypes.
 
     The inventory decides which stations belong to a dataset and location. No dataset means the daily one. No end
-    means the date of ``as_of``, and no start means 30 days before that date, whatever the end.
+    means the date of ``as_of``, and no start means 30 days before that date, whatever the end. A ``limit`` keeps only
+    each request's first records, by date.
     """
     requests = requests.withColumn("dataset_id", F.coalesce("dataset_id", F.lit(DAILY_DATASET)))
     wanted = _lists_no_datatype() | F.array_contains("datatypes", F.col("datatype"))
-    return _records_in_scope(requests, log, inventory, as_of).where(wanted).select("request_id", *RECORD_FIELDS)
+    records = _records_in_scope(requests, log, inventory, as_of).where(wanted)
+    return _first_records(records, ["request_id"], limit)
 
 
-def daily_summaries(requests: DataFrame, log: DataFrame, inventory: DataFrame, as_of: datetime) -> DataFrame:
+def daily_summaries(
+    requests: DataFrame, log: DataFrame, inventory: DataFrame, as_of: datetime, limit: int | None = None
+) -> DataFrame:
     """For each request with a location, one batch of that location's daily records per listed datatype.
 
     ``type_index`` is the datatype's place in the list, so one that is listed twice gives its records twice. No list
-    means the four summary datatypes. Dates default as in ``select_climate_data``.
+    means the four summary datatypes. Dates default as in ``select_climate_data``, and a ``limit`` is per batch.
     """
     requests = requests.where(F.col("location_id").isNotNull()).withColumns(
         {
@@ -70,7 +76,12 @@ def daily_summaries(requests: DataFrame, log: DataFrame, inventory: DataFrame, a
     )
     records = _records_in_scope(requests, log, inventory, as_of)
     batches = records.select("*", F.posexplode("datatypes").alias("type_index", "wanted"))
-    return batches.where("wanted = datatype").select("request_id", "type_index", "location_id", *RECORD_FIELDS)
+    return _first_records(batches.where("wanted = datatype"), ["request_id", "type_index", "location_id"], limit)
+
+
+def _first_records(records: DataFrame, batch: list[str], limit: int | None) -> DataFrame:
+    records = records.select(*batch, *RECORD_FIELDS)
+    return records if limit is None else first_per_key(records, batch, ["date", "station_id", "datatype"], limit)
 
 
 def _records_in_scope(requests: DataFrame, log: DataFrame, inventory: DataFrame, as_of: datetime) -> DataFrame:

@@ -15,7 +15,7 @@ from skyledger.sources.table import Table
 def table_shapes(store: Store) -> DataFrame:
     """The number of columns, without bookkeeping, and of rows in each layer table. A missing one has neither."""
     shapes = union_batches(
-        _account(table, table.spec.name, {"column_count": F.lit(len(table.declared_columns()))})
+        _account(table, table.spec.name, {"column_count": F.lit(len(table.snapshot().declared_columns))})
         for table in store.layer_tables()
     )
     return shapes.select("table_name", "column_count", "row_count")

@@ -18,7 +18,7 @@ class TableSpec:
     Attributes:
         name: Layer and table, like ``raw.weather_current``.
         columns: Comma-separated names and types, as in ``CREATE TABLE``.
-        key: Columns that identify a row; empty for a table that is only ever replaced.
+        key: Columns that identify a row; empty for a table that is only ever replaced or rewritten.
         day: SQL for the date under which a row is filed. Keyed writes look for a row's rivals only under that
             date, so rows with one key must agree on it. ``None`` keeps the table in one piece.
         precedence: Of two rows with one key, the one that sorts first by these columns stays; ``-`` in front of a

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from skyledger.schemas import FORECASTS, READINGS
 from skyledger.sources.columns import no_rows_query
+from skyledger.sources.snapshot import FILED_UNDER, Snapshot
 from skyledger.sources.store import Store
-from skyledger.sources.table import FILED_UNDER, Snapshot
 
 VIEW_COMMENT = "skyledger layer table"
 

@@ -1,23 +1,13 @@
-"""Keyed appends, upserts and replacement for Parquet tables.
+"""Keyed appends, upserts and replacement for Parquet tables, which have no ``MERGE`` of their own.
 
-Parquet has no ``MERGE``, and overwriting folders in place loses rows if the job stops between deleting and
-renaming. So every write goes into a new folder, and takes effect when a numbered file lists the folders that now
-make up the table::
-
-    weather_daily/_versions/7.json
-    weather_daily/write-4f1c…/period=2025-02/part-….parquet
-    weather_daily/write-9b07…/period=2025-03/part-….parquet
-
-A stopped job leaves the table as it was, and a DataFrame that was read before a write stays valid after it. Nothing
-is ever deleted here: ``Table.unused_folders`` names what housekeeping may remove. A table has one writer at a time.
+Every write takes effect whole or not at all; see ``snapshot``. Nothing is ever deleted here:
+``Table.unused_folders`` names what housekeeping may remove. A table has one writer at a time.
 """
 
-import json
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 from typing import Literal
@@ -30,17 +20,12 @@ from skyledger.functions.logic import all_present
 from skyledger.operators import joins
 from skyledger.operators.keys import first_per_key, overlay
 from skyledger.schemas import TableSpec
-from skyledger.sources.columns import column_list, no_rows
 from skyledger.sources.days import Days
 from skyledger.sources.folders import Folder
+from skyledger.sources.snapshot import ALL_TIME, DISPLACES, FILED_UNDER, Snapshot, period_of
 
-# Files are sorted by this extra date column, so that a read of some days skips the rest of their period.
-FILED_UNDER = "_day"
-# Files written by an upsert note in this extra column which rows replaced a stored one.
-DISPLACES = "_displaces"
 # A period is named by this many leading characters of an ISO date.
 PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
-ALL_TIME = "all"
 
 Period = Literal["year", "month", "day"]
 OnConflict = Literal["error", "skip"]
@@ -50,39 +35,6 @@ class KeyViolation(ValueError):
     """A write was refused because of a null, repeated or already stored key."""
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """The content of a table at one version. Version 0 is a table that has not been created."""
-
-    spec: TableSpec
-    home: Folder
-    version: int = 0
-    folders: tuple[str, ...] = ()
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those filed under ``days``, for which only the overlapping folders are opened."""
-        if days is None:
-            return self.scan().drop(FILED_UNDER, DISPLACES)
-        return self.overlapping(days).scan().where(days.contains(FILED_UNDER)).drop(FILED_UNDER, DISPLACES)
-
-    def overlapping(self, days: Days) -> "Snapshot":
-        """The whole folders that can hold rows of ``days``."""
-        return replace(self, folders=tuple(folder for folder in self.folders if days.overlaps(_period_of(folder))))
-
-    def successor(self, added: Sequence[str] = (), dropped: Collection[str] = ()) -> "Snapshot":
-        """The next version, with some folders exchanged."""
-        kept = sorted(set(self.folders).difference(dropped))
-        return replace(self, version=self.version + 1, folders=(*kept, *added))
-
-    def scan(self) -> DataFrame:
-        """All rows as they lie in the files, with the two extra columns."""
-        spark, types = self.home.spark, {**self.spec.types, FILED_UNDER: "DATE", DISPLACES: "BOOLEAN"}
-        if not self.folders:
-            return no_rows(spark, types)
-        paths = [f"{self.home.path}/{folder}" for folder in self.folders]
-        return spark.read.schema(column_list(types)).parquet(*paths)
-
-
 @dataclass(frozen=True)
 class Change:
     """What an upsert is about to do.
@@ -109,25 +61,19 @@ class Table:
         self.spec = spec
         self.home = home
         self.period = period
-        self._versions = home / "_versions"
 
     def snapshot(self) -> Snapshot:
         """The table as it is now."""
-        version = self._newest_version()
-        return Snapshot(self.spec, self.home, version, tuple(self._listing(version).get("folders", ())))
-
-    def declared_columns(self) -> dict[str, str]:
-        """The names and types that storage declares for the table, without bookkeeping."""
-        return self._listing(self._newest_version()).get("columns", {})
+        return Snapshot.newest(self.spec, self.home)
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
-        return self._versions.exists("1.json")
+        return self.snapshot().version > 0
 
     def create(self) -> None:
         """Declare the table, unless it exists."""
         if not self.exists():
-            self._publish(Snapshot(self.spec, self.home).successor())
+            Snapshot(self.spec, self.home).successor().publish()
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those filed under ``days``. An empty or missing table has its full schema."""
@@ -136,13 +82,13 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must hold no key twice, the whole content."""
         before = self.snapshot()
-        self._publish(before.successor(self._write(rows), dropped=before.folders))
+        before.successor(self._write(rows), dropped=before.folders).publish()
 
     def rewrite(self, days: Days, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Exchange the folders that overlap ``days`` for what ``revise`` makes of all their rows."""
         before = self.snapshot()
         touched = before.overlapping(days)
-        self._publish(before.successor(self._write(revise(touched.read())), dropped=touched.folders))
+        before.successor(self._write(revise(touched.read())), dropped=touched.folders).publish()
 
     def put(self, rows: DataFrame, days: Days) -> None:
         """Lay distinct rows, all filed under ``days``, over the stored ones with their keys.
@@ -150,7 +96,7 @@ class Table:
         This reads ``rows`` once and rewrites those days outright, which beats ``upsert`` when most of them change.
         """
         if days:
-            self.rewrite(days, lambda stored: overlay(self._conform(rows), stored, self.spec.key))
+            self.rewrite(days, lambda stored: overlay(self._conform(rows), stored, self._key()))
 
     def append(self, rows: DataFrame, on_conflict: OnConflict = "error", tiebreak: Sequence[str] = ()) -> None:
         """Add rows with new keys. Stored rows never change, and no stored file is written again.
@@ -161,7 +107,7 @@ class Table:
         """
         if on_conflict not in ("error", "skip"):
             raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
-        key, before = list(self.spec.key), self.snapshot()
+        key, before = self._key(), self.snapshot()
         batch = self._conform(rows, tiebreak)
         if on_conflict == "skip":
             batch = batch.where(all_present(*key))
@@ -174,7 +120,7 @@ class Table:
         elif clash := batch.select(key).union(rivals.select(key)).groupBy(key).count().where("count > 1").first():
             raise KeyViolation(f"{self.spec.name} would hold the key {tuple(clash)[:-1]} more than once")
         if added := self._write(batch):
-            self._publish(before.successor(added))
+            before.successor(added).publish()
 
     def upsert(self, rows: DataFrame, tiebreak: Sequence[str] = ()) -> None:
         """Add rows with new keys, and let rows replace the stored ones that they beat by the table's precedence.
@@ -192,14 +138,14 @@ class Table:
         Update tables that derive from this one inside the block. If the job stops there, repeating it yields the
         same change again, so they never miss one.
         """
-        key, before = list(self.spec.key), self.snapshot()
+        key, before = self._key(), self.snapshot()
         batch = self._conform(rows, tiebreak)
         added, displaces_on = [], {}
         if sizes := self._rows_per_day(batch):
             contest = self._contest(batch, self._rivals(batch, sizes, before), tiebreak)
             enters = ~F.col(DISPLACES) | _sorts_before_rival(self.spec.precedence)
             added = self._write(contest.where(enters), [DISPLACES])
-        winners = replace(before, folders=tuple(added)).scan()
+        winners = before.only(added).scan()
         if added:
             displaces_on = dict(winners.groupBy(FILED_UNDER).agg(F.max(DISPLACES)).collect())
 
@@ -212,15 +158,15 @@ class Table:
         after = before.successor(added, dropped=touched.folders)
         yield Change(Days.of(displaces_on), changed, after)
         if added:
-            self._publish(after)
+            after.publish()
 
     def compact(self) -> None:
         """Merge the many small folders that frequent appends leave in one period."""
         before = self.snapshot()
-        pieces = Counter(map(_period_of, before.folders))
-        split = tuple(folder for folder in before.folders if pieces[_period_of(folder)] > 1)
+        pieces = Counter(map(period_of, before.folders))
+        split = tuple(folder for folder in before.folders if pieces[period_of(folder)] > 1)
         if split:
-            self._publish(before.successor(self._write(replace(before, folders=split).read()), dropped=split))
+            before.successor(self._write(before.only(split).read()), dropped=split).publish()
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and abandoned data, which may be removed while no job is using the table."""
@@ -232,6 +178,11 @@ class Table:
         casts = [f"CAST({name if name in given else 'NULL'} AS {types[name]}) AS {name}" for name in types]
         return rows.selectExpr(*casts, *[name for name in _column_names(extra) if name not in types])
 
+    def _key(self) -> list[str]:
+        if not self.spec.key:
+            raise ValueError(f"{self.spec.name} has no key, so it can only be replaced or rewritten")
+        return list(self.spec.key)
+
     def _day(self) -> Column:
         return F.expr(self.spec.day or "DATE '1970-01-01'")
 
@@ -264,7 +215,7 @@ class Table:
 
         Unlike an anti-join, this outer join stays above the removal of repeats, so a crowd of copies cannot skew it.
         """
-        key = list(self.spec.key)
+        key = self._key()
         rival = F.struct(F.lit(True), *_column_names(self.spec.precedence)).alias("_rival")
         contest = self._best_per_key(batch, tiebreak).join(self._best_per_key(stored).select(*key, rival), key, "left")
         return contest.withColumn(DISPLACES, F.col("_rival").isNotNull())
@@ -282,25 +233,6 @@ class Table:
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{period}" for period in (self.home / write).names("period=")]
 
-    def _publish(self, snapshot: Snapshot) -> None:
-        """Make a snapshot the table's content. ``FileExistsError`` means that another writer came first."""
-        listing = {"columns": self.spec.own_types, "key": self.spec.key, "folders": snapshot.folders}
-        self._versions.create_text(f"{snapshot.version}.json", json.dumps(listing, indent=1))
-
-    def _listing(self, version: int) -> dict:
-        return json.loads(self._versions.read_text(f"{version}.json")) if version else {}
-
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one without listing them all."""
-        beyond = 1
-        while self._versions.exists(f"{beyond}.json"):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda version: not self._versions.exists(f"{version}.json"))
-
-
-def _period_of(folder: str) -> str:
-    return folder.rpartition("=")[2].removeprefix(ALL_TIME)
-
 
 def _column_names(order: Sequence[str]) -> list[str]:
     return [name.removeprefix("-") for name in order]

@@ -104,6 +104,11 @@ def test_an_upsert_refuses_null_keys(table, notes):
         table.upsert(notes((None, "a", 9, "x")))
 
 
+def test_a_table_without_a_key_takes_no_keyed_write(store, notes):
+    with pytest.raises(ValueError, match="has no key"):
+        store.table(replace(NOTES, key=())).upsert(notes(*STORED))
+
+
 def test_a_change_shows_new_and_displaced_rows_and_waits_for_its_block(table, notes):
     batch = notes((JAN, "a", 1, "loses"), (FEB, "a", 3, "wins"))
     with pytest.raises(KeyboardInterrupt), table.upserting(batch) as change:
