@@ -99,3 +99,8 @@ def iso_text(time: Column) -> Column:
 def year_and_month(column: str = "date") -> list[Column]:
     """The ``year`` and ``month`` grouping columns of a date or time column."""
     return [F.year(column).alias("year"), F.month(column).alias("month")]
+
+
+def month_number(column: str) -> Column:
+    """A number for the month of a date or time column. Successive months have successive numbers."""
+    return F.year(column) * 12 + F.month(column)

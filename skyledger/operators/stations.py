@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import calendar_day, days_before
+from skyledger.functions.time import calendar_day, days_before, month_number
 from skyledger.operators.joins import lookup_join, salted_join, sift
 from skyledger.operators.keys import first_per_key, newest_records
 from skyledger.session import materialize
@@ -90,14 +90,14 @@ def _records_in_scope(requests: DataFrame, log: DataFrame, inventory: DataFrame,
     The date range is cut to what the station covers and becomes an equi-join on station and month, so a request
     meets only the months that it touches.
     """
-    log = log.withColumn("month", F.trunc("date", "month"))
+    log = log.withColumn("month", month_number("date"))
     coverage = log.groupBy("station_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     start = F.coalesce("start_date", calendar_day(days_before(as_of, DEFAULT_RANGE_DAYS)))
     end = F.coalesce("end_date", calendar_day(days_before(as_of, 0)))
     scoped = requests.withColumn("scope", _scope(F.col("location_id"), F.col("station_id"))).drop("station_id")
     ranges = lookup_join(_station_scopes(inventory, coverage), scoped, ["scope"], spread_by=["station_id"])
     ranges = ranges.withColumns({"start_date": F.greatest(start, "first_date"), "end_date": F.least(end, "last_date")})
-    months = F.sequence(F.trunc("start_date", "month"), F.col("end_date"), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(month_number("start_date"), month_number("end_date"))
     month = F.explode(F.when(F.col("start_date") <= F.col("end_date"), months)).alias("month")
     wanted = materialize(
         ranges.select("request_id", "location_id", "datatypes", "start_date", "end_date", "station_id", month)

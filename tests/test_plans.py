@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter only at scale."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from skyledger import session
 from skyledger.operators.ranking import with_position
 from skyledger.queries import climate, dashboard, documents, weather
+from skyledger.sources.days import Days
+from skyledger.sources.inputs import Inputs
+from skyledger.sources.store import Store
 from tests.support import plan_of, settings
 
 
@@ -30,6 +34,14 @@ def test_a_trailing_range_reaches_the_scan_and_few_columns_are_read(spark, tiny_
         assert "EqualTo(datatype,TMAX)" in plan_of(climate.heat_waves(spark, tiny_dir))
 
 
+def test_reading_a_day_opens_one_period_and_filters_in_the_scan(spark, store, tiny_dir):
+    readings = Store(spark, store.root.path, period="month").readings
+    readings.replace(Inputs(spark, tiny_dir).readings())
+    one_day = readings.read(Days.of([date(2025, 3, 11)]))
+    assert {file.split("/")[-2] for file in one_day.inputFiles()} == {"period=2025-03"}
+    assert "EqualTo(_day,2025-03-11)" in plan_of(one_day)
+
+
 @pytest.mark.parametrize(
     ("query", "parser", "times"),
     [
