@@ -20,7 +20,8 @@ ARCHIVE_TYPES = {
     "body": "STRING",
     "landed_at": "TIMESTAMP_NTZ",
 }
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# By default Spark keeps only milliseconds, and refuses to read a body of more than 20 million characters.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": 2**31 - 1}
 
 # How the conventional file name of each kind of document starts.
 FILE_PREFIXES = {"current": "current_weather", "forecast": "forecast", "climate": "noaa_climate"}
@@ -76,7 +77,7 @@ class Archive:
         aside = f"_incoming/{write_id}"
         balanced = new.withColumn("hour", F.hour("landed_at")).hint("rebalance", "kind", "archive_date", "hour")
         writer = balanced.drop("hour").write.partitionBy("kind", "archive_date")
-        writer.option("timestampNTZFormat", TIME_FORMAT).json(f"{self.home.path}/{aside}")
+        writer.options(**JSON_OPTIONS).json(f"{self.home.path}/{aside}")
         for day, (_, last) in spans.items():
             if self.home.exists(f"{aside}/{day}"):
                 self.home.move(f"{aside}/{day}", f"{day}/{last}-{write_id}")
@@ -90,7 +91,7 @@ class Archive:
         if not folders:
             return no_rows(spark, ARCHIVE_TYPES)
         reader = spark.read.schema(column_list({**ARCHIVE_TYPES, "batch": "STRING"}))
-        reader = reader.options(basePath=self.home.path, timestampNTZFormat=TIME_FORMAT, mode="FAILFAST")
+        reader = reader.options(basePath=self.home.path, mode="FAILFAST", **JSON_OPTIONS)
         return reader.json([f"{self.home.path}/{folder}" for folder in folders]).select(*ARCHIVE_TYPES)
 
 

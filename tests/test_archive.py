@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans.loads import load_current_weather
 from skyledger.plans.restore import restore_forecasts
@@ -20,6 +21,11 @@ def test_bodies_come_back_character_for_character(spark, store):
     assert_same_rows(store.archive.read().select(*columns), landed.select(*columns))
 
 
+def test_a_very_long_body_comes_back_whole(spark, store):
+    store.archive.add(payloads(spark, "climate", "x").repartition(1).withColumn("body", F.repeat("body", 21_000_000)))
+    assert rows_of(store.archive.read().select(F.length("body"))) == [(21_000_000,)]
+
+
 def test_documents_carry_their_conventional_names(spark, store):
     for kind in ("current", "forecast", "climate"):
         store.archive.add(payloads(spark, kind, "{}", landed_at=at("2025-03-09T02:30:05.9")))

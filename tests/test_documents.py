@@ -98,6 +98,13 @@ def test_accepted_and_rejected_share_out_the_payloads_unchanged(spark):
     assert_same_rows(documents.accepted(all_parsed).union(documents.rejected(all_parsed).drop("reason")), landed)
 
 
+def test_a_document_of_several_megabytes_is_read_to_its_end(spark):
+    items = [climate_item(value=number) for number in range(40_000)]
+    records = parsed(spark, "climate", climate_document(*items), climate_document(*items, climate_item(value="n/a")))
+    values = rows_of(documents.flatten_climate(records), "payload_id", "item_index", "value")
+    assert values == [(1, number, number) for number in range(40_000)]
+
+
 def test_both_envelopes_give_the_location(spark):
     envelopes = [{"query_params": {"locationid": "A"}, "location_id": "B"}, {"location_id": "B"}, {"query_params": 3}]
     bodies = [climate_document(climate_item(date="2024-01-01T23:30:00"), **envelope) for envelope in envelopes]
