@@ -51,11 +51,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_file`` with UTF-8 text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
         draft = f".{name}.{uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
