@@ -3,8 +3,8 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-# Spark's parser accepts more than JSON unless it is told not to.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Unless it is told otherwise, Spark's parser accepts more than JSON and refuses strings of over 20 million characters.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)

@@ -1,19 +1,41 @@
 """JSON of unknown shape, held as ``VARIANT``."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.json_fields import STRICT_JSON
+
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count. Spark offers this only as a setting of the whole session."""
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object, of any size.
 
     Spark stops parsing after the first value and overlooks what follows it. The text is therefore parsed as the
-    first element of an array, and accepted only if its checksum turns up as the second.
+    first element of an array, and accepted only if its checksum turns up in the second.
+    """
+    pair = F.from_json(_with_checksum(text), "array<map<string, string>>", STRICT_JSON)
+    complete = F.exists(F.array(pair), lambda both: F.get(both, 1)["checksum"] == F.xxhash64(text).cast("string"))
+    return _opens_object(text) & complete
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it ``is_object``, else null. The session must ``allow_repeated_keys``.
+
+    An object that no variant can hold, being over 128 MiB, raises an error rather than pass for no object.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    complete = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == checksum)
-    return F.when(text.rlike(r"\A\s*\{"), F.try_variant_get(F.get(complete, 0), "$[0]", "variant"))
+
+    def is_complete(both: Column) -> Column:
+        return F.try_variant_get(F.get(both, 1), "$.checksum", "bigint") == F.xxhash64(text)
+
+    pair = F.from_json(_with_checksum(text), "array<variant>", STRICT_JSON)
+    value = F.when(_opens_object(text), F.get(F.get(F.filter(F.array(pair), is_complete), 0), 0))
+    return F.coalesce(value, F.when(is_object(text), F.raise_error("A JSON object does not fit into a variant.")))
 
 
 def elements(value: Column, key: str) -> Column:
@@ -29,3 +51,11 @@ def members(value: Column) -> Column:
 def quoted(text: Column) -> Column:
     """The text as a JSON string literal."""
     return F.to_json(text.cast("variant"))
+
+
+def _with_checksum(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(',{"checksum":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+
+
+def _opens_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*\{")

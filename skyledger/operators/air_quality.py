@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_fields import STRICT_JSON, schema_of, struct_of
-from skyledger.functions.json_values import elements, parse_object
+from skyledger.functions.json_values import allow_repeated_keys, elements, parse_object
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.layouts import AIR_SAMPLE
 from skyledger.session import materialize
@@ -12,6 +12,7 @@ from skyledger.session import materialize
 
 def with_air_items(air_payloads: DataFrame) -> DataFrame:
     """Add ``items``: the ``dt``, ``aqi`` and ``pm2_5`` of each list item in the body, null where they are unusable."""
+    allow_repeated_keys(air_payloads.sparkSession)
     items = elements(parse_object(F.col("body")), "list")
     decoded = F.transform(items, lambda item: F.from_json(F.to_json(item), schema_of(AIR_SAMPLE), STRICT_JSON))
     typed = F.expr(f"transform(items, item -> {struct_of(AIR_SAMPLE, 'item')})")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.json_fields import STRICT_JSON, Field, schema_of, struct_of
-from skyledger.functions.json_values import parse_object
+from skyledger.functions.json_values import allow_repeated_keys, is_object, parse_object
 from skyledger.functions.text import joined_key
 from skyledger.functions.time import epoch_seconds
 from skyledger.operators.layouts import LAYOUTS, Layout
@@ -21,6 +21,7 @@ CONTENT = ("fields", "items", "item_texts")
 
 def json_objects(payloads: DataFrame) -> DataFrame:
     """The payloads whose body is a JSON object, valid or not, with that object as the variant column ``json``."""
+    allow_repeated_keys(payloads.sparkSession)
     return payloads.withColumn("json", F.explode(F.array_compact(F.array(parse_object(F.col("body"))))))
 
 
@@ -30,6 +31,7 @@ def parse(payloads: DataFrame, kind: str) -> DataFrame:
     Adds the struct ``fields``, the arrays ``items`` and ``item_texts`` where the kind has items, and ``reason``: null
     for a valid document, else the first thing wrong with it. One bad item makes its whole document invalid.
     """
+    allow_repeated_keys(payloads.sparkSession)
     layout = LAYOUTS[kind]
     values = ["is_object", f"{struct_of(layout.fields, 'document')} AS fields"]
     reasons = [
@@ -91,7 +93,7 @@ def flatten_climate(parsed: DataFrame) -> DataFrame:
 def _decode(payloads: DataFrame, layout: Layout) -> DataFrame:
     """Add the ``document`` as ``from_json`` sees it, with mistyped values as nulls, and whether it ``is_object``.
 
-    As in ``parse_object``, a checksum after the body reveals trailing text. ``from_json`` reports broken syntax and
+    As in ``is_object``, a checksum after the body reveals trailing text. ``from_json`` reports broken syntax and
     mistyped values alike, so the few bodies that it complains about are parsed again to tell which it was.
     """
     others = {"_checksum": "BIGINT"}
@@ -101,9 +103,9 @@ def _decode(payloads: DataFrame, layout: Layout) -> DataFrame:
     schema = f"pair ARRAY<{schema_of(layout.fields, others)}>, complaint STRING"
     decoded = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "complaint"})
     is_complete = F.expr("get(decoded.pair, 0) IS NOT NULL AND get(decoded.pair, 1)._checksum = xxhash64(body)")
-    is_object = F.when(F.isnull("decoded.complaint"), is_complete).otherwise(parse_object(F.col("body")).isNotNull())
+    verdict = F.when(F.isnull("decoded.complaint"), is_complete).otherwise(is_object(F.col("body")))
     return payloads.withColumn("decoded", decoded).withColumns(
-        {"document": F.get("decoded.pair", 0), "is_object": is_object}
+        {"document": F.get("decoded.pair", 0), "is_object": verdict}
     )
 
 

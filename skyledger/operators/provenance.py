@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.json_fields import STRICT_JSON
 from skyledger.functions.json_values import members, quoted
 from skyledger.functions.time import iso_text
 from skyledger.operators.documents import json_objects
@@ -36,11 +37,14 @@ def _stamped_body() -> Column:
     Numbers, arrays and objects are taken from the text rather than the variant, which would turn ``5.0`` into ``5``.
     """
 
-    def spelling(_: Column, value: Column, text: Column) -> Column:
-        return F.when(F.to_json(value).startswith('"'), quoted(text)).otherwise(text)
+    def spellings(texts: Column) -> Column:
+        def spelling(key: Column, value: Column) -> Column:
+            last = F.element_at(F.filter(F.map_entries(texts), lambda entry: entry.key == key), -1).value
+            return F.when(F.schema_of_variant(value) == "STRING", quoted(last)).otherwise(last)
 
-    values = F.map_from_entries(members(F.col("json")))
-    own = F.map_zip_with(values, F.from_json("body", "map<string,string>"), spelling)
+        return F.transform_values(F.map_from_entries(members(F.col("json"))), spelling)
+
+    own = F.transform(F.array(F.from_json("body", "map<string,string>", STRICT_JSON)), spellings)[0]
     stamps = F.create_map(*[part for stamp in STAMPS for part in (F.lit(stamp), quoted(F.col(stamp)))])
     pairs = F.map_zip_with(
         own, stamps, lambda key, text, stamp: F.concat(quoted(key), F.lit(":"), F.coalesce(text, stamp, F.lit("null")))

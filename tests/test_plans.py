@@ -45,9 +45,9 @@ def test_reading_a_day_opens_one_period_and_filters_in_the_scan(spark, store, ti
 @pytest.mark.parametrize(
     ("query", "parser", "times"),
     [
-        (documents.flatten_current, "from_json(", 1),
-        (documents.flatten_forecast, "from_json(", 2),
-        (documents.stamp_provenance, "parseJson(", 1),
+        (documents.flatten_current, "from_json(StructField", 1),
+        (documents.flatten_forecast, "from_json(StructField", 2),
+        (documents.stamp_provenance, "from_json(ArrayType(VariantType", 1),
     ],
 )
 def test_filters_do_not_make_documents_be_parsed_again(spark, tiny_dir, query, parser, times):
