@@ -14,10 +14,9 @@ from skyledger.queries import climate, dashboard, documents, layers, lookups, mo
 from skyledger.session import build_session
 from skyledger.sources.catalog import query_layers
 from skyledger.sources.days import Days
-from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import Inputs
-from skyledger.sources.store import Store, period_for
-from skyledger.sources.table import PERIOD_WIDTHS, Period
+from skyledger.sources.store import Store
+from skyledger.sources.table import PERIOD_WIDTHS
 from skyledger.streaming.alerts import update_alerts
 from skyledger.streaming.fetch_health import stream_fetch_health
 from skyledger.streaming.ingest import stream_documents
@@ -58,8 +57,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build all layers anew from the fetch logs and the landed documents."""
-    store = _store(spark, options, period_for(Folder(spark, options.inputs).size()))
-    runs.rebuild_all_layers(store, Inputs(spark, options.inputs), options.as_of)
+    runs.rebuild_all_layers(_store(spark, options), Inputs(spark, options.inputs), options.as_of)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,8 +114,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(query(spark, options.inputs, **arguments), options)
 
 
-def _store(spark: SparkSession, options: argparse.Namespace, default_period: Period = "day") -> Store:
-    return Store(spark, options.store, options.period or default_period)
+def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
+    return Store(spark, options.store, options.period)
 
 
 def _landed(spark: SparkSession, options: argparse.Namespace, *kinds: str) -> DataFrame:
@@ -138,7 +136,7 @@ def _utc_time(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     store, inputs, landed, as_of, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--store", required=True, help="folder of the store")
-    store.add_argument("--period", choices=PERIOD_WIDTHS, help="folder size (default: day; rebuild goes by volume)")
+    store.add_argument("--period", choices=PERIOD_WIDTHS, help="folder size (default: as each table declares)")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     landed.add_argument("--landed-since", type=_utc_time, default=datetime.min, help="leave older documents unread")
     as_of.add_argument("--as-of", type=_utc_time, default=utc_now(), help="ISO time to run for (default: now, UTC)")

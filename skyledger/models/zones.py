@@ -16,7 +16,6 @@ FEATURES = ("mean_temperature", "temperature_spread", "mean_range")
 # k-means can settle on a poor grouping, so it starts once from each seed and the tightest result is kept.
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 100
-STATIONS_PER_PARTITION = 100_000
 
 
 def station_climates(records: DataFrame, min_days: int = 30) -> DataFrame:
@@ -36,11 +35,11 @@ def station_climates(records: DataFrame, min_days: int = 30) -> DataFrame:
     return stations.where(F.col("day_count") >= min_days).drop("day_count")
 
 
-def climate_zones(climates: DataFrame, zones: int = 6) -> DataFrame:
+def climate_zones(climates: DataFrame, zones: int = 6, partitions: int = 8) -> DataFrame:
     """``station_climates`` with a ``zone`` from k-means on the standardised features. Zone 0 is the coldest.
 
-    The starting centres depend on the order of rows. Stations are therefore laid out by their id alone, so that the
-    same input gives the same zones on any cluster.
+    The starting centres depend on the order of rows. Stations are therefore laid out by their id alone, in a fixed
+    number of ``partitions``, so that the same input gives the same zones on any cluster.
     """
     climates = materialize(climates)
     moments = climates.agg(F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
@@ -51,8 +50,7 @@ def climate_zones(climates: DataFrame, zones: int = 6) -> DataFrame:
         F.round((F.col(name) - mean) / spread, 9) if spread > TOLERANCE else F.lit(0.0)
         for name, (mean, spread) in zip(FEATURES, scales)
     ]
-    laid_out = climates.repartition(1 + station_count // STATIONS_PER_PARTITION, "station_id")
-    laid_out = laid_out.sortWithinPartitions("station_id")
+    laid_out = climates.repartition(partitions, "station_id").sortWithinPartitions("station_id")
     points = materialize(laid_out.withColumn("features", array_to_vector(F.array(*standardised))))
 
     fits = [partial(KMeans(k=zones, seed=seed, maxIter=MAX_ITERATIONS).fit, points) for seed in SEEDS]

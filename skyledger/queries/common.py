@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.daily import summarize_days
 from skyledger.operators.forecast_skill import during_forecasts
 from skyledger.session import scratch_folder
-from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import Inputs
-from skyledger.sources.store import Store, period_for
+from skyledger.sources.store import Store
 
 # The default moments: where the fetch logs end, and the daily run after the last document has landed.
 AS_OF = datetime(2025, 3, 12, 12)
 AFTER_LANDING = datetime(2025, 3, 14, 2)
 
 
-def new_store(spark: SparkSession, data_dir: str, root: str | None) -> Store:
-    """An empty store that suits the inputs, at ``root`` or in the shared folder. A folder in use is refused."""
-    store = Store(spark, root or scratch_folder(spark, "store"), period_for(Folder(spark, data_dir).size()))
+def new_store(spark: SparkSession, root: str | None) -> Store:
+    """An empty store, at ``root`` or in the shared folder. A folder in use is refused."""
+    store = Store(spark, root or scratch_folder(spark, "store"))
     if store.root.names():
         raise FileExistsError(f"{store.root.path} is not empty")
     return store

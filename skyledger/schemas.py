@@ -1,6 +1,9 @@
 """The columns, keys and layout of every table in a store."""
 
 from dataclasses import dataclass
+from typing import Literal
+
+Period = Literal["year", "month", "day"]
 
 CITY = ("city_name", "country_code")
 CITY_DAY = ("date", *CITY)
@@ -24,6 +27,9 @@ class TableSpec:
         precedence: Of two rows with one key, the one that sorts first by these columns stays; ``-`` in front of a
             name means descending, and a tie goes to the stored row. Without any, the incoming row always wins.
         bookkeeping: Further columns that record where a row came from.
+        period: How many days share a folder, which is the unit that is skipped or written again. Within a folder,
+            files are split and sorted by day.
+        hour: SQL for the hour of the day, where the key fixes it. Keyed writes then read only their own hours.
     """
 
     name: str
@@ -32,6 +38,8 @@ class TableSpec:
     day: str | None = None
     precedence: tuple[str, ...] = ()
     bookkeeping: str = ""
+    period: Period = "day"
+    hour: str = "0"
 
     @property
     def own_types(self) -> dict[str, str]:
@@ -79,6 +87,8 @@ READINGS = TableSpec(
     day="to_date(dt)",
     precedence=("extracted_at", "payload_id"),
     bookkeeping="payload_id BIGINT",
+    period="month",
+    hour="hour(dt)",
 )
 
 FORECASTS = TableSpec(
@@ -97,6 +107,7 @@ RECORDS = TableSpec(
     day="date",
     precedence=("-extracted_at", "payload_id"),
     bookkeeping="payload_id BIGINT",
+    period="month",
 )
 
 DAILY = TableSpec(
@@ -107,6 +118,7 @@ DAILY = TableSpec(
     created_at TIMESTAMP_NTZ""",
     key=CITY_DAY,
     day="date",
+    period="month",
 )
 
 TRENDS = TableSpec(
@@ -116,6 +128,7 @@ TRENDS = TableSpec(
     created_at TIMESTAMP_NTZ""",
     key=CITY_MONTH,
     day="make_date(year, month, 1)",
+    period="year",
 )
 
 PATTERNS = TableSpec(
@@ -133,9 +146,10 @@ TREND_BACKFILL = TableSpec(
     days_above_avg INT, days_below_avg INT""",
     key=CITY_MONTH,
     day=TRENDS.day,
+    period="year",
 )
 
-EXPIRED_DAILY = TableSpec("expired.weather_daily", DAILY.columns, key=DAILY.key, day=DAILY.day)
+EXPIRED_DAILY = TableSpec("expired.weather_daily", DAILY.columns, key=DAILY.key, day=DAILY.day, period="month")
 
 QUARANTINE = TableSpec(
     "ops.quarantine",
@@ -152,7 +166,7 @@ PROCESSED_PAYLOADS = TableSpec(
 )
 
 FAILED_READINGS = TableSpec(
-    "ops.failed_readings", f"{READING_COLUMNS}, copies BIGINT, rules ARRAY<STRING>", day=READINGS.day
+    "ops.failed_readings", f"{READING_COLUMNS}, copies BIGINT, rules ARRAY<STRING>", day=READINGS.day, period="month"
 )
 
 UNMATCHED_COLUMNS = "request_id BIGINT, city_name STRING, country_code STRING"
@@ -171,6 +185,7 @@ ALERTS = TableSpec(
     "live.weather_alerts",
     "id BIGINT, alert_type STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, reading_count BIGINT",
     day="to_date(ended_at)",
+    period="month",
 )
 
 ADVANCE_FORECASTS = TableSpec(
@@ -195,6 +210,7 @@ FETCH_HEALTH = TableSpec(
     "hour TIMESTAMP_NTZ, source STRING, row_count BIGINT, late_rows BIGINT, faulty_rows BIGINT, max_lag DOUBLE",
     key=("hour", "source"),
     day="to_date(hour)",
+    period="month",
 )
 
 SIDE_TABLES = (

@@ -1,5 +1,6 @@
 """Sets of dates, by which reads and writes name the part of a table that concerns them."""
 
+from calendar import monthrange
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +25,13 @@ class Days:
         """Exactly these dates."""
         return cls._merged((day, day) for day in days)
 
+    @classmethod
+    def of_period(cls, period: str) -> "Days":
+        """The dates of a period like ``2025``, ``2025-03`` or ``2025-03-12``."""
+        parts = list(map(int, period.split("-")))
+        year, month = [*parts, 12][:2]
+        return cls.between(date(*[*parts, 1, 1][:3]), date(year, month, *parts[2:] or monthrange(year, month)[1:]))
+
     @classmethod
     def found_in(cls, rows: DataFrame, day: Column) -> "Days":
         """The dates that occur in ``rows``. The calendar bounds their number, however many rows there are."""

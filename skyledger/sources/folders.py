@@ -38,10 +38,6 @@ class Folder:
         entries = self._files.listStatus(self._at()) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._at()).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
@@ -71,5 +67,9 @@ class Folder:
         if self.exists(target) or not self._files.rename(self._at(source), self._at(target)):
             raise FileExistsError(f"{self.path}/{target} is taken or cannot be written")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that it holds. This is only for what the caller has made itself."""
+        self._files.delete(self._at(name), True)
+
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

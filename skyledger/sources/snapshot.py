@@ -4,8 +4,8 @@ Overwriting folders in place loses rows if the job stops between deleting and re
 new folder, and takes effect when a numbered file lists the folders that now count::
 
     weather_daily/_versions/7.json
-    weather_daily/write-4f1c…/period=2025-02/part-….parquet
-    weather_daily/write-9b07…/period=2025-03/part-….parquet
+    weather_daily/write=4f1c…/period=2025-02/part-….parquet
+    weather_daily/write=9b07…/period=2025-03/part-….parquet
 
 A stopped job leaves the table as it was, and a DataFrame that was read before a write stays valid after it.
 """
@@ -24,8 +24,12 @@ from skyledger.sources.folders import Folder
 
 # Files are sorted by this extra date column, so that a read of some days skips the rest of their period.
 FILED_UNDER = "_day"
-# Files written by an upsert note in this extra column which rows replaced a stored one.
+# Within a day they are sorted by this number of hours since 1970, which Parquet can skip on, unlike a TIMESTAMP_NTZ.
+FILED_AT = "_hour"
+# Files written by an upsert note in this extra column from which folder a row displaced a stored one, if any.
 DISPLACES = "_displaces"
+# The extra columns, and the two that stand in the names of the folders.
+LAYOUT_TYPES = {FILED_UNDER: "DATE", FILED_AT: "INT", DISPLACES: "STRING", "write": "STRING", "period": "STRING"}
 # The period of a table whose rows have no date.
 ALL_TIME = "all"
 
@@ -51,17 +55,36 @@ class Snapshot:
         return cls(spec, home, version, tuple(listing["folders"]), tuple(listing["columns"]))
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those filed under ``days``, for which only the overlapping folders are opened."""
-        rows = self.scan() if days is None else self.overlapping(days).scan().where(days.contains(FILED_UNDER))
-        return rows.drop(FILED_UNDER, DISPLACES)
+        """All rows, or those filed under ``days``, for which only the overlapping folders are listed.
+
+        If the table is filed by one of its own columns, any later filter on that column skips folders as well.
+        """
+        if days is not None:
+            rows = self.overlapping(days).scan().where(days.contains(FILED_UNDER))
+        elif self.spec.day in self.spec.types and (calendar := self.calendar_query(self.spec.day)):
+            rows = self.scan().join(self.home.spark.sql(calendar).hint("broadcast"), ["period", self.spec.day])
+        else:
+            rows = self.scan()
+        return rows.selectExpr(*self.spec.types)
+
+    def calendar_query(self, column: str) -> str | None:
+        """SQL for each ``period`` of the table with all its dates, named ``column``; none if some row has no date.
+
+        A filter on the dates of a table that is joined to this lets Spark prune its partitions dynamically.
+        """
+        periods = sorted(set(map(period_of, self.folders)))
+        if not periods or not all(periods):
+            return None
+        spans = ", ".join("('{}', DATE '{}', DATE '{}')".format(name, *Days.of_period(name).ranges[0]) for name in periods)
+        return f"SELECT period, explode(sequence(first, last)) AS {column} FROM VALUES {spans} AS spans(period, first, last)"
 
     def scan(self) -> DataFrame:
-        """All rows as they lie in the files, with the two extra columns."""
-        spark, types = self.home.spark, {**self.spec.types, FILED_UNDER: "DATE", DISPLACES: "BOOLEAN"}
+        """All rows as they lie in the files, with the columns of ``LAYOUT_TYPES``."""
+        spark, types = self.home.spark, self.spec.types | LAYOUT_TYPES
         if not self.folders:
             return no_rows(spark, types)
         paths = [f"{self.home.path}/{folder}" for folder in self.folders]
-        return spark.read.schema(column_list(types)).parquet(*paths)
+        return spark.read.schema(column_list(types)).option("basePath", self.home.path).parquet(*paths)
 
     def only(self, folders: Iterable[str]) -> "Snapshot":
         """The part of the table that lies in these folders."""

@@ -6,28 +6,23 @@ from pyspark.sql import SparkSession
 
 from skyledger import schemas
 from skyledger.functions.time import as_utc
-from skyledger.schemas import TableSpec
+from skyledger.schemas import Period, TableSpec
 from skyledger.sources.archive import Archive
 from skyledger.sources.folders import Folder
-from skyledger.sources.table import Period, Table
-
-
-def period_for(input_bytes: int) -> Period:
-    """The period that suits a store fed from this much data: small files waste time, and large rewrites do too."""
-    return "year" if input_bytes < 2**30 else "month" if input_bytes < 100 * 2**30 else "day"
+from skyledger.sources.table import Table
 
 
 class Store:
     """The tables under ``root``. Opening a store writes nothing.
 
-    ``period`` says how many days share a folder, and so how much is written again when a row changes; see
-    ``period_for``. It can be changed at any time and applies to later writes.
+    ``period`` overrides the period that each table declares. It can be changed at any time and applies to later writes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = "day"):
+    def __init__(self, spark: SparkSession, root: str, period: Period | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         self.period = period
+        self._tables: dict[TableSpec, Table] = {}
         self.readings = self.table(schemas.READINGS)
         self.forecasts = self.table(schemas.FORECASTS)
         self.records = self.table(schemas.RECORDS)
@@ -39,7 +34,8 @@ class Store:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that declaration, which lies in ``<root>/<layer>/<name>``."""
-        return Table(spec, self.root / spec.name.replace(".", "/"), self.period)
+        home = self.root / spec.name.replace(".", "/")
+        return self._tables.setdefault(spec, Table(spec, home, self.period or spec.period))
 
     def layer_tables(self) -> list[Table]:
         """The six tables of the three layers."""
@@ -54,6 +50,11 @@ class Store:
         for table in self.layer_tables():
             table.create()
 
+    def reclaim(self) -> None:
+        """``Table.reclaim`` for every table that has been used through this object."""
+        for table in list(self._tables.values()):
+            table.reclaim()
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where the stream of that name records its progress, next to the tables that it feeds."""
         return f"{self.root.path}/_streams/{stream}"

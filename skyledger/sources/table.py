@@ -1,33 +1,32 @@
 """Keyed appends, upserts and replacement for Parquet tables, which have no ``MERGE`` of their own.
 
-Every write takes effect whole or not at all; see ``snapshot``. Nothing is ever deleted here:
-``Table.unused_folders`` names what housekeeping may remove. A table has one writer at a time.
+Every write takes effect whole or not at all; see ``snapshot``. A write deletes nothing: ``Table.reclaim`` removes what
+the same run has written and superseded, and ``Table.unused_folders`` names the rest. A table has one writer at a time.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 from itertools import accumulate
 from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_present
+from skyledger.functions.time import EPOCH, HOUR
 from skyledger.operators import joins
-from skyledger.operators.keys import first_per_key, overlay
-from skyledger.schemas import TableSpec
+from skyledger.operators.keys import first_per_key, overlay, sort_order, union_batches
+from skyledger.schemas import Period, TableSpec
 from skyledger.sources.days import Days
 from skyledger.sources.folders import Folder
-from skyledger.sources.snapshot import ALL_TIME, DISPLACES, FILED_UNDER, Snapshot, period_of
+from skyledger.sources.snapshot import ALL_TIME, DISPLACES, FILED_AT, FILED_UNDER, Snapshot, period_of
 
 # A period is named by this many leading characters of an ISO date.
 PERIOD_WIDTHS = {"year": 4, "month": 7, "day": 10}
 
-Period = Literal["year", "month", "day"]
 OnConflict = Literal["error", "skip"]
 
 
@@ -61,6 +60,7 @@ class Table:
         self.spec = spec
         self.home = home
         self.period = period
+        self._written: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """The table as it is now."""
@@ -111,12 +111,11 @@ class Table:
         batch = self._conform(rows, tiebreak)
         if on_conflict == "skip":
             batch = batch.where(all_present(*key))
-        sizes = self._rows_per_day(batch)
-        if not sizes:
+        rivals = self._rivals(batch, before)
+        if rivals is None:
             return
-        rivals = self._rivals(batch, sizes, before)
         if on_conflict == "skip":
-            batch = self._contest(batch, rivals, tiebreak).where(~F.col(DISPLACES))
+            batch = self._contest(batch, rivals, tiebreak).where(F.isnull(DISPLACES))
         elif clash := batch.select(key).union(rivals.select(key)).groupBy(key).count().where("count > 1").first():
             raise KeyViolation(f"{self.spec.name} would hold the key {tuple(clash)[:-1]} more than once")
         if added := self._write(batch):
@@ -140,23 +139,22 @@ class Table:
         """
         key, before = self._key(), self.snapshot()
         batch = self._conform(rows, tiebreak)
-        added, displaces_on = [], {}
-        if sizes := self._rows_per_day(batch):
-            contest = self._contest(batch, self._rivals(batch, sizes, before), tiebreak)
-            enters = ~F.col(DISPLACES) | _sorts_before_rival(self.spec.precedence)
-            added = self._write(contest.where(enters), [DISPLACES])
-        winners = before.only(added).scan()
-        if added:
-            displaces_on = dict(winners.groupBy(FILED_UNDER).agg(F.max(DISPLACES)).collect())
-
-        touched = before.overlapping(Days.of(day for day, displaces in displaces_on.items() if displaces))
-        changed = winners.drop(FILED_UNDER, DISPLACES)
+        added, days, losers = [], [], []
+        if (rivals := self._rivals(batch, before)) is not None:
+            enters = F.isnull(DISPLACES) | _sorts_before_rival(self.spec.precedence)
+            entering, seen = self._lay_out(self._contest(batch, rivals, tiebreak).where(enters), [DISPLACES]), Observation()
+            figures = F.collect_set(FILED_UNDER).alias("days"), F.collect_set(DISPLACES).alias("losers")
+            if added := self._save(entering.observe(seen, *figures)):
+                days, losers = seen.get["days"], seen.get["losers"]
+
+        winners, touched = before.only(added).scan(), before.only(sorted(losers))
+        changed = winners.select(*self.spec.types)
         if touched.folders:
-            stored, lost_keys = touched.read(), winners.where(DISPLACES).select(*key)
+            stored, lost_keys = touched.read(), winners.where(F.isnotnull(DISPLACES)).select(*key)
             added += self._write(stored.join(lost_keys, key, "left_anti"))
             changed = changed.unionByName(stored.join(lost_keys, key, "left_semi"))
         after = before.successor(added, dropped=touched.folders)
-        yield Change(Days.of(displaces_on), changed, after)
+        yield Change(Days.of(days), changed, after)
         if added:
             after.publish()
 
@@ -168,9 +166,21 @@ class Table:
         if split:
             before.successor(self._write(before.only(split).read()), dropped=split).publish()
 
+    def reclaim(self) -> None:
+        """Delete the folders that this very object has written and that the table no longer uses.
+
+        No write may be under way, and DataFrames that were read before those folders were superseded stop working.
+        """
+        unused = self._written and self._written - set(self.snapshot().folders)
+        self._written = self._written - unused
+        writes_in_use = {folder.partition("/")[0] for folder in self._written}
+        for folder in unused:
+            write = folder.partition("/")[0]
+            self.home.remove(folder if write in writes_in_use else write)
+
     def unused_folders(self) -> list[str]:
         """Paths of superseded and abandoned data, which may be removed while no job is using the table."""
-        written = [folder for write in self.home.names("write-") for folder in self._folders_of(write)]
+        written = [folder for write in self.home.names("write=") for folder in self._folders_of(write)]
         return [f"{self.home.path}/{folder}" for folder in sorted(set(written) - set(self.snapshot().folders))]
 
     def _conform(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -186,54 +196,79 @@ class Table:
     def _day(self) -> Column:
         return F.expr(self.spec.day or "DATE '1970-01-01'")
 
-    def _rows_per_day(self, batch: DataFrame) -> dict[date, int]:
-        sizes = dict(batch.groupBy(F.when(all_present(*self.spec.key), self._day())).count().collect())
-        if None in sizes:
-            raise KeyViolation(f"{self.spec.name} takes no row whose key {self.spec.key} or date is null")
-        return sizes
+    def _hour(self) -> Column:
+        return F.unix_date(self._day()) * 24 + F.expr(self.spec.hour)
 
-    def _rivals(self, batch: DataFrame, sizes: dict[date, int], before: Snapshot) -> DataFrame:
-        """Stored rows, among them all that share a key with ``batch``.
+    def _rivals(self, batch: DataFrame, before: Snapshot) -> DataFrame | None:
+        """Stored rows, among them all that share a key with ``batch``; none if the batch is empty.
 
-        A batch usually fills a day or two and scatters late rows over many more. Those thin days are sifted with a
-        broadcast of the few keys that they get, so that only the full days are shuffled.
+        Only the batch's own hours are read. A batch usually fills an hour or two and scatters late rows over many
+        more. Those thin hours are sifted with a broadcast of the few keys that they get, and only full ones shuffled.
         """
-        by_size = sorted(sizes, key=sizes.get)
-        thin_count = sum(total <= joins.MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, by_size)))
-        thin, full = Days.of(by_size[:thin_count]), Days.of(by_size[thin_count:])
-        key_hash = F.xxhash64(*self.spec.key)
-        dated = batch.withColumn(FILED_UNDER, self._day())
-        hashes = dated.where(~full.contains(FILED_UNDER)).select(key_hash.alias("_hash"))
-        sifted = before.read(thin).join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
-        return sifted.unionByName(before.read(full))
-
-    def _best_per_key(self, rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
-        return first_per_key(rows, self.spec.key, [*self.spec.precedence, *tiebreak] or self.spec.key)
+        key_hash, seen = F.xxhash64(*self.spec.key), Observation()
+        keys = batch.select(F.when(all_present(*self.spec.key), self._hour()).alias("hour"), key_hash.alias("_hash"))
+        figures = F.count("*").alias("rows"), F.count_if(F.isnull("hour")).alias("nulls"), F.collect_set("hour").alias("hours")
+        keys.observe(seen, *figures).write.format("noop").mode("append").save()
+        if seen.get["nulls"]:
+            raise KeyViolation(f"{self.spec.name} takes no row whose key {self.spec.key} or date is null")
+        if not seen.get["rows"]:
+            return None
+        thin, full = seen.get["hours"], []
+        if seen.get["rows"] > joins.MAX_BROADCAST_KEYS:
+            sizes = dict(keys.groupBy("hour").count().collect())
+            by_size = sorted(sizes, key=sizes.get)
+            thin_count = sum(total <= joins.MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, by_size)))
+            thin, full = by_size[:thin_count], by_size[thin_count:]
+        hashes = keys.where(~_is_among("hour", full)).select("_hash")
+        sifted = _stored_in(before, thin).join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+        return sifted.unionByName(_stored_in(before, full))
 
     def _contest(self, batch: DataFrame, stored: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
         """The best row of each key in ``batch``, with the stored ``_rival`` that it would displace, if any.
 
-        Unlike an anti-join, this outer join stays above the removal of repeats, so a crowd of copies cannot skew it.
+        Both sides go through one shuffle. The stored row sorts first, and no task sends more than two rows of a key,
+        so a crowd of copies cannot skew it.
         """
-        key = self._key()
-        rival = F.struct(F.lit(True), *_column_names(self.spec.precedence)).alias("_rival")
-        contest = self._best_per_key(batch, tiebreak).join(self._best_per_key(stored).select(*key, rival), key, "left")
-        return contest.withColumn(DISPLACES, F.col("_rival").isNotNull())
-
-    def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> list[str]:
-        """Write rows into new folders, one per period. Rebalancing joins small days and splits large ones."""
-        name, dated = f"write-{uuid4().hex}", self.spec.day is not None
+        key, order = self._key(), ["-_stored", *self.spec.precedence, *tiebreak]
+        folder = F.concat(F.lit("write="), "write", F.lit("/period="), "period").alias("folder")
+        rivals = stored.select(*key, F.struct(folder, *_column_names(self.spec.precedence)).alias("_stored"))
+        leaders, in_order = first_per_key(union_batches([batch, rivals]), key, order, 2), Window.partitionBy(*key)
+        in_order = in_order.orderBy(*sort_order(order))
+        placed = leaders.withColumns({"_rival": F.lag("_stored").over(in_order), "_place": F.row_number().over(in_order)})
+        best = placed.where("_stored IS NULL AND (_place = 1 OR _rival IS NOT NULL)")
+        return best.withColumn(DISPLACES, F.col("_rival.folder"))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        return self._save(self._lay_out(rows))
+
+    def _lay_out(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """Rows as they will lie in the files. Rebalancing joins small days and splits large ones."""
+        dated = self.spec.day is not None
         period = F.substring(self._day().cast("string"), 1, PERIOD_WIDTHS[self.period]) if dated else F.lit(None)
-        layout = {FILED_UNDER: self._day(), "period": F.coalesce(period, F.lit(ALL_TIME))}
-        balanced = self._conform(rows, extra).withColumns(layout).hint("rebalance", *[FILED_UNDER] if dated else [])
-        writer = balanced.sortWithinPartitions("period", FILED_UNDER).write.partitionBy("period")
-        writer.parquet(f"{self.home.path}/{name}")
-        return self._folders_of(name)
+        layout = {FILED_UNDER: self._day(), FILED_AT: self._hour(), "period": F.coalesce(period, F.lit(ALL_TIME))}
+        return self._conform(rows, extra).withColumns(layout).hint("rebalance", *[FILED_UNDER] if dated else [])
+
+    def _save(self, laid_out: DataFrame) -> list[str]:
+        """Write rows into new folders, one per period, and return those."""
+        name = f"write={uuid4()}"
+        laid_out.sortWithinPartitions("period", FILED_AT).write.partitionBy("period").parquet(f"{self.home.path}/{name}")
+        folders = self._folders_of(name)
+        self._written.update(folders)
+        return folders
 
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{period}" for period in (self.home / write).names("period=")]
 
 
+def _is_among(column: str, numbers: Sequence[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+
+
+def _stored_in(table: Snapshot, hours: Sequence[int]) -> DataFrame:
+    days = Days.of((EPOCH + hour * HOUR).date() for hour in hours)
+    return table.overlapping(days).scan().where(_is_among(FILED_AT, hours))
+
+
 def _column_names(order: Sequence[str]) -> list[str]:
     return [name.removeprefix("-") for name in order]
 

@@ -32,7 +32,7 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     run("expire", *as_of)
     assert store.table(schemas.EXPIRED_DAILY).read().count() == 1
     run("compact")
-    assert "clean/weather_daily/write-" in capsys.readouterr().out
+    assert "clean/weather_daily/write=" in capsys.readouterr().out
 
     statement = "SELECT avg_temperature FROM clean.weather_daily WHERE date >= :since"
     run("sql", statement, "--parameter", "since", "2025-01-01", "--output", str(tmp_path / "answer"))
