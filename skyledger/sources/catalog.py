@@ -1,15 +1,26 @@
 """SQL access to a store, whose tables are addressed by layer and name, like ``clean.weather_daily``."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import FORECASTS, READINGS
+from skyledger.session import scratch_folder
 from skyledger.sources.columns import no_rows_query
 from skyledger.sources.snapshot import FILED_UNDER, Snapshot
 from skyledger.sources.store import Store
 
 VIEW_COMMENT = "skyledger layer table"
+LAYOUT_COMMENT = "the date under which the row is stored; filter on it to skip files"
+# How the plans of the commands that only read the catalog are named.
+READING_COMMANDS = ("Show", "Describe")
+EXPLAIN = re.compile(r"\bEXPLAIN(\s+(CODEGEN|COST|EXTENDED|FORMATTED))?\b", re.IGNORECASE)
+
+_CATALOG_IN_USE = RLock()
 
 
 def expose_layers(store: Store) -> None:
@@ -22,30 +33,68 @@ def expose_layers(store: Store) -> None:
     for table in store.layer_tables():
         name = table.spec.name
         layer = name.partition(".")[0]
-        if not spark.catalog.databaseExists(layer):
-            home = f"{store.root.path}/_catalog/{layer}"
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{home}}", home=home)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{home}}", home=scratch_folder(spark, "catalog"))
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != VIEW_COMMENT:
             raise ValueError(f"The catalog already has a {name} that does not belong to a store.")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{VIEW_COMMENT}' AS {_view_query(table.snapshot())}")
+        spark.sql(_view_statement(table.snapshot()))
 
 
 def query_layers(store: Store, statement: str, parameters: Mapping[str, object] | list | None = None) -> DataFrame:
-    """Answer a read-only SQL statement over the layer tables.
+    """Answer a query, or a ``SHOW``, ``DESCRIBE`` or ``EXPLAIN`` statement, over the layer tables.
 
-    ``parameters`` fill its ``:name`` or ``?`` markers. A faulty statement raises Spark's ``AnalysisException``. So
-    does one that would change anything, as only a query may stand in parentheses.
+    ``parameters`` fill its ``:name`` or ``?`` markers. A faulty statement raises Spark's ``AnalysisException``, and so
+    does any other kind of statement, before it can change anything.
     """
-    expose_layers(store)
-    return store.spark.sql(f"({statement.strip().removesuffix(';')}\n)", args=parameters)
-
-
-def _view_query(snapshot: Snapshot) -> str:
-    types = snapshot.spec.own_types
-    sources = {name: name for name in types}
-    if snapshot.spec in (READINGS, FORECASTS):
-        types["date"], sources["date"] = "DATE", FILED_UNDER
-    if not snapshot.folders:
-        return no_rows_query(types)
-    files = f"{snapshot.home.path}/{{{','.join(snapshot.folders)}}}".replace("`", "``")
-    return f"SELECT {', '.join(f'{source} AS {name}' for name, source in sources.items())} FROM parquet.`{files}`"
+    with layer_session(store) as answer:
+        return answer(statement, parameters)
+
+
+@contextmanager
+def layer_session(store: Store) -> Iterator[Callable[..., DataFrame]]:
+    """``query_layers`` for several statements on one state of the store.
+
+    All stores share the names in the catalog, so other threads wait until the block ends.
+    """
+
+    def answer(statement: str, parameters: Mapping[str, object] | list | None = None) -> DataFrame:
+        if not _only_reads(store.spark, statement):
+            raise AnalysisException("Only queries and SHOW, DESCRIBE and EXPLAIN statements are answered.")
+        return store.spark.sql(statement, args=parameters)
+
+    with _CATALOG_IN_USE:
+        expose_layers(store)
+        yield answer
+
+
+def _only_reads(spark: SparkSession, statement: str) -> bool:
+    """Spark's grammar decides: whatever can follow ``DESCRIBE QUERY`` is a query and nothing more."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    kind = parser.parsePlan(statement).nodeName()
+    if kind == "ExplainCommand":
+        return _only_reads(spark, EXPLAIN.sub("", statement, count=1))
+    if kind.startswith(READING_COMMANDS):
+        return True
+    try:
+        return parser.parsePlan(f"DESCRIBE QUERY {statement}").nodeName() == "DescribeQueryCommand"
+    except ParseException:
+        return False
+
+
+def _view_statement(snapshot: Snapshot) -> str:
+    spec = snapshot.spec
+    types, columns, day = spec.own_types, spec.column_names, spec.day
+    if spec in (READINGS, FORECASTS):
+        types[FILED_UNDER], day = "DATE", FILED_UNDER
+        columns.append(f"date COMMENT '{LAYOUT_COMMENT}'")
+    stored = f"{', '.join(types)} FROM {_files(snapshot)}"
+    if day in types and (calendar := snapshot.calendar_query(day)):
+        query = f"SELECT /*+ BROADCAST(calendar) */ {stored} JOIN ({calendar}) AS calendar USING (period, {day})"
+    else:
+        query = f"SELECT {stored}" if snapshot.folders else no_rows_query(types)
+    return f"CREATE OR REPLACE VIEW {spec.name} ({', '.join(columns)}) COMMENT '{VIEW_COMMENT}' AS {query}"
+
+
+def _files(snapshot: Snapshot) -> str:
+    pattern = f"{snapshot.home.path}/{{{','.join(snapshot.folders)}}}".replace("`", "``")
+    base = snapshot.home.path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"(SELECT * EXCEPT (period), string(period) AS period FROM parquet.`{pattern}` WITH (basePath = '{base}'))"

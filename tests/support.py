@@ -100,6 +100,30 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read_by(rows: DataFrame) -> int:
+    """Run a plan without adaptive execution and count the files that its scans open."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (leaves.apply(number).metrics().get("numFiles") for number in range(leaves.size()))
+    return sum(count.get().value() for count in counts if count.isDefined())
+
+
+@contextmanager
+def checking_stored_plans(spark: SparkSession) -> Iterator[None]:
+    """Apply ``assert_scalable_plan`` to everything that is checkpointed or written during a block."""
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+
+    def checked(rows: DataFrame) -> DataFrame:
+        assert_scalable_plan(rows)
+        return rows
+
+    with patch.multiple(
+        frames, checkpoint=lambda rows: checkpoint(checked(rows)), write=property(lambda rows: write(checked(rows)))
+    ):
+        yield
+
+
 def assert_scalable_plan(rows: DataFrame) -> None:
     """The plan has no cross join, no Python UDF and no window over a whole table."""
     plan = plan_of(rows)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.operators.ranking import with_position
+from skyledger.plans.clean_layer import build_daily
 from skyledger.queries import climate, dashboard, documents, weather
+from skyledger.sources.catalog import query_layers
 from skyledger.sources.days import Days
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.store import Store
-from tests.support import plan_of, settings
+from tests.builders import NOON, frame, hours, reading
+from tests.support import files_read_by, plan_of, settings
 
 
 def test_repeated_rows_are_dropped_before_the_shuffle(spark, tiny_dir):
@@ -42,6 +45,21 @@ def test_reading_a_day_opens_one_period_and_filters_in_the_scan(spark, store, ti
     assert "EqualTo(_day,2025-03-11)" in plan_of(one_day)
 
 
+@pytest.mark.parametrize(("period", "folders"), [("year", 1), ("month", 1), ("day", 2)])
+def test_a_filter_on_the_last_week_opens_only_its_own_periods(spark, store, period, folders):
+    store = Store(spark, store.root.path, period)
+    store.readings.replace(frame(spark, "weather_current", [reading(NOON - hours(24 * n)) for n in (0, 7, 8, 40, 400)]))
+    build_daily(store, store.readings.read(), NOON)
+    since = date(2025, 3, 5)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for recent in (
+            store.daily.read().where(F.col("date") >= since),
+            query_layers(store, "SELECT * FROM clean.weather_daily WHERE date >= ?", [since]),
+            query_layers(store, "SELECT id FROM raw.weather_current WHERE date >= ?", [since]),
+        ):
+            assert (files_read_by(recent), recent.count()) == (folders, 2)
+
+
 @pytest.mark.parametrize(
     ("query", "parser", "times"),
     [

@@ -10,7 +10,7 @@ from skyledger.cli import queries_by_name
 from skyledger.queries import documents_sql
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_inputs
-from tests.support import assert_matches_sql, assert_scalable_plan, joining_as_if_large
+from tests.support import assert_matches_sql, assert_scalable_plan, checking_stored_plans, joining_as_if_large
 
 QUERIES = queries_by_name()
 STATEMENTS = {
@@ -50,7 +50,7 @@ def comparisons(request, spark):
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
-    with joining_as_if_large() if request.param == "awkward" else nullcontext():
+    with checking_stored_plans(spark), joining_as_if_large() if request.param == "awkward" else nullcontext():
         pool = ThreadPoolExecutor(max_workers=4)
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
@@ -63,7 +63,8 @@ def test_query_matches_its_sql(comparisons, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_inexact_query_copes_with_awkward_and_empty_tables(spark, name, awkward_dir, empty_dir):
-    result = QUERIES[name](spark, awkward_dir)
+    with checking_stored_plans(spark):
+        result = QUERIES[name](spark, awkward_dir)
     rows = result.collect()
     assert rows and all(value == value for row in rows for value in row), "no rows, or a NaN"
     assert_scalable_plan(result)

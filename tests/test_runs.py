@@ -146,11 +146,24 @@ def test_sql_sees_the_layers_by_name_and_takes_parameters(store):
 def test_faulty_and_changing_statements_are_errors(store):
     statements = ["SELEC 1", "SELECT nothing FROM raw.climate_data", "DROP VIEW raw.climate_data"]
     statements += ["WITH one AS (SELECT 1) INSERT INTO raw.climate_data SELECT * FROM one", "SELECT 1; SELECT 2"]
+    statements += ["SELECT 1; DROP VIEW raw.climate_data", "SET a = b", "USE raw", "EXECUTE IMMEDIATE 'SET a = b'"]
+    statements += [f"INSERT OVERWRITE DIRECTORY '{store.root.path}/x' USING parquet SELECT 1", "EXPLAIN SET a = b"]
+    statements += ["SHOW TABLES IN nowhere", "DESCRIBE raw.nothing"]
     for statement in statements:
         with pytest.raises(AnalysisException):
             query_layers(store, statement)
 
 
+def test_catalog_statements_and_trailing_comments_are_answered(store):
+    assert {("raw",), ("clean",), ("analytics",)} <= set(rows_of(query_layers(store, "SHOW DATABASES")))
+    assert rows_of(query_layers(store, "SHOW TABLES IN clean").where("NOT isTemporary"), "tableName") == [("weather_daily",)]
+    described = query_layers(store, "/* what is in it? */ DESCRIBE clean.weather_daily;")
+    assert [row.col_name for row in described.collect()] == schemas.DAILY.column_names
+    assert "Physical Plan" in query_layers(store, "explain formatted SELECT 1").first().plan
+    assert rows_of(query_layers(store, "SELECT ';--' AS text; -- a comment")) == [(";--",)]
+    assert store.root.names() == []
+
+
 def test_a_foreign_view_of_the_same_name_is_not_replaced(spark, store):
     query_layers(store, "SELECT 1")
     spark.sql("CREATE OR REPLACE VIEW clean.weather_daily AS SELECT 1 AS mine")
