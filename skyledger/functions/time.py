@@ -59,16 +59,6 @@ def epoch_seconds(time: Column) -> Column:
     return (time - moment(EPOCH)).cast("long")
 
 
-def to_instant(time: Column) -> Column:
-    """The UTC time as a ``TIMESTAMP``, which watermarks need."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def from_instant(instant: Column) -> Column:
-    """A ``TIMESTAMP`` as a UTC time."""
-    return moment(EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, with fractions."""
     return to_micros(end - start) / MICROS_PER_SECOND

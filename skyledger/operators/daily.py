@@ -70,11 +70,6 @@ def is_late() -> Column:
     return F.to_date("extracted_at") > F.to_date("dt")
 
 
-def city_days_of(readings: DataFrame) -> DataFrame:
-    """The distinct dates and cities of some readings."""
-    return with_city_day(readings).select(*CITY_DAY).distinct()
-
-
 def summarize_city_days(readings: DataFrame, city_days: DataFrame, as_of: datetime) -> DataFrame:
     """``summarize_days`` joined to the distinct ``city_days``. A busy city is aggregated before it meets the join."""
     summaries = summarize_days(sift(with_city_day(readings), city_days, CITY_DAY), as_of)

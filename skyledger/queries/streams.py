@@ -99,14 +99,13 @@ def stream_forecast_verification(spark: SparkSession, data_dir: str, store_root:
 def stream_fetch_health(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """How many rows each provider delivered per hour, and how many of them were late or faulty."""
     store, inbox = _store_and_inbox(spark, store_root)
-    # The files of one delivery are in no order among themselves, so under a watermark they must form one batch.
     replay(
         Inputs(spark, data_dir),
         READING_ARRIVALS,
         inbox,
-        lambda: fetch_health.stream_fetch_health(store, inbox.stream("weather_current", max_bytes_per_batch=None)),
+        lambda: fetch_health.stream_fetch_health(store, inbox.stream("weather_current")),
     )
-    return store.table(FETCH_HEALTH).read()
+    return store.table(FETCH_HEALTH).read().drop("batch_id")
 
 
 def _store_and_inbox(spark: SparkSession, store_root: str | None) -> tuple[Store, Inputs]:

@@ -173,11 +173,13 @@ UNMATCHED_COLUMNS = "request_id BIGINT, city_name STRING, country_code STRING"
 CITIES_WITHOUT_READING = TableSpec("ops.cities_without_reading", UNMATCHED_COLUMNS)
 CITIES_WITHOUT_FORECAST = TableSpec("ops.cities_without_forecast", UNMATCHED_COLUMNS)
 
+# A city's row has no fixed date. Cities are hashed to sixteen nominal ones instead, which serve as buckets.
 LATEST_CONDITIONS = TableSpec(
     "live.latest_conditions",
     """city_name STRING, country_code STRING, id BIGINT, dt TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE,
     temperature DOUBLE, humidity INT, wind_speed DOUBLE, weather_main STRING""",
     key=CITY,
+    day="date_from_unix_date(pmod(hash(city_name, country_code), 16))",
 )
 
 # Filed by their end, so that the episodes a new reading can extend are in the newest folders.
@@ -210,6 +212,7 @@ FETCH_HEALTH = TableSpec(
     "hour TIMESTAMP_NTZ, source STRING, row_count BIGINT, late_rows BIGINT, faulty_rows BIGINT, max_lag DOUBLE",
     key=("hour", "source"),
     day="to_date(hour)",
+    bookkeeping="batch_id BIGINT",
     period="month",
 )
 

@@ -44,12 +44,10 @@ class Inputs:
         """All rows of a table, as they were delivered."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, max_bytes_per_batch: int | None = 64 * 2**30) -> DataFrame:
-        """A table's folder as a stream, which takes in files as they appear; without a limit, all new ones at once."""
+    def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+        """A table's folder as a stream, which takes in files as they appear."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
-        if max_bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(self.path(name))
+        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(self.path(name))
 
     def payloads(self, *kinds: str) -> DataFrame:
         """The landed documents of the given kinds, or of all three, with a ``kind`` column."""

@@ -67,6 +67,10 @@ class Snapshot:
             rows = self.scan()
         return rows.selectExpr(*self.spec.types)
 
+    def rows(self) -> DataFrame:
+        """All rows, for work that will not filter them by date."""
+        return self.scan().selectExpr(*self.spec.types)
+
     def calendar_query(self, column: str) -> str | None:
         """SQL for each ``period`` of the table with all its dates, named ``column``; none if some row has no date.
 

@@ -41,11 +41,13 @@ class Change:
     Attributes:
         days: The dates under which something changes; none if the upsert has no effect.
         rows: The rows that come in, and the stored rows that they displace.
+        size: A number that the count of those rows does not exceed.
         after: The table as it will be.
     """
 
     days: Days
     rows: DataFrame
+    size: int
     after: Snapshot
 
 
@@ -88,7 +90,7 @@ class Table:
         """Exchange the folders that overlap ``days`` for what ``revise`` makes of all their rows."""
         before = self.snapshot()
         touched = before.overlapping(days)
-        before.successor(self._write(revise(touched.read())), dropped=touched.folders).publish()
+        before.successor(self._write(revise(touched.rows())), dropped=touched.folders).publish()
 
     def put(self, rows: DataFrame, days: Days) -> None:
         """Lay distinct rows, all filed under ``days``, over the stored ones with their keys.
@@ -139,22 +141,22 @@ class Table:
         """
         key, before = self._key(), self.snapshot()
         batch = self._conform(rows, tiebreak)
-        added, days, losers = [], [], []
+        added, days, losers, size = [], [], [], 0
         if (rivals := self._rivals(batch, before)) is not None:
             enters = F.isnull(DISPLACES) | _sorts_before_rival(self.spec.precedence)
             entering, seen = self._lay_out(self._contest(batch, rivals, tiebreak).where(enters), [DISPLACES]), Observation()
             figures = F.collect_set(FILED_UNDER).alias("days"), F.collect_set(DISPLACES).alias("losers")
-            if added := self._save(entering.observe(seen, *figures)):
-                days, losers = seen.get["days"], seen.get["losers"]
+            if added := self._save(entering.observe(seen, *figures, F.count("*").alias("rows"))):
+                days, losers, size = seen.get["days"], seen.get["losers"], 2 * seen.get["rows"]
 
         winners, touched = before.only(added).scan(), before.only(sorted(losers))
         changed = winners.select(*self.spec.types)
         if touched.folders:
-            stored, lost_keys = touched.read(), winners.where(F.isnotnull(DISPLACES)).select(*key)
+            stored, lost_keys = touched.rows(), winners.where(F.isnotnull(DISPLACES)).select(*key)
             added += self._write(stored.join(lost_keys, key, "left_anti"))
             changed = changed.unionByName(stored.join(lost_keys, key, "left_semi"))
         after = before.successor(added, dropped=touched.folders)
-        yield Change(Days.of(days), changed, after)
+        yield Change(Days.of(days), changed, size, after)
         if added:
             after.publish()
 
@@ -164,7 +166,7 @@ class Table:
         pieces = Counter(map(period_of, before.folders))
         split = tuple(folder for folder in before.folders if pieces[period_of(folder)] > 1)
         if split:
-            before.successor(self._write(before.only(split).read()), dropped=split).publish()
+            before.successor(self._write(before.only(split).rows()), dropped=split).publish()
 
     def reclaim(self) -> None:
         """Delete the folders that this very object has written and that the table no longer uses.

@@ -2,6 +2,6 @@
 
 Readings arrive weeks late and are refetched with other values, and every one of them has to count. A watermark on
 their time would drop them, so what has been seen is looked up in the keyed tables, for just the dates that a batch
-touches. Spark's own state serves where it stays bounded: one row per city, or windows over the time of the fetch.
+touches. Spark's own state serves where it stays bounded, at one row per city.
 Every batch is idempotent, which with the stream's checkpoint gives exactly-once results across restarts.
 """

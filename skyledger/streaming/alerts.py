@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.alerts import ALERT, EPISODE_GAP, alert_episodes, alert_triggers
 from skyledger.operators.joins import lookup_join
 from skyledger.schemas import ALERTS
-from skyledger.session import cached
+from skyledger.session import materialize
 from skyledger.sources.days import Days
 from skyledger.sources.store import Store
 from skyledger.sources.table import Change
@@ -17,25 +17,29 @@ from skyledger.sources.table import Change
 def update_alerts(store: Store, change: Change, as_of: datetime) -> None:
     """A follower for ``stream_readings`` that opens, extends, joins and splits alert episodes.
 
-    For each site and type, the span of its changed triggers is widened to the stored episodes that it touches.
-    Only that span is worked out again from the readings, so a late reading costs little more than a new one.
+    For each site, type and day, the span of its changed triggers is widened to the stored episodes that it touches.
+    Only the days of those spans are read again, so a reading that is weeks late costs little more than a new one.
     """
     alerts = store.table(ALERTS)
-    changed = alert_triggers(change.rows).groupBy(*ALERT).agg(F.min("dt").alias("since"), F.max("dt").alias("until"))
-    within_reach = Days.between(change.days.with_neighbours().first)
-    with cached(_widened(changed, alerts.read(within_reach))) as spans:
-        first, last = spans.agg(F.to_date(F.min("since")), F.to_date(F.max("until"))).first()
-        if first is None:
-            return
-        days = Days.between(first, last)
-        triggers = lookup_join(alert_triggers(change.after.read(days)), spans, ALERT, spread_by=["dt"])
-        episodes = alert_episodes(triggers.where("dt BETWEEN since AND until"))
+    changed = alert_triggers(change.rows).groupBy(*ALERT, F.to_date("dt").alias("date"))
+    changed = changed.agg(F.min("dt").alias("since"), F.max("dt").alias("until"))
+    spans = _widened(changed, alerts.read(Days.between(change.days.with_neighbours().first)))
+    spans = materialize(spans.groupBy(*ALERT).agg(F.collect_set(F.struct("since", "until")).alias("spans")))
+    covered = F.explode(F.sequence(F.to_date("since"), F.to_date("until")))
+    if not (days := Days.found_in(spans.select(F.inline("spans")), covered)):
+        return
+    triggers = lookup_join(alert_triggers(change.after.read(days)), spans, ALERT, spread_by=["dt"])
+    episodes = alert_episodes(triggers.where(_in_a_span("dt")))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            others = stored.join(spans, ALERT, "left").where("since IS NULL OR ended_at NOT BETWEEN since AND until")
-            return others.select(stored.columns).unionByName(episodes)
+    def merge(stored: DataFrame) -> DataFrame:
+        others = stored.join(spans, ALERT, "left").where(F.isnull("spans") | ~_in_a_span("ended_at"))
+        return others.select(stored.columns).unionByName(episodes)
 
-        alerts.rewrite(days, merge)
+    alerts.rewrite(days, merge)
+
+
+def _in_a_span(time: str) -> Column:
+    return F.exists("spans", lambda span: F.col(time).between(span.since, span.until))
 
 
 def _widened(spans: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def _widened(spans: DataFrame, episodes: DataFrame) -> DataFrame:
     touches = (F.col("ended_at") >= F.col("since") - gap) & (F.col("started_at") <= F.col("until") + gap)
     return (
         spans.join(episodes, ALERT, "left")
-        .groupBy(*ALERT)
+        .groupBy(*ALERT, "date")
         .agg(
             F.min(F.least("since", F.when(touches, F.col("started_at")))).alias("since"),
             F.max(F.greatest("until", F.when(touches, F.col("ended_at")))).alias("until"),

@@ -1,11 +1,11 @@
 """Watching the fetchers hour by hour, in ``live.fetch_health``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.logic import any_of
-from skyledger.functions.time import from_instant, seconds_between, to_instant
+from skyledger.functions.time import HOUR, floor_time, seconds_between
 from skyledger.operators.daily import is_late
 from skyledger.operators.quality import row_rules
 from skyledger.schemas import FETCH_HEALTH
@@ -15,30 +15,34 @@ from skyledger.sources.store import Store
 from skyledger.streaming.runner import start_stream
 
 
-def stream_fetch_health(
-    store: Store, fetches: DataFrame, disorder: str = "1 day", every: str | None = None
-) -> StreamingQuery:
+def stream_fetch_health(store: Store, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count each provider's fetched rows per UTC hour, with those that were late or faulty and the longest delay.
 
-    Windows go by the time of the fetch, in which order the log is written, so unlike the time of observation it can
-    carry a watermark. An hour's state is let go once the stream is ``disorder`` beyond it. A row that is further out
-    of order than that is not counted, and Spark reports it as ``numRowsDroppedByWatermark``.
+    Each batch's figures are folded into the stored hours, so a row counts in whatever order it comes, and the stream
+    keeps no state. An hour remembers the last batch that it took in, so a repeated batch adds nothing.
     """
-    hours = (
-        fetches.withColumn("fetched", to_instant(F.col("extracted_at")))
-        .withWatermark("fetched", disorder)
-        .groupBy(F.window("fetched", "1 hour"), "source")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_late()).alias("late_rows"),
-            F.count_if(any_of(row_rules().values())).alias("faulty_rows"),
-            F.max(seconds_between(F.col("dt"), F.col("extracted_at"))).alias("max_lag"),
-        )
-    )
     table = store.table(FETCH_HEALTH)
 
-    def handle(batch: DataFrame) -> None:
-        with cached(batch.withColumn("hour", from_instant(F.col("window.start")))) as changed:
-            table.put(changed, Days.found_in(changed, F.to_date("hour")))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(_hourly_figures(batch).withColumn("batch_id", F.lit(batch_id))) as fresh:
+            if days := Days.found_in(fresh, F.to_date("hour")):
+                table.rewrite(days, lambda stored: _fold(stored, fresh))
+
+    return start_stream(store, "fetch_health", fetches, handle, every)
+
+
+def _hourly_figures(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy(floor_time(F.col("extracted_at"), HOUR).alias("hour"), "source").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_late()).alias("late_rows"),
+        F.count_if(any_of(row_rules().values())).alias("faulty_rows"),
+        F.max(seconds_between(F.col("dt"), F.col("extracted_at"))).alias("max_lag"),
+    )
+
 
-    return start_stream(store, "fetch_health", hours, handle, every, output_mode="update")
+def _fold(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    both = stored.withColumn("stored_batch", F.col("batch_id")).unionByName(fresh, allowMissingColumns=True)
+    both = both.withColumn("last_folded", F.max("stored_batch").over(Window.partitionBy(*FETCH_HEALTH.key)))
+    counted = both.where("stored_batch IS NOT NULL OR last_folded IS NULL OR batch_id > last_folded")
+    sums = [F.sum(name).alias(name) for name in ("row_count", "late_rows", "faulty_rows")]
+    return counted.groupBy(*FETCH_HEALTH.key).agg(*sums, *[F.max(name).alias(name) for name in ("max_lag", "batch_id")])

@@ -16,7 +16,11 @@ def stream_documents(store: Store, payloads: DataFrame, every: str | None = None
     """
     store.initialize()
     loaders = {"current": _upsert_readings, "forecast": loads.upsert_forecasts, "climate": loads.upsert_records}
-    return start_stream(store, "documents", payloads, lambda batch: loads.load_documents(store, batch, loaders), every)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        loads.load_documents(store, batch, loaders)
+
+    return start_stream(store, "documents", payloads, handle, every)
 
 
 def _upsert_readings(store: Store, parsed: DataFrame) -> None:

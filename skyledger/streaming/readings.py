@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.logic import all_present
 from skyledger.functions.time import EPOCH, moment, utc_now
-from skyledger.operators.daily import city_days_of, summarize_city_days
+from skyledger.operators import joins
+from skyledger.operators.daily import summarize_days, with_city_day
 from skyledger.plans.analytics_layer import refresh_analytics
 from skyledger.schemas import CITY, CITY_DAY, LATEST_CONDITIONS
+from skyledger.session import cached, materialize
 from skyledger.sources.days import Days
 from skyledger.sources.store import Store
 from skyledger.sources.table import Change
@@ -33,7 +35,7 @@ def stream_readings(
     The stream itself remembers no keys, so its state does not grow with history.
     """
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         with store.readings.upserting(batch) as change:
             notify(followers, store, change, clock())
 
@@ -49,12 +51,23 @@ def notify(followers: Sequence[Follower], store: Store, change: Change, as_of: d
 
 
 def update_daily(store: Store, change: Change, as_of: datetime) -> None:
-    """Recompute the city-days that gained or lost a reading, however long ago they closed."""
-    touched = city_days_of(change.rows)
-    fresh = summarize_city_days(change.after.read(change.days), touched, as_of)
-    store.daily.rewrite(
-        change.days, lambda stored: stored.join(touched, list(CITY_DAY), "left_anti").unionByName(fresh)
-    )
+    """Recompute the city-days that gained or lost a reading, however long ago they closed.
+
+    They are known by a hash, so at worst another city-day is recomputed too. If there are few enough, one broadcast
+    picks their readings and drops their stored rows. Otherwise readings are aggregated before they meet the join.
+    """
+    readings, city_day = with_city_day(change.after.read(change.days)), F.xxhash64(*CITY_DAY)
+    touched, is_touched = with_city_day(change.rows).select(city_day.alias("touched")), city_day == F.col("touched")
+    size = change.size
+    if size > joins.MAX_BROADCAST_KEYS:
+        touched = materialize(touched.distinct())
+        size = touched.count()
+    if size <= joins.MAX_BROADCAST_KEYS:
+        touched = F.broadcast(touched)
+        fresh = summarize_days(readings.join(touched, is_touched, "left_semi"), as_of)
+    else:
+        fresh = summarize_days(readings, as_of).join(touched, is_touched).drop("touched")
+    store.daily.rewrite(change.days, lambda stored: stored.join(touched, is_touched, "left_anti").unionByName(fresh))
 
 
 def update_analytics(store: Store, change: Change, as_of: datetime) -> None:
@@ -66,14 +79,15 @@ def update_analytics(store: Store, change: Change, as_of: datetime) -> None:
 def stream_latest_conditions(store: Store, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every city's newest reading in ``live.latest_conditions``.
 
-    The state holds one row per city, so it needs no watermark. Each batch upserts only the cities that it touches.
+    The state holds one row per city, so it needs no watermark. Each batch rewrites only its cities' buckets.
     """
     reading = F.struct(*[name for name in LATEST_CONDITIONS.column_names if name not in CITY])
     newest_first = F.struct(moment(EPOCH) - F.col("dt"), "id", "extracted_at")
     newest = readings.groupBy(*CITY).agg(F.min_by(reading, newest_first).alias("reading"))
     table = store.table(LATEST_CONDITIONS)
 
-    def handle(batch: DataFrame) -> None:
-        table.put(batch.where(all_present(*CITY)).select(*CITY, "reading.*"), Days.between())
+    def handle(batch: DataFrame, _: int) -> None:
+        with cached(batch.where(all_present(*CITY)).select(*CITY, "reading.*")) as changed:
+            table.put(changed, Days.found_in(changed, F.expr(LATEST_CONDITIONS.day)))
 
     return start_stream(store, "latest_conditions", newest, handle, every, output_mode="update")

@@ -19,17 +19,24 @@ def start_stream(
     store: Store,
     name: str,
     rows: DataFrame,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each batch of ``rows`` to ``handle``, resuming where the stream of that name last stopped.
+    """Pass each batch of ``rows`` and its id to ``handle``, resuming where the stream of that name last stopped.
 
     With ``every``, such as ``"5 minutes"``, it keeps running. Without, it takes what has arrived and ends.
+    Folders that earlier batches wrote through ``store`` and superseded are deleted when the next one begins, which
+    gives readers the time between two batches to finish.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        store.reclaim()
+        handle(batch, batch_id)
+
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.stream_checkpoint(name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+    return writer.foreachBatch(run_batch).start()
 
 
 def with_delivery(log: DataFrame, arrival: str, deliveries: int) -> DataFrame:

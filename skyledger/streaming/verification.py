@@ -37,7 +37,7 @@ def stream_verification(
     advance_forecasts = store.table(ADVANCE_FORECASTS)
     is_slot = F.col("forecast_id").isNotNull()
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         upserts = [
             advance_forecasts.upserting(issued_in_advance(batch.where(is_slot))),
             store.readings.upserting(batch.where(~is_slot)),

@@ -26,7 +26,6 @@ def evaluate(spark, sql_type, values, expression):
         (time.clock_text, lambda value: f"{value:%H:%M}"),
         (time.compact_text, lambda value: f"{value:%Y%m%d_%H%M%S}"),
         (time.iso_text, lambda value: value.isoformat(timespec="microseconds")),
-        (lambda value: time.from_instant(time.to_instant(value)), lambda value: value),
         (time.epoch_micros, lambda value: (value - time.EPOCH) // timedelta.resolution),
         (lambda value: time.floor_time(value, hours(3)), lambda value: value - (value - time.EPOCH) % hours(3)),
     ],

@@ -1,6 +1,7 @@
 """Streams must arrive at the batch result, whatever the order of arrival and wherever they are stopped."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,13 @@ from skyledger.operators.alerts import alert_episodes, alert_triggers
 from skyledger.operators.daily import summarize_days
 from skyledger.operators.keys import distinct_readings
 from skyledger.operators.monthly import temperature_trends, weather_patterns
+from skyledger.plans.clean_layer import build_daily
+from skyledger.queries.streams import stream_daily_weather
+from skyledger.sources.days import Days
+from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import PAYLOAD_KINDS, Inputs
+from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.store import Store
 from skyledger.streaming.alerts import update_alerts
 from skyledger.streaming.fetch_health import stream_fetch_health
 from skyledger.streaming.ingest import stream_documents
@@ -96,15 +103,59 @@ def test_latest_conditions_never_go_back_in_time(store, inbox, tmp_path):
     assert_same_rows(latest.select("city_name", "id", "temperature"), [("Aldby", 1, None), ("Silent", 3, 10.0)])
 
 
-def test_fetch_health_counts_across_restarts_and_lets_old_hours_go(store, inbox, tmp_path):
-    deliveries = [[reading(), reading(NOON + hours(5))], [reading(temperature=None)], [reading(NOON + hours(72))]]
-    for rows in deliveries:
+def test_a_batch_rewrites_only_the_buckets_of_its_cities(store, inbox, tmp_path):
+    table, folders = store.table(schemas.LATEST_CONDITIONS), []
+    for rows in ([reading(id=n, city_name=f"Town {n}") for n in range(40)], [reading(NOON + hours(1), city_name="Town 1")]):
         deliver(tmp_path, "weather_current", rows)
-        stream = stream_fetch_health(store, inbox.stream("weather_current"))
-        stream.awaitTermination()
-    health = store.table(schemas.FETCH_HEALTH).read().select("hour", "row_count", "faulty_rows")
-    assert_same_rows(health, [(NOON, 2, 1), (NOON + hours(5), 1, 0), (NOON + hours(72), 1, 0)])
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+        stream_latest_conditions(store, inbox.stream("weather_current")).awaitTermination()
+        folders.append(set(table.snapshot().folders))
+    assert len(folders[1]) > 10 and len(folders[1] - folders[0]) == 1 and table.read().count() == 40
+
+
+def test_fetch_health_counts_every_row_once_when_the_newest_come_first(store, inbox, tmp_path):
+    def catch_up():
+        stream_fetch_health(store, inbox.stream("weather_current", max_bytes_per_batch=1)).awaitTermination()
+
+    for rows in ([reading(NOON + hours(900))], [reading(), reading(NOON + hours(5))], [reading(temperature=None)]):
+        deliver(tmp_path, "weather_current", rows)
+    catch_up()
+    # Without the record of its end, the last batch is run again.
+    commits = Folder(store.spark, store.stream_checkpoint("fetch_health")) / "commits"
+    commits.move("2", ".lost")
+    catch_up()
+    table = store.table(schemas.FETCH_HEALTH)
+    assert table.snapshot().version == 4
+    health = table.read().select("hour", "row_count", "faulty_rows")
+    assert_same_rows(health, [(NOON, 2, 1), (NOON + hours(5), 1, 0), (NOON + hours(900), 1, 0)])
+
+
+def test_a_very_late_trigger_reads_only_the_days_around_it(store, feed):
+    feed([gale(-24 * days) for days in range(0, 60, 5)], update_alerts)
+    with patch.object(Snapshot, "read", autospec=True, side_effect=Snapshot.read) as read:
+        feed([gale(1), gale(1 - 24 * 55)], update_alerts)
+    days_read = [days for snapshot, days in (call.args for call in read.call_args_list) if snapshot.spec is schemas.READINGS]
+    assert days_read == [Days.of([NOON.date(), (NOON - hours(24 * 55)).date()])]
+    assert sorted(rows_of(store.table(schemas.ALERTS).read(), "reading_count")) == [(1,)] * 10 + [(2,)] * 2
+
+
+def test_a_stream_reclaims_only_what_it_wrote_and_superseded(spark, store, feed):
+    build_daily(Store(spark, store.root.path), frame(spark, "weather_current", [reading(NOON - hours(24))]), NOON)
+    of_another_run = f"{store.daily.home.path}/{store.daily.snapshot().folders[0]}"
+    for hour in range(4):
+        feed([gale(hour)], update_daily)
+    assert len(store.daily.unused_folders()) == 2
+    store.reclaim()
+    assert store.daily.unused_folders() == [of_another_run]
+    assert sorted(rows_of(store.daily.read(), "record_count")) == [(1,), (4,)]
+
+
+def test_three_deliveries_of_readings_take_at_most_thirty_jobs(spark, sample_dir):
+    def jobs_so_far():
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    before = jobs_so_far()
+    assert stream_daily_weather(spark, sample_dir).collect()
+    assert jobs_so_far() - before <= 30
 
 
 def test_verification_follows_both_streams(store, inbox, tmp_path):
