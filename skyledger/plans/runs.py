@@ -3,13 +3,13 @@
 Each takes the store and ``as_of``, the UTC time that it runs for, and never reads the clock.
 """
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import all_of
 from skyledger.functions.time import days_before, moment
 from skyledger.operators import documents
 from skyledger.operators.keys import first_per_key, union_batches
@@ -17,7 +17,7 @@ from skyledger.operators.stations import DEFAULT_RANGE_DAYS, SUMMARY_DATATYPES
 from skyledger.plans import loads
 from skyledger.plans.analytics_layer import refresh_analytics
 from skyledger.plans.clean_layer import build_daily, roll_up_today
-from skyledger.schemas import PAYLOAD_KEY, PROCESSED_PAYLOADS, RECORDS, STATION_VALUE_KEY
+from skyledger.schemas import PAYLOAD_KEY, PROCESSED_PAYLOADS, SUMMARIZED_PAYLOADS
 from skyledger.session import cached, run_together
 from skyledger.sources.days import Days
 from skyledger.sources.inputs import Inputs
@@ -49,8 +49,10 @@ def run_weather_ingestion(store: Store, payloads: DataFrame, as_of: datetime) ->
 def run_climate_analysis(
     store: Store, payloads: DataFrame, as_of: datetime, location_id: str = DEFAULT_LOCATION
 ) -> None:
-    """Daily: archive the station documents, load one location's last 30 days of summaries, refresh the analytics.
+    """Daily: archive the new station documents, load one location's last 30 days of them, refresh the analytics.
 
+    A document is new until a run for this location, as of its landing or later, has got to its end. That is noted in
+    ``ops.summarized_payloads``; to take older dates from such a document, use ``loads.load_climate_records``.
     The analytics come from the daily table, so they are refreshed whether or not a station record arrives.
     """
     store.initialize()
@@ -61,16 +63,18 @@ def run_climate_analysis(
     )
 
     def upsert_summaries(store: Store, parsed: DataFrame) -> None:
-        # A summary is one value per day, however the provider spells the time in its date.
-        by_day = store.table(replace(RECORDS, key=STATION_VALUE_KEY))
-        by_day.upsert(documents.flatten_climate(parsed).where(is_wanted), tiebreak=loads.FIRST_ITEM)
-
-    run_together(
-        store.spark,
-        partial(store.archive.add, payloads),
-        partial(loads.load_documents, store, payloads, {"climate": upsert_summaries}),
-        partial(refresh_analytics, store, as_of),
-    )
+        store.records.upsert(documents.flatten_climate(parsed).where(is_wanted), tiebreak=loads.FIRST_ITEM)
+
+    summarized = store.table(SUMMARIZED_PAYLOADS)
+    with cached(_unprocessed(payloads, summarized, F.col("location_id") == location_id)) as new:
+        run_together(
+            store.spark,
+            partial(store.archive.add, new),
+            partial(loads.load_documents, store, new, {"climate": upsert_summaries}),
+            partial(refresh_analytics, store, as_of),
+        )
+        finished = new.where(F.col("landed_at") <= moment(as_of))
+        summarized.append(finished.withColumn("location_id", F.lit(location_id)), "skip")
 
 
 def rebuild_all_layers(store: Store, inputs: Inputs, as_of: datetime) -> None:
@@ -95,9 +99,9 @@ def rebuild_all_layers(store: Store, inputs: Inputs, as_of: datetime) -> None:
     loads.load_documents(store, inputs.payloads(), rebuilders)
 
 
-def _unprocessed(payloads: DataFrame, processed: Table) -> DataFrame:
+def _unprocessed(payloads: DataFrame, processed: Table, *scope: Column) -> DataFrame:
     """The keys alone show where the new payloads begin, so the bodies of older ones are never shuffled."""
-    known = processed.read(Days.found_in(payloads, F.to_date("landed_at")))
+    known = processed.read(Days.found_in(payloads, F.to_date("landed_at"))).where(all_of(scope))
     new = payloads.join(known, list(PAYLOAD_KEY), "left_anti")
     first_landing = new.agg(F.min("landed_at")).first()[0]
     return new.where(F.col("landed_at") >= moment(first_landing)) if first_landing else new.limit(0)

@@ -99,5 +99,5 @@ def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _store_with_logged_records(inputs: Inputs, store_root: str | None) -> Store:
     store = new_store(inputs.spark, store_root)
-    store.records.replace(keys.first_per_key(inputs.table("climate_data"), ["record_id"], ["-extracted_at"]))
+    store.records.replace(inputs.records())
     return store

@@ -47,7 +47,7 @@ summaries AS (
 merged AS (
     SELECT * FROM (FROM climate_data UNION ALL BY NAME FROM summaries)
     QUALIFY row_number() OVER (
-        PARTITION BY station_id, date, datatype ORDER BY extracted_at DESC, payload_id NULLS FIRST, item_index) = 1)
+        PARTITION BY record_id ORDER BY extracted_at DESC, payload_id NULLS FIRST, item_index) = 1)
 SELECT 'climate_data' AS table_name, count(*) AS row_count, sum(value) AS value_sum FROM merged
 UNION ALL SELECT 'temperature_trends', count(*), sum(avg_temperature) FROM ({trends_since("2024-12-14")})
 UNION ALL SELECT 'weather_patterns', count(*), sum(avg_temperature) FROM ({patterns_since("2024-03-14")})"""

@@ -165,6 +165,14 @@ PROCESSED_PAYLOADS = TableSpec(
     day="to_date(landed_at)",
 )
 
+# The station documents that the daily run has finished, which it does for one location at a time.
+SUMMARIZED_PAYLOADS = TableSpec(
+    "ops.summarized_payloads",
+    f"location_id STRING, {PROCESSED_PAYLOADS.columns}",
+    key=("location_id", *PAYLOAD_KEY),
+    day=PROCESSED_PAYLOADS.day,
+)
+
 FAILED_READINGS = TableSpec(
     "ops.failed_readings", f"{READING_COLUMNS}, copies BIGINT, rules ARRAY<STRING>", day=READINGS.day, period="month"
 )
@@ -221,6 +229,7 @@ SIDE_TABLES = (
     EXPIRED_DAILY,
     QUARANTINE,
     PROCESSED_PAYLOADS,
+    SUMMARIZED_PAYLOADS,
     FAILED_READINGS,
     CITIES_WITHOUT_READING,
     CITIES_WITHOUT_FORECAST,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.keys import distinct_issues, distinct_readings, newest_records, newest_slots, union_batches
+from skyledger.operators.keys import distinct_issues, distinct_readings, first_per_key, newest_slots, union_batches
 from skyledger.schemas import READING_COLUMNS, RECORD_COLUMNS, SLOT_COLUMNS
 
 CITY_PAYLOAD_COLUMNS = "payload_id BIGINT, city STRING, landed_at TIMESTAMP_NTZ, body STRING"
@@ -74,5 +74,5 @@ class Inputs:
         return newest_slots(self.table("weather_forecast"))
 
     def records(self) -> DataFrame:
-        """Each logged station record once, as it was last revised."""
-        return newest_records(self.table("climate_data"))
+        """Each logged ``record_id`` once, as it was last revised."""
+        return first_per_key(self.table("climate_data"), ["record_id"], ["-extracted_at"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from skyledger import schemas
+from skyledger.operators import documents
 from skyledger.plans import analytics_layer, clean_layer, reports, runs
 from skyledger.sources.catalog import query_layers
 from skyledger.sources.inputs import Inputs
@@ -64,10 +65,29 @@ def test_the_daily_run_loads_only_the_location_s_recent_summaries(spark, store):
     with stopping_before_write_to(schemas.QUARANTINE), pytest.raises(Stopped):
         runs.run_climate_analysis(store, landed, NOON)
     runs.run_climate_analysis(store, landed, NOON)
-    assert_same_rows(store.records.read().select("date", "value"), [(date(2025, 2, 10), 5.0), (date(2025, 3, 12), 5.0)])
+    expected = [(date(2025, 2, 10), 5.0), (date(2025, 3, 12), 5.0), (date(2025, 3, 12), 99.0)]
+    assert_same_rows(store.records.read().select("date", "value"), expected)
     assert [table.read().count() for table in (store.archive, store.quarantine, store.trends)] == [3, 1, 1]
 
 
+def test_the_daily_run_parses_each_document_until_it_has_finished_it_for_that_location(spark, store, monkeypatch):
+    parse, parsed = documents.parse, []
+
+    def recording_parse(new, kind):
+        parsed.append(sorted(row.payload_id for row in new.collect()))
+        return parse(new, kind)
+
+    monkeypatch.setattr(documents, "parse", recording_parse)
+    places = ("FIPS:UK", "CITY:1", "FIPS:UK")
+    bodies = [climate_document(climate_item(station=f"S{n}"), location_id=place) for n, place in enumerate(places)]
+    with stopping_before_write_to(schemas.SUMMARIZED_PAYLOADS), pytest.raises(Stopped):
+        runs.run_climate_analysis(store, payloads(spark, "climate", *bodies[:2]), NOON)
+    for landed, location in ((bodies[:2], "FIPS:UK"), (bodies, "FIPS:UK"), (bodies, "CITY:1")):
+        runs.run_climate_analysis(store, payloads(spark, "climate", *landed), NOON, location)
+    assert parsed == [[1, 2], [1, 2], [3], [1, 2, 3]]
+    assert (store.records.read().count(), store.archive.read().count()) == (3, 3)
+
+
 def test_the_daily_run_refreshes_analytics_without_any_station_record(spark, store):
     build_days(store, reading())
     runs.run_climate_analysis(store, payloads(spark, "climate"), NOON)
