@@ -157,13 +157,17 @@ def forecast_days(slots: DataFrame, as_of: datetime, days: int = 5) -> DataFrame
 def forecast_outlook(slots: DataFrame, as_of: datetime) -> DataFrame:
     """The coming days of every city in one row each: temperature range, expected rain and snow, and strongest wind.
 
-    Sites that share a city are averaged slot by slot first, so that their precipitation does not add up.
+    Extremes are taken over all sites of a city. Their rain and snow are averaged slot by slot, so as not to add up.
     """
     times = (
         future_slots(slots, as_of)
         .where(all_present(*CITY))
         .groupBy(*CITY, "forecast_time")
-        .agg(*[F.avg(name).alias(name) for name in ("temp_min", "temp_max", "rain_3h", "snow_3h", "pop", "wind_speed")])
+        .agg(
+            F.min("temp_min").alias("temp_min"),
+            *[F.max(name).alias(name) for name in ("temp_max", "pop", "wind_speed")],
+            *[F.avg(name).alias(name) for name in ("rain_3h", "snow_3h")],
+        )
     )
     return times.groupBy(F.to_date("forecast_time").alias("date"), *CITY).agg(
         F.count("*").cast("int").alias("slot_count"),

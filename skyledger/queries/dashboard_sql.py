@@ -93,7 +93,8 @@ FORECAST_OUTLOOK = f"""
 WITH {_FUTURE},
 times AS (
     SELECT city_name, country_code, forecast_time,
-           avg(COLUMNS(['temp_min', 'temp_max', 'rain_3h', 'snow_3h', 'pop', 'wind_speed']))
+           min(temp_min) AS temp_min, max(COLUMNS(['temp_max', 'pop', 'wind_speed'])),
+           avg(COLUMNS(['rain_3h', 'snow_3h']))
     FROM future WHERE city_name IS NOT NULL AND country_code IS NOT NULL GROUP BY 1, 2, 3)
 SELECT forecast_time::DATE AS date, city_name, country_code, count(*)::INT AS slot_count,
        min(temp_min) AS min_temperature, max(temp_max) AS max_temperature, sum(rain_3h) AS total_rain,
