@@ -36,6 +36,9 @@ DEFAULT_NORMS = {"humidity": 70.0, "pressure": 1013.25, "temperature": 15.0, "wi
 # Added to every variance, so that a measure that never varied can still be scored.
 VARIANCE_FLOOR = 0.01
 NEIGHBOURHOOD = ["region", "period"]
+SITE_PERIOD = ["id", *NEIGHBOURHOOD]
+# The region of readings without a position, which have no surroundings.
+NOWHERE = 0
 
 
 def score_readings(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -45,8 +48,7 @@ def score_readings(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
     ``leading_measure`` is the measure that lies farthest from its expectation. A missing value counts as expected.
     Implausible values are scored but never learned from.
     """
-    departures = materialize(_with_departures(readings))
-    compared = materialize(_with_surroundings(departures))
+    compared = materialize(_compared(readings))
     follows, spread = _conditional_gaussian(compared)
 
     surroundings = [F.col(f"{measure}_around") for measure in MEASURES]
@@ -74,66 +76,71 @@ def score_readings(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
-def _with_departures(readings: DataFrame) -> DataFrame:
-    season = ["id", "month", "part_of_day"]
+def _compared(readings: DataFrame) -> DataFrame:
+    """The readings with their departures and surroundings.
+
+    Norms and surroundings are worked out on one row per site and period, so the readings are joined only once.
+    """
     corner = [F.floor(angle / REGION_DEGREES) for angle in (F.col("latitude"), western_longitude(F.col("longitude")))]
     timed = readings.select(
-        "id",
-        "dt",
+        *READING_KEY,
         *CITY,
         *MEASURES,
-        F.month("dt").alias("month"),
-        F.floor(F.hour("dt") / PART_OF_DAY_HOURS).alias("part_of_day"),
-        F.when(has_position(), F.xxhash64(*corner)).alias("region"),
+        F.when(has_position(), F.xxhash64(*corner)).otherwise(NOWHERE).alias("region"),
         floor_time(F.col("dt"), timedelta(hours=PART_OF_DAY_HOURS)).alias("period"),
+        F.coalesce(all_of(is_plausible(measure) for measure in MEASURES), F.lit(False)).alias("is_example"),
+    )
+    context = _with_surroundings(materialize(_site_periods(timed)))
+    departures = [(F.col(measure) - F.col(f"{measure}_norm")).alias(f"{measure}_departure") for measure in MEASURES]
+    surroundings = [f"{measure}_around" for measure in MEASURES]
+    return lookup_join(timed, context, SITE_PERIOD, spread_by=["dt"]).select(
+        *READING_KEY, *CITY, "temperature", "temperature_norm", *departures, *surroundings, "is_example"
     )
-    tallies = timed.groupBy(*season).agg(
+
+
+def _site_periods(timed: DataFrame) -> DataFrame:
+    """Each site's norms in each period, and as ``own_*`` what it adds to the surroundings of others."""
+    is_shared = F.col("is_example") & (F.col("region") != NOWHERE)
+    tallies = timed.groupBy(*SITE_PERIOD).agg(
+        F.max(is_shared.cast("int")).alias("own_sites"),
         *[F.coalesce(F.sum(plausible_value(measure)), F.lit(0.0)).alias(f"{measure}_sum") for measure in MEASURES],
         *[F.count(plausible_value(measure)).alias(f"{measure}_count") for measure in MEASURES],
+        *[F.avg(F.when(is_shared, F.col(measure))).alias(measure) for measure in MEASURES],
     )
-    norms = materialize(tallies.select(*season, *[_norm(measure).alias(f"{measure}_norm") for measure in MEASURES]))
-    departures = {f"{measure}_departure": F.col(measure) - F.col(f"{measure}_norm") for measure in MEASURES}
-    is_example = F.coalesce(all_of(is_plausible(measure) for measure in MEASURES), F.lit(False))
-    compared = lookup_join(timed, norms, season, spread_by=["dt"]).withColumns({**departures, "is_example": is_example})
-    return compared.select(
-        *READING_KEY, *CITY, *NEIGHBOURHOOD, "temperature", "temperature_norm", *departures, "is_example"
-    )
+    norms = {f"{measure}_norm": _norm(measure) for measure in MEASURES}
+    own = [F.coalesce(F.col(name) - F.col(f"{name}_norm"), F.lit(0.0)).alias(f"own_{name}") for name in MEASURES]
+    return tallies.withColumns(norms).select(*SITE_PERIOD, *norms, "own_sites", *own)
 
 
 def _norm(measure: str) -> Column:
     """The mean at this part of the day, drawn towards that of the month, which is drawn towards that of the site."""
-    amount, size = F.col(f"{measure}_sum"), F.col(f"{measure}_count")
-    site, month = Window.partitionBy("id"), Window.partitionBy("id", "month")
-    of_site = F.coalesce(F.try_divide(F.sum(amount).over(site), F.sum(size).over(site)), F.lit(DEFAULT_NORMS[measure]))
-    of_month = (F.sum(amount).over(month) + PRIOR_READINGS * of_site) / (F.sum(size).over(month) + PRIOR_READINGS)
-    return (amount + PRIOR_READINGS * of_month) / (size + PRIOR_READINGS)
+    amount, size = F.sum(f"{measure}_sum"), F.sum(f"{measure}_count")
+    site = Window.partitionBy("id")
+    norm = F.coalesce(F.try_divide(amount.over(site), size.over(site)), F.lit(DEFAULT_NORMS[measure]))
+    for season in ([F.month("period")], [F.month("period"), F.hour("period")]):
+        finer = Window.partitionBy("id", *season)
+        norm = (amount.over(finer) + PRIOR_READINGS * norm) / (size.over(finer) + PRIOR_READINGS)
+    return norm
 
 
-def _with_surroundings(departures: DataFrame) -> DataFrame:
-    """Add each measure's mean departure at the other sites of the region and period, or 0 if there are none.
+def _with_surroundings(sites: DataFrame) -> DataFrame:
+    """The norms, with each measure's mean departure at the other sites of the region and period, or 0 without any.
 
     It is the region's total less the site's own share, so sites are never paired, and a busy site counts only once.
     """
-    sites = (
-        departures.where(F.col("is_example") & F.col("region").isNotNull())
-        .groupBy(*NEIGHBOURHOOD, "id")
-        .agg(F.lit(1).alias("own_sites"), *[F.avg(f"{name}_departure").alias(f"own_{name}") for name in MEASURES])
-    )
-    sites = materialize(sites)
     regions = sites.groupBy(*NEIGHBOURHOOD).agg(
         *[F.sum(f"own_{name}").alias(f"all_{name}") for name in ("sites", *MEASURES)]
     )
 
     def of_others(name: str) -> Column:
-        return F.col(f"all_{name}") - F.coalesce(f"own_{name}", F.lit(0))
+        return F.col(f"all_{name}") - F.col(f"own_{name}")
 
     around = [
         F.coalesce(F.try_divide(of_others(measure), of_others("sites")), F.lit(0.0)).alias(f"{measure}_around")
         for measure in MEASURES
     ]
-    joined = lookup_join(departures, materialize(regions), NEIGHBOURHOOD, spread_by=READING_KEY, how="left")
-    joined = lookup_join(joined, sites, [*NEIGHBOURHOOD, "id"], spread_by=["dt"], how="left")
-    return joined.select(*departures.columns, *around)
+    joined = lookup_join(sites, regions, NEIGHBOURHOOD, spread_by=["id"])
+    return joined.select(*SITE_PERIOD, *[f"{measure}_norm" for measure in MEASURES], *around)
 
 
 def _conditional_gaussian(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:

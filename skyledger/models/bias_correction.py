@@ -14,15 +14,14 @@ from skyledger.session import materialize
 
 # A local bias is pulled towards none as if this many more forecasts had been right, so that few errors say little.
 PRIOR_FORECASTS = 8
-# An error beyond this many °C is a fault, such as a value in Kelvin, and says nothing about bias.
-LARGEST_BIAS = 40
 
 
-def correct_forecasts(issues: DataFrame, readings: DataFrame, cutoff: datetime) -> DataFrame:
+def correct_forecasts(issues: DataFrame, readings: DataFrame, cutoff: datetime, largest_bias: float = 40) -> DataFrame:
     """The raw, observed and corrected temperature of every issue's slots from ``cutoff`` on.
 
     The error is modelled as a line in lead time, plus a bias of the city, plus a bias of the city at that hour of
-    the day. It is learned from the slots whose readings all lie before the cutoff.
+    the day. It is learned from the slots whose readings all lie before the cutoff. An error beyond ``largest_bias`` °C
+    is taken for a fault, such as a value in Kelvin, and is not learned from.
     """
     time = F.col("forecast_time")
     slots = with_observed_weather(issued_in_advance(issues).where(F.col("temperature").isNotNull()), readings)
@@ -39,7 +38,7 @@ def correct_forecasts(issues: DataFrame, readings: DataFrame, cutoff: datetime)
         )
     )
     error = F.col("raw_temperature") - F.col("observed_temperature")
-    examples = slots.where((time <= moment(cutoff - MATCH_WINDOW)) & (F.abs(error) <= LARGEST_BIAS))
+    examples = slots.where((time <= moment(cutoff - MATCH_WINDOW)) & (F.abs(error) <= largest_bias))
     general_bias = fit_linear(examples, ["lead_days"], error).value()
     local_biases = _local_biases(examples.withColumn("residual", error - general_bias))
 

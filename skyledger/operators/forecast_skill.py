@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import all_present
 from skyledger.functions.measures import plausible_value
 from skyledger.functions.time import floor_time
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, salted_join
 from skyledger.schemas import CITY
 from skyledger.session import materialize
 
@@ -45,7 +45,7 @@ def observed_weather(slots: DataFrame, readings: DataFrame) -> DataFrame:
 
     ``reading_count`` and ``observed_temperature`` cover the plausible temperatures. ``was_wet`` is null if no reading
     names a condition. Both sides are reduced to one row per city and moment before they meet, so the issues and
-    sites of a busy city are never paired with its readings.
+    sites of a busy city are never paired with its readings, and its crowded hours are salted.
     """
     targets = with_match_periods(slots.where(all_present(*CITY)).select(CITY_SLOT).distinct())
     temperature = plausible_value("temperature")
@@ -55,9 +55,9 @@ def observed_weather(slots: DataFrame, readings: DataFrame) -> DataFrame:
         F.bool_or(F.col("weather_main").isin(*WET_CONDITIONS)).alias("was_wet"),
     )
     offset = F.col("dt") - F.col("forecast_time")
+    moments = materialize(moments.withColumn("period", match_period(F.col("dt"))))
     return (
-        moments.withColumn("period", match_period(F.col("dt")))
-        .join(targets, [*CITY, "period"])
+        salted_join(moments, targets, [*CITY, "period"], spread_by=["dt"])
         .where((offset >= F.lit(-MATCH_WINDOW)) & (offset < F.lit(MATCH_WINDOW)))
         .groupBy(*CITY_SLOT)
         .agg(

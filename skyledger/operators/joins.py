@@ -9,10 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from skyledger.session import shuffle_partitions
+from skyledger.functions.numbers import total
+from skyledger.session import materialize, shuffle_partitions
 
-# A table is broadcast only if its rows, written as JSON, take no more than this many bytes.
+# A table is broadcast only if it has no more than this many rows, and their values no more than this many bytes.
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 # At most this many 8-byte key hashes are broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -26,10 +29,12 @@ def lookup_join(
 ) -> DataFrame:
     """Broadcast ``lookup`` if it proves to be small, and otherwise fall back on ``salted_join``.
 
-    Measuring reads ``lookup`` once more, so a costly one is best materialized.
+    ``lookup`` is computed once and stored. One task then measures it, and stops reading at the limit of rows.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    lookup = materialize(lookup)
+    sizes = lookup.select(total(map(_bytes_of, lookup.schema)).alias("bytes")).coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
+    count, size = sizes.agg(F.count("*"), F.sum("bytes")).first()
+    if count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, spread_by, how)
 
@@ -44,8 +49,8 @@ def salted_join(
     """
     key_hash = _key_hash(rows, key)
     hashes = rows.select(key_hash.alias("hash"))
-    total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(hash, {MAX_HOT_KEYS})").first()
-    fair_share = max(total / shuffle_partitions(rows.sparkSession), MIN_ROWS_PER_SALT)
+    row_count, frequent = hashes.selectExpr("count(*)", f"approx_top_k(hash, {MAX_HOT_KEYS})").first()
+    fair_share = max(row_count / shuffle_partitions(rows.sparkSession), MIN_ROWS_PER_SALT)
     parts_of = {value: math.ceil(count / fair_share) for value, count in frequent if count > fair_share}
     if not parts_of:
         return rows.join(lookup, list(key), how)
@@ -63,12 +68,21 @@ def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     The keys are counted and, if there are few enough, broadcast as hashes. Otherwise every row stays.
     """
     key_hash = _key_hash(rows, key)
-    hashes = wanted.select(key_hash.alias("_hash")).distinct()
-    if hashes.count() > MAX_BROADCAST_KEYS:
+    hashes = materialize(wanted.select(key_hash.alias("_hash")).distinct())
+    if hashes.coalesce(1).limit(MAX_BROADCAST_KEYS + 1).count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
 
 
+def _bytes_of(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8).cast("long")
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+
+
 def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
     """Equal numbers of different types hash differently, so both sides of a join use the types of ``rows``."""
     return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key])

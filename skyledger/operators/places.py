@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import distance_km, earth_vector, has_position
 from skyledger.functions.numbers import TOLERANCE
-from skyledger.functions.time import floor_time
+from skyledger.functions.time import MINUTE, floor_time
 from skyledger.operators.air_quality import with_air_items
 from skyledger.operators.climate import station_days
 from skyledger.operators.daily import by_city_day, first_reported
@@ -138,14 +138,19 @@ def _at_times_of(rows: DataFrame, others: DataFrame, period: str) -> DataFrame:
 def _newest_until(asked: DataFrame, readings: DataFrame, spot: list[str]) -> DataFrame:
     """An as-of join: for each spot and ``until`` in ``asked``, the spot's newest reading up to then.
 
-    Both sides are first reduced to one row per moment, so the length of a period bounds the size of a window.
+    Both sides are reduced to one row per moment and sorted minute by minute. Each minute begins with the newest
+    reading of those before it, so no task sorts all that a busy spot has in a period.
     """
     reading = F.struct("id", *[name for name in readings.columns if name not in ("id", *spot)])
     observed = sift(readings, asked, spot).select(*spot, F.col("dt").alias("until"), reading.alias("reading"))
-    moments = (
+    moments = materialize(
         union_batches([observed, asked.select(*spot, "until", F.lit(True).alias("is_asked"))])
-        .groupBy(*spot, "until")
+        .groupBy(*spot, floor_time(F.col("until"), MINUTE).alias("minute"), "until")
         .agg(F.min("reading").alias("reading"), F.bool_or("is_asked").alias("is_asked"))
     )
-    newest = F.last("reading", ignorenulls=True).over(Window.partitionBy(*spot).orderBy("until"))
-    return moments.withColumn("reading", newest).where("is_asked").select(*spot, "until", "reading.*")
+    newest = F.last("reading", ignorenulls=True)
+    minutes = moments.groupBy(*spot, "minute").agg(F.max_by("reading", "reading.dt").alias("reading"))
+    earlier = Window.partitionBy(*spot).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = union_batches([moments, minutes.withColumn("reading", newest.over(earlier))])
+    answered = carried.withColumn("reading", newest.over(Window.partitionBy(*spot, "minute").orderBy("until")))
+    return answered.where("is_asked").select(*spot, "until", "reading.*")

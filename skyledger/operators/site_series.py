@@ -6,11 +6,12 @@ first reduces a site's readings period by period, and only the few rows per peri
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
-from skyledger.functions.time import HOUR, floor_time, moment, seconds_between
+from skyledger.functions.time import HOUR, MINUTE, floor_time, moment, seconds_between
+from skyledger.operators.keys import union_batches
 from skyledger.operators.ranking import number_runs
 
 
@@ -34,25 +35,42 @@ def polling_gaps(log: DataFrame, as_of: datetime, longer_than: timedelta = timed
 def stuck_sensor_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches of at least ``min_readings`` consecutive readings in which a site's temperature never changed.
 
-    Runs are found within each day. Those that touch the start or end of their day are then stitched together.
+    Readings are stitched into runs within each minute, those within each day, and those over all time. So the clock
+    bounds what one task sorts, however dense a site is.
     """
-    # A run inside a day is complete, and stands alone in the second window under its own start time.
-    pieces = _runs_within_days(readings).where(~F.col("is_inner") | (F.col("reading_count") >= min_readings))
-    pieces = pieces.withColumn("alone_at", F.when(F.col("is_inner"), F.col("started_at")))
-    series = Window.partitionBy("id", "alone_at").orderBy("started_at")
-    carries_on = F.col("opens_day") & F.col("temperature").eqNullSafe(F.lag("temperature").over(series))
-    runs = (
-        number_runs(pieces, series, carries_on)
-        .groupBy("id", "alone_at", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("reading_count").alias("reading_count"),
-            F.max("temperature").alias("temperature"),
-        )
+    runs = readings.selectExpr(
+        "id",
+        "dt AS started_at",
+        "dt AS ended_at",
+        "1L AS reading_count",
+        "temperature",
+        "true AS opens_period",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS alone_at",
     )
+    for period in (floor_time(F.col("started_at"), MINUTE), F.to_date("started_at"), F.lit("all time")):
+        runs = _stitch(runs, period).where(F.isnull("alone_at") | (F.col("reading_count") >= min_readings))
     is_stuck = F.col("temperature").isNotNull() & (F.col("reading_count") >= min_readings)
-    return runs.where(is_stuck).drop("alone_at", "run")
+    return runs.where(is_stuck).drop("opens_period", "alone_at")
+
+
+def with_neighbours(readings: DataFrame, value: str, period: timedelta = 10 * MINUTE) -> DataFrame:
+    """Add ``before`` and ``after``: the ``dt`` and ``value`` of the site's previous and next reading, or null.
+
+    Readings are sorted only within a ``period``. Each period is lent the last reading before it and the first after.
+    """
+    timed = readings.withColumns({"_period": floor_time(F.col("dt"), period), "_own": F.struct("dt", value)})
+    ends = timed.groupBy("id", "_period").agg(
+        F.struct(F.min("dt").alias("dt"), F.min_by(value, "dt").alias(value)).alias("first"),
+        F.struct(F.max("dt").alias("dt"), F.max_by(value, "dt").alias(value)).alias("last"),
+    )
+    site = Window.partitionBy("id").orderBy("_period")
+    ends = ends.withColumn("around", F.array_compact(F.array(F.lag("last").over(site), F.lead("first").over(site))))
+    lent = ends.select("id", "_period", F.explode("around").alias("_own"))
+    series = Window.partitionBy("id", "_period").orderBy("_own.dt")
+    linked = union_batches([timed, lent]).withColumns(
+        {"before": F.lag("_own").over(series), "after": F.lead("_own").over(series)}
+    )
+    return linked.where(F.col("dt").isNotNull()).drop("_period", "_own")
 
 
 def hourly_temperature_series(readings: DataFrame, max_gap: timedelta = timedelta(hours=9)) -> DataFrame:
@@ -83,21 +101,28 @@ def hourly_temperature_series(readings: DataFrame, max_gap: timedelta = timedelt
     )
 
 
-def _runs_within_days(readings: DataFrame) -> DataFrame:
-    """Runs of one temperature, null included, per site and day. ``is_inner`` ones neither open nor close the day."""
-    day = Window.partitionBy("id", "date").orderBy("dt")
-    marked = readings.withColumn("date", F.to_date("dt")).withColumns(
-        {"opens_day": F.lag("dt").over(day).isNull(), "closes_day": F.lead("dt").over(day).isNull()}
+def _stitch(runs: DataFrame, period: Column) -> DataFrame:
+    """Join the successive runs of one temperature, null included, within each period.
+
+    A run that then neither opens nor closes its period is complete. From there on it stands ``alone_at`` its start.
+    """
+    key = ("id", "alone_at", "period")
+    series = Window.partitionBy(*key).orderBy("started_at")
+    marked = runs.withColumn("period", period).withColumns(
+        {"is_first": F.lag("id").over(series).isNull(), "is_last": F.lead("id").over(series).isNull()}
     )
+    carries_on = F.col("opens_period") & F.col("temperature").eqNullSafe(F.lag("temperature").over(series))
+    is_inner = ~F.bool_or(F.col("is_first") | F.col("is_last"))
+    joined = number_runs(marked, series, carries_on).groupBy(*key, "run")
     return (
-        number_runs(marked, day, F.col("temperature").eqNullSafe(F.lag("temperature").over(day)))
-        .groupBy("id", "date", "run")
-        .agg(
-            F.min("dt").alias("started_at"),
-            F.max("dt").alias("ended_at"),
-            F.count("*").alias("reading_count"),
+        joined.agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("reading_count").alias("reading_count"),
             F.max("temperature").alias("temperature"),
-            F.bool_or("opens_day").alias("opens_day"),
-            (~F.bool_or(F.col("opens_day") | F.col("closes_day"))).alias("is_inner"),
+            F.bool_or("is_first").alias("opens_period"),
+            F.when(is_inner, F.min("started_at")).alias("completed_at"),
         )
+        .withColumn("alone_at", F.coalesce("alone_at", "completed_at"))
+        .drop("period", "run", "completed_at")
     )

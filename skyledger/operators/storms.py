@@ -58,6 +58,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         ends = links.select(F.explode(F.array("node", "other")).alias("end"), _lower_hash(seed).alias("pick"))
         picks = ends.groupBy(F.col("end").alias("node")).agg(F.min_by("pick", _hash("pick", seed)).alias("pick"))
+        picks = materialize(picks)
         picks_by_pass.append(picks)
         merged = links.join(picks, "node").join(picks.toDF("other", "other_pick"), "other").where("pick != other_pick")
         ends = (F.least("pick", "other_pick").alias("node"), F.greatest("pick", "other_pick").alias("other"))

@@ -73,9 +73,17 @@ def load_documents(store: Store, payloads: DataFrame, loaders: Mapping[str, Load
 
 @contextmanager
 def parsed_by_kind(payloads: DataFrame, kinds: Iterable[str]) -> Iterator[dict[str, DataFrame]]:
-    """The parsed documents of each kind, cached for the block so that every body is decoded once."""
+    """The parsed documents of each kind, cached for the block so that every body is decoded once.
+
+    Valid documents that have items lose their ``body``, since their rows keep only the text of an item.
+    """
+
+    def slimmed(parsed: DataFrame) -> DataFrame:
+        is_needed = F.col("reason").isNotNull() | ("items" not in parsed.columns)
+        return parsed.withColumn("body", F.when(is_needed, F.col("body")))
+
     with ExitStack() as caches:
-        yield {kind: caches.enter_context(cached(parsed)) for kind, parsed in _parse(payloads, kinds).items()}
+        yield {kind: caches.enter_context(cached(slimmed(parsed))) for kind, parsed in _parse(payloads, kinds).items()}
 
 
 def quarantine(store: Store, rejected: DataFrame) -> None:

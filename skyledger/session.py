@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MATERIALIZED: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
@@ -57,9 +60,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now, unless that is done, and keep them in the shared folder, where they outlive executors."""
+    if rows not in _MATERIALIZED:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _MATERIALIZED.add(rows)
+    return rows
 
 
 @contextmanager
