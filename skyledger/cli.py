@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import as_utc, moment, utc_now
-from skyledger.plans import clean_layer, runs
+from skyledger.operators.screening import Thresholds
+from skyledger.plans import clean_layer, reports, runs
+from skyledger.plans.lineage import trace_documents
+from skyledger.plans.quality_run import run_data_quality
+from skyledger.plans.serving import DATASETS, Dashboard
 from skyledger.queries import climate, dashboard, documents, layers, lookups, models, quality, streams, weather
 from skyledger.session import build_session
 from skyledger.sources.catalog import query_layers
@@ -60,6 +64,28 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     runs.rebuild_all_layers(_store(spark, options), Inputs(spark, options.inputs), options.as_of)
 
 
+def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check the raw readings, and build the clean layer and the trends from those that pass."""
+    thresholds = Thresholds(spike=options.spike, max_rejected_share=options.max_rejected_share)
+    run_data_quality(_store(spark, options), options.as_of, thresholds)
+
+
+def _lineage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record which log or document supplies each row, and account for every document."""
+    _deliver(trace_documents(_store(spark, options), Inputs(spark, options.inputs)), options)
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Serve a dashboard or monitoring dataset from the stored layers."""
+    served = Dashboard(_store(spark, options), options.as_of, options.days, options.city)
+    _deliver(served.dataset(options.dataset), options)
+
+
+def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the columns of a layer's tables, with their numbers of rows and nulls."""
+    _deliver(reports.describe_layer(_store(spark, options), options.layer), options)
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the days that closed before all their readings had come."""
     days = Days.between(options.since or clean_layer.retention_cutoff(options.as_of))
@@ -153,6 +179,15 @@ def _parser() -> argparse.ArgumentParser:
     add("hourly", _hourly, store, inputs, landed, as_of)
     add("daily", _daily, store, inputs, landed, as_of).add_argument("--location", default=runs.DEFAULT_LOCATION)
     add("rebuild", _rebuild, store, inputs, as_of)
+    checks = add("quality", _quality, store, as_of)
+    checks.add_argument("--spike", type=float, default=Thresholds.spike, help="degrees by which a spike stands out")
+    checks.add_argument("--max-rejected-share", type=float, default=Thresholds.max_rejected_share)
+    add("lineage", _lineage, store, inputs, output)
+    serve = add("dashboard", _dashboard, store, as_of, output)
+    serve.add_argument("dataset", choices=DATASETS)
+    serve.add_argument("--days", type=int, default=Dashboard.days, help="range of the history")
+    serve.add_argument("--city", action="append", help="a city to compare; may be repeated (default: all)")
+    add("describe", _describe, store, output).add_argument("layer")
     repair = add("repair", _repair, store, as_of, output)
     repair.add_argument("--since", type=date.fromisoformat, help="first date to check (default: the retention cutoff)")
     add("expire", _expire, store, as_of).add_argument("--years", type=int, default=clean_layer.RETENTION_YEARS)

@@ -15,10 +15,10 @@ from skyledger.functions.numbers import nearest_int, to_decimals
 from skyledger.functions.text import measure_label, title_case
 from skyledger.functions.time import clock_text
 from skyledger.operators.filters import future_slots, trailing_days
-from skyledger.operators.joins import lookup_join
-from skyledger.operators.keys import first_per_key
+from skyledger.operators.joins import lookup_join, sift
+from skyledger.operators.keys import distinct_readings, first_per_key
 from skyledger.operators.ranking import with_position
-from skyledger.schemas import CITY
+from skyledger.schemas import CITY, READING_KEY
 from skyledger.session import materialize
 
 BY_NAME = ("city_name",)
@@ -34,6 +34,18 @@ def latest_observations(readings: DataFrame, keys: Sequence[str] = BY_NAME) -> D
     return first_per_key(readings, keys, NEWEST_READING_FIRST).select("city_name", "country_code", *CONDITIONS, "dt")
 
 
+def at_newest_times(readings: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
+    """The readings at each city's newest time. Names and times alone find it, so history is neither sorted nor moved."""
+    newest = readings.groupBy(*keys).agg(F.max("dt").alias("dt"))
+    return sift(readings, newest, [*keys, "dt"])
+
+
+def latest_fetches(log: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
+    """``latest_observations`` from a fetch log. The readings are chosen on a few columns before their rows are read."""
+    chosen = first_per_key(distinct_readings(log.select(*keys, *READING_KEY, "extracted_at")), keys, NEWEST_READING_FIRST)
+    return latest_observations(distinct_readings(sift(log, chosen, READING_KEY)), keys)
+
+
 def last_updated(readings: DataFrame) -> Column:
     """The time of the newest of ``readings``, as a column that any DataFrame can take."""
     return readings.agg(F.max("dt")).scalar()

@@ -23,8 +23,14 @@ LOOKBACK = timedelta(hours=6)
 POSITION = ("latitude", "longitude")
 
 
-def nearest_positions(requests: DataFrame, sites: DataFrame, search: NeighbourSearch, max_km: float) -> DataFrame:
-    """Join each request to the sites that tie for being nearest to it, within ``max_km``, adding ``distance_km``.
+def station_positions(inventory: DataFrame) -> DataFrame:
+    """Where each station lies: at the smallest valid pair of coordinates that is listed for it."""
+    stations = inventory.where(has_position()).groupBy("station_id").agg(F.min(F.struct(*POSITION)).alias("position"))
+    return stations.select("station_id", "position.*")
+
+
+def positions_within(requests: DataFrame, sites: DataFrame, search: NeighbourSearch, max_km: float) -> DataFrame:
+    """Join each request to sites within ``max_km``, among them all that ``search`` wants, adding ``distance_km``.
 
     Both sides have ``latitude`` and ``longitude``, and the result has the site's. Cells are cubes around the globe,
     twice as wide as the search radius, so that a request probes at most eight.
@@ -46,9 +52,14 @@ def nearest_positions(requests: DataFrame, sites: DataFrame, search: NeighbourSe
 
     distance = distance_km(*map(F.col, ("request_latitude", "request_longitude", *POSITION)))
     near = search.candidates(probes, points).withColumn("distance_km", distance).where(F.col("distance_km") <= max_km)
+    return near.select(*dict.fromkeys([*requests.columns, *sites.columns, "distance_km"]))
+
+
+def nearest_positions(requests: DataFrame, sites: DataFrame, search: NeighbourSearch, max_km: float) -> DataFrame:
+    """Of ``positions_within``, the sites that tie for being nearest to each request."""
     least = F.min("distance_km").over(Window.partitionBy(*search.probe_key))
-    nearest = near.withColumn("least", least).where(F.col("distance_km") <= F.col("least") + TOLERANCE)
-    return nearest.select(*dict.fromkeys([*requests.columns, *sites.columns, "distance_km"]))
+    near = positions_within(requests, sites, search, max_km).withColumn("least", least)
+    return near.where(F.col("distance_km") <= F.col("least") + TOLERANCE).drop("least")
 
 
 def nearest_site(
@@ -122,10 +133,9 @@ def city_daily_precipitation(
     """For each city and day, the precipitation at the nearest station that measured it that day; null without one."""
     position = F.struct(*POSITION)
     days = by_city_day(readings).agg(first_reported(position, has_position()).alias("position"))
-    stations = inventory.where(has_position()).groupBy("station_id").agg(F.min(position).alias("position"))
     days = materialize(days.select(*CITY_DAY, "position.*"))
-    amounts = _at_times_of(station_days(records, "PRCP"), days, "date").join(stations, "station_id")
-    amounts = amounts.select("date", "station_id", "position.*", F.col("prcp").alias("total_precipitation"))
+    amounts = _at_times_of(station_days(records, "PRCP"), days, "date").join(station_positions(inventory), "station_id")
+    amounts = amounts.select("date", "station_id", *POSITION, F.col("prcp").alias("total_precipitation"))
     measured = nearest_site(days, amounts, CITY_DAY, "station_id", same=["date"], max_km=max_km)
     return measured.select(*CITY_DAY, "station_id", "distance_km", "total_precipitation")
 

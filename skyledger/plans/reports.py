@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.time import year_and_month
 from skyledger.operators.keys import union_batches
+from skyledger.plans.serving import Dashboard
 from skyledger.schemas import EXPIRED_DAILY
+from skyledger.sources.catalog import LAYOUT_COMMENT, layer_session
 from skyledger.sources.store import Store
 from skyledger.sources.table import Table
 
@@ -48,6 +50,52 @@ def retention_by_month(store: Store) -> DataFrame:
     return months.agg(F.count_if("is_kept").alias("kept_rows"), F.count_if(~F.col("is_kept")).alias("archived_rows"))
 
 
+def dashboard_totals(served: Dashboard) -> DataFrame:
+    """Per main dataset and city, its rows and their mean temperature; and the rows of each layer."""
+    temperatures = {"latest_observations": "temperature", "upcoming_forecast": "temperature"}
+    temperatures |= dict.fromkeys(["daily_history", "trend_history", "pattern_listing"], "avg_temperature")
+    totals = [
+        served.dataset(name)
+        .groupBy(F.lit(name).alias("dataset"), F.col("city_name").alias("label"))
+        .agg(F.count("*").alias("row_count"), F.avg(temperature).alias("avg_temperature"))
+        for name, temperature in temperatures.items()
+    ]
+    layers = served.layer_status().selectExpr("'layer_status' AS dataset", "layer AS label", "record_count AS row_count")
+    return union_batches([*totals, layers])
+
+
+def describe_layer(store: Store, layer: str) -> DataFrame:
+    """The columns of a layer's tables as the catalog lists them, with their numbers of rows and nulls.
+
+    ``raw_json`` and columns that only serve the layout are left out. An unknown layer raises ``ValueError``.
+    """
+    if layer not in {table.spec.name.partition(".")[0] for table in store.layer_tables()}:
+        raise ValueError(f"There is no layer {layer!r}.")
+    profiles = []
+    with layer_session(store) as answer:
+        for entry in answer(f"SHOW TABLES IN {layer}").where("NOT isTemporary").collect():
+            name = f"{layer}.{entry.tableName}"
+            described = answer(f"DESCRIBE {name}").collect()
+            types = {column: kind for column, kind, note in described if column != "raw_json" and note != LAYOUT_COMMENT}
+            profiles.append(_profile(answer(f"SELECT * FROM {name}"), name, types))
+    return union_batches(profiles)
+
+
+def _profile(rows: DataFrame, name: str, types: Mapping[str, str]) -> DataFrame:
+    columns = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(column)).alias("null_count"),
+        )
+        for position, (column, kind) in enumerate(types.items(), 1)
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def _account(table: Table, name: str, figures: Mapping[str, Column]) -> DataFrame:
     named = [figure.alias(column) for column, figure in figures.items()]
     return table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *named)

@@ -17,6 +17,7 @@ from skyledger.operators.stations import DEFAULT_RANGE_DAYS, SUMMARY_DATATYPES
 from skyledger.plans import loads
 from skyledger.plans.analytics_layer import refresh_analytics
 from skyledger.plans.clean_layer import build_daily, roll_up_today
+from skyledger.plans.serving import refresh_newest_readings
 from skyledger.schemas import PAYLOAD_KEY, PROCESSED_PAYLOADS, SUMMARIZED_PAYLOADS
 from skyledger.session import cached, run_together
 from skyledger.sources.days import Days
@@ -42,7 +43,8 @@ def run_weather_ingestion(store: Store, payloads: DataFrame, as_of: datetime) ->
     landed = payloads.where(F.col("kind").isin(*loaders) & (F.col("landed_at") <= moment(as_of)))
     with cached(_unprocessed(landed, processed)) as new:
         run_together(store.spark, partial(store.archive.add, new), partial(loads.load_documents, store, new, loaders))
-        run_together(store.spark, partial(roll_up_today, store, as_of), partial(processed.append, new, "skip"))
+        follow_ups = partial(roll_up_today, store, as_of), partial(refresh_newest_readings, store)
+        run_together(store.spark, *follow_ups, partial(processed.append, new, "skip"))
     store.mark_finished(INGESTION_JOB, as_of)
 
 
@@ -84,8 +86,7 @@ def rebuild_all_layers(store: Store, inputs: Inputs, as_of: datetime) -> None:
     def rebuild_readings(store: Store, parsed: DataFrame) -> None:
         landed = documents.flatten_current(parsed).withColumn("is_landed", F.lit(True))
         _rebuild(store.readings, inputs.table("weather_current"), landed, "is_landed", *store.readings.spec.precedence)
-        build_daily(store, store.readings.read(), as_of)
-        refresh_analytics(store, as_of)
+        derive_from_readings(store, as_of)
 
     def rebuild_forecasts(store: Store, parsed: DataFrame) -> None:
         order = (*store.forecasts.spec.precedence, *loads.FIRST_ITEM)
@@ -99,6 +100,16 @@ def rebuild_all_layers(store: Store, inputs: Inputs, as_of: datetime) -> None:
     loads.load_documents(store, inputs.payloads(), rebuilders)
 
 
+def derive_from_readings(store: Store, as_of: datetime) -> None:
+    """Build all that follows from the stored readings: days, trends, patterns and each city's newest reading."""
+
+    def build_layers() -> None:
+        build_daily(store, store.readings.read(), as_of)
+        refresh_analytics(store, as_of)
+
+    run_together(store.spark, build_layers, partial(refresh_newest_readings, store))
+
+
 def _unprocessed(payloads: DataFrame, processed: Table, *scope: Column) -> DataFrame:
     """The keys alone show where the new payloads begin, so the bodies of older ones are never shuffled."""
     known = processed.read(Days.found_in(payloads, F.to_date("landed_at"))).where(all_of(scope))

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import climate
-from skyledger.queries.common import AS_OF
+from skyledger.operators import climate, station_network
+from skyledger.queries.common import AS_OF, new_store
+from skyledger.schemas import COMPLETED_SERIES
 from skyledger.sources.inputs import Inputs
 
 
@@ -49,5 +50,27 @@ def broken_temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.broken_records(_station_log(spark, data_dir))
 
 
+def fill_station_gaps(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write each station's completed temperature series, and return the days estimated from its neighbours."""
+    table = new_store(spark, store_root).table(COMPLETED_SERIES)
+    table.replace(station_network.completed_series(*_log_and_inventory(spark, data_dir)))
+    estimates = table.read().where("is_estimated")
+    return estimates.selectExpr("station_id", "datatype", "date", "neighbour_count", "value AS estimated_value")
+
+
+def global_temperature_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The area-weighted monthly temperature anomaly of each hemisphere and of the globe."""
+    return station_network.global_anomalies(*_log_and_inventory(spark, data_dir), last_normal_year=as_of.year - 1)
+
+
+def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly evaporation demand, runoff and irrigation need."""
+    return station_network.soil_water_balance(*_log_and_inventory(spark, data_dir))
+
+
+def _log_and_inventory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _station_log(spark, data_dir), Inputs(spark, data_dir).table("station_inventory")
+
+
 def _station_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("climate_data")

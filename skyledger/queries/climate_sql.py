@@ -1,6 +1,6 @@
 """What the queries in ``climate`` return, in DuckDB's SQL."""
 
-from skyledger.queries.common_sql import STATION_VALUES
+from skyledger.queries.common_sql import HAS_POSITION, STATION_VALUES, great_circle_km
 
 _MONTHLY_MEANS = f"""{STATION_VALUES}, monthly_means AS (
     SELECT station_id, datatype, year(date)::INT AS year, month(date)::INT AS month, avg(value) AS monthly_mean
@@ -109,3 +109,62 @@ SELECT station_id, year(date)::INT AS year, (count(*) FILTER (WHERE is_record AN
        (count(*) FILTER (WHERE is_record AND NOT is_high))::INT AS record_lows,
        sum(if(rivals > 0 AND NOT is_high, 1 / (rivals + 1), 0)) AS expected_lows
 FROM compared GROUP BY 1, 2"""
+
+_POSITIONS = f"""positions AS (
+    SELECT station_id, latitude, longitude FROM station_inventory WHERE {HAS_POSITION}
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY latitude, longitude) = 1)"""
+
+FILL_STATION_GAPS = f"""
+WITH {STATION_VALUES}, {_POSITIONS},
+series AS (
+    SELECT station_id, datatype, min(date) AS since, max(date) AS until
+    FROM station_values WHERE datatype IN ('TMAX', 'TMIN') GROUP BY ALL),
+placed AS (FROM series JOIN positions USING (station_id)),
+neighbours AS (
+    SELECT a.station_id, datatype, b.station_id AS neighbour, round({great_circle_km("a", "b")}, 6) AS km
+    FROM placed a JOIN placed b USING (datatype) WHERE a.station_id <> b.station_id AND km <= 500
+    QUALIFY row_number() OVER (PARTITION BY a.station_id, datatype ORDER BY km, neighbour) <= 5),
+theirs AS (SELECT station_id AS neighbour, datatype, date, value AS their_value FROM station_values),
+offsets AS (
+    SELECT station_id, datatype, neighbour, avg(value - their_value) AS shift
+    FROM neighbours JOIN station_values USING (station_id, datatype) JOIN theirs USING (neighbour, datatype, date)
+    GROUP BY ALL HAVING count(*) >= 30),
+guesses AS (SELECT *, their_value + shift AS guess FROM offsets JOIN theirs USING (neighbour, datatype)),
+calendar AS (SELECT station_id, datatype, unnest(generate_series(since, until, INTERVAL 1 DAY))::DATE AS date FROM series)
+SELECT station_id, datatype, date, count(guess)::INT AS neighbour_count, avg(guess) AS estimated_value
+FROM (FROM calendar ANTI JOIN station_values USING (station_id, datatype, date))
+LEFT JOIN guesses USING (station_id, datatype, date) GROUP BY ALL"""
+
+GLOBAL_TEMPERATURE_ANOMALIES = f"""
+WITH {_POSITIONS},
+months AS (
+    SELECT station_id, year(date)::INT AS year, month(date)::INT AS month, avg((tmax + tmin) / 2) AS mean
+    FROM ({STATION_DAILY_WIDE}) GROUP BY 1, 2, 3 HAVING count(tmax + tmin) >= 20),
+normals AS (SELECT station_id, month, avg(mean) AS normal FROM months WHERE year <= 2024 GROUP BY ALL HAVING count(*) > 1),
+cells AS (
+    SELECT if(latitude = 90, 85, floor(latitude / 5) * 5) AS south, floor(if(longitude = 180, -180, longitude) / 5),
+           year, month, avg(mean - normal) AS anomaly, count(*) AS stations
+    FROM months JOIN normals USING (station_id, month) JOIN positions USING (station_id) GROUP BY 1, 2, 3, 4)
+SELECT region, year, month, sum(stations)::BIGINT AS station_count, count(*) AS cell_count,
+       sum(anomaly * cos(radians(south + 2.5))) / sum(cos(radians(south + 2.5))) AS anomaly
+FROM (SELECT *, unnest([if(south >= 0, 'north', 'south'), 'global']) AS region FROM cells) GROUP BY ALL"""
+
+SOIL_WATER_BALANCE = f"""
+WITH RECURSIVE latitudes AS (
+    SELECT station_id, radians(min(latitude)) AS lat FROM station_inventory WHERE abs(latitude) <= 90 GROUP BY ALL),
+days AS MATERIALIZED (
+    SELECT station_id, date, prcp, row_number() OVER (PARTITION BY station_id ORDER BY date) AS step,
+           2 * pi() * dayofyear(date) / 365 AS a, 0.409 * sin(a - 1.39) AS d,
+           acos(greatest(-1, least(1, -tan(lat) * tan(d)))) AS w,
+           15.335 * (1 + 0.033 * cos(a)) * (w * sin(lat) * sin(d) + cos(lat) * cos(d) * sin(w)) AS radiation,
+           greatest(0, 0.0023 * radiation * (tmean + 17.8) * sqrt(daily_range)) AS demand
+    FROM ({STATION_DAILY_WIDE}) JOIN latitudes USING (station_id) WHERE prcp IS NOT NULL AND tmin <= tmax),
+levels AS (
+    SELECT station_id, 0::BIGINT AS step, 100::DOUBLE AS level FROM latitudes
+    UNION ALL
+    SELECT station_id, days.step, greatest(0, least(100, level)) + prcp - demand
+    FROM levels JOIN days USING (station_id) WHERE days.step = levels.step + 1)
+SELECT station_id, year(date)::INT AS year, month(date)::INT AS month, count(*)::INT AS day_count,
+       sum(demand) AS demand_mm, sum(greatest(level - 100, 0)) AS runoff_mm, sum(greatest(-level, 0)) AS irrigation_mm,
+       greatest(0, least(100, arg_max(level, step))) AS soil_mm
+FROM days JOIN levels USING (station_id, step) GROUP BY 1, 2, 3"""

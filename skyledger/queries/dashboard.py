@@ -8,8 +8,11 @@ from skyledger.functions.time import days_before
 from skyledger.operators import dashboard, filters
 from skyledger.operators.cities import requested_names
 from skyledger.operators.monthly import TREND_DAYS, temperature_trends, weather_patterns, with_baseline
-from skyledger.queries.common import AS_OF, logged_days
+from skyledger.plans import reports, runs
+from skyledger.plans.serving import Dashboard
+from skyledger.queries.common import AS_OF, logged_days, new_store
 from skyledger.schemas import CITY_DAY
+from skyledger.session import run_together
 from skyledger.sources.inputs import Inputs
 
 LAST_CLOSED_DAY = days_before(AS_OF, 1)
@@ -17,14 +20,13 @@ LAST_CLOSED_DAY = days_before(AS_OF, 1)
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every city, with the time of the last update overall."""
-    inputs = Inputs(spark, data_dir)
-    last_updated = dashboard.last_updated(inputs.table("weather_current"))
-    return dashboard.latest_observations(inputs.readings()).withColumn("last_updated", last_updated)
+    log = Inputs(spark, data_dir).table("weather_current")
+    return dashboard.latest_fetches(log).withColumn("last_updated", dashboard.last_updated(log))
 
 
 def current_condition_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table and display texts for each city's current conditions."""
-    return dashboard.condition_cards(dashboard.latest_observations(Inputs(spark, data_dir).readings()))
+    return dashboard.condition_cards(dashboard.latest_fetches(Inputs(spark, data_dir).table("weather_current")))
 
 
 def observations_on_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -110,6 +112,18 @@ def pattern_heatmap(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return dashboard.pattern_heatmap(weather_patterns(logged_days(spark, data_dir), as_of))
 
 
+def dashboard_from_store(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30, store_root: str | None = None
+) -> DataFrame:
+    """Build a store from the logs, serve the dashboard from it, and sum up its main datasets city by city."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
+    run_together(
+        spark, lambda: store.readings.replace(inputs.readings()), lambda: store.forecasts.replace(inputs.slots())
+    )
+    runs.derive_from_readings(store, as_of)
+    return reports.dashboard_totals(Dashboard(store, as_of, days))
+
+
 def _recent_days(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
     return filters.trailing_days(logged_days(spark, data_dir), as_of, days)
 

@@ -130,3 +130,16 @@ PATTERN_HEATMAP = f"""
 WITH {_PATTERNS}
 SELECT city_name, weather_condition, {_MONTH_CELLS}
 FROM patterns WHERE weather_condition IS NOT NULL GROUP BY city_name, weather_condition"""
+
+DASHBOARD_FROM_STORE = f"""
+WITH {DAYS},
+served(dataset, label, temperature) AS (
+    SELECT 'latest_observations', city_name, temperature FROM ({LATEST_OBSERVATIONS})
+    UNION ALL SELECT 'daily_history', city_name, avg_temperature FROM ({DAILY_HISTORY})
+    UNION ALL SELECT 'trend_history', city_name, avg_temperature FROM ({TREND_HISTORY})
+    UNION ALL SELECT 'pattern_listing', city_name, avg_temperature FROM ({PATTERN_LISTING})
+    UNION ALL SELECT 'upcoming_forecast', city_name, temperature FROM ({UPCOMING_FORECAST}))
+SELECT dataset, label, count(*) AS row_count, avg(temperature) AS avg_temperature FROM served GROUP BY ALL
+UNION ALL SELECT 'layer_status', 'raw', count(*), NULL FROM readings
+UNION ALL SELECT 'layer_status', 'clean', count(*), NULL FROM days
+UNION ALL SELECT 'layer_status', 'analytics', count(*), NULL FROM served WHERE dataset = 'trend_history'"""

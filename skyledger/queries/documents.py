@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import documents, keys, provenance
 from skyledger.plans import loads
+from skyledger.plans.lineage import trace_documents
 from skyledger.plans.restore import restore_forecasts
 from skyledger.queries.common import new_store
 from skyledger.sources.archive import write_document_files
@@ -93,6 +94,11 @@ def append_with_key_check(spark: SparkSession, data_dir: str, store_root: str |
     return loads.append_station_documents(store, inputs.payloads("climate")).drop("null_keys")
 
 
+def document_lineage(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the lineage tables, and account for every document by the raw rows that it added, replaced or lost."""
+    return trace_documents(new_store(spark, store_root), Inputs(spark, data_dir))
+
+
 def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return documents.parse(Inputs(spark, data_dir).payloads(kind), kind)
 

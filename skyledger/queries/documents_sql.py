@@ -190,3 +190,28 @@ counts AS (
     FROM valid_climate LEFT JOIN listed USING (payload_id) GROUP BY payload_id)
 SELECT *, repeated_keys + stored_keys + earlier_keys = 0 AS accepted, if(accepted, item_count, 0) AS rows_written
 FROM counts"""
+
+DOCUMENT_LINEAGE = f"""
+WITH {ALL_PAYLOADS}, {LANDED_READINGS}, {LANDED_SLOTS}, {LANDED_RECORDS},
+claims AS (
+    SELECT 'current' AS kind, id || ' ' || dt AS key, payload_id,
+           row_number() OVER (PARTITION BY id, dt ORDER BY payload_id IS NOT NULL, extracted_at, payload_id) AS place
+    FROM (FROM weather_current UNION ALL BY NAME FROM landed_readings)
+    UNION ALL
+    SELECT 'forecast', forecast_id, payload_id,
+           row_number() OVER (PARTITION BY forecast_id ORDER BY extracted_at DESC, payload_id NULLS FIRST, item_index)
+    FROM (FROM weather_forecast UNION ALL BY NAME FROM landed_slots)
+    UNION ALL
+    SELECT 'climate', record_id, payload_id,
+           row_number() OVER (PARTITION BY record_id ORDER BY extracted_at DESC, payload_id NULLS FIRST, item_index)
+    FROM (FROM climate_data UNION ALL BY NAME FROM landed_records)),
+outcomes AS (
+    SELECT kind, key, max(payload_id) FILTER (WHERE place = 1) AS winner, bool_or(payload_id IS NULL) AS was_logged
+    FROM claims GROUP BY ALL),
+invalid AS (SELECT kind, payload_id, true AS is_invalid FROM ({INVALID_PAYLOADS}))
+SELECT kind, payload_id, is_invalid IS NULL AS is_valid,
+       count(*) FILTER (WHERE place = 1 AND NOT was_logged) AS added_rows,
+       count(*) FILTER (WHERE place = 1 AND was_logged) AS replaced_rows, count(*) FILTER (WHERE place > 1) AS dropped_rows,
+       coalesce(list_sort(list(DISTINCT winner) FILTER (WHERE winner <> payload_id)), []) AS lost_to
+FROM all_payloads LEFT JOIN invalid USING (kind, payload_id) LEFT JOIN claims USING (kind, payload_id)
+LEFT JOIN outcomes USING (kind, key) GROUP BY 1, 2, 3"""

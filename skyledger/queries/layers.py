@@ -137,6 +137,19 @@ def layer_sql_query(
     return query_layers(store, statement, parameters)
 
 
+def layer_catalog(spark: SparkSession, data_dir: str, layer: str = "raw", store_root: str | None = None) -> DataFrame:
+    """Store the three logs, and describe every column of a layer with its numbers of rows and nulls."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
+    store.initialize()
+    run_together(
+        spark,
+        lambda: store.readings.replace(inputs.readings()),
+        lambda: store.forecasts.replace(inputs.slots()),
+        lambda: store.records.replace(inputs.records()),
+    )
+    return reports.describe_layer(store, layer)
+
+
 def _store_with_daily(spark: SparkSession, data_dir: str, store_root: str | None, as_of: datetime = AS_OF) -> Store:
     store = new_store(spark, store_root)
     clean_layer.build_daily(store, Inputs(spark, data_dir).readings(), as_of)

@@ -1,6 +1,6 @@
 """What the queries in ``layers`` return, in DuckDB's SQL."""
 
-from skyledger.queries.common_sql import DAYS, DAYS_OF_READINGS, READINGS, patterns_since, trends_since
+from skyledger.queries.common_sql import DAYS, DAYS_OF_READINGS, READINGS, SLOTS, patterns_since, trends_since
 from skyledger.queries.documents_sql import (
     LANDED_READINGS,
     LANDED_RECORDS,
@@ -94,3 +94,21 @@ WITH {DAYS}
 SELECT country_code, count(DISTINCT city_name) AS city_count, count(*) AS day_count,
        sum(record_count)::BIGINT AS reading_count, avg(avg_temperature) AS avg_temperature
 FROM days WHERE date >= DATE '2025-01-01' GROUP BY country_code"""
+
+
+def _column_profile(log: str, rows: str) -> str:
+    return f"""
+        SELECT 'raw.{log}' AS table_name, column_name, ordinal_position::INT AS position,
+               CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                              WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+               (SELECT count(*) FROM {rows}) AS row_count, null_count
+        FROM (SELECT count(*) - count(COLUMNS(*)) FROM {rows}) UNPIVOT (null_count FOR column_name IN (COLUMNS(*)))
+        JOIN (FROM information_schema.columns WHERE table_name = '{log}') USING (column_name)"""
+
+
+LAYER_CATALOG = f"""
+WITH {READINGS}, {SLOTS},
+records AS (FROM climate_data QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY extracted_at DESC) = 1)
+{_column_profile("weather_current", "readings")}
+UNION ALL {_column_profile("weather_forecast", "slots")}
+UNION ALL {_column_profile("climate_data", "records")}"""

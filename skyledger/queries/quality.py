@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import monitoring, quality, site_series
+from skyledger.operators import monitoring, quality, screening, site_series
 from skyledger.operators.monthly import temperature_trends
+from skyledger.plans.quality_run import run_data_quality
 from skyledger.queries.common import AS_OF, logged_days, new_store
-from skyledger.schemas import FAILED_READINGS, READING_KEY
+from skyledger.schemas import DAY_VERDICTS, FAILED_READINGS, READING_KEY
 from skyledger.sources.inputs import Inputs
 
 
@@ -40,6 +41,20 @@ def observation_quality_checks(spark: SparkSession, data_dir: str, store_root: s
     return quality.quality_report(log)
 
 
+def data_quality_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    thresholds: screening.Thresholds = screening.Thresholds(),
+    store_root: str | None = None,
+) -> DataFrame:
+    """Build the clean layer from the readings that pass the checks, and report per city and month what did not."""
+    store = new_store(spark, store_root)
+    store.readings.replace(Inputs(spark, data_dir).readings())
+    run_data_quality(store, as_of, thresholds)
+    return screening.monthly_quality(store.table(DAY_VERDICTS).read(), store.trends.read())
+
+
 def daily_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured share of sound readings per city and day."""
     return quality.daily_quality_scores(Inputs(spark, data_dir).readings())

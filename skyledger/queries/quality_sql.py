@@ -93,3 +93,32 @@ numbered AS (
     FROM readings)
 SELECT id, min(dt) AS started_at, max(dt) AS ended_at, count(*) AS reading_count, temperature
 FROM numbered WHERE temperature IS NOT NULL GROUP BY id, temperature, run HAVING count(*) >= 6"""
+
+DATA_QUALITY_RUN = f"""
+WITH {READINGS},
+faults AS (
+    SELECT *, CASE WHEN temperature IS NULL THEN 'missing' WHEN temperature NOT BETWEEN -90 AND 60 THEN 'range'
+                   WHEN dt > extracted_at THEN 'time' END AS fault
+    FROM readings),
+steps AS (
+    SELECT *, round(temperature - lag(temperature) OVER site, 9) AS rise,
+           round(temperature - lead(temperature) OVER site, 9) AS fall,
+           dt - INTERVAL 12 HOUR <= lag(dt) OVER site AND lead(dt) OVER site <= dt + INTERVAL 12 HOUR AS is_flanked
+    FROM faults WINDOW site AS (PARTITION BY id, fault ORDER BY dt)),
+screened AS (
+    SELECT *, coalesce(fault, CASE WHEN is_flanked AND (rise > 12 AND fall > 12 OR rise < -12 AND fall < -12)
+                              THEN 'spike' END) AS reason
+    FROM steps),
+days AS (
+    SELECT dt::DATE AS date, city_name, country_code, list(reason) AS reasons, 2 * count(reason) <= count(*) AS is_published,
+           avg(temperature) FILTER (WHERE reason IS NULL) AS mean
+    FROM screened WHERE city_name IS NOT NULL AND country_code IS NOT NULL GROUP BY 1, 2, 3)
+SELECT city_name, country_code, year(date)::INT AS year, month(date)::INT AS month,
+       sum(len(reasons))::BIGINT AS reading_count,
+       sum(len([r FOR r IN reasons IF r = 'missing']))::BIGINT AS missing_count,
+       sum(len([r FOR r IN reasons IF r = 'range']))::BIGINT AS range_count,
+       sum(len([r FOR r IN reasons IF r = 'time']))::BIGINT AS time_count,
+       sum(len([r FOR r IN reasons IF r = 'spike']))::BIGINT AS spike_count,
+       count_if(is_published)::INT AS published_days, count_if(NOT is_published)::INT AS withheld_days,
+       avg(mean) FILTER (WHERE is_published) AS avg_temperature
+FROM days GROUP BY 1, 2, 3, 4"""

@@ -177,6 +177,50 @@ FAILED_READINGS = TableSpec(
     "ops.failed_readings", f"{READING_COLUMNS}, copies BIGINT, rules ARRAY<STRING>", day=READINGS.day, period="month"
 )
 
+REJECTED_READINGS = TableSpec(
+    "ops.rejected_readings", f"{READING_COLUMNS}, reason STRING", key=READING_KEY, day=READINGS.day, period="month"
+)
+
+DAY_VERDICTS = TableSpec(
+    "ops.day_verdicts",
+    """date DATE, city_name STRING, country_code STRING, reading_count BIGINT, missing_count BIGINT, range_count BIGINT,
+    time_count BIGINT, spike_count BIGINT, data_quality_score DOUBLE, is_published BOOLEAN""",
+    key=CITY_DAY,
+    day="date",
+    period="year",
+)
+
+ROW_LINEAGE = TableSpec(
+    "ops.row_lineage",
+    """kind STRING, record_key STRING, date DATE, city_name STRING, country_code STRING, extracted_at TIMESTAMP_NTZ,
+    payload_id BIGINT, item_index INT, was_logged BOOLEAN""",
+    key=("kind", "record_key"),
+    day="date",
+    period="year",
+)
+
+DAILY_LINEAGE = TableSpec(
+    "ops.daily_lineage",
+    "date DATE, city_name STRING, country_code STRING, payload_id BIGINT, reading_count BIGINT",
+    day="date",
+    period="year",
+)
+
+COMPLETED_SERIES = TableSpec(
+    "analytics.completed_station_series",
+    "station_id STRING, datatype STRING, date DATE, value DOUBLE, is_estimated BOOLEAN, neighbour_count INT",
+    key=STATION_VALUE_KEY,
+    day="date",
+    period="year",
+)
+
+NEWEST_READINGS = TableSpec(
+    "live.newest_readings",
+    """city_name STRING, country_code STRING, temperature DOUBLE, feels_like DOUBLE, humidity INT, pressure INT,
+    wind_speed DOUBLE, weather_main STRING, weather_description STRING, dt TIMESTAMP_NTZ, last_updated TIMESTAMP_NTZ,
+    id BIGINT, extracted_at TIMESTAMP_NTZ""",
+)
+
 UNMATCHED_COLUMNS = "request_id BIGINT, city_name STRING, country_code STRING"
 CITIES_WITHOUT_READING = TableSpec("ops.cities_without_reading", UNMATCHED_COLUMNS)
 CITIES_WITHOUT_FORECAST = TableSpec("ops.cities_without_forecast", UNMATCHED_COLUMNS)
@@ -231,6 +275,12 @@ SIDE_TABLES = (
     PROCESSED_PAYLOADS,
     SUMMARIZED_PAYLOADS,
     FAILED_READINGS,
+    REJECTED_READINGS,
+    DAY_VERDICTS,
+    ROW_LINEAGE,
+    DAILY_LINEAGE,
+    COMPLETED_SERIES,
+    NEWEST_READINGS,
     CITIES_WITHOUT_READING,
     CITIES_WITHOUT_FORECAST,
     LATEST_CONDITIONS,

@@ -31,6 +31,12 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     run("repair", "--since", "2025-03-01", *as_of)
     run("expire", *as_of)
     assert store.table(schemas.EXPIRED_DAILY).read().count() == 1
+    run("lineage", "--inputs", inputs)
+    run("describe", "clean")
+    run("dashboard", "city_summary", "--city", "Aldby", *as_of)
+    shown = capsys.readouterr().out
+    assert all(part in shown for part in ("lost_to", "data_quality_score", "Aldby|    10.5"))
+    run("quality", *as_of)
     run("compact")
     assert "clean/weather_daily/write=" in capsys.readouterr().out
 
