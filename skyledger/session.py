@@ -8,7 +8,7 @@ from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -68,6 +68,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def figures_of(rows: DataFrame, **aggregates: Column) -> dict:
+    """Aggregates of bounded size over all ``rows``, by name. It takes one job and no shuffle."""
+    seen = Observation()
+    observed = rows.observe(seen, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    observed.write.format("noop").mode("append").save()
+    return seen.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are computed again."""

@@ -20,6 +20,7 @@ from skyledger.functions.time import EPOCH, HOUR
 from skyledger.operators import joins
 from skyledger.operators.keys import first_per_key, overlay, sort_order, union_batches
 from skyledger.schemas import Period, TableSpec
+from skyledger.session import figures_of
 from skyledger.sources.days import Days
 from skyledger.sources.folders import Folder
 from skyledger.sources.snapshot import ALL_TIME, DISPLACES, FILED_AT, FILED_UNDER, Snapshot, period_of
@@ -207,16 +208,15 @@ class Table:
         Only the batch's own hours are read. A batch usually fills an hour or two and scatters late rows over many
         more. Those thin hours are sifted with a broadcast of the few keys that they get, and only full ones shuffled.
         """
-        key_hash, seen = F.xxhash64(*self.spec.key), Observation()
+        key_hash = F.xxhash64(*self.spec.key)
         keys = batch.select(F.when(all_present(*self.spec.key), self._hour()).alias("hour"), key_hash.alias("_hash"))
-        figures = F.count("*").alias("rows"), F.count_if(F.isnull("hour")).alias("nulls"), F.collect_set("hour").alias("hours")
-        keys.observe(seen, *figures).write.format("noop").mode("append").save()
-        if seen.get["nulls"]:
+        seen = figures_of(keys, rows=F.count("*"), keyed=F.count("hour"), hours=F.collect_set("hour"))
+        if seen["keyed"] < seen["rows"]:
             raise KeyViolation(f"{self.spec.name} takes no row whose key {self.spec.key} or date is null")
-        if not seen.get["rows"]:
+        if not seen["rows"]:
             return None
-        thin, full = seen.get["hours"], []
-        if seen.get["rows"] > joins.MAX_BROADCAST_KEYS:
+        thin, full = seen["hours"], []
+        if seen["rows"] > joins.MAX_BROADCAST_KEYS:
             sizes = dict(keys.groupBy("hour").count().collect())
             by_size = sorted(sizes, key=sizes.get)
             thin_count = sum(total <= joins.MAX_BROADCAST_KEYS for total in accumulate(map(sizes.get, by_size)))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.numbers import total
 from skyledger.functions.time import epoch_micros
-from skyledger.session import run_together
+from skyledger.session import figures_of, run_together
 from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.store import Store
@@ -43,7 +43,7 @@ def with_delivery(log: DataFrame, arrival: str, deliveries: int) -> DataFrame:
     """Add ``delivery``, from 0, which cuts the rows along the time column ``arrival`` into about equal parts."""
     micros = epoch_micros(F.col(arrival))
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = shares and log.agg(F.percentile_approx(micros, shares, 100)).first()[0]
+    cuts = shares and figures_of(log, cuts=F.percentile_approx(micros, shares, 100))["cuts"]
     return log.withColumn("delivery", total([F.lit(0), *[(micros >= cut).cast("int") for cut in cuts or []]]))
 
 

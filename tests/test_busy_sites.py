@@ -45,7 +45,8 @@ def test_stuck_runs_are_stitched_from_many_tasks(readings, busy_day):
 def test_neighbours_are_found_across_periods(readings, busy_day):
     linked, times = site_series.with_neighbours(readings, "temperature"), [row["dt"] for row in busy_day]
     assert rows_of(linked.orderBy("dt"), "before.dt", "dt", "after.dt") == list(zip([None, *times], times, [*times[1:], None]))
-    assert largest_share(linked) < 0.4
+    with settings(readings.sparkSession, {"spark.sql.shuffle.partitions": "50"}):
+        assert largest_share(linked) < 0.25
 
 
 def test_the_newest_reading_is_carried_over_empty_minutes(spark, readings, busy_day):
