@@ -8,8 +8,8 @@ import regex
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Emily Emma Fatima Hannah Isabel Jane Jennifer
         Julia Laura Linda Lucia Maria Marie Mary Monika Olivia Priya Sarah Sofia Susan Ursula""".split(),
-    ("latin", "male"): """Ahmed Antonio Carlos Daniel David George Hans Henry Jacques James Javier John Joseph Juan Klaus
-        Lukas Luis Michael Miguel Omar Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
+    ("latin", "male"): """Ahmed Antonio Carlos Daniel David George Hans Henry Jacques James Javier John Joseph Juan
+        Klaus Lukas Luis Michael Miguel Omar Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
@@ -28,7 +28,8 @@ FORMATS = {
           \K (?=[^\s"'0-9A-Za-z]*+[0-9A-Za-z]) [^\s"']{6,}""",
     "email": r"(?<![\w.%+-]) [\w.%+-]++ @ [\w-]+ (?:\.[\w-]+)* \.\p{L}{2,}",
     "iban": r"\b [A-Z]{2}[0-9]{2} (?:[ ]?[0-9A-Z]{4}) (?:[ ]?[0-9]{4}){2,6} (?:[ ]?[0-9]{1,3})? \b",
-    "card": r"(?<![0-9]\.?) (?:[2-6][0-9]{3} (?:[ -]?[0-9]{4}){3} | 3[47][0-9]{2} [ -]?[0-9]{6} [ -]?[0-9]{5}) (?![0-9])",
+    "card": r"""(?<![0-9]\.?) (?:[2-6][0-9]{3} (?:[ -]?[0-9]{4}){3}
+        | 3[47][0-9]{2} [ -]?[0-9]{6} [ -]?[0-9]{5}) (?![0-9])""",
     "ssn": r"(?<![0-9-]) [0-9]{3}-[0-9]{2}-[0-9]{4} (?![0-9-])",
     "ip_address": rf"(?<![0-9]\.?) {OCTET} (?:\.{OCTET}){{3}} (?!\.?[0-9])",
     "phone": r"""(?<![0-9]) (?:\+1[ .-]?)? (?:\(\K[0-9]{3}\)[ ]? | \K[0-9]{3}[.-]) [0-9]{3}[ .-][0-9]{4} (?![0-9])
@@ -61,7 +62,8 @@ class Mention(NamedTuple):
 def find_mentions(text: str) -> list[Mention]:
     """All mentions, in text order and without overlaps."""
     identifiers = [
-        Mention(*found.span(), found.lastgroup, _value(found.lastgroup, found[0])) for found in IDENTIFIER.finditer(text)
+        Mention(*found.span(), found.lastgroup, _value(found.lastgroup, found[0]))
+        for found in IDENTIFIER.finditer(text)
     ]
     mentions = []
     for mention in sorted(identifiers + _names(text), key=lambda mention: (mention.start, -mention.end)):

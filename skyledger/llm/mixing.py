@@ -150,7 +150,8 @@ def _source_targets(sizes: DataFrame, weight: Column, settings: MixSettings) ->
     targets = weighed.withColumn("level", level).withColumn("target", F.least(share, "cap").cast("double"))
 
     length = settings.block_tokens
-    quotas = targets.selectExpr("*", "bigint(round(target)) AS goal", f"(source_size + {length - 1}) DIV {length} AS blocks")
+    blocks = f"(source_size + {length - 1}) DIV {length} AS blocks"
+    quotas = targets.selectExpr("*", "bigint(round(target)) AS goal", blocks)
     tickets = f"IF(goal = 0, 0, goal DIV source_size * blocks + (goal % source_size + {length - 1}) DIV {length})"
     quotas = quotas.withColumn("tickets", F.expr(tickets))
     return materialize(
@@ -171,7 +172,7 @@ def _blocks(sizes: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
     packed = packed.join(F.broadcast(sources.select("source_index", "source_start")), "source_index")
     packed = packed.withColumn("start", F.col("start") - F.col("source_start"))
     length = settings.block_tokens
-    parts = packed.withColumn("block", F.expr(f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))"))
+    parts = packed.selectExpr("*", f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length})) AS block")
     return parts.selectExpr(
         "source_index",
         "block",
@@ -207,7 +208,9 @@ def _slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
     slots = drawn.repartition(shuffle_partitions(counts.sparkSession), "shard")
     slots = slots.withColumn("draw", F.expr("explode(sequence(drawn - count, drawn - 1))"))
     slots = slots.join(F.broadcast(sources.select("source_index", "source_size", "goal", "blocks")), "source_index")
-    slots = slots.selectExpr("*", "draw DIV blocks AS epoch", "draw % blocks AS turn", f"source_size DIV {length} AS full")
+    slots = slots.selectExpr(
+        "*", "draw DIV blocks AS epoch", "draw % blocks AS turn", f"source_size DIV {length} AS full"
+    )
     shuffled = permuted(F.col("turn"), F.col("full"), F.xxhash64(seed, "source_index", "epoch"))
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source_index", "draw"), "source_index", "draw")
     return slots.select(

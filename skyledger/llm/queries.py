@@ -32,7 +32,8 @@ shingles AS (
     FROM words WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 overlaps_of AS (
-    SELECT a.doc_id, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT o.doc_id, other FROM overlaps_of o JOIN sizes a ON a.doc_id = o.doc_id JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 75 * (a.size + b.size - common)),
@@ -111,7 +112,7 @@ def is_held_out() -> Column:
 
 
 def moderation_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
-    """A chain over the two kinds of unwanted text that the labels tell apart: ``spam`` (low quality), then ``toxic``."""
+    """A chain over the two kinds of unwanted text that the labels mark: ``spam`` (low quality), then ``toxic``."""
     return fit_toxicity_chain(docs, labels.withColumn("spam", 1 - F.col("quality")), ["spam", "toxic"])
 
 

@@ -83,7 +83,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     marks = _match_sorted(docs, repeated.where("NOT crowded"), passages).unionByName(
         _match_crowded(docs, repeated.where("crowded"), passages)
     )
-    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows", "repeated", "later")).alias("marks"))
+    mark = F.struct("first", "windows", "repeated", "later")
+    marks = marks.groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
     return map_texts(docs.join(marks, "doc_id", "left"), partial(_cut, passages), RESULT)
 
 
@@ -157,7 +158,8 @@ def _suffixes(passages: Passages, batch: pa.RecordBatch) -> Columns:
         exists = (places >= 0) & (places < length[:, None])
         return matrix_column(symbols.take(places + base[:, None], mode="clip") * exists)
 
-    return anchors | {"ahead": context(np.arange(passages.min_words)), "behind": context(-1 - np.arange(passages.slack))}
+    ahead, behind = context(np.arange(passages.min_words)), context(-1 - np.arange(passages.slack))
+    return anchors | {"ahead": ahead, "behind": behind}
 
 
 def _windows(passages: Passages, batch: pa.RecordBatch) -> Columns:
@@ -169,7 +171,8 @@ def _windows(passages: Passages, batch: pa.RecordBatch) -> Columns:
     first = ranges(anchors["first"][order], anchors["windows"][order])
     hashes = sequence_hashes(words.hashes, passages.min_words)[base[owner] + first].view(np.int64)
     distinct, earliest, copies = np.unique(hashes, return_index=True, return_counts=True)
-    return {"window": distinct, "doc_id": anchors["doc_id"][owner[earliest]], "first": first[earliest], "copies": copies}
+    doc_ids = anchors["doc_id"][owner[earliest]]
+    return {"window": distinct, "doc_id": doc_ids, "first": first[earliest], "copies": copies}
 
 
 def _whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +194,7 @@ def _compare(passages: Passages, suffixes: pa.RecordBatch) -> Columns:
     to the right, which form a run of the suffix array, and whose match also extends ``left`` words to the left.
     """
     suffixes = suffixes.sort_by([("doc_id", "ascending"), ("position", "ascending")])
-    doc_id, position, first, windows = (suffixes[name].to_numpy() for name in ("doc_id", "position", "first", "windows"))
+    position, first, windows = (suffixes[name].to_numpy() for name in ("position", "first", "windows"))
     right_rank, right_match = _sort_and_compare(column_matrix(suffixes["ahead"], np.uint32, passages.min_words))
     left_rank, left_match = _sort_and_compare(column_matrix(suffixes["behind"], np.uint32, passages.slack))
 
@@ -209,7 +212,7 @@ def _compare(passages: Passages, suffixes: pa.RecordBatch) -> Columns:
     found = state.ravel()[runs] > 0
     rows, columns = np.divmod(runs[found], state.shape[1])
     return {
-        "doc_id": doc_id[rows],
+        "doc_id": suffixes["doc_id"].take(rows),
         "first": position[rows] - passages.slack + columns,
         "windows": np.diff(runs, append=state.size)[found],
         "repeated": np.ones(len(rows), np.int64),

@@ -12,17 +12,19 @@ from skyledger.llm.quality import fit_quality_model, score_quality
 from skyledger.llm.rules import applies, fit_rule_ensemble
 from skyledger.llm.text_statistics import with_statistics
 from skyledger.llm.toxicity import drop_toxic, fit_links, fit_toxicity_chain, score_toxicity
+from tests.conftest import sample_tables
 from tests.llm.samples import ODD_ROWS, documents, no_documents, odd_documents, prose
 
 
 @pytest.fixture(scope="module")
-def larger_dir(sample_dir: str) -> str:
+def larger_dir() -> str:
     """Sample tables with enough labels to learn rare words from."""
-    return sample_dir.removesuffix("sf0.01") + "sf0.1"
+    return sample_tables("sf0.1")
 
 
 def held_out_f1(scored, labels, predicted, actual) -> float:
-    rows = scored.where("held_out").select("doc_id", predicted).join(labels.select("doc_id", actual), "doc_id").collect()
+    held_out = scored.where("held_out").select("doc_id", predicted)
+    rows = held_out.join(labels.select("doc_id", actual), "doc_id").collect()
     return 2 * sum(said and true for _, said, true in rows) / sum(said + true for _, said, true in rows)
 
 

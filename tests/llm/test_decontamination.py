@@ -36,7 +36,9 @@ def test_whole_edited_and_partial_items_of_all_sizes(spark, block_bytes):
     for n, item in enumerate(items):
         for leak in (item, item.upper().replace(" ", ", "), edited(item, 1 + n // 12, n), item[: len(item) * 4 // 5]):
             texts.append(f"{prose(len(texts), len(texts) * 37 % 3000)}\n{leak} {prose(-len(texts), n % 3 * 200)}")
-    found = find_leaks(documents(spark, texts), benchmark_of(spark, enumerate(items)), Containment(block_bytes=block_bytes))
+    found = find_leaks(
+        documents(spark, texts), benchmark_of(spark, enumerate(items)), Containment(block_bytes=block_bytes)
+    )
     expected = by_brute_force(enumerate(texts), enumerate(items))
     assert 90 < len(expected) < 180 and sorted(map(tuple, found.collect())) == expected
 
@@ -50,7 +52,7 @@ def test_the_query_finds_what_brute_force_finds(spark, sample_dir):
 
 
 def test_odd_documents_and_odd_items(spark):
-    items = [(1, None), (2, ""), (3, "?!"), (4, "One."), (5, "second"), (None, LONG_TEXT[-150:]), (None, LONG_TEXT[-150:])]
+    items = [(1, None), (2, ""), (3, "?!"), (4, "One."), (5, "second"), *[(None, LONG_TEXT[-150:])] * 2]
     docs = odd_documents(spark)
     kept = drop_contaminated(docs, benchmark_of(spark, items))
     assert kept.columns == docs.columns

@@ -76,7 +76,8 @@ def test_odd_rows_come_out_as_often_as_the_report_says(spark):
     mix = queries.standard_mix(docs)
     report, mixed = mix_report(mix).collect(), mixed_documents(docs, mix)
     assert_meets_the_standard_targets(report)
-    assert sorted((row.doc_id, row.size) for row in report) == sorted((i, len(words_of(t))) for i, t in ODD_TEXTS.items())
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text in ODD_TEXTS.items()]
+    assert sorted((row.doc_id, row.size) for row in report) == sorted(sizes)
     assert mixed.columns == docs.columns
     words = Counter()
     for row in mixed.select("doc_id", "text").collect():

@@ -43,7 +43,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, inputs_b
     assert {docs.schema.simpleString() for docs in inputs_by_stage.values()} == {
         "struct<doc_id:bigint,text:string,lang:string,source:string,n_chars:bigint>"
     }
-    everything, harmless, distinct, clean, mixed = ([row.doc_id for row in d.collect()] for d in inputs_by_stage.values())
+    ids_by_stage = ([row.doc_id for row in docs.collect()] for docs in inputs_by_stage.values())
+    everything, harmless, distinct, clean, mixed = ids_by_stage
     assert set(everything) - set(harmless) == toxic
     assert set(harmless) - set(distinct) == {400, 401, 6, None}
     assert set(distinct) - set(clean) == {402}

@@ -50,11 +50,13 @@ def test_a_tokenizer_that_changes_the_text_is_not_cut_into_pieces():
 
 
 @pytest.mark.parametrize(
-    ("rule", "expected"), [("first", [2, 1]), ("middle", [2, 1]), ("last", [1, 2]), ("proportional", [1 + 4 / 6, 1 + 2 / 6])]
+    ("rule", "expected"),
+    [("first", [2, 1]), ("middle", [2, 1]), ("last", [1, 2]), ("proportional", [1 + 4 / 6, 1 + 2 / 6])],
 )
 def test_a_token_across_a_boundary_goes_by_the_rule(spark, rule, expected):
     # The tokens are "hello", " world" and "!", and the first two sections meet after " wor".
-    sections = [("a", 0, 9), ("b", 9, 99), ("all", -3, 12), ("empty", 7, 7), ("reversed", 9, 2), ("open", None, 5), None]
+    sections = [("a", 0, 9), ("b", 9, 99), ("all", -3, 12)]
+    sections += [("empty", 7, 7), ("reversed", 9, 2), ("open", None, 5), None]
     schema = "text string, parts array<struct<name: string, start: int, end: int>>"
     docs = spark.createDataFrame([("hello world!", sections), ("hello", None)], schema).coalesce(1)
     first, second = (row.token_counts for row in count_tokens(docs, F.col("parts"), rule).collect())
@@ -67,10 +69,11 @@ def test_odd_rows_are_counted_by_the_middle_character_of_each_token(spark):
     docs = odd_documents(spark)
     counted = count_tokens(docs, outline(F.col("text")))
     assert counted.columns == docs.columns
-    more = count_tokens(documents(spark, ["Héllo 😀. Then more\nand more\n😀 bye", "a\n", "\n\nb"]), outline(F.col("text")))
+    parts = ["Héllo 😀. ", "Then more\nand more\n", "😀 bye"]
+    more = count_tokens(documents(spark, ["".join(parts), "a\n", "\n\nb"]), outline(F.col("text")))
     rows = more.select("text", "token_counts.*").collect() + counted.select("text", "token_counts.*").collect()
     assert len(rows) == len(ODD_ROWS) + 3
-    assert [rows[0].text[part.start : part.end] for part in rows[0].sections] == ["Héllo 😀. ", "Then more\nand more\n", "😀 bye"]
+    assert [rows[0].text[part.start : part.end] for part in rows[0].sections] == parts
     for text, total, sections in rows:
         middles = [(start + end) // 2 for start, end in encode(text).offsets]
         assert total == len(middles) == sum(part.tokens for part in sections)
@@ -79,7 +82,8 @@ def test_odd_rows_are_counted_by_the_middle_character_of_each_token(spark):
 
 def test_fields_are_counted_with_any_tokenizer(spark):
     text, sections = joined_fields(["title", "missing", "content"])
-    docs = spark.createDataFrame([("Good  Morning", None, "it is raining")], "title string, missing string, content string")
+    schema = "title string, missing string, content string"
+    docs = spark.createDataFrame([("Good  Morning", None, "it is raining")], schema)
     counted = count_tokens(docs.withColumn("text", text), sections, tokenizer=str(FOLDER / "word_bpe_49k.json"))
     assert counted.select(*map(tokens_in, docs.columns)).first() == (2, 0, 3)
 
