@@ -35,14 +35,15 @@ def latest_observations(readings: DataFrame, keys: Sequence[str] = BY_NAME) -> D
 
 
 def at_newest_times(readings: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
-    """The readings at each city's newest time. Names and times alone find it, so history is neither sorted nor moved."""
+    """At least the readings at each city's newest time. Names and times find it, so history is not sorted."""
     newest = readings.groupBy(*keys).agg(F.max("dt").alias("dt"))
     return sift(readings, newest, [*keys, "dt"])
 
 
 def latest_fetches(log: DataFrame, keys: Sequence[str] = BY_NAME) -> DataFrame:
     """``latest_observations`` from a fetch log. The readings are chosen on a few columns before their rows are read."""
-    chosen = first_per_key(distinct_readings(log.select(*keys, *READING_KEY, "extracted_at")), keys, NEWEST_READING_FIRST)
+    narrow = distinct_readings(log.select(*keys, *READING_KEY, "extracted_at"))
+    chosen = first_per_key(narrow, keys, NEWEST_READING_FIRST)
     return latest_observations(distinct_readings(sift(log, chosen, READING_KEY)), keys)
 
 

@@ -16,7 +16,7 @@ ROW_KEY = ["kind", "record_key"]
 
 
 def row_origins(items: DataFrame, log: DataFrame, can_be_revised: bool) -> DataFrame:
-    """The winning row of each key. Its ``payload_id`` is null if it is the log's; ``was_logged`` if the log has the key.
+    """The winning row of each key, with a null ``payload_id`` if it is the log's, and whether the key ``was_logged``.
 
     If rows ``can_be_revised``, the last fetch wins and a tie goes to the log. Otherwise the log wins, and else the
     first fetch. Among items a tie goes to the lowest payload id and then to the first item.
@@ -52,5 +52,6 @@ def document_accounts(documents: DataFrame, items: DataFrame, origins: DataFrame
             F.sort_array(F.collect_set(F.when(~won, F.col("winner")))).alias("lost_to"),
         )
     )
-    listed = documents.join(accounts, list(PAYLOAD_KEY), "left").fillna(0, ["added_rows", "replaced_rows", "dropped_rows"])
+    counts = ["added_rows", "replaced_rows", "dropped_rows"]
+    listed = documents.join(accounts, list(PAYLOAD_KEY), "left").fillna(0, counts)
     return listed.withColumn("lost_to", F.coalesce("lost_to", F.array()))

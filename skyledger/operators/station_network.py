@@ -73,7 +73,8 @@ def global_anomalies(records: DataFrame, inventory: DataFrame, last_normal_year:
         .agg(F.avg((F.col("tmax") + F.col("tmin")) / 2).alias("mean"), F.count("*").alias("day_count"))
         .where(F.col("day_count") >= MONTH_MIN_RECORDS)
     )
-    base, calendar_month = F.when(F.col("year") <= last_normal_year, F.col("mean")), Window.partitionBy("station_id", "month")
+    base = F.when(F.col("year") <= last_normal_year, F.col("mean"))
+    calendar_month = Window.partitionBy("station_id", "month")
     normal = F.when(F.count(base).over(calendar_month) >= 2, F.avg(base).over(calendar_month))
     south = F.least(F.floor(F.col("latitude") / CELL_DEGREES) * CELL_DEGREES, F.lit(90 - CELL_DEGREES))
     cells = (
@@ -107,7 +108,8 @@ def soil_water_balance(records: DataFrame, inventory: DataFrame, capacity: float
     days = days.join(latitudes.agg(F.min("latitude").alias("latitude")), "station_id")
     day = F.struct("date", "prcp", _evaporation_demand().alias("demand"))
     months = days.groupBy("station_id", *year_and_month()).agg(F.sort_array(F.collect_list(day)).alias("days"))
-    history = months.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("year", "month", "days"))).alias("months"))
+    month = F.struct("year", "month", "days")
+    history = months.groupBy("station_id").agg(F.sort_array(F.collect_list(month)).alias("months"))
 
     def balance(demand: Column, runoff: Column, irrigation: Column, soil: Column) -> Column:
         amounts = {"demand_mm": demand, "runoff_mm": runoff, "irrigation_mm": irrigation, "soil_mm": soil}
@@ -120,11 +122,13 @@ def soil_water_balance(records: DataFrame, inventory: DataFrame, capacity: float
         return balance(*sums, clamp(level, 0.0, capacity))
 
     def after_month(so_far: Column, month: Column) -> Column:
-        return F.array_append(so_far, F.aggregate(month.days, balance(0, 0, 0, F.element_at(so_far, -1).soil_mm), after_day))
+        opening = balance(0, 0, 0, F.element_at(so_far, -1).soil_mm)
+        return F.array_append(so_far, F.aggregate(month.days, opening, after_day))
 
     balances = F.slice(F.aggregate("months", F.array(balance(0, 0, 0, capacity)), after_month), 2, F.size("months"))
     listed = history.select("station_id", F.inline(F.arrays_zip("months", balances.alias("balances"))))
-    return listed.select("station_id", "months.year", "months.month", F.size("months.days").alias("day_count"), "balances.*")
+    day_count = F.size("months.days").alias("day_count")
+    return listed.select("station_id", "months.year", "months.month", day_count, "balances.*")
 
 
 def _evaporation_demand() -> Column:

@@ -60,7 +60,8 @@ def dashboard_totals(served: Dashboard) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.avg(temperature).alias("avg_temperature"))
         for name, temperature in temperatures.items()
     ]
-    layers = served.layer_status().selectExpr("'layer_status' AS dataset", "layer AS label", "record_count AS row_count")
+    layers = served.layer_status().select(F.lit("layer_status"), "layer", "record_count")
+    layers = layers.toDF("dataset", "label", "row_count")
     return union_batches([*totals, layers])
 
 
@@ -76,7 +77,8 @@ def describe_layer(store: Store, layer: str) -> DataFrame:
         for entry in answer(f"SHOW TABLES IN {layer}").where("NOT isTemporary").collect():
             name = f"{layer}.{entry.tableName}"
             described = answer(f"DESCRIBE {name}").collect()
-            types = {column: kind for column, kind, note in described if column != "raw_json" and note != LAYOUT_COMMENT}
+            own = (column for column in described if column.col_name != "raw_json" and column.comment != LAYOUT_COMMENT)
+            types = {column.col_name: column.data_type for column in own}
             profiles.append(_profile(answer(f"SELECT * FROM {name}"), name, types))
     return union_batches(profiles)
 

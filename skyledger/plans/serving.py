@@ -130,6 +130,6 @@ def _newest_readings(store: Store, readings: Snapshot) -> DataFrame:
     if not (new := sorted(set(readings.folders) - covered)):
         return kept.rows()
     candidates = union_batches([kept.rows(), dashboard.at_newest_times(readings.only(new).rows())])
-    newest = first_per_key(candidates.select(NEWEST_READINGS.column_names), dashboard.BY_NAME, dashboard.NEWEST_READING_FIRST)
-    newest = materialize(newest)
+    candidates = candidates.select(NEWEST_READINGS.column_names)
+    newest = materialize(first_per_key(candidates, dashboard.BY_NAME, dashboard.NEWEST_READING_FIRST))
     return newest.withColumn("last_updated", dashboard.last_updated(newest))

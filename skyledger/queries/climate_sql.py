@@ -130,7 +130,8 @@ offsets AS (
     FROM neighbours JOIN station_values USING (station_id, datatype) JOIN theirs USING (neighbour, datatype, date)
     GROUP BY ALL HAVING count(*) >= 30),
 guesses AS (SELECT *, their_value + shift AS guess FROM offsets JOIN theirs USING (neighbour, datatype)),
-calendar AS (SELECT station_id, datatype, unnest(generate_series(since, until, INTERVAL 1 DAY))::DATE AS date FROM series)
+calendar AS (
+    SELECT station_id, datatype, unnest(generate_series(since, until, INTERVAL 1 DAY))::DATE AS date FROM series)
 SELECT station_id, datatype, date, count(guess)::INT AS neighbour_count, avg(guess) AS estimated_value
 FROM (FROM calendar ANTI JOIN station_values USING (station_id, datatype, date))
 LEFT JOIN guesses USING (station_id, datatype, date) GROUP BY ALL"""
@@ -140,7 +141,8 @@ WITH {_POSITIONS},
 months AS (
     SELECT station_id, year(date)::INT AS year, month(date)::INT AS month, avg((tmax + tmin) / 2) AS mean
     FROM ({STATION_DAILY_WIDE}) GROUP BY 1, 2, 3 HAVING count(tmax + tmin) >= 20),
-normals AS (SELECT station_id, month, avg(mean) AS normal FROM months WHERE year <= 2024 GROUP BY ALL HAVING count(*) > 1),
+normals AS (
+    SELECT station_id, month, avg(mean) AS normal FROM months WHERE year <= 2024 GROUP BY ALL HAVING count(*) > 1),
 cells AS (
     SELECT if(latitude = 90, 85, floor(latitude / 5) * 5) AS south, floor(if(longitude = 180, -180, longitude) / 5),
            year, month, avg(mean - normal) AS anomaly, count(*) AS stations

@@ -211,7 +211,8 @@ outcomes AS (
 invalid AS (SELECT kind, payload_id, true AS is_invalid FROM ({INVALID_PAYLOADS}))
 SELECT kind, payload_id, is_invalid IS NULL AS is_valid,
        count(*) FILTER (WHERE place = 1 AND NOT was_logged) AS added_rows,
-       count(*) FILTER (WHERE place = 1 AND was_logged) AS replaced_rows, count(*) FILTER (WHERE place > 1) AS dropped_rows,
+       count(*) FILTER (WHERE place = 1 AND was_logged) AS replaced_rows,
+       count(*) FILTER (WHERE place > 1) AS dropped_rows,
        coalesce(list_sort(list(DISTINCT winner) FILTER (WHERE winner <> payload_id)), []) AS lost_to
 FROM all_payloads LEFT JOIN invalid USING (kind, payload_id) LEFT JOIN claims USING (kind, payload_id)
 LEFT JOIN outcomes USING (kind, key) GROUP BY 1, 2, 3"""

@@ -110,7 +110,8 @@ screened AS (
                               THEN 'spike' END) AS reason
     FROM steps),
 days AS (
-    SELECT dt::DATE AS date, city_name, country_code, list(reason) AS reasons, 2 * count(reason) <= count(*) AS is_published,
+    SELECT dt::DATE AS date, city_name, country_code, list(reason) AS reasons,
+           2 * count(reason) <= count(*) AS is_published,
            avg(temperature) FILTER (WHERE reason IS NULL) AS mean
     FROM screened WHERE city_name IS NOT NULL AND country_code IS NOT NULL GROUP BY 1, 2, 3)
 SELECT city_name, country_code, year(date)::INT AS year, month(date)::INT AS month,

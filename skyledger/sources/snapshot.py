@@ -79,8 +79,9 @@ class Snapshot:
         periods = sorted(set(map(period_of, self.folders)))
         if not periods or not all(periods):
             return None
-        spans = ", ".join("('{}', DATE '{}', DATE '{}')".format(name, *Days.of_period(name).ranges[0]) for name in periods)
-        return f"SELECT period, explode(sequence(first, last)) AS {column} FROM VALUES {spans} AS spans(period, first, last)"
+        ends = {period: Days.of_period(period).ranges[0] for period in periods}
+        spans = ", ".join(f"('{period}', DATE '{first}', DATE '{last}')" for period, (first, last) in ends.items())
+        return f"SELECT period, explode(sequence(first, last)) AS {column} FROM VALUES {spans} t(period, first, last)"
 
     def scan(self) -> DataFrame:
         """All rows as they lie in the files, with the columns of ``LAYOUT_TYPES``."""

@@ -145,7 +145,8 @@ class Table:
         added, days, losers, size = [], [], [], 0
         if (rivals := self._rivals(batch, before)) is not None:
             enters = F.isnull(DISPLACES) | _sorts_before_rival(self.spec.precedence)
-            entering, seen = self._lay_out(self._contest(batch, rivals, tiebreak).where(enters), [DISPLACES]), Observation()
+            entering = self._lay_out(self._contest(batch, rivals, tiebreak).where(enters), [DISPLACES])
+            seen = Observation()
             figures = F.collect_set(FILED_UNDER).alias("days"), F.collect_set(DISPLACES).alias("losers")
             if added := self._save(entering.observe(seen, *figures, F.count("*").alias("rows"))):
                 days, losers, size = seen.get["days"], seen.get["losers"], 2 * seen.get["rows"]
@@ -234,9 +235,11 @@ class Table:
         key, order = self._key(), ["-_stored", *self.spec.precedence, *tiebreak]
         folder = F.concat(F.lit("write="), "write", F.lit("/period="), "period").alias("folder")
         rivals = stored.select(*key, F.struct(folder, *_column_names(self.spec.precedence)).alias("_stored"))
-        leaders, in_order = first_per_key(union_batches([batch, rivals]), key, order, 2), Window.partitionBy(*key)
-        in_order = in_order.orderBy(*sort_order(order))
-        placed = leaders.withColumns({"_rival": F.lag("_stored").over(in_order), "_place": F.row_number().over(in_order)})
+        leaders = first_per_key(union_batches([batch, rivals]), key, order, 2)
+        in_order = Window.partitionBy(*key).orderBy(*sort_order(order))
+        placed = leaders.withColumns(
+            {"_rival": F.lag("_stored").over(in_order), "_place": F.row_number().over(in_order)}
+        )
         best = placed.where("_stored IS NULL AND (_place = 1 OR _rival IS NOT NULL)")
         return best.withColumn(DISPLACES, F.col("_rival.folder"))
 
@@ -253,7 +256,8 @@ class Table:
     def _save(self, laid_out: DataFrame) -> list[str]:
         """Write rows into new folders, one per period, and return those."""
         name = f"write={uuid4()}"
-        laid_out.sortWithinPartitions("period", FILED_AT).write.partitionBy("period").parquet(f"{self.home.path}/{name}")
+        writer = laid_out.sortWithinPartitions("period", FILED_AT).write.partitionBy("period")
+        writer.parquet(f"{self.home.path}/{name}")
         folders = self._folders_of(name)
         self._written.update(folders)
         return folders

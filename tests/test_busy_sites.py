@@ -44,7 +44,8 @@ def test_stuck_runs_are_stitched_from_many_tasks(readings, busy_day):
 
 def test_neighbours_are_found_across_periods(readings, busy_day):
     linked, times = site_series.with_neighbours(readings, "temperature"), [row["dt"] for row in busy_day]
-    assert rows_of(linked.orderBy("dt"), "before.dt", "dt", "after.dt") == list(zip([None, *times], times, [*times[1:], None]))
+    expected = list(zip([None, *times], times, [*times[1:], None]))
+    assert rows_of(linked.orderBy("dt"), "before.dt", "dt", "after.dt") == expected
     with settings(readings.sparkSession, {"spark.sql.shuffle.partitions": "50"}):
         assert largest_share(linked) < 0.25
 
@@ -62,4 +63,5 @@ def test_a_crowded_city_hour_is_salted(spark, readings, busy_day):
         observed = forecast_skill.observed_weather(frame(spark, "weather_forecast", [slot()]), readings)
     values = [row["temperature"] for row in busy_day[:600] if row["temperature"] is not None]
     assert "_salt" in plan_of(observed)
-    assert_same_rows(observed.select("reading_count", "observed_temperature"), [(len(values), sum(values) / len(values))])
+    expected = [(len(values), sum(values) / len(values))]
+    assert_same_rows(observed.select("reading_count", "observed_temperature"), expected)

@@ -176,7 +176,8 @@ def test_faulty_and_changing_statements_are_errors(store):
 
 def test_catalog_statements_and_trailing_comments_are_answered(store):
     assert {("raw",), ("clean",), ("analytics",)} <= set(rows_of(query_layers(store, "SHOW DATABASES")))
-    assert rows_of(query_layers(store, "SHOW TABLES IN clean").where("NOT isTemporary"), "tableName") == [("weather_daily",)]
+    tables = query_layers(store, "SHOW TABLES IN clean").where("NOT isTemporary")
+    assert rows_of(tables, "tableName") == [("weather_daily",)]
     described = query_layers(store, "/* what is in it? */ DESCRIBE clean.weather_daily;")
     assert [row.col_name for row in described.collect()] == schemas.DAILY.column_names
     assert "Physical Plan" in query_layers(store, "explain formatted SELECT 1").first().plan

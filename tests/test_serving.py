@@ -36,7 +36,7 @@ def test_every_served_dataset_equals_the_query_of_its_name(spark, store, tiny_di
         rows, expected = served.dataset(name).collect(), queries[name](spark, tiny_dir).collect()
         assert rows and rows[0].__fields__ == expected[0].__fields__
         assert_same_rows(rows, expected)
-        assert all(row[column] == other[column] for row, other in zip(rows, expected) for column in ORDERS.get(name, []))
+        assert all(row[key] == other[key] for row, other in zip(rows, expected) for key in ORDERS.get(name, []))
 
     run_together(spark, *[partial(compare, name) for name in DATASETS if name != "layer_cards"])
     assert {file.split("/")[-2] for file in served.daily_history().inputFiles()} == {"period=2025-02", "period=2025-03"}
@@ -57,7 +57,8 @@ def test_the_latest_observations_follow_later_loads_and_replacements(spark, stor
     def latest():
         return sorted(rows_of(Dashboard(store, NOON).latest_observations(), "city_name", "temperature", "last_updated"))
 
-    store.readings.replace(frame(spark, "weather_current", [reading(), reading(NOON - hours(9000), city_name="Silent")]))
+    stored = [reading(), reading(NOON - hours(9000), city_name="Silent")]
+    store.readings.replace(frame(spark, "weather_current", stored))
     refresh_newest_readings(store)
     assert not any("/raw/" in file for file in Dashboard(store, NOON).latest_observations().inputFiles())
     later = NOON + hours(1)
@@ -109,4 +110,5 @@ def test_lineage_links_rows_and_days_to_documents_once(spark, store, tmp_path):
     ]
     rows = store.table(schemas.ROW_LINEAGE).read().select("kind", "payload_id", "item_index")
     assert_same_rows(rows, [("current", None, None), ("current", 2, 0), ("forecast", 1, 0), ("forecast", 1, 2)])
-    assert_same_rows(store.table(schemas.DAILY_LINEAGE).read().select("payload_id", "reading_count"), [(None, 1), (2, 1)])
+    days = store.table(schemas.DAILY_LINEAGE).read().select("payload_id", "reading_count")
+    assert_same_rows(days, [(None, 1), (2, 1)])

@@ -105,7 +105,8 @@ def test_latest_conditions_never_go_back_in_time(store, inbox, tmp_path):
 
 def test_a_batch_rewrites_only_the_buckets_of_its_cities(store, inbox, tmp_path):
     table, folders = store.table(schemas.LATEST_CONDITIONS), []
-    for rows in ([reading(id=n, city_name=f"Town {n}") for n in range(40)], [reading(NOON + hours(1), city_name="Town 1")]):
+    towns = [reading(id=site, city_name=f"Town {site}") for site in range(40)]
+    for rows in (towns, [reading(NOON + hours(1), city_name="Town 1")]):
         deliver(tmp_path, "weather_current", rows)
         stream_latest_conditions(store, inbox.stream("weather_current")).awaitTermination()
         folders.append(set(table.snapshot().folders))
@@ -133,7 +134,7 @@ def test_a_very_late_trigger_reads_only_the_days_around_it(store, feed):
     feed([gale(-24 * days) for days in range(0, 60, 5)], update_alerts)
     with patch.object(Snapshot, "read", autospec=True, side_effect=Snapshot.read) as read:
         feed([gale(1), gale(1 - 24 * 55)], update_alerts)
-    days_read = [days for snapshot, days in (call.args for call in read.call_args_list) if snapshot.spec is schemas.READINGS]
+    days_read = [call.args[1] for call in read.call_args_list if call.args[0].spec is schemas.READINGS]
     assert days_read == [Days.of([NOON.date(), (NOON - hours(24 * 55)).date()])]
     assert sorted(rows_of(store.table(schemas.ALERTS).read(), "reading_count")) == [(1,)] * 10 + [(2,)] * 2
 

@@ -25,7 +25,11 @@ VALID = [
     PLAIN.replace("few clouds", HUGE),
 ]
 UNSTAMPED = ['{"note": "a", "source": "own", "note": {"b": 1, "b": 2.0}, "source": null}', f'{{"note": "{HUGE}"}}']
-AIR_BODIES = [AIR.replace('"aqi"', '"aqi": 5, "aqi"'), starting_with('"list": 0', AIR), starting_with(f'"a": "{HUGE}"', AIR)]
+AIR_BODIES = [
+    AIR.replace('"aqi"', '"aqi": 5, "aqi"'),
+    starting_with('"list": 0', AIR),
+    starting_with(f'"a": "{HUGE}"', AIR),
+]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +53,8 @@ def run(spark, data_dir):
 
 
 def test_they_are_loaded_and_not_quarantined(run):
-    assert sorted(rows_of(run(documents.flatten_current), "payload_id", "city_name")) == [(n, "Aldby") for n in range(1, 6)]
+    loaded = rows_of(run(documents.flatten_current), "payload_id", "city_name")
+    assert sorted(loaded) == [(payload_id, "Aldby") for payload_id in range(1, 6)]
     assert sorted(rows_of(run(documents.quarantine_payloads), "payload_id")) == [(6,), (7,)]
 
 

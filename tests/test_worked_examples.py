@@ -7,7 +7,18 @@ from datetime import date, timedelta
 import pytest
 
 from skyledger.cli import queries_by_name
-from tests.builders import NOON, at, current_document, hours, payload_rows, reading, record, seconds_of, slot, write_inputs
+from tests.builders import (
+    NOON,
+    at,
+    current_document,
+    hours,
+    payload_rows,
+    reading,
+    record,
+    seconds_of,
+    slot,
+    write_inputs,
+)
 from tests.support import assert_same_rows
 
 TODAY, LEAP_DAY = NOON.date(), date(2024, 2, 29)
@@ -30,7 +41,9 @@ def station(name, latitude, longitude=0.0):
 
 
 def air(payload_id, *samples, **changes):
-    items = [{"dt": seconds_of(time), "main": {"aqi": aqi}, "components": {"pm2_5": dust}} for time, aqi, dust in samples]
+    items = [
+        {"dt": seconds_of(time), "main": {"aqi": aqi}, "components": {"pm2_5": dust}} for time, aqi, dust in samples
+    ]
     place = {"id": 1, "latitude": 50.0, "longitude": 0.0}
     return {"payload_id": payload_id, **place, "extracted_at": NOON, "body": json.dumps({"list": items}), **changes}
 
@@ -44,7 +57,10 @@ def test_the_outlook_of_a_city_with_two_sites_takes_extremes_and_averages_rain(r
         slot(NOON + hours(12), snow_3h=5.0),
         slot(site=3, country_code=None),
     ]
-    expected = [(TODAY, *ALDBY, 2, 2.0, 13.0, 3.0, None, 0.9, 20.0), (TODAY + DAY, *ALDBY, 1, None, None, None, 5.0, 0.2, None)]
+    expected = [
+        (TODAY, *ALDBY, 2, 2.0, 13.0, 3.0, None, 0.9, 20.0),
+        (TODAY + DAY, *ALDBY, 1, None, None, None, 5.0, 0.2, None),
+    ]
     assert_same_rows(run("forecast_outlook", weather_forecast=slots), expected)
 
 
@@ -60,7 +76,9 @@ def test_of_equally_frequent_spellings_the_smallest_is_the_usual_one(run):
 
 def test_the_wind_rose_wraps_around_north_and_sets_calm_apart(run):
     winds = [(360, 2.0), (0, 4.0), (350, 9.0), (90, 5.0), (None, 0.0), (None, 5.0), (400, 5.0), (90, -1.0), (90, None)]
-    log = [reading(NOON + hours(hour), wind_deg=degrees, wind_speed=speed) for hour, (degrees, speed) in enumerate(winds)]
+    log = [
+        reading(NOON + hours(hour), wind_deg=degrees, wind_speed=speed) for hour, (degrees, speed) in enumerate(winds)
+    ]
     expected = [(*ALDBY, "N", 3, 5.0, 9.0, 0.6), (*ALDBY, "E", 1, 5.0, 5.0, 0.2), (*ALDBY, "calm", 1, 0.0, 0.0, 0.2)]
     assert_same_rows(run("wind_rose", weather_current=log), expected)
 
@@ -74,9 +92,17 @@ def test_the_diurnal_cycle_goes_by_local_days_with_enough_hours(run):
 
 
 def test_a_tie_breaks_no_record_and_a_leap_day_competes_only_with_leap_days(run):
-    highs = {date(2020, 2, 28): 10.0, date(2021, 2, 28): 10.0, date(2024, 2, 28): 11.0, date(2020, 2, 29): 1.0, LEAP_DAY: 2.0}
+    highs = {
+        date(2020, 2, 28): 10.0,
+        date(2021, 2, 28): 10.0,
+        date(2024, 2, 28): 11.0,
+        date(2020, 2, 29): 1.0,
+        LEAP_DAY: 2.0,
+    }
     lows = {date(2020, 2, 28): 0.0, date(2021, 2, 28): -1.0, date(2024, 2, 28): None}
-    log = [record(day, kind, value) for kind, values in (("TMAX", highs), ("TMIN", lows)) for day, value in values.items()]
+    log = [
+        record(day, kind, value) for kind, values in (("TMAX", highs), ("TMIN", lows)) for day, value in values.items()
+    ]
     expected = [("S1", 2020, 0, 0.0, 0, 0.0), ("S1", 2021, 0, 1 / 2, 1, 1 / 2), ("S1", 2024, 2, 1 / 3 + 1 / 2, 0, 0.0)]
     assert_same_rows(run("broken_temperature_records", climate_data=log), expected)
 
@@ -84,7 +110,11 @@ def test_a_tie_breaks_no_record_and_a_leap_day_competes_only_with_leap_days(run)
 def test_the_baseline_reaches_back_ninety_days_and_is_shared_by_namesakes(run):
     log = [reading(NOON - days * DAY, temperature=value) for days, value in {91: 99.0, 90: 2.0, 1: None}.items()]
     log += [reading(id=2, country_code="XB", temperature=8.0), reading(id=3, country_code="XB", temperature=12.0)]
-    expected = [(TODAY - 90 * DAY, *ALDBY, 2.0, 6.0), (TODAY - DAY, *ALDBY, None, 6.0), (TODAY, "Aldby", "XB", 10.0, 6.0)]
+    expected = [
+        (TODAY - 90 * DAY, *ALDBY, 2.0, 6.0),
+        (TODAY - DAY, *ALDBY, None, 6.0),
+        (TODAY, "Aldby", "XB", 10.0, 6.0),
+    ]
     assert_same_rows(run("city_baseline", weather_current=log), expected)
 
 
@@ -99,7 +129,8 @@ def test_the_latest_observation_is_one_whole_reading_as_first_fetched(run):
     log = [reading(NOON - DAY), reading(), reading(id=3, extracted_at=late), reading(NOON - 900 * DAY, city_name=None)]
     log += [reading(id=2, extracted_at=late, country_code="XB", temperature=None)]
     log += [reading(extracted_at=NOON + DAY, city_name="Refetched")]
-    latest = run("latest_observations", weather_current=log).select("city_name", "country_code", "temperature", "last_updated")
+    latest = run("latest_observations", weather_current=log)
+    latest = latest.select("city_name", "country_code", "temperature", "last_updated")
     assert_same_rows(latest, [("Aldby", "XB", None, NOON), (None, "XA", 10.0, NOON)])
 
 
@@ -126,7 +157,9 @@ def test_air_pollution_comes_from_the_newest_placed_document_of_the_nearest_site
     points = [(1, 50.1, 0.0, NOON), (2, 0.0, -180.0, NOON), (3, 50.5, 0.0, NOON), (4, None, 0.0, NOON)]
     found = run("air_pollution_at_coordinates", air_payloads=documents, point_requests=points)
     near, nothing = KM_PER_DEGREE / 10, (None,) * 4
-    assert_same_rows(found.drop("extracted_at", "body"), [(1, 1, near, 2, 2), (2, 3, near, 5, None), (3, *nothing), (4, *nothing)])
+    assert_same_rows(
+        found.drop("extracted_at", "body"), [(1, 1, near, 2, 2), (2, 3, near, 5, None), (3, *nothing), (4, *nothing)]
+    )
 
 
 def test_each_air_sample_counts_once_as_last_fetched(run):
@@ -138,7 +171,10 @@ def test_each_air_sample_counts_once_as_last_fetched(run):
 
 
 def test_readings_at_the_ends_of_all_ranges_are_sound(run):
-    sound = [{"temperature": 60.0, "humidity": 100, "pressure": 850}, {"temperature": -90.0, "wind_speed": 0.0, "extracted_at": NOON}]
+    sound = [
+        {"temperature": 60.0, "humidity": 100, "pressure": 850},
+        {"temperature": -90.0, "wind_speed": 0.0, "extracted_at": NOON},
+    ]
     unsound = [{"humidity": 101}, {"pressure": None}, {"temp_min": 12.5}]
     log = [reading(id=site, **changes) for site, changes in enumerate(sound + unsound)]
     found = run("daily_quality_scores", weather_current=[*log, reading(NOON + DAY, weather_main=None)])
@@ -148,7 +184,10 @@ def test_readings_at_the_ends_of_all_ranges_are_sound(run):
 def test_station_coverage_counts_the_leap_day_and_only_real_revisions(run):
     earlier = {"extracted_at": NOON - DAY}
     log = [record(LEAP_DAY - DAY, "TMAX", 1.0, attributes=",X,"), record(LEAP_DAY - DAY, "TMAX", 2.0, **earlier)] * 2
-    log += [record(LEAP_DAY + DAY, "TMAX", 3.0, attributes="T,,E"), record(LEAP_DAY + DAY, "TMAX", None, attributes=",X", **earlier)]
+    log += [
+        record(LEAP_DAY + DAY, "TMAX", 3.0, attributes="T,,E"),
+        record(LEAP_DAY + DAY, "TMAX", None, attributes=",X", **earlier),
+    ]
     log += [record(LEAP_DAY + 2 * DAY, "TMAX", None)]
     expected = [("S1", "TMAX", date(2024, 2, 28), date(2024, 3, 2), 2, 0.5, 1, 1)]
     assert_same_rows(run("station_record_quality", climate_data=log), expected)
@@ -157,7 +196,9 @@ def test_station_coverage_counts_the_leap_day_and_only_real_revisions(run):
 def test_an_anomaly_needs_ten_days_of_history_within_thirty(run):
     def history(site, name, oldest):
         values = {days: 9.0 + 2 * (days % 2) for days in (*range(1, 10), oldest)} | {0: 20.0}
-        return [reading(NOON - days * DAY, id=site, city_name=name, temperature=value) for days, value in values.items()]
+        return [
+            reading(NOON - days * DAY, id=site, city_name=name, temperature=value) for days, value in values.items()
+        ]
 
     deviation = math.sqrt(10 / 9)
     found = run("temperature_anomalies", weather_current=history(1, "Aldby", 30) + history(2, "Brom", 31))
@@ -174,7 +215,11 @@ def test_degree_days_add_up_within_a_year(run):
 def test_correlations_skip_implausible_values_and_constant_measures(run):
     pairs = [(1.0, 10), (2.0, 30), (3.0, 20), (4.0, 101)]
     log = [reading(id=n, temperature=value, humidity=damp, wind_speed=None) for n, (value, damp) in enumerate(pairs)]
-    expected = [("humidity", "temperature", 3, 0.5), ("humidity", "pressure", 3, None), ("pressure", "temperature", 4, None)]
+    expected = [
+        ("humidity", "temperature", 3, 0.5),
+        ("humidity", "pressure", 3, None),
+        ("pressure", "temperature", 4, None),
+    ]
     expected += [(measure, "wind_speed", 0, None) for measure in ("humidity", "pressure", "temperature")]
     assert_same_rows(run("weather_correlations", weather_current=log), [(*ALDBY, *row) for row in expected])
 
@@ -191,22 +236,37 @@ def test_forecasts_are_verified_by_the_half_open_hour_around_them(run):
 def test_one_wet_site_makes_a_slot_wet_and_certainty_falls_into_the_last_bin(run):
     log = [reading(), reading(id=2, weather_main="Rain"), reading(NOON + hours(3), weather_main="rain")]
     log += [reading(NOON + hours(6), weather_main=None)]
-    slots = [slot(pop=1.0), slot(NOON + hours(3), pop=0.9), slot(NOON + hours(6)), slot(site=2, pop=0.0), slot(site=3, pop=1.1)]
+    slots = [
+        slot(pop=1.0),
+        slot(NOON + hours(3), pop=0.9),
+        slot(NOON + hours(6)),
+        slot(site=2, pop=0.0),
+        slot(site=3, pop=1.1),
+    ]
     found = run("rain_probability_calibration", weather_current=log, weather_forecast=slots)
     assert_same_rows(found, [(1, 9, 2, 0.95, 0.5, 0.405), (1, 0, 1, 0.0, 1.0, 1.0)])
 
 
 def test_map_cells_round_down_and_hold_the_pole_and_the_date_line(run):
     log = [reading(id=1, latitude=90.0, longitude=180.0, wind_speed=None), reading(id=3, latitude=None)]
-    log += [reading(NOON + hours(n), id=2, latitude=-0.5, longitude=6.0, temperature=value) for n, value in enumerate([2.0, 60.0, 61.0])]
+    log += [
+        reading(NOON + hours(n), id=2, latitude=-0.5, longitude=6.0, temperature=value)
+        for n, value in enumerate([2.0, 60.0, 61.0])
+    ]
     expected = [(size, 90 - size, -180, TODAY, 1, 1, 10.0, None) for size in (1, 5, 15)]
     expected += [(size, -size, west, TODAY, 2, 1, 31.0, 4.0) for size, west in {1: 6, 5: 5, 15: 0}.items()]
     assert_same_rows(run("weather_map_cells", weather_current=log), expected)
 
 
 def test_the_grid_weighs_sites_by_inverse_squared_distance(run):
-    log = [reading(id=1, latitude=0.25, temperature=10.0), reading(NOON + hours(1), id=1, latitude=0.25, temperature=50.0)]
-    log += [reading(NOON - hours(6), id=2, latitude=-0.5, temperature=20.0), reading(NOON - hours(7), id=3, latitude=0.0)]
+    log = [
+        reading(id=1, latitude=0.25, temperature=10.0),
+        reading(NOON + hours(1), id=1, latitude=0.25, temperature=50.0),
+    ]
+    log += [
+        reading(NOON - hours(6), id=2, latitude=-0.5, temperature=20.0),
+        reading(NOON - hours(7), id=3, latitude=0.0),
+    ]
     meridian = run("interpolated_temperature_grid", weather_current=log).where("grid_lon = 0").drop("grid_lon")
     far = (0.75 * KM_PER_DEGREE) ** -2
     expected = [(1.0, 1, 10.0), (0.5, 1, 10.0), (0.0, 2, 12.0), (-0.5, 2, (20 + 10 * far) / (1 + far)), (-1.0, 1, 20.0)]
@@ -238,14 +298,24 @@ def test_the_wettest_day_of_a_month_is_the_earliest_of_equals(run):
     amounts = {-3: 0.5, -2: 1.0, -1: 4.0, 0: 4.0, 1: 0.0, 2: 0.0, 3: None}
     log = [record(LEAP_DAY + days * DAY, "PRCP", value) for days, value in amounts.items()]
     log += [record(date(2024, 2, 1), "SNOW", 7.0), record(date(2024, 1, 1), "SNOW", 7.0)]
-    expected = [("S1", 2024, 2, 4, 9.5, 3, 4.0, date(2024, 2, 28), 7.0), ("S1", 2024, 3, 2, 0.0, 0, 0.0, date(2024, 3, 1), None)]
+    expected = [
+        ("S1", 2024, 2, 4, 9.5, 3, 4.0, date(2024, 2, 28), 7.0),
+        ("S1", 2024, 3, 2, 0.0, 0, 0.0, date(2024, 3, 1), None),
+    ]
     assert_same_rows(run("monthly_precipitation", climate_data=log), expected)
 
 
 def test_a_normal_needs_two_full_months_before_this_year(run):
     months = [(2022, 1, 19, 50.0), (2023, 1, 20, 4.0), (2024, 1, 31, 8.0), (2025, 1, 20, 9.0), (2024, 2, 29, 5.0)]
-    log = [row for year, month, days, value in months for row in daily_records(date(year, month, 1), days, "TMAX", value)]
-    expected = [(2023, 1, 4.0, 2, 6.0, -2.0), (2024, 1, 8.0, 2, 6.0, 2.0), (2025, 1, 9.0, 2, 6.0, 3.0), (2024, 2, 5.0, 1, None, None)]
+    log = [
+        row for year, month, days, value in months for row in daily_records(date(year, month, 1), days, "TMAX", value)
+    ]
+    expected = [
+        (2023, 1, 4.0, 2, 6.0, -2.0),
+        (2024, 1, 8.0, 2, 6.0, 2.0),
+        (2025, 1, 9.0, 2, 6.0, 3.0),
+        (2024, 2, 5.0, 1, None, None),
+    ]
     assert_same_rows(run("climate_normal_departures", climate_data=log), [("S1", "TMAX", *row) for row in expected])
 
 
@@ -257,8 +327,16 @@ def test_a_warming_trend_is_blind_to_the_seasons(run):
 
 
 def test_return_levels_need_two_years_of_three_hundred_records(run):
-    years = [("S1", 2020, 300, 20.0), ("S1", 2021, 300, 30.0), ("S1", 2022, 365, 40.0), ("S1", 2023, 299, 500.0), ("S2", 2024, 366, 7.0)]
-    log = [row for name, year, days, value in years for row in daily_records(date(year, 1, 1), days, "PRCP", value, name)]
+    years = [
+        ("S1", 2020, 300, 20.0),
+        ("S1", 2021, 300, 30.0),
+        ("S1", 2022, 365, 40.0),
+        ("S1", 2023, 299, 500.0),
+        ("S2", 2024, 366, 7.0),
+    ]
+    log = [
+        row for name, year, days, value in years for row in daily_records(date(year, 1, 1), days, "PRCP", value, name)
+    ]
     first, second = run("rainfall_return_levels", climate_data=log).orderBy("station_id").collect()
     # Gumbel's tabulated frequency factors for 10 and 50 years are 1.305 and 2.592.
     assert first[1:] == pytest.approx((3, 30, 30 + 10 * 1.305, 30 + 10 * 2.592), abs=0.01)
@@ -268,9 +346,19 @@ def test_return_levels_need_two_years_of_three_hundred_records(run):
 def test_gaps_are_filled_only_by_near_neighbours_with_thirty_shared_days(run):
     start = date(2024, 1, 30)
     log = daily_records(start, 30, "TMAX", 10.0) + [record(date(2024, 3, 2), "TMAX", 10.0)]
-    for name, first, usual, on_leap_day in (("A", 0, 7.0, 9.0), ("B", 0, 12.0, 16.0), ("Brief", 1, 0.0, 50.0), ("Far", 0, 0.0, 50.0)):
-        log += [*daily_records(start + first * DAY, 30 - first, "TMAX", usual, name), record(LEAP_DAY, "TMAX", on_leap_day, name)]
-    stations = [station("S1", 50.0), station("A", 50.0), station("B", 54.4), station("Brief", 50.1), station("Far", 54.5)]
+    neighbours = [("A", 0, 7.0, 9.0), ("B", 0, 12.0, 16.0), ("Brief", 1, 0.0, 50.0), ("Far", 0, 0.0, 50.0)]
+    for name, first, usual, on_leap_day in neighbours:
+        log += [
+            *daily_records(start + first * DAY, 30 - first, "TMAX", usual, name),
+            record(LEAP_DAY, "TMAX", on_leap_day, name),
+        ]
+    stations = [
+        station("S1", 50.0),
+        station("A", 50.0),
+        station("B", 54.4),
+        station("Brief", 50.1),
+        station("Far", 54.5),
+    ]
     found = run("fill_station_gaps", climate_data=log, station_inventory=stations)
     assert_same_rows(found, [("S1", "TMAX", LEAP_DAY, 2, 13.0), ("S1", "TMAX", date(2024, 3, 1), 0, None)])
 
@@ -286,7 +374,11 @@ def test_global_anomalies_weigh_cells_by_area_and_not_by_stations(run):
     stations = [station("A", 90.0, 180.0), station("B", 85.0, -179.0), station("C", -0.1)]
     found = run("global_temperature_anomalies", climate_data=log, station_inventory=stations).where("year = 2025")
     polar, tropical = math.cos(math.radians(87.5)), math.cos(math.radians(2.5))
-    expected = [("north", 2, 1, 2.0), ("south", 1, 1, -1.0), ("global", 3, 2, (2 * polar - tropical) / (polar + tropical))]
+    expected = [
+        ("north", 2, 1, 2.0),
+        ("south", 1, 1, -1.0),
+        ("global", 3, 2, (2 * polar - tropical) / (polar + tropical)),
+    ]
     assert_same_rows(found.drop("year", "month"), expected)
 
 
