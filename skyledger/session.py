@@ -68,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def figures_of(rows: DataFrame, **aggregates: Column) -> dict:
+def figures_of(rows: DataFrame, /, **aggregates: Column) -> dict:
     """Aggregates of bounded size over all ``rows``, by name. It takes one job and no shuffle."""
     seen = Observation()
     observed = rows.observe(seen, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
