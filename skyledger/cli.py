@@ -122,6 +122,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "fetch-health":
             stream = stream_fetch_health(store, inputs.stream("weather_current"), every=every)
     stream.awaitTermination()
+    store.reclaim()
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

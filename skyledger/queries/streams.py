@@ -4,10 +4,12 @@ Rows come in several deliveries, in the order of their arrival. The stream stops
 from its checkpoint for the next.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.text import joined_key
 from skyledger.functions.time import epoch_seconds
@@ -28,9 +30,10 @@ READING_ARRIVALS = {"weather_current": "extracted_at"}
 
 def stream_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Stream all landed documents into empty raw tables, and list each stored row's key, value and origin."""
-    store, inbox = _store_and_inbox(spark, store_root)
     arrivals = {f"{kind}_payloads": "landed_at" for kind in PAYLOAD_KINDS}
-    replay(Inputs(spark, data_dir), arrivals, inbox, lambda: stream_documents(store, inbox.payload_stream()))
+    store = _replay(
+        spark, data_dir, store_root, arrivals, lambda store, inbox: stream_documents(store, inbox.payload_stream())
+    )
 
     def listing(kind: str, table: Table, key: Column, value: str) -> DataFrame:
         named = [F.lit(kind).alias("kind"), key.alias("record_key"), F.col(value).alias("value")]
@@ -74,53 +77,50 @@ def stream_weather_alerts(spark: SparkSession, data_dir: str, store_root: str |
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The live table of every city's newest reading."""
-    store, inbox = _store_and_inbox(spark, store_root)
-    replay(
-        Inputs(spark, data_dir),
-        READING_ARRIVALS,
-        inbox,
-        lambda: readings.stream_latest_conditions(store, inbox.stream("weather_current")),
-    )
-    return store.table(LATEST_CONDITIONS).read()
+
+    def start(store: Store, inbox: Inputs) -> StreamingQuery:
+        return readings.stream_latest_conditions(store, inbox.stream("weather_current"))
+
+    return _replay(spark, data_dir, store_root, READING_ARRIVALS, start).table(LATEST_CONDITIONS).read()
 
 
 def stream_forecast_verification(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Each slot's temperature error, tracked while forecasts and readings stream in side by side."""
-    store, inbox = _store_and_inbox(spark, store_root)
-    replay(
-        Inputs(spark, data_dir),
-        {**READING_ARRIVALS, "weather_forecast": "extracted_at"},
-        inbox,
-        lambda: stream_verification(store, inbox.stream("weather_forecast"), inbox.stream("weather_current")),
-    )
-    return store.table(VERIFICATION).read()
+
+    def start(store: Store, inbox: Inputs) -> StreamingQuery:
+        return stream_verification(store, inbox.stream("weather_forecast"), inbox.stream("weather_current"))
+
+    arrivals = {**READING_ARRIVALS, "weather_forecast": "extracted_at"}
+    return _replay(spark, data_dir, store_root, arrivals, start).table(VERIFICATION).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """How many rows each provider delivered per hour, and how many of them were late or faulty."""
-    store, inbox = _store_and_inbox(spark, store_root)
-    replay(
-        Inputs(spark, data_dir),
-        READING_ARRIVALS,
-        inbox,
-        lambda: fetch_health.stream_fetch_health(store, inbox.stream("weather_current")),
-    )
-    return store.table(FETCH_HEALTH).read().drop("batch_id")
 
+    def start(store: Store, inbox: Inputs) -> StreamingQuery:
+        return fetch_health.stream_fetch_health(store, inbox.stream("weather_current"))
 
-def _store_and_inbox(spark: SparkSession, store_root: str | None) -> tuple[Store, Inputs]:
-    store = new_store(spark, store_root)
-    return store, Inputs(spark, f"{store.root.path}/inbox")
+    return _replay(spark, data_dir, store_root, READING_ARRIVALS, start).table(FETCH_HEALTH).read().drop("batch_id")
 
 
 def _replay_readings(
     spark: SparkSession, data_dir: str, store_root: str | None, as_of: datetime, *followers: readings.Follower
 ) -> Store:
-    store, inbox = _store_and_inbox(spark, store_root)
-    replay(
-        Inputs(spark, data_dir),
-        READING_ARRIVALS,
-        inbox,
-        lambda: readings.stream_readings(store, inbox.stream("weather_current"), followers, clock=lambda: as_of),
-    )
+    def start(store: Store, inbox: Inputs) -> StreamingQuery:
+        return readings.stream_readings(store, inbox.stream("weather_current"), followers, clock=lambda: as_of)
+
+    return _replay(spark, data_dir, store_root, READING_ARRIVALS, start)
+
+
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    store_root: str | None,
+    arrivals: Mapping[str, str],
+    start: Callable[[Store, Inputs], StreamingQuery],
+) -> Store:
+    store = new_store(spark, store_root)
+    inbox = Inputs(spark, f"{store.root.path}/inbox")
+    replay(Inputs(spark, data_dir), arrivals, inbox, lambda: start(store, inbox))
+    store.reclaim()
     return store
