@@ -35,6 +35,14 @@ def stopping_before_write_to(spec: TableSpec) -> Iterator[None]:
         yield
 
 
+def lose_the_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does when the executor that holds them dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def joining_as_if_large() -> AbstractContextManager:
     """Let no table pass as small enough to broadcast, and let even a few rows make a key hot."""
     return patch.multiple(joins, MAX_BROADCAST_BYTES=-1, MAX_BROADCAST_KEYS=-1, MIN_ROWS_PER_SALT=1)

@@ -12,15 +12,7 @@ from skyledger.queries import (
     weather,
     weather_sql,
 )
-from tests.support import assert_matches_sql
-
-
-def lose_the_executor(spark):
-    """Forget all shuffle output and cached blocks, as Spark does when the executor that holds them dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_matches_sql, lose_the_executor
 
 
 @pytest.mark.parametrize(
