@@ -123,14 +123,14 @@ class HashIndex:
     """Looks many 64-bit hashes up among a few, which may repeat. A table of their low bits turns most away at once."""
 
     def __init__(self, hashes: np.ndarray):
-        self.hashes = hashes
-        self._order = np.argsort(hashes)
+        self.size = len(hashes)
+        self._order = np.argsort(hashes).astype(np.int32)
         self._sorted = hashes[self._order]
         self._taken = np.zeros(2 ** min(len(hashes).bit_length() + 7, 25), bool)
         self._taken[self._slots(hashes)] = True
 
     def matches(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a position in ``probes`` and a position in ``hashes`` that hold the same value."""
+        """All pairs of a position in ``probes`` and one in the index that hold the same value."""
         hopeful = np.flatnonzero(self._taken.take(self._slots(probes)))
         first = np.searchsorted(self._sorted, probes[hopeful])
         counts = np.searchsorted(self._sorted, probes[hopeful], "right") - first

@@ -24,20 +24,24 @@ from skyledger.llm.words import MULTIPLIER, SHINGLE_WORDS, Words
 from skyledger.operators.joins import lookup_join
 from skyledger.session import materialize
 
-MAX_HASHES = 128
+# Bands are widened while the usual number of hashes suffices. Only the very smallest items need more.
+USUAL_HASHES = 128
+MAX_HASHES = 320
 # Multiplying by an odd number permutes the 32-bit hashes.
 PERMUTATIONS = scramble(np.arange(1, MAX_HASHES + 1, dtype=np.uint64)).astype(np.uint32) | 1
 # Items with up to this many shingles make the first partition; each further one doubles the limit.
 FIRST_SIZE_LIMIT = 16
+# An item takes up at least this much of a block, since its bands do not shrink with its text.
+MIN_ITEM_BYTES = 256
 
 
 @dataclass(frozen=True)
 class Containment:
     """An item has leaked into a document that holds ``percent`` or more of its distinct shingles.
 
-    ``miss_rate`` is the chance of overlooking the least favourable leak that lies in one piece; an item of fewer than
-    four shingles is missed more often, up to once in fifty. The benchmark is searched in blocks of about
-    ``block_bytes`` of text, one pass over the documents each, which bounds what is broadcast.
+    ``miss_rate`` is the chance of overlooking the least favourable leak that lies in one piece. The benchmark is
+    searched in blocks of ``block_bytes`` of text, plus at most one item, with one pass over the documents each. That
+    bounds what is collected and broadcast.
     """
 
     percent: int = 75
@@ -54,8 +58,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment =
     treated as in ``one_per_id``; other columns are ignored.
     """
     docs = one_per_id(docs.select("doc_id", "text"))
-    items = benchmark.select(F.col("item_id").cast("long"), "text", F.octet_length("text").alias("bytes"))
-    items = with_start(items.where("bytes > 0").distinct(), "bytes", "item_id", "text")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
+    items = items.withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(MIN_ITEM_BYTES)))
+    items = with_start(items, "bytes", "item_id", "text")
     items = materialize(items.withColumn("block", F.expr(f"start DIV {containment.block_bytes}")))
     found = []
     for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
@@ -90,12 +95,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: Contai
 
 
 def choose_bands(jaccard: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands, and the most hashes per band, that find a pair of that similarity within ``MAX_HASHES``."""
+    """The number of bands, and the most hashes per band, that miss a pair of that similarity at ``miss_rate``."""
     for rows in (4, 3, 2, 1):
         bands = math.ceil(math.log(miss_rate) / math.log1p(-(jaccard**rows)))
-        if bands * rows <= MAX_HASHES:
+        if bands * rows <= USUAL_HASHES:
             return bands, rows
-    return MAX_HASHES, 1
+    return min(bands, MAX_HASHES), 1
 
 
 class SizePartition:

@@ -171,7 +171,7 @@ def _count_terms(batch: pa.RecordBatch) -> Columns:
 
 def _term_values(vocabulary: HashIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, columns and values of the feature matrix. Values saturate with a term's count, slower in long texts."""
-    words, cells, width = Words.normalized(texts), [], len(vocabulary.hashes) + 1
+    words, cells, width = Words.normalized(texts), [], vocabulary.size + 1
     for terms in _terms(words):
         places, columns = vocabulary.matches(terms)
         cells.append((np.searchsorted(words.offsets, places, "right") - 1) * width + columns)

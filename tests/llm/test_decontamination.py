@@ -43,6 +43,13 @@ def test_whole_edited_and_partial_items_of_all_sizes(spark, block_bytes):
     assert 90 < len(expected) < 180 and sorted(map(tuple, found.collect())) == expected
 
 
+def test_items_of_a_single_shingle_are_found_as_surely_as_long_ones(spark):
+    items = [prose(("tiny", n), 5) for n in range(600)]
+    texts = [f"{prose(n, 40 + n % 16)} {item} {prose(-n, 40)}" for n, item in enumerate(items)]
+    found = find_leaks(documents(spark, texts), benchmark_of(spark, enumerate(items)))
+    assert sorted(map(tuple, found.collect())) == [(n, n, 1) for n in range(600)]
+
+
 def test_the_query_finds_what_brute_force_finds(spark, sample_dir):
     docs, items = (read_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark"))
     expected = [leak[:2] for leak in by_brute_force([row[:2] for row in docs], items)]
