@@ -28,7 +28,7 @@ FORMATS = {
           \K (?=[^\s"'0-9A-Za-z]*+[0-9A-Za-z]) [^\s"']{6,}""",
     "email": r"(?<![\w.%+-]) [\w.%+-]++ @ [\w-]+ (?:\.[\w-]+)* \.\p{L}{2,}",
     "iban": r"\b [A-Z]{2}[0-9]{2} (?:[ ]?[0-9A-Z]{4}) (?:[ ]?[0-9]{4}){2,6} (?:[ ]?[0-9]{1,3})? \b",
-    "card": r"""(?<![0-9]\.?) (?:[2-6][0-9]{3} (?:[ -]?[0-9]{4}){3}
+    "card": r"""(?<![0-9]\.?) (?:[0-9]{16} | (?:2[2-7]|[3-6][0-9])[0-9]{2} (?:[ -][0-9]{4}){3}
         | 3[47][0-9]{2} [ -]?[0-9]{6} [ -]?[0-9]{5}) (?![0-9])""",
     "ssn": r"(?<![0-9-]) [0-9]{3}-[0-9]{2}-[0-9]{4} (?![0-9-])",
     "ip_address": rf"(?<![0-9]\.?) {OCTET} (?:\.{OCTET}){{3}} (?!\.?[0-9])",
