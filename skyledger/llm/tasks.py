@@ -3,11 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +17,15 @@ from skyledger.sources.folders import Folder
 
 Columns = dict[str, object]
 
+ARCHIVE_NAME = "skyledger-code.zip"
+_SHIPPING = Lock()
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into new ones, which ``work`` yields as columns in the order of ``schema``."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(pa.record_batch, work(batches)), schema)
 
 
@@ -36,7 +38,7 @@ def text_function(
     spark: SparkSession, work: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that gives ``work`` slices of its arguments, the first of which is a text."""
-    _ship_library(spark.sparkContext)
+    _ship_library(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         stretches = list(chunks(flat_bytes(columns[0])[1], slice_bytes)) or [slice(0, 0)]
@@ -50,16 +52,15 @@ def struct_column(columns: Columns) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Hand the library's code to the executors, once, so that it need not be installed on them."""
+def _ship_library(spark: SparkSession) -> None:
+    """Hand the library's code to the executors, once, unless it was itself submitted as an archive."""
     package, archive = Path(skyledger.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return  # It was itself submitted as an archive.
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create_file("skyledger-code.zip", archive.getvalue())
-    context.addPyFile(f"{folder.uri}/skyledger-code.zip")
+    with _SHIPPING:
+        if not package.is_dir() or any(file.endswith(ARCHIVE_NAME) for file in spark.sparkContext.listFiles):
+            return
+        with zipfile.ZipFile(archive, "w") as files:
+            for module in package.rglob("*.py"):
+                files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.create_file(ARCHIVE_NAME, archive.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{ARCHIVE_NAME}")
