@@ -93,8 +93,8 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` and write the ids, by ascending ``doc_id``, to a new folder.
 
     Every row is a document of its own, since a mix repeats some on purpose. Null ids come first, and rows with the
-    same id are ordered by text. A null or empty text gives ``end_id`` alone, and no rows give no files. Other columns
-    are ignored. A file holds whole documents, and no more than ``ids_per_file`` ids unless a single one has.
+    same id go by the MD5 of their text. A null or empty text gives ``end_id`` alone, and no rows give no files. Other
+    columns are ignored. A file holds whole documents, and no more than ``ids_per_file`` ids unless a single one has.
 
     ``path`` must be on a file system that PyArrow can open from every executor. A finished dataset is never replaced.
     """
@@ -102,8 +102,10 @@ def write_token_files(
     if folder.exists("manifest"):
         raise FileExistsError(f"{path} already holds token files")
     folder.create()
-    rows = docs.selectExpr("CAST(doc_id AS BIGINT)", "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The partition that a row comes from lets even a crowd of identical rows be divided among ranges.
+    rows = docs.selectExpr("CAST(doc_id AS BIGINT)", "text", "md5(text) AS digest", "spark_partition_id() AS origin")
+    order = ("doc_id", "digest", "origin")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     write = partial(_write_partition, folder.uri, share_tokenizer(docs.sparkSession, tokenizer), end_id, ids_per_file)
     files = materialize(map_batches(ordered, write, MANIFEST))
     with_start(files, "n_tokens", "file").write.parquet((folder / "manifest").path)

@@ -3,6 +3,7 @@
 import json
 import os
 import zlib
+from hashlib import md5
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from skyledger.llm.token_counts import count_tokens, joined_fields, outline, tok
 from skyledger.llm.token_files import TokenFile, read_token_files, write_token_files
 from skyledger.llm.tokenizer import DEFAULT_TOKENIZER, ByteLevelEncoder
 from tests.llm.samples import ODD_ROWS, documents, no_documents, odd_documents, prose
+from tests.support import settings as session_settings
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / DEFAULT_TOKENIZER).read_text(encoding="utf-8")
@@ -113,14 +115,25 @@ def test_a_run_of_escapes_takes_no_payload():
 
 
 def test_odd_rows_are_read_back_in_order(spark):
+    def place(row):
+        return row[0] is not None, row[0], md5((row[1] or "").encode()).hexdigest()
+
     expected, start = [], 0
-    for doc_id, text, _ in sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1])):
+    for doc_id, text, _ in sorted(ODD_ROWS, key=place):
         ids = np.array([*encode(text).ids, 2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert queries.export_tokens(odd_documents(spark)).orderBy("start").collect() == expected
 
 
+def test_a_crowd_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    crowd = spark.range(0, 400, 1, 4).selectExpr("7 AS doc_id", "'the same' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = queries.export_tokens(crowd, str(tmp_path))
+    assert len(list(tmp_path.glob("*.s8b"))) == 4
+    assert sorted(row.start for row in stored.collect()) == list(range(0, 1200, 3))
+
+
 def test_files_stand_alone_and_only_listed_unharmed_ones_count(spark, tmp_path):
     texts, folder = [prose(n, n * 9) for n in range(100)], tmp_path / "with space"
     write_token_files(documents(spark, texts), str(folder), end_id=50256, ids_per_file=1000)
