@@ -1,7 +1,7 @@
 """Connected components of links between documents."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -22,23 +22,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     it, and nodes with the same pick merge. Roots that many links point to are the strongest, so a hub with any number
     of followers merges at once; other ties fall by a fresh hash, so a chain takes logarithmically many passes.
     """
-    links, picks_by_pass = materialize(links.select("doc_id", "other")), []
+    links, picks_by_pass = materialize(links), []
     for seed in count():
         offers = map_batches(links, partial(_local_roots, seed=seed), "doc_id long, root long, strength long")
-        picks = materialize(offers.groupBy("doc_id").agg(F.max_by("root", "strength").alias("pick")))
-        picks_by_pass.append(picks)
-        moved = lookup_join(links, picks, ["doc_id"], ["other"])
-        moved = lookup_join(moved, picks.toDF("other", "other_pick"), ["other"], ["doc_id"])
-        apart = moved.where("pick != other_pick").select("pick", "other_pick").toDF("doc_id", "other")
-        links = materialize(apart.distinct())
+        picks_by_pass.append(materialize(offers.groupBy("doc_id").agg(F.max_by("root", "strength").alias("component"))))
+        links = materialize(_between_components(links, picks_by_pass[-1]))
         if not links.count():
-            break
+            return reduce(lambda later, earlier: _merged(earlier, later), reversed(picks_by_pass))
 
-    components = picks_by_pass.pop().toDF("doc_id", "component")
-    for picks in reversed(picks_by_pass):
-        later = lookup_join(picks, components.toDF("pick", "component"), ["pick"], ["doc_id"], "left")
-        components = materialize(later.select("doc_id", F.coalesce("component", "pick").alias("component")))
-    return components
+
+def with_more_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after further links between their documents have merged some of them."""
+    components = materialize(components)
+    return _merged(components, connected_components(_between_components(links, components)))
+
+
+def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
+    """The distinct links that join two components, by the names of those. Each turn moves one end."""
+    for _ in range(2):
+        links = lookup_join(links, components, ["doc_id"], ["other"])
+        links = links.selectExpr("other AS doc_id", "component AS other")
+    return links.where("doc_id != other").distinct()
+
+
+def _merged(components: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Rename each component that ``mergers`` lists as a ``doc_id``."""
+    members = components.selectExpr("doc_id AS member", "component AS doc_id")
+    renamed = lookup_join(members, mergers, ["doc_id"], ["member"], "left")
+    return materialize(renamed.selectExpr("member AS doc_id", "coalesce(component, doc_id) AS component"))
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[Columns]:

@@ -4,8 +4,8 @@
 2. Bands of their registers put the classes into buckets.
 3. Every member of a bucket is compared with its most central member. That joins a group of near copies, however
    large, with work in proportion to its size.
-4. Where a bucket still spans several components, those are compared in tiles of bounded size, after an exact bound has
-   removed the members that cannot match anyone. So no link within a bucket is lost.
+4. Where a bucket still spans several components, links between them may remain. Exact bounds on the overlap narrow
+   those down to a few pairs, so no link within a bucket is lost although its pairs are never listed.
 
 A pair has to pass the collision-corrected estimate before its texts are fetched and its full sets compared.
 """
@@ -17,29 +17,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import hyperminhash
-from skyledger.llm.arrays import (
-    chunks,
-    column_matrix,
-    flat_lists,
-    list_column,
-    matrix_column,
-    offsets_of,
-    owners_of,
-    ranges,
-    slices,
-)
-from skyledger.llm.components import connected_components
+from skyledger.llm.arrays import column_matrix, list_column, matrix_column, slices
+from skyledger.llm.components import connected_components, with_more_links
 from skyledger.llm.corpus import join_hot, one_per_id
 from skyledger.llm.tasks import Columns, map_batches, map_texts
 from skyledger.llm.words import LOWER_CASE, SHINGLE_WORDS, Words
-from skyledger.operators.joins import lookup_join, salted_join, sift
+from skyledger.operators.joins import lookup_join, salted_join
 from skyledger.session import materialize
 
 PAIR = "doc_id long, other long"
+SKETCH = "doc_id long, size long, digest binary, registers binary"
 # A pair is dropped unseen only if its estimate falls this many standard errors short of the threshold.
 ESTIMATE_MARGIN = 5
 
@@ -49,13 +40,11 @@ class Similarity:
     """When two documents are linked: at a Jaccard similarity of ``percent`` or more between their shingle sets.
 
     ``miss_rate`` is the chance that the bands overlook a pair right at the threshold; it falls steeply above it.
-    ``tile_side`` is how many members of a bucket meet as many others in one place, and has no effect on the result.
     """
 
     percent: int = 75
     shingle_words: int = SHINGLE_WORDS
     miss_rate: float = 1e-5
-    tile_side: int = 256
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -84,11 +73,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with nothing. Texts count in full, however long. Ids are treated as in ``one_per_id``; other columns are ignored.
     """
     docs = one_per_id(docs.select("doc_id", "text"))
-    schema = "doc_id long, size long, digest binary, registers binary"
-    sketches = materialize(map_texts(docs, partial(_sketch, similarity), schema))
+    sketches = materialize(map_texts(docs, partial(_sketch, similarity), SKETCH))
     firsts = sketches.where("size > 0").groupBy("digest")
     firsts = firsts.agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"))
-    classes = materialize(map_batches(firsts, partial(_band, similarity), "doc_id long, digest binary, keys array<long>"))
+    classes = map_batches(firsts, partial(_band, similarity), "doc_id long, digest binary, keys array<long>")
+    classes = materialize(classes)
 
     components = _components(docs, classes, similarity)
     smallest = components.groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -115,18 +104,17 @@ def _components(docs: DataFrame, classes: DataFrame, similarity: Similarity) ->
     bands = classes.select("doc_id", F.explode("keys").alias("key"))
     shared = join_hot(bands, bands.groupBy("key").count().where("count > 1"), "key", "doc_id")
     met = materialize(shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"), F.sum("count").alias("ties")))
-    texts = materialize(sift(docs, met, ["doc_id"]).join(met, "doc_id", "left_semi"))
-    sketches = map_texts(texts, partial(_sketch, similarity), "doc_id long, size long, digest binary, registers binary")
-    sketches = materialize(sketches.drop("digest"))
+    texts = materialize(lookup_join(docs, met.select("doc_id"), ["doc_id"], ["doc_id"], "left_semi"))
+    sketches = materialize(map_texts(texts, partial(_sketch, similarity), SKETCH).drop("digest"))
 
     spokes = _plausible(_pairs_with_centres(met), sketches, similarity)
     first = connected_components(_confirmed(spokes, texts, similarity))
     met = materialize(met.join(first, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-    placed = met.select("doc_id", "component")
 
-    tiles = _tiles(_open_members(met, texts, sketches, similarity), sketches, similarity.tile_side)
-    bridges = _confirmed(map_batches(tiles, partial(_tile_pairs, similarity), PAIR), texts, similarity)
-    return connected_components(placed.toDF("doc_id", "other").union(bridges))
+    unsettled = materialize(_in_unsettled_buckets(met))
+    crossing = _pairs_across_components(_rare_shingles(unsettled, texts, similarity), similarity)
+    bridges = _confirmed(_plausible(crossing, sketches, similarity), texts, similarity)
+    return with_more_links(met.select("doc_id", "component"), bridges)
 
 
 def _pairs_with_centres(met: DataFrame) -> DataFrame:
@@ -136,44 +124,64 @@ def _pairs_with_centres(met: DataFrame) -> DataFrame:
     return join_hot(members, centres, "key", "doc_id").where("doc_id != other").select("doc_id", "other").distinct()
 
 
-def _open_members(met: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets that may still hide a link between two components.
+def _in_unsettled_buckets(met: DataFrame) -> DataFrame:
+    """The members of buckets that may still hide a link between two components. A bucket of two cannot."""
+    members = met.select("doc_id", "ties", "component", F.explode("keys").alias("key"))
+    is_unsettled = (F.min("component") < F.max("component")) & (F.count("*") > 2)
+    buckets = members.groupBy("key").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled")
+    return join_hot(members, buckets, "key", "doc_id").select("doc_id", "ties", "component").distinct()
 
-    Shingles that no other such member has cannot be in an intersection. That limits the size of any partner, to
-    ``reach``, and rules out documents that merely share a passage or are too heavily edited copies.
-    """
 
-    def unsettled(members: DataFrame, *figures) -> DataFrame:
-        buckets = members.groupBy("key").agg((F.min("component") < F.max("component")).alias("mixed"), *figures)
-        return join_hot(members, buckets.where("mixed").drop("mixed"), "key", "doc_id")
+def _rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member once for every ``key`` that could be the rarest shingle it has in common with a partner.
 
-    members = materialize(unsettled(met.select("doc_id", "ties", "component", F.explode("keys").alias("key"))))
-    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    holders = map_texts(involved, partial(_shingle_holders, similarity), "shingle long, doc_id long, holders long")
-    holders = holders.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
-    private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+    This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). The overlap can be no more than that shingle and the
+    commoner ones, which limits the partner's size to ``reach``. Shingles with the same holders share one key.
+    """
+    own_texts = texts.join(members, "doc_id", "left_semi")
+    sets = materialize(map_texts(own_texts, partial(_shingles, similarity), "doc_id long, shingles array<long>"))
+    held = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("key"))
+    keys = join_hot(held, holders.where("holders > 1"), "shingle", "doc_id").groupBy("doc_id", "size", "holders", "key")
+    overlap = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "key"))
     percent = similarity.percent
-    reach = F.expr(f"((size - coalesce(private, 0)) * {100 + percent}) DIV {percent} - size").alias("reach")
-    reaches = sketches.select("doc_id", "size").join(private, "doc_id", "left").select("doc_id", "size", reach)
-    able = materialize(members.join(reaches.where(f"100 * reach >= {percent} * size"), "doc_id"))
-    return materialize(unsettled(able, F.min("size").alias("least")).where("reach >= least").drop("least"))
-
-
-def _tiles(members: DataFrame, sketches: DataFrame, side: int) -> DataFrame:
-    """One row for every two blocks of a bucket, except that blocks of its centre's component never meet each other."""
-    centres = members.groupBy("key").agg(F.max_by("component", F.struct("ties", "doc_id")).alias("central"))
-    marked = materialize(join_hot(members, centres, "key", "doc_id"))
-    is_outer = F.col("component") != F.col("central")
-    blocks = marked.groupBy("key").agg(
-        F.ceil(F.count_if(is_outer) / side).alias("outer"), F.ceil(F.count_if(~is_outer) / side).alias("inner")
+    rare = keys.count().withColumn("overlap", overlap).where(f"100 * overlap >= {percent}L * size")
+    reach = f"overlap * {100 + percent} DIV {percent} - size AS reach"
+    return materialize(rare.selectExpr("doc_id", "key", "size", reach).join(members, "doc_id"))
+
+
+def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components that share a key and are within each other's reach.
+
+    The smaller of the two is the host. Hosts are grouped by key and size, and those of the group's central component
+    are set apart. A guest is sent only to sizes that it can reach, and never to the crowd of its own component.
+    """
+    is_host = F.col("reach") >= F.col("size")
+    groups = (
+        members.where(is_host)
+        .groupBy("key", "size")
+        .agg(
+            F.max_by("component", F.struct("ties", "doc_id")).alias("central"),
+            (F.min("component") < F.max("component")).alias("has_others"),
+        )
+    )
+    by_key = groups.groupBy("key").agg(F.collect_list(F.struct("size", "central", "has_others")).alias("groups"))
+    in_reach = F.expr(
+        f"filter(groups, g -> g.size <= least(size, reach) AND 100L * g.size >= {similarity.percent}L * size)"
+    )
+    visits = join_hot(members, by_key, "key", "doc_id").select(*members.columns, F.explode(in_reach).alias("group"))
+    is_central, is_home = F.col("component") == F.col("group.central"), F.col("size") == F.col("group.size")
+    sides = F.array_compact(F.array(F.when(~is_central, True), F.when(F.col("group.has_others"), False)))
+    visits = materialize(visits.where(is_home | (F.size(sides) > 0)).withColumn("host_size", F.col("group.size")))
+
+    place = ["key", "host_size", "side"]
+    hosts = visits.where(is_home).withColumn("side", is_central)
+    hosts = hosts.select(*place, F.struct("doc_id", "component", "reach").alias("host"))
+    guests = visits.withColumn("side", F.explode(sides)).select(*place, "doc_id", "component", "size")
+    pairs = salted_join(hosts, guests, place, ["host"]).where(
+        "component != host.component AND size <= host.reach AND (size > host_size OR doc_id > host.doc_id)"
     )
-    outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
-    dealt = join_hot(marked, blocks.where(outer > 0), "key", "doc_id").join(sketches.drop("size"), "doc_id")
-    dealt = dealt.withColumn("block", F.when(is_outer, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner)))
-    dealt = dealt.withColumn("facing", F.explode(F.sequence(F.lit(0), outer + F.when(is_outer, inner).otherwise(0) - 1)))
-    member = F.struct("doc_id", "component", "size", "reach", "block", "facing", "registers")
-    tiles = dealt.groupBy("key", F.least("block", "facing"), F.greatest("block", "facing"))
-    return tiles.agg(F.collect_list(member).alias("members")).select("key", "members")
+    return pairs.selectExpr("doc_id", "host.doc_id AS other").distinct()
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -235,29 +243,6 @@ def _band(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield {"doc_id": batch["doc_id"], "digest": batch["digest"], "keys": list_column(keys.ravel(), offsets)}
 
 
-def _shingle_holders(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
+def _shingles(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     shingles, offsets = similarity.sets(batch["text"])
-    distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
-    doc_ids = batch["doc_id"].to_numpy()[owners_of(offsets)[first]]
-    return {"shingle": distinct.view(np.int64), "doc_id": doc_ids, "holders": holders}
-
-
-def _tile_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The plausible pairs between components, each from the first bucket that its two members share."""
-    for batch in batches:
-        for rows in chunks(flat_lists(batch["members"])[1], 2048):
-            members, offsets = flat_lists(batch["members"][rows])
-            doc_id, component, size, reach, block, facing = (field.to_numpy() for field in members.flatten()[:-1])
-            registers, tile = _registers(members.field("registers")), owners_of(offsets)
-            keys, bucket = similarity.band_keys(registers), batch["key"][rows].to_numpy()[tile]
-            place = np.arange(len(members))
-            later = offsets[tile + 1] - place - 1
-            for some in chunks(offsets_of(later), 2**14):
-                one, other = np.repeat(place[some], later[some]), ranges(place[some] + 1, later[some])
-                fits = (size[one] <= reach[other]) & (size[other] <= reach[one])
-                chosen = fits & (facing[one] == block[other]) & (component[one] != component[other])
-                one, other = one[chosen], other[chosen]
-                chosen = keys[one, np.argmax(keys[one] == keys[other], axis=1)] == bucket[one]
-                one, other = one[chosen], other[chosen]
-                chosen = similarity.is_plausible(registers[one], registers[other], size[one], size[other])
-                yield {"doc_id": doc_id[one[chosen]], "other": doc_id[other[chosen]]}
+    return {"doc_id": batch["doc_id"], "shingles": list_column(shingles.view(np.int64), offsets)}

@@ -1,12 +1,14 @@
 """HyperMinHash and near-duplicate groups, against comparing all pairs."""
 
+import math
 from itertools import combinations
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pytest
 
-from skyledger.llm import hyperminhash, queries
+from skyledger.llm import hyperminhash, near_duplicates, queries
 from skyledger.llm.arrays import row_sets
 from skyledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import (
@@ -66,7 +68,7 @@ def test_groups_equal_those_from_all_pairs(spark):
     texts += [f"{prose(number, number % 40)} {passage}" for number in range(80)]
     texts += [" ".join(road[start : start + 103]) for start in range(0, 590, 14)]
     texts += ["a b c d e f g", "A b c d e f g h", "a b c d e f", "É x", "é x", "X\ty", "x  Y\n"]
-    found = near_duplicate_groups(documents(spark, texts), Similarity(tile_side=4)).collect()
+    found = near_duplicate_groups(documents(spark, texts)).collect()
     assert sorted(map(tuple, found)) == sorted(by_brute_force(dict(enumerate(texts))))
 
 
@@ -74,10 +76,18 @@ def test_no_link_is_lost_if_the_centres_of_all_buckets_match_nothing(spark, monk
     no_pairs = spark.createDataFrame([], "doc_id long, other long")
     monkeypatch.setattr("skyledger.llm.near_duplicates._pairs_with_centres", lambda _: no_pairs)
     texts = [edited(prose(number % 5, 120), number % 4, number) for number in range(70)]
-    found = near_duplicate_groups(documents(spark, texts), Similarity(tile_side=3)).collect()
+    found = near_duplicate_groups(documents(spark, texts)).collect()
     assert sorted(map(tuple, found)) == sorted(by_brute_force(dict(enumerate(texts))))
 
 
+def test_in_a_large_group_of_near_copies_few_pairs_are_compared(spark):
+    texts = [edited(prose("base", 300), number % 17, number) for number in range(2000)]
+    with patch.object(near_duplicates, "_confirmed", wraps=near_duplicates._confirmed) as confirming:
+        groups = near_duplicate_groups(documents(spark, texts))
+    assert groups.where("doc_id % 17 <= 8 AND component_id != 0").count() == 0
+    assert sum(call.args[0].count() for call in confirming.call_args_list) < 0.02 * math.comb(len(texts), 2)
+
+
 def test_odd_rows_keep_their_columns_and_only_the_twin_goes(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
