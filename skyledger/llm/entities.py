@@ -24,8 +24,9 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # Formats by kind, in order of precedence. What comes before \K identifies nobody and stays in the text.
 FORMATS = {
     "secret": r"""(?:AKIA|ASIA)\K[0-9A-Z]{16} | \bgh[oprsu]_\K[0-9A-Za-z]{36,}
-        | (?i:password|passwd|secret|token|api[_-]?key) ["']? (?:[ ]?=[ ]?["']? | :[ ]?["'] | :[ ]?(?=[^\s0-9]*+[0-9]))
-          \K (?=[^\s"'0-9A-Za-z]*+[0-9A-Za-z]) [^\s"']{6,}""",
+        | (?i:password|passwd|secret|token|api[_-]?key) ["']?
+          (?:[ ]?=[ ]?["']? | :[ ]?["'] | :[ ]?(?=[^\s0-9]{,64}+[0-9]))
+          \K (?=[^\s"'0-9A-Za-z]{,64}+[0-9A-Za-z]) [^\s"']{6,}""",
     "email": r"(?<![\w.%+-]) [\w.%+-]++ @ [\w-]+ (?:\.[\w-]+)* \.\p{L}{2,}",
     "iban": r"\b [A-Z]{2}[0-9]{2} (?:[ ]?[0-9A-Z]{4}) (?:[ ]?[0-9]{4}){2,6} (?:[ ]?[0-9]{1,3})? \b",
     "card": r"""(?<![0-9]\.?) (?:[0-9]{16} | (?:2[2-7]|[3-6][0-9])[0-9]{2} (?:[ -][0-9]{4}){3}
@@ -41,7 +42,7 @@ ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in nam
 ANY_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 NAME_WORD = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b")
 PERSON = regex.compile(
-    rf"\b(?:(?:{ANY_TITLE} )*(?P<given>{ANY_GIVEN_NAME}) (?!(?P=given)\b)|(?:{ANY_TITLE} )++)"
+    rf"\b(?:(?:{ANY_TITLE} )?(?P<given>{ANY_GIVEN_NAME}) (?!(?P=given)\b)|{ANY_TITLE} (?!{ANY_TITLE}\b))"
     rf"(?P<surname>{NAME_WORD.pattern})"
 )
 STEM = regex.compile(rf"(.{{2,}}?)(?:{'|'.join(GENDERED_ENDINGS)})?")
