@@ -43,8 +43,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
     """
     marks = [(F.max(F.col(name).cast("int")) > 0).cast("int") for name in names]
     known = labels.groupBy("doc_id").agg(F.array(*marks).alias("labels")).where(F.forall("labels", F.isnotnull))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    present = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # A generous cut comes first, so that the tasks together, and not each of them, offer a few times ``max_rows``.
+    lot, share = F.xxhash64("doc_id"), (2 * max_rows + 100) / max(present.count(), 1)
+    sample = materialize(present.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(max_rows))
     return one_per_id(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
