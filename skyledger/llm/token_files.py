@@ -1,4 +1,4 @@
-"""Token ids as binary files that a training job can read without Spark.
+"""Token ids as binary files that a training job can read without a Spark session.
 
 A dataset is a folder with ``.s8b`` files and a Parquet table ``manifest`` that lists them in order. Only what the
 manifest lists counts: every attempt of a task writes under a name of its own, and Spark commits the names of those
