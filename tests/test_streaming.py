@@ -1,5 +1,6 @@
 """Streams must arrive at the batch result, whatever the order of arrival and wherever they are stopped."""
 
+from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
@@ -14,7 +15,6 @@ from skyledger.operators.monthly import temperature_trends, weather_patterns
 from skyledger.plans.clean_layer import build_daily
 from skyledger.queries.streams import stream_daily_weather
 from skyledger.sources.days import Days
-from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import PAYLOAD_KINDS, Inputs
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.store import Store
@@ -120,9 +120,9 @@ def test_fetch_health_counts_every_row_once_when_the_newest_come_first(store, in
     for rows in ([reading(NOON + hours(900))], [reading(), reading(NOON + hours(5))], [reading(temperature=None)]):
         deliver(tmp_path, "weather_current", rows)
     catch_up()
-    # Without the record of its end, the last batch is run again.
-    commits = Folder(store.spark, store.stream_checkpoint("fetch_health")) / "commits"
-    commits.move("2", ".lost")
+    # Without the record of its end and that record's checksum, the last batch is run again.
+    for file in Path(store.stream_checkpoint("fetch_health"), "commits").glob("*2*"):
+        file.unlink()
     catch_up()
     table = store.table(schemas.FETCH_HEALTH)
     assert table.snapshot().version == 4
