@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 
@@ -26,7 +27,12 @@ def map_batches(
 ) -> DataFrame:
     """Turn the batches of each partition into new ones, which ``work`` yields as columns in the order of ``schema``."""
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(pa.record_batch, work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _returning_memory():
+            yield from map(pa.record_batch, work(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -42,7 +48,8 @@ def text_function(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         stretches = list(chunks(flat_bytes(columns[0])[1], slice_bytes)) or [slice(0, 0)]
-        return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in stretches])
+        with _returning_memory():
+            return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in stretches])
 
     return F.arrow_udf(in_slices, returns)
 
@@ -52,6 +59,13 @@ def struct_column(columns: Columns) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Arrow holds on to what it has freed, which a worker that lives on for other tasks would never give back."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Hand the library's code to the executors, once, unless it was itself submitted as an archive."""
     package, archive = Path(skyledger.__file__).parent, io.BytesIO()

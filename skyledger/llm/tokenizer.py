@@ -16,7 +16,7 @@ from skyledger.llm.arrays import binary_column, flat_bytes, flat_lists, list_col
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Looking pieces up costs the same for a little text as for a lot, so tokenizing tasks take larger slices than others.
-ENCODING_SLICE_BYTES = 8 * 2**20
+ENCODING_SLICE_BYTES = 4 * 2**20
 # A worker remembers the ids of at most this much distinct text.
 MEMORY_BYTES = 12 * 2**20
 PIECES_PER_CALL = 128
