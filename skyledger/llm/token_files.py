@@ -88,7 +88,7 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, ids_per_file: int = 2**22
+    docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, ids_per_file: int = 2**21
 ) -> None:
     """Encode every whole text, append ``end_id`` and write the ids, by ascending ``doc_id``, to a new folder.
 

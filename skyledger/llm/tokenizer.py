@@ -17,8 +17,9 @@ from skyledger.llm.arrays import binary_column, flat_bytes, flat_lists, list_col
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Looking pieces up costs the same for a little text as for a lot, so tokenizing tasks take larger slices than others.
 ENCODING_SLICE_BYTES = 4 * 2**20
-# A worker remembers the ids of at most this much distinct text.
+# A worker remembers the ids of at most this much distinct text, in at most this many pieces.
 MEMORY_BYTES = 12 * 2**20
+MEMORY_PIECES = 900_000
 PIECES_PER_CALL = 128
 # Every white space character beyond ASCII has one of these as its last UTF-8 byte but one.
 BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xC2)
@@ -106,10 +107,10 @@ class ByteLevelEncoder(Encoder):
         return Tokens(characters_before[1:][edges[:-1]] - 1 - base, characters_before[edges[1:]] - base, offsets)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        """The ids of every piece. When the memory is full, the later half goes: frequent pieces turn up early."""
-        while self._pieces.nbytes > MEMORY_BYTES + 4 * len(self._pieces):
-            half = len(self._pieces) // 2
-            self._pieces, self._piece_ids = self._pieces[:half], self._piece_ids[:half]
+        """The ids of every piece. When the memory is full, its last quarter goes: frequent pieces turn up early."""
+        while len(self._pieces) > MEMORY_PIECES or self._pieces.total_values_length > MEMORY_BYTES:
+            kept = len(self._pieces) * 3 // 4
+            self._pieces, self._piece_ids = self._pieces[:kept], self._piece_ids[:kept]
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(numbered.dictionary[known:])])
