@@ -15,19 +15,32 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
+KNOWN_GIVEN_NAMES = frozenset(name for names in GIVEN_NAMES.values() for name in names)
 # Titles that announce a surname.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora".split()
-# Surname endings that show gender. They stay in the text, and only the stem before them is replaced.
-GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης η ας".split()
+# Words that may stand between the parts of a name.
+PARTICLES = "al bin da de del della der di du la le van von".split()
+# Endings of surnames and patronymics that show gender. They stay in the text, and only the stem is replaced.
+GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ович овна евич евна ος ου ης η ας".split()
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+HEX = "[0-9A-Fa-f]"
+HEXTET = HEX + "{1,4}"
 # Formats by kind, in order of precedence. What comes before \K identifies nobody and stays in the text.
 FORMATS = {
     "secret": r"""(?:AKIA|ASIA)\K[0-9A-Z]{16} | \bgh[oprsu]_\K[0-9A-Za-z]{36,}
+        | \b(?:AIza | Bearer[ ](?!eyJ) | glpat- | sk- | [rs]k_live_ | xox[abprs]-)
+          \K (?=[A-Za-z_-]{,64}+[0-9]) [0-9A-Za-z_-]{20,}+
+        | (?<![\w-]) eyJ[\w-]{8,}+ \.eyJ \K [\w-]{8,}+ \.[\w-]{16,}+
+        | PRIVATE[ ]KEY-----\r?\n \K [0-9A-Za-z+/=]{16,}+ (?:\r?\n [0-9A-Za-z+/=]++ (?=\r?\n|\Z))*+
         | (?i:password|passwd|secret|token|api[_-]?key) ["']?
           (?:[ ]?=[ ]?["']? | :[ ]?["'] | :[ ]?(?=[^\s0-9]{,64}+[0-9]))
           \K (?=[^\s"'0-9A-Za-z]{,64}+[0-9A-Za-z]) [^\s"']{6,}""",
     "email": r"(?<![\w.%+-]) [\w.%+-]++ @ [\w-]+ (?:\.[\w-]+)* \.\p{L}{2,}",
+    "ipv6_address": rf"""(?<![\w:]) (?i:[23][0-9a-f]{{3}} | f[cd][0-9a-f]{{2}} | fe80)
+        (?=(?::{HEXTET}){{7}} | (?::{HEXTET}){{,6}}::) ::? \K {HEXTET} (?:::?{HEXTET}){{1,6}} (?!:?\w)""",
+    "mac_address": rf"""(?<![\w-]|\b{HEX}{{2}}:) (?=[0-9:-]{{,16}}[A-Fa-f])
+        {HEX}{{2}} (?:(?::{HEX}{{2}}){{5}} | (?:-{HEX}{{2}}){{5}}) (?![:-]?\w)""",
     "iban": r"\b [A-Z]{2}[0-9]{2} (?:[ ]?[0-9A-Z]{4}) (?:[ ]?[0-9]{4}){2,6} (?:[ ]?[0-9]{1,3})? \b",
     "card": r"""(?<![0-9]\.?) (?:[0-9]{16} | (?:2[2-7]|[3-6][0-9])[0-9]{2} (?:[ -][0-9]{4}){3}
         | 3[47][0-9]{2} [ -]?[0-9]{6} [ -]?[0-9]{5}) (?![0-9])""",
@@ -38,17 +51,18 @@ FORMATS = {
 }
 IDENTIFIER = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FORMATS.items()), regex.VERBOSE)
 
-ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+ANY_GIVEN_NAME = "|".join(sorted(KNOWN_GIVEN_NAMES))
 ANY_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 NAME_WORD = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b")
+NAME_PART = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) ){{,3}}(?!{ANY_TITLE}\b)(?P<part>{NAME_WORD.pattern})"
 PERSON = regex.compile(
-    rf"\b(?:(?:{ANY_TITLE} )?(?P<given>{ANY_GIVEN_NAME}) (?!(?P=given)\b)|{ANY_TITLE} (?!{ANY_TITLE}\b))"
-    rf"(?P<surname>{NAME_WORD.pattern})"
+    rf"\b(?:(?:{ANY_TITLE} )?(?P<given>{ANY_GIVEN_NAME}) (?!(?P=given)\b)|{ANY_TITLE} )"
+    rf"{NAME_PART}(?: {NAME_PART}){{,2}}"
 )
 STEM = regex.compile(rf"(.{{2,}}?)(?:{'|'.join(GENDERED_ENDINGS)})?")
 
 # Every text with a mention matches this, which a linear-time engine can rule out for most texts very cheaply.
-HINT = rf"[0-9@=]|: ?[\"']|AKIA|ASIA|gh[oprsu]_|(?:{ANY_GIVEN_NAME}|{ANY_TITLE}) "
+HINT = rf"[0-9@=]|: ?[\"']|[:-]{HEXTET}[:-]|AKIA|ASIA|gh[oprsu]_|eyJ|PRIVATE KEY|(?:{ANY_GIVEN_NAME}|{ANY_TITLE}) "
 
 
 class Mention(NamedTuple):
@@ -76,14 +90,19 @@ def find_mentions(text: str) -> list[Mention]:
 def _value(kind: str, written: str) -> str:
     if kind in ("secret", "ip_address"):
         return written
-    return written.lower() if kind == "email" else "".join(filter(str.isalnum, written))
+    if kind in ("email", "ipv6_address"):
+        return written.lower()
+    return "".join(filter(str.isalnum, written)).upper()
 
 
 def _names(text: str) -> list[Mention]:
-    """A known given name or a title introduces a person. Either part of the name then counts all over the text."""
-    people = list(PERSON.finditer(text))
-    given_names = {person["given"] for person in people}
-    stems = {STEM.fullmatch(person["surname"])[1] for person in people}
+    """A known given name or a title introduces a person. Each part of the name then counts all over the text.
+
+    Up to three parts follow. Initials and particles between them stay, and an unknown middle name goes as a surname.
+    """
+    people = [person.captures("given") + person.captures("part") for person in PERSON.finditer(text)]
+    given_names = {part for parts in people for part in parts[:-1]} & KNOWN_GIVEN_NAMES
+    stems = {STEM.fullmatch(part)[1] for parts in people for part in parts if part not in given_names}
     mentions = []
     for word in NAME_WORD.finditer(text) if people else ():
         if word[0] in given_names:

@@ -17,6 +17,7 @@ SYLLABLES = {
 }
 # After this many collisions an entity's format counts as nearly used up, and its surrogate may grow.
 ATTEMPTS_PER_LENGTH = 8
+HEX_DIGITS = string.digits + "abcdef"
 
 
 class Dice:
@@ -53,6 +54,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         case "ip_address":
             octets = [dice.pick(range(256) if growth else _numbers_as_long_as(octet)) for octet in value.split(".")]
             return ".".join(map(str, octets)) + dice.imitate("0" * (growth // 4))
+        case "ipv6_address" | "mac_address":
+            return "".join(dice.pick(HEX_DIGITS) if old.isalnum() else old for old in value + "0" * growth)
         case "card":
             digits = value[0] + dice.imitate(value[1:-1] + "0" * growth)
             return digits + _luhn_digit(digits)
@@ -63,15 +66,17 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         case "phone" | "ssn":
             return dice.pick("2345678") + dice.imitate(value[1:] + "0" * growth)
         case _:
-            digits = string.digits + "abcdef"
-            if value.strip(digits):
+            if value.strip(HEX_DIGITS):
                 return dice.imitate(value + "0" * growth)
-            return "".join(dice.pick(string.digits if value.isdigit() else digits) for _ in range(len(value) + growth))
+            digits = string.digits if value.isdigit() else HEX_DIGITS
+            return "".join(dice.pick(digits) for _ in range(len(value) + growth))
 
 
 def render(kind: str, written: str, surrogate: str) -> str:
     """A surrogate with the separators and capitals of the mention that it replaces."""
-    if kind in ("card", "iban", "phone", "ssn"):
+    if kind in ("ipv6_address", "mac_address") and written.isupper():
+        surrogate = surrogate.upper()
+    if kind in ("card", "iban", "mac_address", "phone", "ssn"):
         characters = iter(surrogate)
         return "".join([next(characters) if old.isalnum() else old for old in written] + list(characters))
     if kind == "email":
