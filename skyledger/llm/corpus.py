@@ -1,7 +1,7 @@
 """The corpus tables, and the steps on whole tables that several operators share."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,6 +58,11 @@ def join_hot(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how:
     return salted_join(rows, materialize(lookup), [key], [spread_by], how)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` a single time, however often the functions inside ``use`` refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_start(rows: DataFrame, size: str, *order: Column | str) -> DataFrame:
     """Add ``start``: the sum of ``size`` over all rows that come earlier in ``order``, which must leave no ties.
 

@@ -5,12 +5,10 @@ A sketch holds every shingle hash that falls into the lowest ``1 / scale`` of th
 sketches, and a paragraph can be compared with a book. Only sketches of the same scale and width go together.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import join_hot
+from skyledger.llm.corpus import computed_once, join_hot
 from skyledger.llm.words import SHINGLE_WORDS, lower_case_words
 
 SCALE = 8
@@ -28,7 +26,7 @@ def scaled_sketch(text: Column, scale: int = SCALE, width: int = SHINGLE_WORDS)
         hashes = F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + step) for step in range(width)]))
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
-    hashes = _once(F.transform(lower_case_words(text), lambda word: F.xxhash64(word)), shingle_hashes)
+    hashes = computed_once(F.transform(lower_case_words(text), lambda word: F.xxhash64(word)), shingle_hashes)
     return F.sort_array(F.array_distinct(rescale(hashes, scale)))
 
 
@@ -78,8 +76,3 @@ def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
     hashes = sketched.select("doc_id", F.explode("sketch").alias("hash"))
     found = join_hot(hashes, merged, "hash", "doc_id", "left")
     return found.groupBy("doc_id").agg((F.count("known") / F.count("*")).alias("containment"))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` a single time, however often the functions inside ``use`` refer to it."""
-    return F.transform(F.array(value), use)[0]

@@ -18,7 +18,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import one_per_id, with_start
+from skyledger.llm.corpus import computed_once, one_per_id, with_start
 from skyledger.llm.words import SPACE, WORD, word_count
 from skyledger.session import materialize, shuffle_partitions
 
@@ -109,11 +109,16 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     cuts = F.when(is_whole, F.array(F.lit(None))).otherwise(F.collect_list(F.struct("doc_offset", "tokens")))
     uses = epochs.agg(cuts.alias("cuts")).groupBy("doc_id").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(uses, "doc_id")
-    words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
-    rows = rows.withColumn("words", F.when(F.exists("cuts", F.isnotnull), words))
-    rows = rows.select("row", "words", F.explode("cuts").alias("cut"))
-    excerpt = F.array_join(F.slice("words", F.col("cut.doc_offset") + 1, F.col("cut.tokens")), "")
-    return rows.select(F.col("row").withField("text", F.coalesce(excerpt, "row.text")).alias("row")).select("row.*")
+    words = F.when(F.exists("cuts", F.isnotnull), F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))
+
+    def excerpt(words: Column, cut: Column) -> Column:
+        return F.coalesce(F.array_join(F.slice(words, cut["doc_offset"] + 1, cut["tokens"]), ""), "row.text")
+
+    # The text is cut before its row is repeated, or a long one would be copied in full for each of its blocks.
+    texts = computed_once(words, lambda words: F.transform("cuts", lambda cut: excerpt(words, cut)))
+    rows = rows.select(F.col("row").withField("text", F.lit("")).alias("rest"), texts.alias("texts"))
+    rows = rows.select("rest", F.explode_outer("texts").alias("text"))
+    return rows.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def permuted(index: Column, count: Column, key: Column) -> Column:
@@ -202,12 +207,14 @@ def _slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
     """One row per slot, with the block that fills it and the ``length`` to take, which only a target cuts short.
 
     A source's short last block stays last in every epoch, so that the tokens before a slot follow from its number.
+    Draws are numbered through all sources, like the tickets, so no task has to see all the shards of one source.
     """
     seed, length = F.lit(settings.seed), settings.block_tokens
-    drawn = counts.withColumn("drawn", F.sum("count").over(Window.partitionBy("source_index").orderBy("shard")))
-    slots = drawn.repartition(shuffle_partitions(counts.sparkSession), "shard")
-    slots = slots.withColumn("draw", F.expr("explode(sequence(drawn - count, drawn - 1))"))
-    slots = slots.join(F.broadcast(sources.select("source_index", "source_size", "goal", "blocks")), "source_index")
+    numbered = with_start(materialize(counts), "count", "source_index", "shard")
+    quotas = F.broadcast(sources.select("source_index", "source_size", "goal", "blocks", "first_ticket"))
+    slots = numbered.repartition(shuffle_partitions(counts.sparkSession), "shard").join(quotas, "source_index")
+    first_draw = F.col("start") - F.col("first_ticket")
+    slots = slots.withColumn("draw", F.explode(F.sequence(first_draw, first_draw + F.col("count") - 1)))
     slots = slots.selectExpr(
         "*", "draw DIV blocks AS epoch", "draw % blocks AS turn", f"source_size DIV {length} AS full"
     )

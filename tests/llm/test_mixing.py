@@ -86,6 +86,16 @@ def test_odd_rows_come_out_as_often_as_the_report_says(spark):
     assert words == Counter({row.doc_id: row.taken for row in report})
 
 
+def test_a_long_text_is_cut_into_thousands_of_blocks(spark):
+    words = [f"w{number}" for number in range(200_000)]
+    docs = sourced(spark, [(1, "a", " ".join(words))])
+    mix = plan_mix(docs, F.lit(1), MixSettings(volume=0.5, block_tokens=10, shard_blocks=16))
+    excerpts = [row.text.split() for row in mixed_documents(docs, mix).collect()]
+    starts = [int(excerpt[0][1:]) for excerpt in excerpts]
+    assert len(set(starts)) == len(starts) == 10_000
+    assert all(start % 10 == 0 and excerpt == words[start : start + 10] for start, excerpt in zip(starts, excerpts))
+
+
 def test_a_volume_beyond_all_caps_takes_the_caps(spark):
     docs = sourced(spark, [(1, "a", "x y z"), (2, "b", "x"), (3, "empty", None)])
     report = mix_report(plan_mix(docs, F.lit(1), MixSettings(volume=10, max_epochs=2)))
