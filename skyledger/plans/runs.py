@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import all_of
 from skyledger.functions.time import days_before, moment
 from skyledger.operators import documents
-from skyledger.operators.keys import first_per_key, union_batches
+from skyledger.operators.keys import union_batches
 from skyledger.operators.stations import DEFAULT_RANGE_DAYS, SUMMARY_DATATYPES
 from skyledger.plans import loads
 from skyledger.plans.analytics_layer import refresh_analytics
@@ -119,5 +119,5 @@ def _unprocessed(payloads: DataFrame, processed: Table, *scope: Column) -> DataF
 
 
 def _rebuild(table: Table, log: DataFrame, landed: DataFrame, *order: str) -> None:
-    """Replace a raw table in one pass. Columns that only documents have are null in the log, and so sort first."""
-    table.replace(first_per_key(union_batches([log, landed]), table.spec.key, order))
+    """Replace a raw table in one write. Columns that only documents have are null in the log, and so sort first."""
+    table.rebuild(union_batches([log, landed]), order)

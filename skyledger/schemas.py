@@ -30,6 +30,8 @@ class TableSpec:
         period: How many days share a folder, which is the unit that is skipped or written again. Within a folder,
             files are split and sorted by day.
         hour: SQL for the hour of the day, where the key fixes it. Keyed writes then read only their own hours.
+        filed_by_key: Whether ``day`` and ``hour`` use key columns alone. A rebuild then need not look for keys that
+            occur under several dates.
     """
 
     name: str
@@ -40,6 +42,7 @@ class TableSpec:
     bookkeeping: str = ""
     period: Period = "day"
     hour: str = "0"
+    filed_by_key: bool = False
 
     @property
     def own_types(self) -> dict[str, str]:
@@ -89,6 +92,7 @@ READINGS = TableSpec(
     bookkeeping="payload_id BIGINT",
     period="month",
     hour="hour(dt)",
+    filed_by_key=True,
 )
 
 FORECASTS = TableSpec(

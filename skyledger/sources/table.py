@@ -19,6 +19,7 @@ from skyledger.functions.logic import all_present
 from skyledger.functions.time import EPOCH, HOUR
 from skyledger.operators import joins
 from skyledger.operators.keys import first_per_key, overlay, sort_order, union_batches
+from skyledger.operators.ranges import first_per_key_in_ranges
 from skyledger.schemas import Period, TableSpec
 from skyledger.session import figures_of
 from skyledger.sources.days import Days
@@ -56,7 +57,7 @@ class Table:
     """A table in the folder ``home``, written in one folder per ``period``.
 
     Writes bind columns by name and cast them to the declared types. Missing columns are null, others are ignored.
-    ``append`` and ``upsert`` read their rows more than once, so costly rows are best cached.
+    ``rebuild``, ``append`` and ``upsert`` read their rows more than once, so costly rows are best cached.
     """
 
     def __init__(self, spec: TableSpec, home: Folder, period: Period):
@@ -87,6 +88,18 @@ class Table:
         before = self.snapshot()
         before.successor(self._write(rows), dropped=before.folders).publish()
 
+    def rebuild(self, log: DataFrame, order: Sequence[str] = ()) -> None:
+        """``replace`` the content by the first row of each key in ``log``, by ``order`` or else by precedence.
+
+        One shuffle both brings the rows of a key together and lays them out, in tasks of a bounded number of rows.
+        """
+        key, before = self._key(), self.snapshot()
+        order = order or self.spec.precedence or key
+        filed = self._with_layout(log, order)
+        winners = first_per_key_in_ranges(filed, key, order, ["period", FILED_AT], self.spec.filed_by_key)
+        laid_out = winners.select(*self.spec.types, FILED_UNDER, FILED_AT, "period")
+        before.successor(self._save(laid_out), dropped=before.folders).publish()
+
     def rewrite(self, days: Days, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Exchange the folders that overlap ``days`` for what ``revise`` makes of all their rows."""
         before = self.snapshot()
@@ -248,16 +261,19 @@ class Table:
 
     def _lay_out(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         """Rows as they will lie in the files. Rebalancing joins small days and splits large ones."""
+        return self._with_layout(rows, extra).hint("rebalance", *[FILED_UNDER] if self.spec.day else [])
+
+    def _with_layout(self, rows: DataFrame, extra: Sequence[str]) -> DataFrame:
         dated = self.spec.day is not None
         period = F.substring(self._day().cast("string"), 1, PERIOD_WIDTHS[self.period]) if dated else F.lit(None)
         layout = {FILED_UNDER: self._day(), FILED_AT: self._hour(), "period": F.coalesce(period, F.lit(ALL_TIME))}
-        return self._conform(rows, extra).withColumns(layout).hint("rebalance", *[FILED_UNDER] if dated else [])
+        return self._conform(rows, extra).withColumns(layout)
 
     def _save(self, laid_out: DataFrame) -> list[str]:
         """Write rows into new folders, one per period, and return those."""
         name = f"write={uuid4()}"
         writer = laid_out.sortWithinPartitions("period", FILED_AT).write.partitionBy("period")
-        writer.parquet(f"{self.home.path}/{name}")
+        writer.parquet(f"{self.home.path}/{name}", compression="zstd")
         folders = self._folders_of(name)
         self._written.update(folders)
         return folders

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -15,6 +16,7 @@ from skyledger.operators import joins
 from skyledger.schemas import TableSpec
 from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS
+from skyledger.sources.table import Table
 
 
 class Stopped(Exception):
@@ -108,6 +110,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def sorts_and_shuffles(rows: DataFrame) -> list[str]:
+    """Each ``Sort`` and ``Exchange`` of the physical plan, from the scans upwards."""
+    return re.findall(r"- (Sort|Exchange) ", plan_of(rows))[::-1]
+
+
+@contextmanager
+def sorts_and_shuffles_of_writes() -> Iterator[dict[str, list[list[str]]]]:
+    """By table name, the ``sorts_and_shuffles`` that lead to each write of a block."""
+    writes, save = defaultdict(list), Table._save
+
+    def note_and_save(table: Table, rows: DataFrame) -> list[str]:
+        writes[table.spec.name].append(sorts_and_shuffles(rows))
+        return save(table, rows)
+
+    with patch.object(Table, "_save", note_and_save):
+        yield writes
+
+
 def files_read_by(rows: DataFrame) -> int:
     """Run a plan without adaptive execution and count the files that its scans open."""
     rows.collect()
