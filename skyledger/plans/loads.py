@@ -1,4 +1,4 @@
-"""Loading landed documents into the raw layer.
+"""Loading fetch logs and landed documents into the raw layer.
 
 ``payloads`` have a ``kind``, ``payload_id``, ``landed_at`` and ``body``. Loading the same ones again changes nothing.
 """
@@ -16,8 +16,9 @@ from skyledger.operators.key_checks import check_inserts
 from skyledger.operators.keys import union_batches
 from skyledger.session import cached, materialize, run_together
 from skyledger.sources.days import Days
-from skyledger.sources.inputs import PAYLOAD_KINDS
+from skyledger.sources.inputs import PAYLOAD_KINDS, Inputs
 from skyledger.sources.store import Store
+from skyledger.sources.table import Table
 
 # Stores the rows of one kind of parsed documents.
 Loader = Callable[[Store, DataFrame], None]
@@ -29,6 +30,12 @@ class InvalidDocument(ValueError):
     """A strict load met a document that it cannot use."""
 
 
+def store_logs(inputs: Inputs, *tables: Table) -> None:
+    """Fill raw tables anew from the fetch logs of the same names, with each key's first row by their precedence."""
+    rebuilds = [partial(table.rebuild, inputs.table(table.spec.name.partition(".")[2])) for table in tables]
+    run_together(inputs.spark, *rebuilds)
+
+
 def add_readings(store: Store, parsed: DataFrame) -> None:
     """Append the readings whose key is new. A stored reading never changes."""
     store.readings.append(documents.flatten_current(parsed), on_conflict="skip")

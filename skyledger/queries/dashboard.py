@@ -8,11 +8,10 @@ from skyledger.functions.time import days_before
 from skyledger.operators import dashboard, filters
 from skyledger.operators.cities import requested_names
 from skyledger.operators.monthly import TREND_DAYS, temperature_trends, weather_patterns, with_baseline
-from skyledger.plans import reports, runs
+from skyledger.plans import loads, reports, runs
 from skyledger.plans.serving import Dashboard
 from skyledger.queries.common import AS_OF, logged_days, new_store
 from skyledger.schemas import CITY_DAY
-from skyledger.session import run_together
 from skyledger.sources.inputs import Inputs
 
 LAST_CLOSED_DAY = days_before(AS_OF, 1)
@@ -117,9 +116,7 @@ def dashboard_from_store(
 ) -> DataFrame:
     """Build a store from the logs, serve the dashboard from it, and sum up its main datasets city by city."""
     inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
-    run_together(
-        spark, lambda: store.readings.replace(inputs.readings()), lambda: store.forecasts.replace(inputs.slots())
-    )
+    loads.store_logs(inputs, store.readings, store.forecasts)
     runs.derive_from_readings(store, as_of)
     return reports.dashboard_totals(Dashboard(store, as_of, days))
 

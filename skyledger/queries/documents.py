@@ -66,7 +66,7 @@ def replay_archive(spark: SparkSession, data_dir: str, store_root: str | None =
 def load_current_weather(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The logged readings after the landed documents have added theirs."""
     inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
-    store.readings.replace(inputs.readings())
+    loads.store_logs(inputs, store.readings)
     loads.load_current_weather(store, inputs.payloads("current"))
     return store.readings.read().drop("raw_json")
 
@@ -74,7 +74,7 @@ def load_current_weather(spark: SparkSession, data_dir: str, store_root: str | N
 def load_forecasts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The logged forecast slots after the landed issues have been upserted into them."""
     inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
-    store.forecasts.replace(inputs.slots())
+    loads.store_logs(inputs, store.forecasts)
     loads.load_forecasts(store, inputs.payloads("forecast"))
     return store.forecasts.read().drop("raw_json")
 

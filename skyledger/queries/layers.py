@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import analytics_layer, clean_layer, reports, runs
+from skyledger.plans import analytics_layer, clean_layer, loads, reports, runs
 from skyledger.queries.common import AFTER_LANDING, AS_OF, logged_days, new_store
 from skyledger.schemas import CITY_DAY, TREND_BACKFILL
 from skyledger.session import run_together
@@ -49,9 +49,7 @@ def weather_ingestion_run(
 ) -> DataFrame:
     """Run the hourly job at each of ``run_times`` on top of the fetch logs, and return the daily rows it made."""
     inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
-    run_together(
-        spark, lambda: store.readings.replace(inputs.readings()), lambda: store.forecasts.replace(inputs.slots())
-    )
+    loads.store_logs(inputs, store.readings, store.forecasts)
     for as_of in run_times:
         runs.run_weather_ingestion(store, inputs.payloads("current", "forecast"), as_of)
     figures = ("avg_temperature", "min_temperature", "max_temperature", "record_count", "created_at")
@@ -130,7 +128,7 @@ def layer_sql_query(
 ) -> DataFrame:
     """Answer SQL over ``raw.weather_current`` and ``clean.weather_daily``; by default, this year by country."""
     store = new_store(spark, store_root)
-    store.readings.replace(Inputs(spark, data_dir).readings())
+    loads.store_logs(Inputs(spark, data_dir), store.readings)
     clean_layer.build_daily(store, store.readings.read(), AS_OF)
     if statement is None:
         statement, parameters = COUNTRY_OVERVIEW, parameters or {"since": date(AS_OF.year, 1, 1)}
@@ -141,12 +139,7 @@ def layer_catalog(spark: SparkSession, data_dir: str, layer: str = "raw", store_
     """Store the three logs, and describe every column of a layer with its numbers of rows and nulls."""
     inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
     store.initialize()
-    run_together(
-        spark,
-        lambda: store.readings.replace(inputs.readings()),
-        lambda: store.forecasts.replace(inputs.slots()),
-        lambda: store.records.replace(inputs.records()),
-    )
+    loads.store_logs(inputs, store.readings, store.forecasts, store.records)
     return reports.describe_layer(store, layer)
 
 

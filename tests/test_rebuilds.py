@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import joins, ranges
 from skyledger.operators.keys import first_per_key
 from skyledger.plans import runs
+from skyledger.queries import layers
 from skyledger.sources.inputs import Inputs
 from tests.builders import NOON, frame, hours, reading, record, slot, write_inputs
 from tests.support import assert_same_rows, plan_of, rows_of, sorts_and_shuffles_of_writes
@@ -75,3 +76,10 @@ def test_a_crowd_of_one_key_is_thinned_out_before_the_rows_are_dealt_out(spark,
     winners = ranges.first_per_key_in_ranges(rows, ["key"], ["-fetch"], ["day"])
     assert "Union" in plan_of(winners).partition("Exchange rangepartitioning")[2]
     assert_same_rows(winners, first_per_key(rows, ["key"], ["-fetch"]))
+
+
+def test_the_catalog_sorts_no_log_before_it_is_dealt_out(spark, logs):
+    with sorts_and_shuffles_of_writes() as writes:
+        described = layers.layer_catalog(spark, logs)
+    assert [writes[name] for name in RAW_TABLES] == [[DEALT_OUT_THEN_SORTED]] * 3
+    assert_same_rows(described.select("table_name", "row_count").distinct(), [(name, 2) for name in RAW_TABLES])
