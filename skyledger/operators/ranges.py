@@ -1,4 +1,4 @@
-"""One row per key of a whole log, sorted for storage, in one shuffle of its rows.
+"""The first rows of each key in a whole log or a large batch, in one shuffle and in tasks of a bounded size.
 
 ``first_per_key`` on its own sorts every input partition before it shuffles. Logs compress so well that a partition can
 unpack to gigabytes, and their rows would be shuffled again for storage. Here they are sorted after they are dealt out.
@@ -29,6 +29,12 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(1, one_per_core, usual, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
+def first_per_key_in_bulk(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+    """``first_per_key`` for ``rows`` whose partitions may be too large to sort. They are read more than once."""
+    rows, tasks = _prepare(rows, key, order, count)
+    return first_per_key(rows.repartition(tasks, *key), key, order, count)
+
+
 def first_per_key_in_ranges(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], by: Sequence[str], fixed_by_key: bool = False
 ) -> DataFrame:
@@ -37,17 +43,23 @@ def first_per_key_in_ranges(
     ``rows`` are read more than once. ``fixed_by_key`` says that ``by`` is computed from the key alone, which saves the
     search for keys whose rows would fall into different ranges.
     """
+    rows, tasks = _prepare(rows, key, order)
+    if not fixed_by_key:
+        rows = _settle_scattered_keys(rows, key, order, by, tasks)
+    return first_per_key(rows.repartitionByRange(tasks, *by, *key), [*by, *key], order)
+
+
+def _prepare(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int = 1) -> tuple[DataFrame, int]:
+    """The rows to be dealt out, and the number of tasks that they need."""
     key_hash = F.xxhash64(*key)
     hashes = rows.select(key_hash.alias("hash"))
     row_count, frequent = hashes.selectExpr("count(*)", f"approx_top_k(hash, {joins.MAX_HOT_KEYS})").first()
     tasks = task_count(rows.sparkSession, row_count)
     # No range can split a key, so crowds of its rows are thinned out before any shuffle.
     if crowded := [value for value, count in frequent if count > MIN_ROWS_PER_TASK]:
-        leaders = materialize(first_per_key(rows.where(key_hash.isin(crowded)), key, order))
+        leaders = materialize(first_per_key(rows.where(key_hash.isin(crowded)), key, order, count))
         rows = rows.where(~key_hash.isin(crowded)).unionByName(leaders)
-    if not fixed_by_key:
-        rows = _settle_scattered_keys(rows, key, order, by, tasks)
-    return first_per_key(rows.repartitionByRange(tasks, *by, *key), [*by, *key], order)
+    return rows, tasks
 
 
 def _settle_scattered_keys(

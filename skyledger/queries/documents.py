@@ -105,5 +105,5 @@ def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _store_with_logged_records(inputs: Inputs, store_root: str | None) -> Store:
     store = new_store(inputs.spark, store_root)
-    store.records.replace(inputs.records())
+    loads.store_logs(inputs, store.records)
     return store

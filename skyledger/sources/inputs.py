@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.keys import distinct_issues, distinct_readings, first_per_key, newest_slots, union_batches
+from skyledger.operators.keys import distinct_issues, distinct_readings, newest_slots, union_batches
+from skyledger.operators.ranges import first_per_key_in_bulk
 from skyledger.schemas import READING_COLUMNS, RECORD_COLUMNS, SLOT_COLUMNS
 
 CITY_PAYLOAD_COLUMNS = "payload_id BIGINT, city STRING, landed_at TIMESTAMP_NTZ, body STRING"
@@ -75,4 +76,4 @@ class Inputs:
 
     def records(self) -> DataFrame:
         """Each logged ``record_id`` once, as it was last revised."""
-        return first_per_key(self.table("climate_data"), ["record_id"], ["-extracted_at"])
+        return first_per_key_in_bulk(self.table("climate_data"), ["record_id"], ["-extracted_at"])

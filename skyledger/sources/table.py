@@ -19,7 +19,7 @@ from skyledger.functions.logic import all_present
 from skyledger.functions.time import EPOCH, HOUR
 from skyledger.operators import joins
 from skyledger.operators.keys import first_per_key, overlay, sort_order, union_batches
-from skyledger.operators.ranges import first_per_key_in_ranges
+from skyledger.operators.ranges import first_per_key_in_bulk, first_per_key_in_ranges
 from skyledger.schemas import Period, TableSpec
 from skyledger.session import figures_of
 from skyledger.sources.days import Days
@@ -53,6 +53,14 @@ class Change:
     after: Snapshot
 
 
+@dataclass(frozen=True)
+class _Rivals:
+    """The stored ``rows`` that a batch contends with, and whether they and the batch may be of any size."""
+
+    rows: DataFrame
+    in_bulk: bool
+
+
 class Table:
     """A table in the folder ``home``, written in one folder per ``period``.
 
@@ -132,7 +140,7 @@ class Table:
             return
         if on_conflict == "skip":
             batch = self._contest(batch, rivals, tiebreak).where(F.isnull(DISPLACES))
-        elif clash := batch.select(key).union(rivals.select(key)).groupBy(key).count().where("count > 1").first():
+        elif clash := batch.select(key).union(rivals.rows.select(key)).groupBy(key).count().where("count > 1").first():
             raise KeyViolation(f"{self.spec.name} would hold the key {tuple(clash)[:-1]} more than once")
         if added := self._write(batch):
             before.successor(added).publish()
@@ -216,7 +224,7 @@ class Table:
     def _hour(self) -> Column:
         return F.unix_date(self._day()) * 24 + F.expr(self.spec.hour)
 
-    def _rivals(self, batch: DataFrame, before: Snapshot) -> DataFrame | None:
+    def _rivals(self, batch: DataFrame, before: Snapshot) -> _Rivals | None:
         """Stored rows, among them all that share a key with ``batch``; none if the batch is empty.
 
         Only the batch's own hours are read. A batch usually fills an hour or two and scatters late rows over many
@@ -237,9 +245,9 @@ class Table:
             thin, full = by_size[:thin_count], by_size[thin_count:]
         hashes = keys.where(~_is_among("hour", full)).select("_hash")
         sifted = _stored_in(before, thin).join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
-        return sifted.unionByName(_stored_in(before, full))
+        return _Rivals(sifted.unionByName(_stored_in(before, full)), in_bulk=bool(full))
 
-    def _contest(self, batch: DataFrame, stored: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
+    def _contest(self, batch: DataFrame, stored: _Rivals, tiebreak: Sequence[str]) -> DataFrame:
         """The best row of each key in ``batch``, with the stored ``_rival`` that it would displace, if any.
 
         Both sides go through one shuffle. The stored row sorts first, and no task sends more than two rows of a key,
@@ -247,8 +255,9 @@ class Table:
         """
         key, order = self._key(), ["-_stored", *self.spec.precedence, *tiebreak]
         folder = F.concat(F.lit("write="), "write", F.lit("/period="), "period").alias("folder")
-        rivals = stored.select(*key, F.struct(folder, *_column_names(self.spec.precedence)).alias("_stored"))
-        leaders = first_per_key(union_batches([batch, rivals]), key, order, 2)
+        rivals = stored.rows.select(*key, F.struct(folder, *_column_names(self.spec.precedence)).alias("_stored"))
+        first = first_per_key_in_bulk if stored.in_bulk else first_per_key
+        leaders = first(union_batches([batch, rivals]), key, order, 2)
         in_order = Window.partitionBy(*key).orderBy(*sort_order(order))
         placed = leaders.withColumns(
             {"_rival": F.lag("_stored").over(in_order), "_place": F.row_number().over(in_order)}

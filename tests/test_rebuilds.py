@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import joins, ranges
 from skyledger.operators.keys import first_per_key
 from skyledger.plans import runs
-from skyledger.queries import layers
+from skyledger.queries import documents, layers
 from skyledger.sources.inputs import Inputs
 from tests.builders import NOON, frame, hours, reading, record, slot, write_inputs
 from tests.support import assert_same_rows, plan_of, rows_of, sorts_and_shuffles_of_writes
@@ -83,3 +83,20 @@ def test_the_catalog_sorts_no_log_before_it_is_dealt_out(spark, logs):
         described = layers.layer_catalog(spark, logs)
     assert [writes[name] for name in RAW_TABLES] == [[DEALT_OUT_THEN_SORTED]] * 3
     assert_same_rows(described.select("table_name", "row_count").distinct(), [(name, 2) for name in RAW_TABLES])
+
+
+def test_a_load_of_records_does_not_sort_the_log_before_it_is_dealt_out(spark, logs):
+    with sorts_and_shuffles_of_writes() as writes:
+        loaded = documents.load_climate_records(spark, logs)
+    assert writes["raw.climate_data"] == [DEALT_OUT_THEN_SORTED]
+    assert_same_rows(loaded.select("date", "value"), [(JAN, 1.0), (FEB, 2.0)])
+
+
+def test_a_large_batch_and_its_rivals_are_dealt_out_before_they_are_sorted(spark, store, small_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    store.records.replace(frame(spark, "climate_data", [record(JAN, "TMAX", 1.0), record(FEB, "TMAX", 2.0)]))
+    revisions = [record(JAN, "TMAX", float(number), extracted_at=NOON + hours(number)) for number in range(150)]
+    with sorts_and_shuffles_of_writes() as writes:
+        store.records.upsert(frame(spark, "climate_data", [*revisions, record(FEB, "TMAX", 3.0)]))
+    assert writes["raw.climate_data"][0][:2] == DEALT_OUT_THEN_SORTED
+    assert_same_rows(store.records.read().select("date", "value"), [(JAN, 149.0), (FEB, 2.0)])
