@@ -67,7 +67,7 @@ def climate_analysis_run(
     inputs, store = Inputs(spark, data_dir), new_store(spark, store_root)
     run_together(
         spark,
-        lambda: store.records.replace(inputs.records()),
+        lambda: loads.store_logs(inputs, store.records),
         lambda: clean_layer.build_daily(store, inputs.readings(), as_of),
     )
     runs.run_climate_analysis(store, inputs.payloads("climate"), as_of, location_id)

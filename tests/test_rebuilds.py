@@ -100,3 +100,10 @@ def test_a_large_batch_and_its_rivals_are_dealt_out_before_they_are_sorted(spark
         store.records.upsert(frame(spark, "climate_data", [*revisions, record(FEB, "TMAX", 3.0)]))
     assert writes["raw.climate_data"][0][:2] == DEALT_OUT_THEN_SORTED
     assert_same_rows(store.records.read().select("date", "value"), [(JAN, 149.0), (FEB, 2.0)])
+
+
+def test_the_daily_run_does_not_sort_the_station_log_before_it_is_dealt_out(spark, logs):
+    with sorts_and_shuffles_of_writes() as writes:
+        totals = layers.climate_analysis_run(spark, logs)
+    assert writes["raw.climate_data"] == [DEALT_OUT_THEN_SORTED]
+    assert_same_rows(totals, [("climate_data", 2, 3.0), ("temperature_trends", 1, 10.0), ("weather_patterns", 1, 10.0)])
